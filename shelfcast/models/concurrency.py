@@ -1,0 +1,23 @@
+"""Running independent fits side by side, since one fit leaves cores idle between its many short jobs."""
+
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+_CONCURRENT_FITS = 4
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+
+def map_concurrently(spark: SparkSession, fit: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Apply ``fit`` to each item. Its jobs keep the caller's job group, so cancelling that stops them too."""
+    with ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(fit), item) for item in items]
+        try:
+            return [future.result() for future in futures]
+        finally:
+            pool.shutdown(cancel_futures=True)

@@ -1,0 +1,77 @@
+"""Boosted trees for one group that is small enough for a single task.
+
+MLlib fits one model per call, at the cost of several jobs per tree. This helper lets a grouped map fit
+thousands of small models in one job. It imports nothing from the package, so that it can travel to the
+executors inside the task.
+"""
+
+import numpy as np
+
+
+def fit_and_predict(
+    inputs: np.ndarray,
+    target: np.ndarray,
+    is_train: np.ndarray,
+    *,
+    trees: int,
+    learning_rate: float,
+    max_depth: int,
+    min_leaf_rows: int,
+    row_sample: float,
+    column_sample: float,
+    bins: int,
+    seed: int,
+) -> np.ndarray:
+    """Fit squared-error trees on the ``is_train`` rows and return a prediction for every row."""
+    random = np.random.default_rng(seed)
+    binned = np.stack([_bin(column, is_train, bins) for column in inputs.T])
+    train_rows = np.flatnonzero(is_train)
+    prediction = np.full(len(target), target[train_rows].mean())
+    for _ in range(trees):
+        rows = train_rows[random.random(len(train_rows)) < row_sample]
+        columns = binned[random.choice(len(binned), int(np.ceil(column_sample * len(binned))), replace=False)]
+        residual = (target - prediction)[rows]
+        leaf = _grow_tree(columns, rows, residual, max_depth, min_leaf_rows)
+        sums = np.bincount(leaf[rows], residual, 2**max_depth)
+        counts = np.bincount(leaf[rows], minlength=2**max_depth)
+        prediction += learning_rate * (sums / np.maximum(counts, 1))[leaf]
+    return prediction
+
+
+def _bin(values: np.ndarray, is_train: np.ndarray, bins: int) -> np.ndarray:
+    edges = np.unique(np.quantile(values[is_train], np.arange(1, bins) / bins, method="lower"))
+    return np.searchsorted(edges, values).astype(np.min_scalar_type(bins))
+
+
+def _grow_tree(columns: np.ndarray, rows: np.ndarray, residual: np.ndarray, depth: int, min_rows: int) -> np.ndarray:
+    """Grow a tree on ``rows`` level by level and return the leaf of every row. An unsplit node sends all left."""
+    sampled = columns[:, rows]
+    everyone = np.arange(columns.shape[1])
+    node = np.zeros(len(everyone), dtype=np.intp)
+    for level in range(depth):
+        nodes, sampled_node = np.arange(2**level), node[rows]
+        splits = [_best_splits(column, sampled_node, len(nodes), residual, min_rows) for column in sampled]
+        gains, thresholds = (np.stack(part) for part in zip(*splits, strict=True))
+        chosen = gains.argmax(axis=0)
+        threshold = np.where(gains[chosen, nodes] > 0, thresholds[chosen, nodes], np.iinfo(np.intp).max)
+        node = 2 * node + (columns[chosen[node], everyone] > threshold[node])
+    return node
+
+
+def _best_splits(
+    column: np.ndarray, node: np.ndarray, nodes: int, residual: np.ndarray, min_rows: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each node, the most squared error that a split on ``column`` removes, and the last bin that goes left."""
+    width = int(column.max(initial=0)) + 1
+    cell = node * width + column
+    left_rows = np.bincount(cell, minlength=nodes * width).reshape(nodes, width).cumsum(axis=1, dtype=float)
+    left_sum = np.bincount(cell, residual, nodes * width).reshape(nodes, width).cumsum(axis=1)
+    all_rows, all_sum = left_rows[:, -1:], left_sum[:, -1:]
+    right_rows = all_rows - left_rows
+    gain = np.divide(
+        (left_sum * all_rows - all_sum * left_rows) ** 2,
+        left_rows * right_rows * all_rows,
+        out=np.zeros((nodes, width)),
+        where=np.minimum(left_rows, right_rows) >= min_rows,
+    )
+    return gain.max(axis=1), gain.argmax(axis=1)
