@@ -108,7 +108,7 @@ def _run(arguments: argparse.Namespace) -> None:
 def _append(arguments: argparse.Namespace) -> None:
     """Add the later export's new days to the stored daily fact, and report its control totals."""
     warehouse = _warehouse(arguments)
-    warehouse.report("fact_control_totals", fact_control_totals(append_new_days(warehouse)))
+    warehouse.report(fact_control_totals=fact_control_totals(append_new_days(warehouse)))
 
 
 def _nightly(arguments: argparse.Namespace) -> None:
@@ -125,7 +125,7 @@ def _nightly(arguments: argparse.Namespace) -> None:
     job = NightlyReplan(spark, f"{settings.paths.processed}/nightly", *feeds, warehouse.calendar_dimension(), settings)
     if job.last_night():
         job.run_night(arguments.night)
-        warehouse.report("nightly_plan", job.plan())
+        warehouse.report(nightly_plan=job.plan())
     else:
         job.set_up(arguments.night, outside("policies"), outside("stock_book"))
 

@@ -5,6 +5,8 @@ expressions fold an array of ``(date, demand)`` structs in date order, inside th
 the row's ``reorder_point``, ``order_up_to``, ``avg_daily_demand`` and ``initial_inventory``.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,38 +30,55 @@ def starting_stock() -> Column:
     return F.coalesce("initial_inventory", F.when(level > 0, level), fallback)
 
 
+def _position(stock: Column, on_order: Column, due_date: Column) -> dict[str, Column]:
+    return {"closing_inventory": stock, "on_order": on_order, "due_date": due_date.cast("date")}
+
+
 def _starting_position() -> dict[str, Column]:
-    return {"closing_inventory": starting_stock(), "on_order": F.lit(0.0), "due_date": F.lit(None).cast("date")}
+    return _position(starting_stock(), F.lit(0.0), F.lit(None))
 
 
-def _trade_day(before: Column, day: Column, lead_time: Column) -> dict[str, Column]:
+def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once. Inside a fold, Spark shares no subexpressions by itself."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def _trade_day(before: Column, day: Column, lead_time: Column, extras: Callable[..., dict[str, Column]]) -> Column:
     """One day: take in the order that is due, sell what there is, and reorder unless an order is still open.
 
-    ``due_date`` is null exactly when nothing is on order. Unmet demand is lost.
+    Gives the new position, followed by the fields of ``extras(opening, closing, order)``. Its ``due_date`` is
+    null exactly when nothing is on order. Unmet demand is lost.
     """
     stock, on_order, due_date = before["closing_inventory"], before["on_order"], before["due_date"]
     opening = F.when(due_date <= day["date"], stock + on_order).otherwise(stock)
-    closing = F.greatest(opening - day["demand"], F.lit(0.0))
-    waiting = due_date > day["date"]
-    is_low = (closing <= F.col("reorder_point")) & (closing < F.col("order_up_to"))
-    top_up = F.when(is_low, F.col("order_up_to") - closing).otherwise(0.0)
-    return {
-        "closing_inventory": closing,
-        "on_order": F.when(waiting, on_order).otherwise(top_up),
-        "due_date": F.when(waiting, due_date).when(is_low, F.date_add(day["date"], lead_time)),
-        "opening_inventory": opening,
-        "reorder_qty": F.when(waiting, 0.0).otherwise(top_up),
-    }
+    nothing = F.lit(0.0)
+
+    def close_day(closing: Column) -> Column:
+        def position(order: Column, open_order: Column, due: Column) -> Column:
+            return record(**_position(closing, open_order, due), **extras(opening, closing, order))
+
+        top_up = F.col("order_up_to") - closing
+        is_low = (closing <= F.col("reorder_point")) & (top_up > 0)
+        return (
+            F.when(due_date > day["date"], position(nothing, on_order, due_date))
+            .when(is_low, position(top_up, top_up, F.date_add(day["date"], lead_time)))
+            .otherwise(position(nothing, nothing, F.lit(None)))
+        )
+
+    return _bind(F.greatest(opening - day["demand"], nothing), close_day)
 
 
 def daily_positions(days: Column, lead_time: Column) -> Column:
     """An array, parallel to ``days``, of each day's opening stock, order and closing stock, unrounded."""
-    start = record(**_starting_position(), opening_inventory=F.lit(0.0), reorder_qty=F.lit(0.0))
+
+    def entries(opening: Column, _closing: Column, order: Column) -> dict[str, Column]:
+        return {"opening_inventory": opening, "reorder_qty": order}
 
     def extend(positions: Column, day: Column) -> Column:
-        today = F.transform(F.slice(positions, -1, 1), lambda before: record(**_trade_day(before, day, lead_time)))
+        today = F.transform(F.slice(positions, -1, 1), lambda before: _trade_day(before, day, lead_time, entries))
         return F.concat(positions, today)
 
+    start = record(**_starting_position(), opening_inventory=F.lit(0.0), reorder_qty=F.lit(0.0))
     return F.aggregate(days, F.array(start), extend, lambda positions: F.slice(positions, 2, F.size(days)))
 
 
@@ -73,16 +92,14 @@ def closing_balance(balance: Column, days: Column, lead_time: Column) -> Column:
     """Carry a balance through ``days``: the last position, with stockouts, orders and closing stocks added up."""
 
     def advance(before: Column, day: Column) -> Column:
-        today = _trade_day(before, day, lead_time)
-        closing = today["closing_inventory"]
-        return record(
-            closing_inventory=closing,
-            on_order=today["on_order"],
-            due_date=today["due_date"],
-            stockout_days=before["stockout_days"] + flag(ran_out(closing, day["demand"])),
-            orders_placed=before["orders_placed"] + flag(today["reorder_qty"] > 0),
-            stock_held=before["stock_held"] + closing,
-        )
+        def totals(_opening: Column, closing: Column, order: Column) -> dict[str, Column]:
+            return {
+                "stockout_days": before["stockout_days"] + flag(ran_out(closing, day["demand"])),
+                "orders_placed": before["orders_placed"] + flag(order > 0),
+                "stock_held": before["stock_held"] + closing,
+            }
+
+        return _trade_day(before, day, lead_time, totals)
 
     return F.aggregate(days, balance, advance)
 

@@ -11,11 +11,11 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.concurrency import map_concurrently
 from shelfcast.functions.metrics import rmse
 from shelfcast.functions.numeric import floor_at_zero
 from shelfcast.models import task_boosting
 from shelfcast.models.boosting import DemandModel, feature_array
-from shelfcast.models.concurrency import map_concurrently
 from shelfcast.operators.daily import TimeSplit, trailing_days, up_to
 from shelfcast.schemas import SERIES, SERIES_DAY
 from shelfcast.settings import ModelSettings, Settings

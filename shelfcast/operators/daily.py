@@ -102,7 +102,8 @@ def fill_missing_days(sales: DataFrame, through: Column | None = None) -> DataFr
         for name in sales.columns
         if name not in SERIES_DAY
     ]
-    return spawned.select(*SERIES, F.date_add(date, "offset").alias("date"), *values, flag(is_filled).alias("is_filled"))
+    day = F.date_add(date, "offset").alias("date")
+    return spawned.select(*SERIES, day, *values, flag(is_filled).alias("is_filled"))
 
 
 @dataclass(frozen=True)

@@ -126,7 +126,7 @@ def add_all_features(
 
     ``dimension`` is the calendar dimension; ``series`` and ``dictionary`` come from the ``codes`` module.
     """
-    windowed = add_demand_features(add_price_features(sales), settings)
+    windowed = add_price_features(add_demand_features(sales, settings))
     joined = join_calendar_features(encode_ids(windowed, series, dictionary), dimension)
     calendar = [*DATE_FEATURES, *snap_columns(dimension), *EVENT_FEATURES]
     copied = [*ID_COLUMNS, "date", "units_sold", "sell_price"]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.columns import one_row_each
 from shelfcast.functions.hierarchy import WHOLE_CHAIN, or_unknown
 from shelfcast.operators.daily import date_range
+from shelfcast.operators.joins import shuffled
 from shelfcast.schemas import FORECAST_COLUMNS, SERIES, SERIES_FORECAST_DAY
 
 
@@ -38,7 +39,7 @@ def during_forecasts(rows: DataFrame, forecasts: DataFrame) -> DataFrame:
 def join_actuals(forecasts: DataFrame, sales: DataFrame, how: str = "inner") -> DataFrame:
     """Put the sales of its series and date beside each forecast."""
     actuals = during_forecasts(sales, forecasts).withColumnRenamed("date", "forecast_date")
-    return forecasts.join(actuals, SERIES_FORECAST_DAY, how)
+    return forecasts.join(shuffled(actuals), SERIES_FORECAST_DAY, how)
 
 
 def forecast_summary(forecasts: DataFrame, sales: DataFrame) -> DataFrame:

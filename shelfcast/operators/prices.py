@@ -54,7 +54,8 @@ def price_change_events(prices: DataFrame, calendar: DataFrame) -> DataFrame:
     """Every week whose price differs from the series' last known one, however long ago that was."""
     priced = join_week_start(prices.dropna(subset="sell_price"), calendar)
     weeks = F.sort_array(F.collect_set(F.struct("week_start", "wm_yr_wk", "sell_price")))
-    ordered = priced.groupBy(*SERIES).agg(weeks.alias("weeks")).select("*", F.posexplode("weeks").alias("index", "week"))
+    series = priced.groupBy(*SERIES).agg(weeks.alias("weeks"))
+    ordered = series.select("*", F.posexplode("weeks").alias("index", "week"))
     previous = F.get("weeks", F.col("index") - 1)["sell_price"]
     steps = ordered.select(
         *SERIES, "week.wm_yr_wk", "week.week_start", previous.alias("previous_price"), "week.sell_price"

@@ -1,12 +1,14 @@
 """Merging newer rows over older ones."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numeric import zero_if_null
+from shelfcast.operators.joins import broadcast_if_small, shuffled
 from shelfcast.schemas import SERIES_DAY
+from shelfcast.sources.scratch import materialize
 
 # What makes one correction newer than another, and one uploaded price.
 CORRECTION_ORDER = ["received_at", "actual_id"]
@@ -32,18 +34,31 @@ def unstamped(rows: DataFrame, messages: DataFrame, order: Sequence[str]) -> Dat
 
 
 def upsert(stored: DataFrame, changes: DataFrame, key: Sequence[str] = tuple(SERIES_DAY)) -> DataFrame:
-    """Replace whole rows by key and add the new keys. Columns that ``changes`` lacks turn null in its rows."""
-    return stored.join(changes, list(key), "left_anti").unionByName(changes, allowMissingColumns=True)
+    """Replace whole rows by key and add the new keys. Columns that ``changes`` lacks turn null in its rows.
 
+    ``changes`` is read three times, so it should be a stored table. While it is small, no stored row is shuffled.
+    """
+    changed = broadcast_if_small(changes.select(*key))
+    return stored.join(changed, list(key), "left_anti").unionByName(changes, allowMissingColumns=True)
 
-def upsert_newer(stored: DataFrame, changes: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Upsert only the changes that are newer by ``order`` than the stored row; a row with nulls there is oldest.
 
-    Changes can therefore come in any order, and more than once. Only stamped rows can outrank a change, so
-    the bulk of the table takes part in one anti join and nothing else.
-    """
-    rivals = stored.dropna(subset=order[0]).join(changes, list(key), "left_semi")
-    return upsert(stored, latest_per_key(rivals.unionByName(changes, allowMissingColumns=True), key, order), key)
+def upsert_actuals(sales: DataFrame, later: DataFrame) -> DataFrame:
+    """The sales with the units of a later export laid over them. A day taken from the export has only its units."""
+    return upsert(sales, materialize(later.select(*SERIES_DAY, "units_sold"), "later-actuals"))
+
+
+def upsert_settled(
+    stored: DataFrame, changes: DataFrame, key: Sequence[str], settle: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Like ``upsert``, but ``settle`` gets the old and new rows of the changed keys and makes one of each."""
+    changed = broadcast_if_small(changes.select(*key))
+    rivals = stored.join(changed, list(key), "left_semi").unionByName(changes, allowMissingColumns=True)
+    return stored.join(changed, list(key), "left_anti").unionByName(settle(rivals))
+
+
+def upsert_newer(stored: DataFrame, changes: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Upsert the changes that are newer by ``order`` than the stored row, so they can come in any order or twice."""
+    return upsert_settled(stored, changes, key, lambda rivals: latest_per_key(rivals, key, order))
 
 
 def add_totals(stored: DataFrame, added: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -55,4 +70,4 @@ def add_totals(stored: DataFrame, added: DataFrame, key: Sequence[str]) -> DataF
 def unseen_days(rows: DataFrame, stored: DataFrame, first: Column, last: Column) -> DataFrame:
     """The rows whose series and date are not stored yet. Only stored keys from ``first`` to ``last`` are read."""
     overlapping = stored.where(F.col("date").between(first, last))
-    return rows.join(overlapping.select(*SERIES_DAY), SERIES_DAY, "left_anti").select(*rows.columns)
+    return rows.join(shuffled(overlapping.select(*SERIES_DAY)), SERIES_DAY, "left_anti").select(*rows.columns)

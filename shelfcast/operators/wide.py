@@ -130,8 +130,17 @@ def _at_position(values: Sequence, element_type: str) -> Column:
 
 
 def _weekly_prices(prices: DataFrame, weeks: Sequence[int]) -> DataFrame:
-    """One row per series, with the array ``weekly_prices`` lined up with ``weeks``."""
-    wanted = prices.where(F.col("wm_yr_wk").isin(weeks) & F.col("sell_price").isNotNull())
-    by_week = F.map_from_entries(F.collect_set(F.struct("wm_yr_wk", "sell_price")))
-    lined_up = F.transform(constant_array(weeks, "bigint"), lambda week: F.try_element_at("by_week", week))
-    return wanted.groupBy(*SERIES).agg(by_week.alias("by_week")).select(*SERIES, lined_up.alias("weekly_prices"))
+    """One row per series, with the array ``weekly_prices`` lined up with ``weeks`` as far as it is priced.
+
+    Each price is preceded by a null for every unpriced week since the last. A map from week to price would be
+    simpler, but Spark searches maps entry by entry.
+    """
+    slot = F.array_position(constant_array(weeks, "bigint"), F.col("wm_yr_wk")).cast("int")
+    wanted = prices.withColumn("slot", slot).where((F.col("slot") > 0) & F.col("sell_price").isNotNull())
+    series = wanted.groupBy(*SERIES).agg(F.sort_array(F.collect_set(F.struct("slot", "sell_price"))).alias("priced"))
+
+    def with_gap(week: Column, index: Column) -> Column:
+        unpriced = week["slot"] - zero_if_null(F.get("priced", index - 1)["slot"]) - 1
+        return F.array_append(F.array_repeat(F.lit(None).cast("double"), unpriced), week["sell_price"])
+
+    return series.select(*SERIES, F.flatten(F.transform("priced", with_gap)).alias("weekly_prices"))

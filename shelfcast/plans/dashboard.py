@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast import schemas
+from shelfcast.concurrency import map_concurrently
 from shelfcast.operators.profiling import panel_summary, union_by_table
 from shelfcast.sources.tables import read_optional_table, write_table
 
@@ -17,9 +18,8 @@ DASHBOARD_TABLES = {
 }
 
 
-def publish(folder: str, tables: Mapping[str, DataFrame]) -> None:
-    for name, rows in tables.items():
-        write_table(rows, f"{folder}/{name}")
+def publish(spark: SparkSession, folder: str, tables: Mapping[str, DataFrame]) -> None:
+    map_concurrently(spark, lambda name: write_table(tables[name], f"{folder}/{name}"), tables)
 
 
 def load(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -29,6 +29,5 @@ def load(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 def summarise(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table: its rows, its date range, and its numbers of items and stores."""
-    return union_by_table(
-        {name: panel_summary(rows, "date" if "date" in rows.columns else "forecast_date") for name, rows in tables.items()}
-    )
+    dates = {name: "date" if "date" in rows.columns else "forecast_date" for name, rows in tables.items()}
+    return union_by_table({name: panel_summary(rows, dates[name]) for name, rows in tables.items()})

@@ -7,6 +7,7 @@ any stage can be run alone or run again.
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+from shelfcast.concurrency import map_concurrently
 from shelfcast.models.boosting import DemandModel, as_forecast
 from shelfcast.operators import accuracy, stock_reports
 from shelfcast.operators.baselines import validation_forecasts
@@ -17,11 +18,10 @@ from shelfcast.operators.forecasts import forecast_summary, join_actuals, of_mod
 from shelfcast.operators.ledger import inventory_ledger
 from shelfcast.operators.policy import reorder_parameters
 from shelfcast.operators.profiling import panel_summary, profile_table, union_by_table
-from shelfcast.operators.upserts import upsert
+from shelfcast.operators.upserts import upsert_actuals
 from shelfcast.operators.wide import DayAxis, daily_fact, last_n_days, later_actuals
 from shelfcast.plans import warehouse as tables
 from shelfcast.plans.warehouse import Warehouse
-from shelfcast.schemas import SERIES_DAY
 from shelfcast.sources import raw
 
 Figures = dict[str, object]
@@ -35,7 +35,8 @@ def ingest(warehouse: Warehouse) -> Figures:
         tables.WIDE_SALES: scope_filter(raw.read_sales(spark, raw_files), scope.store, scope.category),
         tables.PRICES: scope_filter(raw.read_prices(spark, raw_files), scope.store),
     }
-    profiles = {table.name: profile_table(warehouse.write(table, rows)) for table, rows in sources.items()}
+    stored = map_concurrently(spark, lambda table: warehouse.write(table, sources[table]), sources)
+    profiles = {table.name: profile_table(rows) for table, rows in zip(sources, stored, strict=True)}
     profile = warehouse.write(tables.INGEST_PROFILE, union_by_table(profiles))
     return {f"{row.table_name}_rows": row.row_count for row in profile.collect()}
 
@@ -63,7 +64,7 @@ def baselines(warehouse: Warehouse) -> Figures:
     """Forecast the validation period with both baselines, and report their accuracy."""
     sales = warehouse.sales()
     forecasts = warehouse.write(tables.BASELINE_FORECASTS, validation_forecasts(sales, warehouse.settings.forecast))
-    warehouse.report("baseline_accuracy", accuracy.forecast_accuracy(join_actuals(forecasts, sales)))
+    warehouse.report(baseline_accuracy=accuracy.forecast_accuracy(join_actuals(forecasts, sales)))
     return {"row_count": forecasts.count()}
 
 
@@ -75,8 +76,10 @@ def model(warehouse: Warehouse) -> Figures:
     fitted = DemandModel.fit(train, model_inputs(rows, settings.features), settings.model)
     fitted.save(warehouse.model_path)
     forecast = warehouse.write(tables.BOOSTED_FORECASTS, as_forecast(fitted.predict(validation), latest_date(train)))
-    warehouse.report("feature_importance", fitted.split_counts(warehouse.spark))
-    warehouse.report("boosted_accuracy", accuracy.forecast_accuracy(join_actuals(forecast, validation)))
+    warehouse.report(
+        feature_importance=fitted.split_counts(warehouse.spark),
+        boosted_accuracy=accuracy.forecast_accuracy(join_actuals(forecast, validation)),
+    )
     return {"features": len(fitted.inputs), "trees": settings.model.trees, "row_count": forecast.count()}
 
 
@@ -86,23 +89,24 @@ def replenishment(warehouse: Warehouse) -> Figures:
     chosen = preferred_model(forecasts, settings.preferred_models)
     forecast = of_model(forecasts, chosen)
     policies = warehouse.write(tables.POLICIES, reorder_parameters(forecast, sales, settings))
-    warehouse.report("reorder_parameters", policies)
+    warehouse.report(reorder_parameters=policies)
     ledger = warehouse.write(tables.LEDGER, inventory_ledger(policies, forecast, sales, settings))
     return {"model": chosen, **stock_reports.stock_flag_rates(ledger).first().asDict()}
 
 
 def evaluation(warehouse: Warehouse) -> Figures:
     """Compare all models on the sales, with a later export's days laid over them, and report on the stock."""
-    settings, forecasts = warehouse.settings, warehouse.forecasts()
-    holdout = scope_filter(raw.read_holdout(warehouse.spark, settings.raw), settings.scope.store, settings.scope.category)
-    later = later_actuals(holdout, warehouse.calendar_dimension(), settings.raw.last_training_day)
-    actuals = upsert(warehouse.sales(["cat_id", "dept_id", "units_sold"]), later.select(*SERIES_DAY, "units_sold"))
+    forecasts, last_training_day = warehouse.forecasts(), warehouse.settings.raw.last_training_day
+    later = later_actuals(warehouse.holdout(), warehouse.calendar_dimension(), last_training_day)
+    actuals = upsert_actuals(warehouse.sales(["cat_id", "dept_id", "units_sold"]), later)
     summary = warehouse.write(tables.FORECAST_SUMMARY, forecast_summary(forecasts, actuals))
-    warehouse.report("model_comparison", accuracy.accuracy_by_model(summary).orderBy("rmse", "model"))
-    warehouse.report("accuracy_by_category", accuracy.accuracy_by_category(summary).orderBy("category", "rmse", "model"))
-    has_stock = warehouse.has(tables.LEDGER)
-    if has_stock:
+    reports = {
+        "model_comparison": accuracy.accuracy_by_model(summary).orderBy("rmse", "model"),
+        "accuracy_by_category": accuracy.accuracy_by_category(summary).orderBy("category", "rmse", "model"),
+    }
+    if warehouse.has(tables.LEDGER):
         flagged = warehouse.flagged_stock_days()
-        warehouse.report("operational_kpis", stock_reports.operational_kpis(flagged))
-        warehouse.report("stockout_risk", stock_reports.stockout_risk_ranking(flagged))
-    return {"row_count": summary.count(), "stock_reports": has_stock}
+        reports["operational_kpis"] = stock_reports.operational_kpis(flagged)
+        reports["stockout_risk"] = stock_reports.stockout_risk_ranking(flagged)
+    warehouse.report(**reports)
+    return {"row_count": summary.count(), "reports": len(reports)}

@@ -5,21 +5,23 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.concurrency import map_concurrently
 from shelfcast.errors import MissingInputError
 from shelfcast.operators.calendar import calendar_dimension
-from shelfcast.operators.daily import clean_sales
+from shelfcast.operators.daily import clean_sales, scope_filter
 from shelfcast.operators.forecasts import union_forecasts
 from shelfcast.operators.stock_reports import flag_stock_days
 from shelfcast.schemas import SERIES_DAY
 from shelfcast.settings import Settings
 from shelfcast.sources import files
 from shelfcast.sources.csv_files import write_csv
+from shelfcast.sources.raw import read_holdout
 from shelfcast.sources.tables import read_table, write_table
 
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table: its folder in ``[paths]``, the stage that writes it, and the ``[inputs]`` key that replaces it."""
+    """A stored table: its folder in ``[paths]``, the stage that writes it, and its stand-in in ``[inputs]``."""
 
     name: str
     folder: str
@@ -77,8 +79,14 @@ class Warehouse:
     def write(self, table: Table, rows: DataFrame) -> DataFrame:
         return write_table(rows, self.path(table))
 
-    def report(self, name: str, rows: DataFrame) -> None:
-        write_csv(rows, self.report_path(name))
+    def report(self, **reports: DataFrame) -> None:
+        """Overwrite each named report as headed CSV."""
+        map_concurrently(self.spark, lambda name: write_csv(reports[name], self.report_path(name)), reports)
+
+    def holdout(self) -> DataFrame:
+        """The later wide export within the scope; empty if it has not been delivered."""
+        scope = self.settings.scope
+        return scope_filter(read_holdout(self.spark, self.settings.raw), scope.store, scope.category)
 
     def calendar_dimension(self) -> DataFrame:
         return calendar_dimension(self.read(CALENDAR)) if self.stand_in(CALENDAR) else self.read(CALENDAR_DIMENSION)

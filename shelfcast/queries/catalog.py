@@ -20,7 +20,20 @@ from shelfcast.queries import (
     updates,
 )
 
-TOPICS = (runs, loading, updates, features, baselines, boosted, accuracy, replenishment, stock, planner, demand, streams)
+TOPICS = (
+    runs,
+    loading,
+    updates,
+    features,
+    baselines,
+    boosted,
+    accuracy,
+    replenishment,
+    stock,
+    planner,
+    demand,
+    streams,
+)
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:

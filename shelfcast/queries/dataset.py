@@ -4,6 +4,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.concurrency import map_concurrently
 from shelfcast.operators.calendar import calendar_dimension
 from shelfcast.operators.daily import clean_sales, clean_sales_by_series
 from shelfcast.operators.wide import DayAxis, day_columns
@@ -61,11 +62,10 @@ class Dataset:
         return _raw_files(self.folder, "parquet")
 
     def export_csv(self, *tables: str) -> RawFiles:
-        """Write tables out, unchanged, as the headed CSV files that a run ingests. An absent table gives no file."""
+        """Write out those of the tables that exist, unchanged, as the headed CSV files that a run ingests."""
         folder = temporary_folder(self.spark, "raw")
-        for table in tables:
-            if files.exists(self.spark, self.path(table)):
-                write_csv(self.read(table), f"{folder}/{table}.csv")
+        present = [table for table in tables if files.exists(self.spark, self.path(table))]
+        map_concurrently(self.spark, lambda table: write_csv(self.read(table), f"{folder}/{table}.csv"), present)
         return _raw_files(folder, "csv")
 
     def warehouse(self, settings: Settings, *inputs: str, raw: RawFiles | None = None) -> Warehouse:

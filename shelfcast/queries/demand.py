@@ -32,7 +32,8 @@ def demand_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def calendar_demand_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How weekends, events and benefit days move demand, by state and category."""
     data = Dataset(spark, data_dir)
-    return demand_analysis.calendar_demand_uplift(wide.dated_sales(*data.history(), ID_COLUMNS), data.calendar_dimension())
+    sales = wide.dated_sales(*data.history(), ID_COLUMNS)
+    return demand_analysis.calendar_demand_uplift(sales, data.calendar_dimension())
 
 
 def discount_demand_uplift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,8 @@ WEEKDAY_DEMAND_PROFILE = f"""
 WITH {PANEL}
 SELECT *, if(series_mean > 0, weekday_mean / series_mean, NULL) AS weekday_index
 FROM (
-    SELECT item_id, store_id, (isodow(date) - 1)::INTEGER AS weekday, count(*) AS n_days, avg(units_sold) AS weekday_mean
+    SELECT item_id, store_id, (isodow(date) - 1)::INTEGER AS weekday, count(*) AS n_days,
+        avg(units_sold) AS weekday_mean
     FROM panel GROUP BY ALL
 )
 JOIN (SELECT item_id, store_id, avg(units_sold) AS series_mean FROM panel GROUP BY ALL) USING (item_id, store_id)

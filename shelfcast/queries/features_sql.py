@@ -13,7 +13,8 @@ _PRICE_FEATURES = f"""coalesce(lag(sales.sell_price) OVER ({IN_DATE_ORDER}), 0)
     coalesce(sales.sell_price / nullif(avg(sales.sell_price) {before(28)}, 0), 1) AS price_discount_proxy"""
 
 _CODES = ", ".join(
-    f"if({name} IS NULL, -1, dense_rank() OVER (ORDER BY {name} NULLS LAST) - 1)::INTEGER AS {name}_enc" for name in _IDS
+    f"if({name} IS NULL, -1, dense_rank() OVER (ORDER BY {name} NULLS LAST) - 1)::INTEGER AS {name}_enc"
+    for name in _IDS
 )
 
 _DATE_FEATURES = "weekday, month, year, quarter, is_weekend, is_month_end, is_month_start, has_event"

@@ -71,7 +71,8 @@ def panel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def input_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each input, how many keys repeat and how many find no match in the table they refer to."""
     data = Dataset(spark, data_dir)
-    days, prices, feed, forecasts = map(data.read, ("retail_calendar", "sell_prices", "daily_units", "issued_forecasts"))
+    days, prices = data.read("retail_calendar"), data.read("sell_prices")
+    feed, forecasts = data.read("daily_units"), data.read("issued_forecasts")
     reported = during_forecasts(feed, forecasts).select(*SERIES, F.col("date").alias("forecast_date"))
     return profiling.union_by_table(
         {
@@ -88,5 +89,5 @@ def load_dashboard_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the tables that exist for the dashboard, and summarise what it then loads."""
     data, folder = Dataset(spark, data_dir), new_folder(spark, "dashboard")
     sources = {"fact_sales": "daily_units", "forecasts": "issued_forecasts", "ledger": "stock_days"}
-    dashboard.publish(folder, {name: data.read(source) for name, source in sources.items()})
+    dashboard.publish(spark, folder, {name: data.read(source) for name, source in sources.items()})
     return dashboard.summarise(dashboard.load(spark, folder))

@@ -21,7 +21,7 @@ def series_tail(spark: SparkSession, data_dir: str) -> DataFrame:
 def demand_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """For all series: recent history, each model's forecast, and the actuals since."""
     data = Dataset(spark, data_dir)
-    return planner.demand_timeline(data.sales(), data.read("issued_forecasts"))
+    return planner.demand_timeline(data.sales_by_series(), data.read("issued_forecasts"))
 
 
 def planner_series_lookup(

@@ -80,7 +80,8 @@ def merge_policy_refresh(spark: SparkSession, data_dir: str, settings: Settings
     """A stored copy of the policies in force, after levels from the tree forecast are merged into it."""
     data, table = Dataset(spark, data_dir), MergeTable(spark, new_folder(spark, "policies"))
     table.create(data.read("stock_policies"))
-    table.merge(policy.reorder_parameters(_boosted_forecast(data), data.sales(), settings.policy), policy.refresh_policies)
+    computed = policy.reorder_parameters(_boosted_forecast(data), data.sales(), settings.policy)
+    table.merge(computed, policy.refresh_policies)
     return table.read().drop("avg_daily_demand")
 
 

@@ -52,7 +52,8 @@ def _trials(lead_times: str, factors: str) -> str:
     """``replayed``: the last 28 days of each series, under each of the listed lead times and safety factors."""
     return f"""{SALES},
     known AS (
-        SELECT item_id, store_id, greatest(avg(units_sold), 0) AS avg_daily_demand, stddev_samp(units_sold) AS demand_std
+        SELECT item_id, store_id, greatest(avg(units_sold), 0) AS avg_daily_demand,
+            stddev_samp(units_sold) AS demand_std
         FROM sales WHERE date BETWEEN {LAST_DATE} - 117 AND {LAST_DATE} - 28
         GROUP BY item_id, store_id HAVING count(*) >= 2
     ),

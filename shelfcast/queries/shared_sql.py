@@ -1,7 +1,8 @@
 """DuckDB building blocks for the SQL statements of the queries. Most are common table expressions."""
 
 SALES = """sales AS (
-    SELECT DISTINCT item_id, store_id, date, state_id, cat_id, dept_id, coalesce(units_sold, 0) AS units_sold, sell_price
+    SELECT DISTINCT item_id, store_id, date, state_id, cat_id, dept_id,
+        coalesce(units_sold, 0) AS units_sold, sell_price
     FROM daily_units
 )"""
 

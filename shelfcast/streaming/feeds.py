@@ -1,9 +1,11 @@
 """Streams of Parquet files."""
 
 import math
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.sources import files
 from shelfcast.sources.scratch import temporary_folder
 
 _ROWS_PER_REPLAY_FILE = 250_000
@@ -27,5 +29,14 @@ def replay_table(spark: SparkSession, path: str, schema: str, batches: int = 3)
         path = f"{temporary_folder(spark, 'replay')}/rows"
         rows_per_file = min(math.ceil(table.count() / batches), _ROWS_PER_REPLAY_FILE)
         table.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+        _date_in_name_order(spark, path)
         table = spark.read.schema(schema).parquet(path)
     return watch_folder(spark, path, schema, max(1, round(len(table.inputFiles()) / batches)))
+
+
+def _date_in_name_order(spark: SparkSession, folder: str) -> None:
+    """A file stream takes the oldest files first. Redate the parts so that rows come in the order they were stored."""
+    now = time.time()
+    for age, name in enumerate(reversed(files.child_names(spark, folder, "part-"))):
+        file_system, part = files.resolve(spark, f"{folder}/{name}")
+        file_system.setTimes(part, int(1000 * (now - age)), -1)

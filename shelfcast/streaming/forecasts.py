@@ -53,10 +53,14 @@ class MovingAverage(StreamJob):
         self.averages = MergeTable(spark, f"{folder}/averages", by_store_bucket(store_buckets))
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        def combine(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-            return self._averages(stored.unionByName(arrived).select(*SERIES, F.inline("days")))
-
-        self.averages.merge(self._averages(batch), combine, version)
+        def with_batch(stored: DataFrame) -> DataFrame:
+            kept = stored.select(*SERIES, F.inline("days"))
+            return self._averages(kept.unionByName(batch.select(*kept.columns)))
+
+        if self.averages.versions():
+            self.averages.update(with_batch, batch, version)
+        else:
+            self.averages.replace(self._averages(batch), version)
 
     def result(self) -> DataFrame:
         return self.averages.read().drop("days")

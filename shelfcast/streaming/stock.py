@@ -9,10 +9,12 @@ from shelfcast import schemas
 from shelfcast.functions.numeric import round_half_even
 from shelfcast.functions.replay import BALANCE_TYPE, closing_balance, demand_days, opening_balance
 from shelfcast.operators.daily import clean_sales
+from shelfcast.operators.joins import broadcast_if_small
 from shelfcast.operators.stock_reports import stock_alerts
 from shelfcast.operators.upserts import upsert
 from shelfcast.schemas import SERIES
 from shelfcast.settings import PolicySettings
+from shelfcast.sources.scratch import materialize
 from shelfcast.sources.versioned import AppendTable, MergeTable, by_store_bucket
 from shelfcast.streaming.job import StreamJob, first_deliveries
 
@@ -68,8 +70,9 @@ class StockBalance(StreamJob):
         stored = self.balances.read()
         first_days = arrived.groupBy(*SERIES).agg(F.min("date").alias("first_date"))
         is_in_order = F.col("first_date") > F.col("as_of_date")
-        out_of_order = first_days.join(stored, SERIES, "left").where(~is_in_order.eqNullSafe(True))
-        replayed = self.sales.read().join(out_of_order.join(self.policies, SERIES, "left_semi"), SERIES, "left_semi")
+        new_or_late = first_days.join(stored, SERIES, "left").where(~is_in_order.eqNullSafe(True)).select(*SERIES)
+        to_replay = materialize(new_or_late.join(self.policies, SERIES, "left_semi"), "late-series")
+        replayed = self.sales.read().join(broadcast_if_small(to_replay), SERIES, "left_semi")
         continued = arrived.groupBy(*SERIES).agg(days, F.min("date").alias("first_date")).join(stored, SERIES)
         return (
             continued.where(is_in_order)

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from shelfcast.session import build_session
+from tests import awkward_chain
 
 
 @pytest.fixture(scope="session")
@@ -26,3 +27,11 @@ def spark(tmp_path_factory):
 def samples() -> Path:
     """The folder that holds the sample datasets of each size."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory) -> str:
+    """A folder with all the tables of a small chain that is made of odd rows."""
+    folder = tmp_path_factory.mktemp("awkward")
+    awkward_chain.write(folder)
+    return str(folder)
