@@ -98,9 +98,7 @@ class DemandModel:
         """The model that stopping after ``count`` trees would have given."""
         jvm, fitted = SparkSession.active()._jvm, self.trees._java_obj
         shortened = jvm.org.apache.spark.ml.regression.GBTRegressionModel(
-            fitted.uid(),
-            jvm.java.util.Arrays.copyOf(fitted.trees(), count),
-            jvm.java.util.Arrays.copyOf(fitted.treeWeights(), count),
+            fitted.uid(), fitted.trees()[:count], fitted.treeWeights()[:count]
         )
         trees = GBTRegressionModel(shortened).setFeaturesCol(_VECTOR).setPredictionCol(_RAW_PREDICTION)
         return DemandModel(self.inputs, trees)

@@ -17,6 +17,7 @@ from shelfcast.functions.numeric import floor_at_zero
 from shelfcast.models import task_boosting
 from shelfcast.models.boosting import DemandModel, feature_array
 from shelfcast.operators.daily import TimeSplit, trailing_days, up_to
+from shelfcast.operators.joins import broadcast_if_small
 from shelfcast.schemas import SERIES, SERIES_DAY
 from shelfcast.settings import ModelSettings, Settings
 from shelfcast.sources.scratch import materialize, temporary_folder
@@ -42,7 +43,8 @@ def compare_store_models(
     stores = materialize(sizes.where(F.col("train_rows").between(1, F.col("all_rows") - 1)), "stores")
     is_large = F.col("all_rows") > max_task_rows
 
-    scored = _score_in_tasks(rows.join(stores.where(~is_large), "store_id", "left_semi"), inputs, settings.model)
+    small_stores = broadcast_if_small(stores.where(~is_large).select("store_id"))
+    scored = _score_in_tasks(rows.join(small_stores, "store_id", "left_semi"), inputs, settings.model)
     large_stores = sorted(store.store_id for store in stores.where(is_large).collect())
     if large_stores:
         scored = scored.unionByName(_score_with_mllib(rows, large_stores, inputs, settings.model))
@@ -78,7 +80,7 @@ def _score_with_mllib(rows: DataFrame, stores: list[str], inputs: list[str], set
     spark = rows.sparkSession
     folder = temporary_folder(spark, "large-stores")
     numbers = spark.createDataFrame(list(enumerate(stores)), "number int, store_id string")
-    rows.join(materialize(numbers, "numbers"), "store_id").write.partitionBy("number").parquet(f"{folder}/rows")
+    rows.join(broadcast_if_small(numbers), "store_id").write.partitionBy("number").parquet(f"{folder}/rows")
 
     def score_store(number: int) -> None:
         store = spark.read.parquet(f"{folder}/rows/number={number}")

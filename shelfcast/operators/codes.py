@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import one_row_each
+from shelfcast.operators.joins import broadcast_if_small, shuffled
 from shelfcast.operators.ranking import number_in_order
 from shelfcast.schemas import HIERARCHY, ID_COLUMNS, SERIES
 from shelfcast.sources.scratch import materialize
@@ -29,11 +30,12 @@ def id_dictionary(series: DataFrame) -> DataFrame:
 
 
 def join_codes(rows: DataFrame, dictionary: DataFrame, columns: Sequence[str] = tuple(ID_COLUMNS)) -> DataFrame:
-    """Add ``<column>_enc`` for each column. Spark broadcasts the codes only where it finds them small."""
+    """Add ``<column>_enc`` for each column."""
     kept = rows.columns
     for name in columns:
-        codes = dictionary.where(F.col("id_column") == name)
-        rows = rows.join(codes.select(F.col("id_value").alias(name), F.col("code").alias(f"{name}_enc")), name, "left")
+        entries = dictionary.where(F.col("id_column") == name)
+        codes = entries.select(F.col("id_value").alias(name), F.col("code").alias(f"{name}_enc"))
+        rows = rows.join(broadcast_if_small(codes), name, "left")
     return rows.select(*kept, *[F.coalesce(f"{name}_enc", F.lit(NO_CODE)).alias(f"{name}_enc") for name in columns])
 
 
@@ -44,4 +46,4 @@ def encode_ids(sales: DataFrame, series: DataFrame, dictionary: DataFrame) -> Da
     which is how the feature windows have already partitioned the rows.
     """
     series_codes = join_codes(series.select(*SERIES).distinct(), dictionary, SERIES)
-    return join_codes(sales.join(series_codes, SERIES, "left"), dictionary, HIERARCHY)
+    return join_codes(sales.join(shuffled(series_codes), SERIES, "left"), dictionary, HIERARCHY)

@@ -7,6 +7,7 @@ from shelfcast.functions.columns import constant_array, record
 from shelfcast.functions.numeric import flag, round_half_even
 from shelfcast.functions.replay import daily_positions
 from shelfcast.functions.stock import is_overstock, is_stockout
+from shelfcast.operators.joins import shuffled
 from shelfcast.schemas import SERIES, SERIES_DAY
 from shelfcast.settings import PolicySettings
 
@@ -25,7 +26,7 @@ def resolve_demand(policies: DataFrame, forecast: DataFrame, sales: DataFrame) -
         expected = F.coalesce(F.try_element_at("predicted_on", date), "avg_daily_demand")
         return record(date=date, forecast=expected, demand=F.coalesce(F.try_element_at("sold_on", date), expected))
 
-    joined = policies.join(predicted, SERIES, "left").join(sold, SERIES, "left")
+    joined = policies.join(shuffled(predicted), SERIES, "left").join(shuffled(sold), SERIES, "left")
     return joined.select(*policies.columns, F.transform(constant_array(dates, "date"), resolve).alias("days"))
 
 

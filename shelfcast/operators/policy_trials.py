@@ -10,6 +10,7 @@ from shelfcast.functions.columns import record
 from shelfcast.functions.numeric import floor_at_zero, percent
 from shelfcast.functions.replay import closing_balance, demand_days, opening_balance
 from shelfcast.operators.daily import fill_missing_days, in_date_order, latest_date, trailing_days
+from shelfcast.operators.joins import broadcast_if_small
 from shelfcast.operators.policy import reorder_levels
 from shelfcast.operators.profiling import approx_quantiles
 from shelfcast.schemas import SERIES
@@ -100,7 +101,9 @@ def safety_factor_search(
             chosen = F.when(passes(F.element_at("stockouts", midpoint)), midpoint).otherwise(F.col("steps_down"))
             stores = stores.withColumn("steps_down", chosen)
         stores = stores.withColumn("upper", F.col("upper") - step * F.col("steps_down"))
-        bounded = series.join(stores.select("store_id", "upper"), "store_id")
+        if done + depth < halvings:
+            upper_ends = materialize(stores.select("store_id", "upper"), "upper-ends")
+            bounded = series.join(broadcast_if_small(upper_ends), "store_id")
     stockout_days = F.element_at("stockouts", F.col("steps_down"))
     return stores.select(
         "store_id",

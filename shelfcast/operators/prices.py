@@ -7,7 +7,9 @@ from shelfcast.functions.csv_text import split_fields, unquote
 from shelfcast.functions.numeric import zero_if_null
 from shelfcast.operators.calendar import join_week_start
 from shelfcast.operators.daily import up_to
+from shelfcast.operators.joins import broadcast_if_small
 from shelfcast.schemas import PRICE_KEY, SERIES
+from shelfcast.sources.scratch import materialize
 
 ACCEPTED = "ok"
 
@@ -21,11 +23,12 @@ def validate_price_lines(lines: DataFrame) -> DataFrame:
     """Give every line but the headers a ``status``, and the accepted ones their typed values.
 
     Fields are found by the names in their own file's header. Headers shrink to five numbers per file before
-    they are joined to the lines, so Spark can broadcast them, or else split the lines of a huge file.
+    they are joined to the lines, so the lines of one file, however many, are never brought together.
     """
     split = lines.withColumn("fields", split_fields(F.col("line")))
     is_header = F.col("line_no") == _HEADER_LINE
-    laid_out = split.where(~is_header).join(_layouts(split.where(is_header)), "file_id", "left")
+    layouts = materialize(_layouts(split.where(is_header)), "layouts")
+    laid_out = split.where(~is_header).join(broadcast_if_small(layouts), "file_id", "left")
     text = laid_out.withColumns({name: unquote(F.get("fields", f"{name}_at")) for name in _FIELD_TYPES})
     status = (
         F.when(F.col("field_count").isNull(), "bad_header")

@@ -15,6 +15,7 @@ from shelfcast.functions.columns import constant_array, quoted
 from shelfcast.functions.numeric import zero_if_null
 from shelfcast.functions.stock import revenue_estimate
 from shelfcast.operators.calendar import join_day_to_date
+from shelfcast.operators.joins import shuffled
 from shelfcast.schemas import DAY_PREFIX, FACT_COLUMNS, ID_COLUMNS, SERIES, WIDE_ID_COLUMNS
 
 
@@ -89,7 +90,7 @@ def daily_fact(wide: DataFrame, axis: DayAxis, prices: DataFrame, ordered: bool
     With ``ordered``, rows come sorted by store, item and date, so that readers can skip files by store.
     """
     slots = {week: slot for slot, week in enumerate(dict.fromkeys(axis.weeks))}
-    series = _pack(wide, axis.labels, ID_COLUMNS).join(_weekly_prices(prices, list(slots)), SERIES, "left")
+    series = _pack(wide, axis.labels, ID_COLUMNS).join(shuffled(_weekly_prices(prices, list(slots))), SERIES, "left")
     if ordered:
         series = series.orderBy("store_id", "item_id")
     price = F.get("weekly_prices", _at_position([slots[week] for week in axis.weeks], "int"))
@@ -102,7 +103,7 @@ def restated_cells(earlier: DataFrame, later: DataFrame, calendar: DataFrame) ->
     in_later = set(later.columns)
     days = [name for name in day_columns(earlier) if name in in_later]
     old = _pack(earlier, days, SERIES).withColumnRenamed("units", "earlier_units")
-    changed = _pack(later, days, SERIES).join(old, SERIES).where(F.col("units") != F.col("earlier_units"))
+    changed = _pack(later, days, SERIES).join(shuffled(old), SERIES).where(F.col("units") != F.col("earlier_units"))
     cells = _unpack(changed).select(
         *SERIES,
         _at_position(days, "string").alias("d"),

@@ -9,7 +9,7 @@ from shelfcast.schemas import BOOSTED, MOVING_AVERAGE, REORDER_PARAMETERS, SERIE
 from shelfcast.settings import Settings
 from shelfcast.sources.csv_files import read_report, write_csv
 from shelfcast.sources.scratch import materialize, new_folder
-from shelfcast.sources.versioned import MergeTable
+from shelfcast.sources.versioned import SnapshotTable
 
 
 def _boosted_forecast(data: Dataset) -> DataFrame:
@@ -78,8 +78,8 @@ def purchase_order_plan(spark: SparkSession, data_dir: str, settings: Settings =
 
 def merge_policy_refresh(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """A stored copy of the policies in force, after levels from the tree forecast are merged into it."""
-    data, table = Dataset(spark, data_dir), MergeTable(spark, new_folder(spark, "policies"))
-    table.create(data.read("stock_policies"))
+    data, table = Dataset(spark, data_dir), SnapshotTable(spark, new_folder(spark, "policies"))
+    table.replace(data.read("stock_policies"))
     computed = policy.reorder_parameters(_boosted_forecast(data), data.sales(), settings.policy)
     table.merge(computed, policy.refresh_policies)
     return table.read().drop("avg_daily_demand")

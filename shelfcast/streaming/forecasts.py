@@ -13,7 +13,7 @@ from shelfcast.operators.daily import clean_sales, gather_days
 from shelfcast.operators.forecasts import during_forecasts, join_actuals
 from shelfcast.operators.upserts import add_totals
 from shelfcast.schemas import SERIES
-from shelfcast.sources.versioned import AppendTable, MergeTable, by_store_bucket
+from shelfcast.sources.versioned import AppendTable, MergeTable, SnapshotTable, by_store_bucket
 from shelfcast.streaming.job import StreamJob, first_deliveries
 
 
@@ -27,7 +27,7 @@ class ForecastAccuracy(StreamJob):
         super().__init__(spark, folder)
         self.forecasts = forecasts.withColumn("days_ahead", days_ahead())
         self.actuals = AppendTable(spark, f"{folder}/actuals")
-        self.sums = MergeTable(spark, f"{folder}/error_sums")
+        self.sums = SnapshotTable(spark, f"{folder}/error_sums")
 
     def apply(self, batch: DataFrame, version: int) -> None:
         new = first_deliveries(self.actuals, during_forecasts(clean_sales(batch), self.forecasts), version)
@@ -60,7 +60,7 @@ class MovingAverage(StreamJob):
         if self.averages.versions():
             self.averages.update(with_batch, batch, version)
         else:
-            self.averages.replace(self._averages(batch), version)
+            self.averages.create(self._averages(batch), version)
 
     def result(self) -> DataFrame:
         return self.averages.read().drop("days")

@@ -13,7 +13,7 @@ from shelfcast.operators.daily import clean_sales
 from shelfcast.operators.upserts import CORRECTION_ORDER, add_totals, unstamped
 from shelfcast.plans.updates import daily_table, merge_corrections
 from shelfcast.sources.tables import empty_table
-from shelfcast.sources.versioned import AppendTable, MergeTable
+from shelfcast.sources.versioned import AppendTable, SnapshotTable
 from shelfcast.streaming.job import StreamJob, first_deliveries
 
 
@@ -46,7 +46,7 @@ class WeeklyStoreTotals(StreamJob):
         self.late_after_days = late_after_days
         self.reports = AppendTable(spark, f"{folder}/reports")
         self.late_reports = AppendTable(spark, f"{folder}/late_reports")
-        self.totals = MergeTable(spark, f"{folder}/totals")
+        self.totals = SnapshotTable(spark, f"{folder}/totals")
 
     def apply(self, batch: DataFrame, version: int) -> None:
         is_late = F.datediff(F.col("reported_at").cast("date"), "date") > self.late_after_days

@@ -10,7 +10,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 
 from shelfcast import schemas
-from tests.builders import POLICY, arrow_table
+from tests.builders import POLICY, PRICES, arrow_table
 
 FIRST_DAY, LAST_HISTORY_DAY, LAST_FEED_DAY, LAST_HOLDOUT_DAY = 1690, 1913, 1920, 1930
 
@@ -137,7 +137,7 @@ def _prices(chance, series):
         for week in range(105)
         if chance.random() < 0.8
     ]
-    return arrow_table(_with_copies(chance, rows), "store_id string, item_id string, wm_yr_wk bigint, sell_price double")
+    return arrow_table(_with_copies(chance, rows), PRICES)
 
 
 def _price_lines():

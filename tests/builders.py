@@ -12,6 +12,7 @@ POLICY = (
     "item_id string, store_id string, avg_daily_demand double, safety_stock double, reorder_point double, "
     "order_up_to double, initial_inventory double"
 )
+PRICES = "store_id string, item_id string, wm_yr_wk bigint, sell_price double"
 CALENDAR = "d string, date date, wm_yr_wk bigint, event_name_1 string, event_type_1 string, snap_nr int"
 
 _ARROW_TYPES = {

@@ -35,3 +35,14 @@ def awkward(tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("awkward")
     awkward_chain.write(folder)
     return str(folder)
+
+
+@pytest.fixture
+def many_tasks(spark):
+    """Plan as for large tables: nothing is small enough to broadcast unasked, and no partitions are merged."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
