@@ -1,5 +1,7 @@
 """Date parts and retail weeks."""
 
+import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,6 +11,10 @@ DAYS_PER_WEEK = 7
 SATURDAY = 5
 
 
+def date_literal(date: datetime.date | None) -> Column:
+    return F.lit(date).cast("date")
+
+
 def date_parts(date: Column) -> dict[str, Column]:
     """The columns that follow from a date alone. Weekdays count from Monday as 0."""
     return {

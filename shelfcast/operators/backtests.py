@@ -10,7 +10,8 @@ from shelfcast.functions.dates import in_days_ending
 from shelfcast.functions.numeric import floor_at_zero, ratio
 from shelfcast.operators.accuracy import lowest_error_per_series, pooled_accuracy
 from shelfcast.operators.baselines import demand_profiles, predict_from_profiles, weekday_means
-from shelfcast.operators.daily import TimeSplit, latest_date, trailing_days, up_to
+from shelfcast.operators.daily import TimeSplit, trailing_days, up_to
+from shelfcast.operators.day_sets import by_series
 from shelfcast.schemas import SERIES
 from shelfcast.settings import ForecastSettings
 
@@ -25,8 +26,7 @@ def predict_actuals(
 def predict_validation(sales: DataFrame, settings: ForecastSettings = ForecastSettings()) -> DataFrame:
     """Each validation row beside the baselines' predictions from the training period."""
     split = TimeSplit.of(sales, settings)
-    train = split.train(sales)
-    return predict_actuals(train, latest_date(train), split.validation(sales), settings)
+    return predict_actuals(by_series(split.train(sales)), split.train_cutoff, split.validation(sales), settings)
 
 
 def rolling_origin_backtest(sales: DataFrame, first: Column, last: Column, step_days: int = 28) -> DataFrame:
@@ -66,7 +66,7 @@ def best_average_window(sales: DataFrame, split: TimeSplit, lengths: Sequence[in
     means = {f"mean_{days}": F.avg(F.when(in_days_ending(split.train_end, days), units)) for days in lengths}
     scored = {"n_obs": F.count(actual), "actual_mean": F.avg(actual), "actual_variance": F.var_pop(actual)}
     needed = up_to(trailing_days(sales, split.train_end, max(lengths)), split.validation_end)
-    series = needed.groupBy(*SERIES).agg(*aliased({**means, **scored}))
+    series = by_series(needed).groupBy(*SERIES).agg(*aliased({**means, **scored}))
     forecasts = {days: floor_at_zero(F.col(f"mean_{days}")) for days in lengths}
     miss = F.col("predicted_units") - F.col("actual_mean")
     candidates = series.select("*", one_row_each(forecasts, "window_days", "predicted_units")).select(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.columns import one_row_each
 from shelfcast.functions.dates import DAYS_PER_WEEK, days_following, in_days_ending
 from shelfcast.functions.numeric import floor_at_zero
-from shelfcast.operators.daily import TimeSplit, latest_date, trailing_days
+from shelfcast.operators.daily import TimeSplit, trailing_days
 from shelfcast.schemas import FORECAST_COLUMNS, MOVING_AVERAGE, SEASONAL_NAIVE, SERIES
 from shelfcast.settings import ForecastSettings
 
@@ -49,29 +49,25 @@ def horizon_grid(series: DataFrame, origin: Column, days: int) -> DataFrame:
     return series.withColumn("forecast_date", F.explode(days_following(origin, days)))
 
 
-def baseline_forecasts(
+def validation_forecasts(
     train: DataFrame,
-    origin: Column,
-    days: int,
+    split: TimeSplit,
     settings: ForecastSettings = ForecastSettings(),
     models: Sequence[str] = BASELINES,
 ) -> DataFrame:
-    """Forecast the ``days`` dates after ``origin``. Recent means end on the latest training date of any series."""
-    cutoff = latest_date(train)
-    if SEASONAL_NAIVE not in models:
-        train = trailing_days(train, cutoff, settings.average_days)
-    grid = horizon_grid(demand_profiles(train, cutoff, settings), origin, days).withColumn("train_cutoff", cutoff)
-    return predict_from_profiles(grid, "forecast_date", models).select(*FORECAST_COLUMNS)
+    """Forecast the validation period from the rows of the training period."""
+    return _forecasts(train, split.train_cutoff, split.train_end, settings.validation_days, settings, models)
 
 
-def validation_forecasts(
-    sales: DataFrame, settings: ForecastSettings = ForecastSettings(), models: Sequence[str] = BASELINES
-) -> DataFrame:
-    """Forecast the validation period from the training period."""
-    split = TimeSplit.of(sales, settings)
-    return baseline_forecasts(split.train(sales), split.train_end, settings.validation_days, settings, models)
+def forward_forecasts(sales: DataFrame, last: Column, settings: ForecastSettings = ForecastSettings()) -> DataFrame:
+    """Forecast the horizon that begins after ``last``, the latest date of the sales."""
+    return _forecasts(sales, last, last, settings.horizon_days, settings, BASELINES)
 
 
-def forward_forecasts(sales: DataFrame, settings: ForecastSettings = ForecastSettings()) -> DataFrame:
-    """Forecast the horizon that begins where the sales end."""
-    return baseline_forecasts(sales, latest_date(sales), settings.horizon_days, settings)
+def _forecasts(
+    train: DataFrame, cutoff: Column, origin: Column, days: int, settings: ForecastSettings, models: Sequence[str]
+) -> DataFrame:
+    if SEASONAL_NAIVE not in models:
+        train = trailing_days(train, cutoff, settings.average_days)
+    grid = horizon_grid(demand_profiles(train, cutoff, settings), origin, days).withColumn("train_cutoff", cutoff)
+    return predict_from_profiles(grid, "forecast_date", models).select(*FORECAST_COLUMNS)

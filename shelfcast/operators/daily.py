@@ -1,11 +1,13 @@
 """The long daily panel: cleaning a store feed, scoping it, and cutting it by time."""
 
+import datetime
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from shelfcast.functions.dates import date_literal
 from shelfcast.functions.numeric import flag, zero_if_null
 from shelfcast.schemas import SERIES, SERIES_DAY
 from shelfcast.settings import ForecastSettings
@@ -16,31 +18,19 @@ def in_date_order() -> WindowSpec:
     return Window.partitionBy(*SERIES).orderBy("date")
 
 
-def clean_sales(feed: DataFrame, columns: Sequence[str] = ("units_sold",)) -> DataFrame:
-    """One row per series and date with the given columns. Copies count once and null units are 0.
-
-    Copies merge before the shuffle, and later filters on ids or dates still reach the scan.
-    """
-    return _known_units(feed, columns).distinct()
+def reported_sales(feed: DataFrame, columns: Sequence[str] = ("units_sold",)) -> DataFrame:
+    """The key and the given columns of a store feed, with null units as 0. Copies are still there."""
+    values = [zero_if_null(name).cast("bigint").alias(name) if name == "units_sold" else name for name in columns]
+    return feed.select(*SERIES_DAY, *values)
 
 
-def clean_sales_by_series(feed: DataFrame, columns: Sequence[str] = ("units_sold",)) -> DataFrame:
-    """The rows of ``clean_sales``, partitioned by series, for windows over the whole history.
+def clean_sales(feed: DataFrame, columns: Sequence[str] = ("units_sold",)) -> DataFrame:
+    """One row per series and date with the given columns. Copies count once and null units are 0.
 
-    Gathering each series' days into a set merges copies before the shuffle, and the windows that follow need
-    no second one. Filter by date first: such filters do not pass through the set.
+    Copies merge before the shuffle, and later filters on ids or dates still reach the scan. Before a step that
+    copies cannot affect, such as ``latest_date`` or ``by_series``, Spark drops the shuffle altogether.
     """
-    return gather_days(feed, columns).select(*SERIES, F.inline("days"))
-
-
-def gather_days(feed: DataFrame, columns: Sequence[str] = ("units_sold",)) -> DataFrame:
-    """One row per series, with its clean rows in the unordered array ``days``."""
-    return _known_units(feed, columns).groupBy(*SERIES).agg(F.collect_set(F.struct("date", *columns)).alias("days"))
-
-
-def _known_units(feed: DataFrame, columns: Sequence[str]) -> DataFrame:
-    values = [zero_if_null(name).cast("bigint").alias(name) if name == "units_sold" else name for name in columns]
-    return feed.select(*SERIES_DAY, *values)
+    return reported_sales(feed, columns).distinct()
 
 
 def scope_filter(
@@ -59,7 +49,12 @@ def date_range(rows: DataFrame, column: str = "date") -> tuple[Column, Column]:
     They are fetched at once and returned as literals, so that filters built on them skip whole files.
     """
     first, last = rows.agg(F.min(column), F.max(column)).first()
-    return F.lit(first).cast("date"), F.lit(last).cast("date")
+    return date_literal(first), date_literal(last)
+
+
+def distinct_dates(rows: DataFrame, column: str = "date") -> list[datetime.date]:
+    """Fetch the dates that occur, in order: one value per day at most, however many rows there are."""
+    return sorted(row[0] for row in rows.select(column).distinct().dropna().collect())
 
 
 def latest_date(rows: DataFrame) -> Column:
@@ -108,15 +103,21 @@ def fill_missing_days(sales: DataFrame, through: Column | None = None) -> DataFr
 
 @dataclass(frozen=True)
 class TimeSplit:
-    """Training, validation and test periods, counted back from the last date of a whole table."""
+    """Training, validation and test periods, counted back from the last date of a whole table.
+
+    ``train_cutoff`` is the last training date that has a row, which ``train_end`` need not have.
+    """
 
+    train_cutoff: Column
     train_end: Column
     validation_end: Column
 
     @classmethod
     def of(cls, rows: DataFrame, settings: ForecastSettings = ForecastSettings()) -> "TimeSplit":
-        validation_end = F.date_sub(latest_date(rows), settings.horizon_days)
-        return cls(F.date_sub(validation_end, settings.validation_days), validation_end)
+        dates, held_out = distinct_dates(rows), settings.horizon_days + settings.validation_days
+        last = date_literal(max(dates, default=None))
+        cutoff = max((date for date in dates if (dates[-1] - date).days >= held_out), default=None)
+        return cls(date_literal(cutoff), F.date_sub(last, held_out), F.date_sub(last, settings.horizon_days))
 
     def train(self, rows: DataFrame) -> DataFrame:
         return up_to(rows, self.train_end)

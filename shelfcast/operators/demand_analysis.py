@@ -43,17 +43,13 @@ def weekday_demand_profile(sales: DataFrame) -> DataFrame:
 
 
 def demand_trend(sales: DataFrame, last: Column, days: int = 28) -> DataFrame:
-    """Each series' mean over the ``days`` ending on ``last``, against the period before and a year earlier.
-
-    Only those three periods are read in full; the rest of the history just names its series.
-    """
+    """Each series' mean over the ``days`` ending on ``last``, against the period before and a year earlier."""
     periods = {
         name: in_days_ending(F.date_sub(last, days_back), days)
         for name, days_back in (("recent_mean", 0), ("prior_mean", days), ("year_ago_mean", _DAYS_PER_RETAIL_YEAR))
     }
-    compared = sales.where(periods["recent_mean"] | periods["prior_mean"] | periods["year_ago_mean"])
     means = {name: F.avg(F.when(period, F.col("units_sold"))) for name, period in periods.items()}
-    series = sales.select(*SERIES).distinct().join(compared.groupBy(*SERIES).agg(*aliased(means)), SERIES, "left")
+    series = sales.groupBy(*SERIES).agg(*aliased(means))
     recent = F.col("recent_mean")
     return series.withColumns(
         {"trend_ratio": ratio(recent, F.col("prior_mean")), "year_ratio": ratio(recent, F.col("year_ago_mean"))}

@@ -7,7 +7,8 @@ from shelfcast.functions.columns import aliased
 from shelfcast.functions.numeric import ratio, zero_if_null
 from shelfcast.operators.calendar import DATE_FEATURES, EVENT_FEATURES, join_calendar_features, snap_columns
 from shelfcast.operators.codes import CODE_COLUMNS, distinct_series, encode_ids, id_dictionary
-from shelfcast.operators.daily import clean_sales_by_series, in_date_order
+from shelfcast.operators.daily import in_date_order, reported_sales
+from shelfcast.operators.day_sets import by_series
 from shelfcast.schemas import HIERARCHY, ID_COLUMNS
 from shelfcast.settings import PRICE_ROWS, SUM_ROWS, FeatureSettings
 
@@ -138,6 +139,6 @@ def feature_table(
 ) -> DataFrame:
     """The feature rows of a daily feed, which may hold copies and null units. Ids are coded from the feed itself."""
     series = distinct_series(feed)
-    sales = clean_sales_by_series(feed, SOURCE_COLUMNS)
+    sales = by_series(reported_sales(feed, SOURCE_COLUMNS))
     features = add_all_features(sales, dimension, series, id_dictionary(series), settings)
     return features if keep_warmup else drop_warmup_rows(features, settings)

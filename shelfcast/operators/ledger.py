@@ -7,6 +7,7 @@ from shelfcast.functions.columns import constant_array, record
 from shelfcast.functions.numeric import flag, round_half_even
 from shelfcast.functions.replay import daily_positions
 from shelfcast.functions.stock import is_overstock, is_stockout
+from shelfcast.operators.daily import distinct_dates
 from shelfcast.operators.joins import shuffled
 from shelfcast.schemas import SERIES, SERIES_DAY
 from shelfcast.settings import PolicySettings
@@ -18,7 +19,7 @@ def resolve_demand(policies: DataFrame, forecast: DataFrame, sales: DataFrame) -
     A day's ``forecast`` is the series' prediction, else its average demand. Its ``demand`` is what was sold,
     else that forecast. The distinct dates are fetched, one per day at most, and prune the scan of the sales.
     """
-    dates = sorted(row.forecast_date for row in forecast.select("forecast_date").distinct().collect())
+    dates = distinct_dates(forecast, "forecast_date")
     predicted = _by_date(forecast, "forecast_date", "predicted_units", "predicted_on")
     sold = _by_date(sales.where(F.col("date").isin(dates)), "date", "units_sold", "sold_on")
 

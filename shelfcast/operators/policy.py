@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.numeric import round_half_even
 from shelfcast.operators.daily import date_range, trailing_days, up_to
-from shelfcast.schemas import SERIES
+from shelfcast.operators.day_sets import by_series
+from shelfcast.schemas import SERIES, SERIES_DAY
 from shelfcast.settings import PolicySettings
 
 STOCK_LEVELS = ["safety_stock", "reorder_point", "order_up_to"]
@@ -28,8 +29,8 @@ def reorder_levels(lead_time: Column, service_level_z: Column, coverage_days: in
 def variability_history(sales: DataFrame, forecast: DataFrame, settings: PolicySettings) -> DataFrame:
     """The sales on which the variability of demand is measured."""
     eve = F.date_sub(date_range(forecast, "forecast_date")[0], 1)
-    history = trailing_days(sales, eve, settings.history_days)
-    return history if settings.look_ahead else up_to(history, eve)
+    history = trailing_days(sales.select(*SERIES_DAY, "units_sold"), eve, settings.history_days)
+    return by_series(history if settings.look_ahead else up_to(history, eve))
 
 
 def demand_statistics(forecast: DataFrame, history: DataFrame | None = None) -> DataFrame:

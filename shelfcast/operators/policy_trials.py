@@ -10,6 +10,7 @@ from shelfcast.functions.columns import record
 from shelfcast.functions.numeric import floor_at_zero, percent
 from shelfcast.functions.replay import closing_balance, demand_days, opening_balance
 from shelfcast.operators.daily import fill_missing_days, in_date_order, latest_date, trailing_days
+from shelfcast.operators.day_sets import by_series
 from shelfcast.operators.joins import broadcast_if_small
 from shelfcast.operators.policy import reorder_levels
 from shelfcast.operators.profiling import approx_quantiles
@@ -29,7 +30,7 @@ def trial_series(sales: DataFrame, history_days: int, trial_days: int = 28) -> D
     eve = F.date_sub(latest_date(sales), trial_days)
     known = F.when(F.col("date") <= eve, F.col("units_sold"))
     series = (
-        trailing_days(sales, eve, history_days)
+        by_series(trailing_days(sales, eve, history_days))
         .groupBy(*SERIES)
         .agg(
             floor_at_zero(F.avg(known)).alias("avg_daily_demand"),

@@ -28,9 +28,12 @@ def number_in_order(rows: DataFrame, groups: Sequence[str], order: str, name: st
 
 
 def top_rows(rows: DataFrame, order: Sequence[Column | str], count: int, name: str) -> DataFrame:
-    """The first ``count`` rows by ``order``, numbered from 1. Each task passes on only its own best."""
-    best = rows.orderBy(*order).limit(count)
-    return best.select(F.row_number().over(Window.orderBy(*order)).alias(name), "*")
+    """The first ``count`` rows by ``order``, numbered from 1.
+
+    Each task passes on only its own best. The limit leaves them in one partition, where row ids count from 0.
+    """
+    best = rows.orderBy(*order).limit(count).sortWithinPartitions(*order)
+    return best.select((F.monotonically_increasing_id() + 1).cast("int").alias(name), "*")
 
 
 def top_rows_per_group(

@@ -12,11 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import constant_array, quoted
+from shelfcast.functions.dates import date_literal
 from shelfcast.functions.numeric import zero_if_null
 from shelfcast.functions.stock import revenue_estimate
 from shelfcast.operators.calendar import join_day_to_date
 from shelfcast.operators.joins import shuffled
 from shelfcast.schemas import DAY_PREFIX, FACT_COLUMNS, ID_COLUMNS, SERIES, WIDE_ID_COLUMNS
+from shelfcast.session import shuffle_tasks
 
 
 def day_columns(wide: DataFrame) -> list[str]:
@@ -52,11 +54,11 @@ class DayAxis:
 
     @property
     def first_date(self) -> Column:
-        return F.lit(min(self.dates, default=None)).cast("date")
+        return date_literal(min(self.dates, default=None))
 
     @property
     def last_date(self) -> Column:
-        return F.lit(max(self.dates, default=None)).cast("date")
+        return date_literal(max(self.dates, default=None))
 
     def columns(self) -> dict[str, Column]:
         """The label, date and week of the day at ``position``."""
@@ -92,7 +94,8 @@ def daily_fact(wide: DataFrame, axis: DayAxis, prices: DataFrame, ordered: bool
     slots = {week: slot for slot, week in enumerate(dict.fromkeys(axis.weeks))}
     series = _pack(wide, axis.labels, ID_COLUMNS).join(shuffled(_weekly_prices(prices, list(slots))), SERIES, "left")
     if ordered:
-        series = series.orderBy("store_id", "item_id")
+        order = ["store_id", "item_id"]
+        series = series.repartitionByRange(shuffle_tasks(wide.sparkSession), *order).sortWithinPartitions(*order)
     price = F.get("weekly_prices", _at_position([slots[week] for week in axis.weeks], "int"))
     long = _unpack(series).withColumns({**axis.columns(), "sell_price": price})
     return long.withColumn("revenue_estimate", revenue_estimate()).select(*FACT_COLUMNS)

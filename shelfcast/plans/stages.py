@@ -12,7 +12,7 @@ from shelfcast.models.boosting import DemandModel, as_forecast
 from shelfcast.operators import accuracy, stock_reports
 from shelfcast.operators.baselines import validation_forecasts
 from shelfcast.operators.calendar import calendar_dimension
-from shelfcast.operators.daily import TimeSplit, latest_date, scope_filter
+from shelfcast.operators.daily import TimeSplit, scope_filter
 from shelfcast.operators.features import drop_warmup_rows, feature_table, is_warmup_row, model_inputs
 from shelfcast.operators.forecasts import forecast_summary, join_actuals, of_model, preferred_model
 from shelfcast.operators.ledger import inventory_ledger
@@ -62,8 +62,10 @@ def features(warehouse: Warehouse) -> Figures:
 
 def baselines(warehouse: Warehouse) -> Figures:
     """Forecast the validation period with both baselines, and report their accuracy."""
-    sales = warehouse.sales()
-    forecasts = warehouse.write(tables.BASELINE_FORECASTS, validation_forecasts(sales, warehouse.settings.forecast))
+    settings, sales = warehouse.settings.forecast, warehouse.sales()
+    split = TimeSplit.of(sales, settings)
+    train = warehouse.history(split.train_end)
+    forecasts = warehouse.write(tables.BASELINE_FORECASTS, validation_forecasts(train, split, settings))
     warehouse.report(baseline_accuracy=accuracy.forecast_accuracy(join_actuals(forecasts, sales)))
     return {"row_count": forecasts.count()}
 
@@ -75,7 +77,7 @@ def model(warehouse: Warehouse) -> Figures:
     train, validation = split.train(rows), split.validation(rows)
     fitted = DemandModel.fit(train, model_inputs(rows, settings.features), settings.model)
     fitted.save(warehouse.model_path)
-    forecast = warehouse.write(tables.BOOSTED_FORECASTS, as_forecast(fitted.predict(validation), latest_date(train)))
+    forecast = warehouse.write(tables.BOOSTED_FORECASTS, as_forecast(fitted.predict(validation), split.train_cutoff))
     warehouse.report(
         feature_importance=fitted.split_counts(warehouse.spark),
         boosted_accuracy=accuracy.forecast_accuracy(join_actuals(forecast, validation)),

@@ -3,12 +3,13 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from shelfcast.concurrency import map_concurrently
 from shelfcast.errors import MissingInputError
 from shelfcast.operators.calendar import calendar_dimension
-from shelfcast.operators.daily import clean_sales, scope_filter
+from shelfcast.operators.daily import clean_sales, scope_filter, up_to
+from shelfcast.operators.day_sets import by_series
 from shelfcast.operators.forecasts import union_forecasts
 from shelfcast.operators.stock_reports import flag_stock_days
 from shelfcast.schemas import SERIES_DAY
@@ -97,6 +98,11 @@ class Warehouse:
             return clean_sales(self.read(DAILY_FACT), columns)
         return self.read(FEATURES).select(*SERIES_DAY, *columns)
 
+    def history(self, last: Column) -> DataFrame:
+        """The sales up to ``last``, for grouping by series. Stored feature rows lie together by series already."""
+        rows = up_to(self.sales(), last)
+        return by_series(rows) if self.stand_in(DAILY_FACT) else rows
+
     def forecasts(self) -> DataFrame:
         """The outside forecasts, else whichever are stored. A disabled model's leftovers are ignored."""
         if self.settings.inputs.forecasts:

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import accuracy, backtests, baselines, wide
-from shelfcast.operators.daily import TimeSplit
+from shelfcast.operators.daily import TimeSplit, latest_date
+from shelfcast.operators.day_sets import by_series
 from shelfcast.queries.dataset import Dataset
 from shelfcast.schemas import MOVING_AVERAGE, SEASONAL_NAIVE, SERIES_DAY
 from shelfcast.settings import Settings
@@ -13,12 +14,16 @@ from shelfcast.sources.tables import write_table
 
 def moving_average_forecast(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """The validation period, forecast as each series' recent mean. Only those recent days are read."""
-    return baselines.validation_forecasts(Dataset(spark, data_dir).sales(), settings.forecast, [MOVING_AVERAGE])
+    sales = Dataset(spark, data_dir).sales()
+    split = TimeSplit.of(sales, settings.forecast)
+    return baselines.validation_forecasts(split.train(sales), split, settings.forecast, [MOVING_AVERAGE])
 
 
 def seasonal_naive_forecast(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """The validation period, forecast as each series' recent mean on the same weekday."""
-    return baselines.validation_forecasts(Dataset(spark, data_dir).sales(), settings.forecast, [SEASONAL_NAIVE])
+    sales = Dataset(spark, data_dir).sales()
+    split = TimeSplit.of(sales, settings.forecast)
+    return baselines.validation_forecasts(by_series(split.train(sales)), split, settings.forecast, [SEASONAL_NAIVE])
 
 
 def baseline_accuracy(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
@@ -28,7 +33,8 @@ def baseline_accuracy(spark: SparkSession, data_dir: str, settings: Settings = S
 
 def forward_baseline_forecast(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Store and give both baselines for the days after the data ends, for procurement."""
-    forecasts = baselines.forward_forecasts(Dataset(spark, data_dir).sales(), settings.forecast)
+    sales = Dataset(spark, data_dir).sales()
+    forecasts = baselines.forward_forecasts(by_series(sales), latest_date(sales), settings.forecast)
     return write_table(forecasts, new_folder(spark, "forward-forecasts"))
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.concurrency import map_concurrently
 from shelfcast.operators.calendar import calendar_dimension
-from shelfcast.operators.daily import clean_sales, clean_sales_by_series
+from shelfcast.operators.daily import clean_sales
+from shelfcast.operators.day_sets import by_series
 from shelfcast.operators.wide import DayAxis, day_columns
 from shelfcast.plans.warehouse import Warehouse
 from shelfcast.settings import Inputs, Paths, RawFiles, Settings
@@ -42,12 +43,12 @@ class Dataset:
         return read_table(self.spark, self.path(table))
 
     def sales(self, *more_columns: str) -> DataFrame:
-        """The clean daily units, for aggregates and joins."""
+        """The clean daily units, for work on a range of dates."""
         return clean_sales(self.read("daily_units"), ["units_sold", *more_columns])
 
     def sales_by_series(self, *more_columns: str) -> DataFrame:
-        """The clean daily units, for windows over the whole history."""
-        return clean_sales_by_series(self.read("daily_units"), ["units_sold", *more_columns])
+        """The clean daily units, for work on whole series."""
+        return by_series(self.sales(*more_columns))
 
     def calendar_dimension(self) -> DataFrame:
         return calendar_dimension(self.read("retail_calendar"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import demand_analysis, prices, wide
 from shelfcast.operators.daily import latest_date
+from shelfcast.operators.day_sets import by_series
 from shelfcast.queries.dataset import Dataset
 from shelfcast.schemas import ID_COLUMNS
 
@@ -26,7 +27,7 @@ def weekly_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def demand_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' last four weeks against the four before, and against the same weeks a year earlier."""
     sales = Dataset(spark, data_dir).sales()
-    return demand_analysis.demand_trend(sales, latest_date(sales))
+    return demand_analysis.demand_trend(by_series(sales), latest_date(sales))
 
 
 def calendar_demand_uplift(spark: SparkSession, data_dir: str) -> DataFrame:

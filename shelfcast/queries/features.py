@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import calendar, codes, cutoff, daily, features
 from shelfcast.operators.daily import TimeSplit
+from shelfcast.operators.day_sets import by_series
 from shelfcast.queries.dataset import Dataset
 from shelfcast.schemas import SERIES_DAY
 from shelfcast.settings import Settings
@@ -17,7 +18,7 @@ def demand_window_features(spark: SparkSession, data_dir: str, settings: Setting
 def price_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price change and discount signals for every series and day."""
     feed = Dataset(spark, data_dir).read("daily_units")
-    return features.add_price_features(daily.clean_sales_by_series(feed, ["sell_price"]))
+    return features.add_price_features(by_series(feed.select(*SERIES_DAY, "sell_price")))
 
 
 def join_calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,13 +56,13 @@ def horizon_lag_lookup(spark: SparkSession, data_dir: str, settings: Settings =
     """The lags of each validation day, as far as they were known at the training cutoff."""
     sales = Dataset(spark, data_dir).sales()
     split, days = TimeSplit.of(sales, settings.forecast), settings.forecast.validation_days
-    return cutoff.horizon_lag_lookup(split.train(sales), split.train_end, days, settings.features.lags)
+    return cutoff.horizon_lag_lookup(by_series(split.train(sales)), split.train_end, days, settings.features.lags)
 
 
 def cutoff_window_stats(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """The level and variability of each series' latest demand at the training cutoff."""
-    feed = Dataset(spark, data_dir).read("daily_units")
-    history = daily.clean_sales_by_series(TimeSplit.of(feed, settings.forecast).train(feed))
+    sales = Dataset(spark, data_dir).sales()
+    history = by_series(TimeSplit.of(sales, settings.forecast).train(sales))
     return cutoff.cutoff_window_stats(history, settings.features.windows).drop(features.SUM_FEATURE)
 
 

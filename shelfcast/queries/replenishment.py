@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.operators import baselines, forecasts, ledger, orders, policy, policy_trials, stock_reports
+from shelfcast.operators import forecasts, ledger, orders, policy, policy_trials, stock_reports
+from shelfcast.queries.baselines import moving_average_forecast
 from shelfcast.queries.dataset import Dataset
-from shelfcast.schemas import BOOSTED, MOVING_AVERAGE, REORDER_PARAMETERS, SERIES
+from shelfcast.schemas import BOOSTED, REORDER_PARAMETERS, SERIES
 from shelfcast.settings import Settings
 from shelfcast.sources.csv_files import read_report, write_csv
 from shelfcast.sources.scratch import materialize, new_folder
@@ -19,7 +20,7 @@ def _boosted_forecast(data: Dataset) -> DataFrame:
 def stockout_risk_top_n(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """From sales to forecast, policy and ledger in one go: the twenty series most at risk of running out."""
     sales = Dataset(spark, data_dir).sales()
-    forecast = materialize(baselines.validation_forecasts(sales, settings.forecast, [MOVING_AVERAGE]), "forecast")
+    forecast = materialize(moving_average_forecast(spark, data_dir, settings), "forecast")
     policies = policy.reorder_parameters(forecast, sales, settings.policy)
     return stock_reports.stockout_risk_ranking(ledger.inventory_ledger(policies, forecast, sales, settings.policy))
 

@@ -32,7 +32,8 @@ def stream_weekly_store_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_actuals_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily units under the stream of corrections."""
     data = Dataset(spark, data_dir)
-    return _backfill(ActualsMerge(spark, new_folder(spark, "actuals"), data.sales()), data, "late_actuals")
+    job = ActualsMerge(spark, new_folder(spark, "actuals"), data.sales_by_series())
+    return _backfill(job, data, "late_actuals")
 
 
 def stream_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,3 +22,13 @@ def build_session(master: str | None = None, overrides: Mapping[str, str] | None
     """Start a session, or join the running one. Without ``master``, ``spark-submit`` decides where it runs."""
     builder = SparkSession.builder.appName("shelfcast").config(map={**SESSION_DEFAULTS, **(overrides or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The configured number of shuffle partitions, or else one per core.
+
+    Compact rows that are about to be expanded ask for this number outright. Adaptive execution would go by their
+    present size, and leave the work that follows to a few tasks.
+    """
+    configured = spark.conf.get("spark.sql.shuffle.partitions", None) or ""
+    return int(configured) if configured.isdecimal() else spark.sparkContext.defaultParallelism

@@ -2,14 +2,15 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast import schemas
 from shelfcast.functions.dates import in_days_ending
 from shelfcast.functions.metrics import days_ahead, error_metrics, error_sums
 from shelfcast.functions.numeric import floor_at_zero, zero_if_null
-from shelfcast.operators.daily import clean_sales, gather_days
+from shelfcast.operators.daily import reported_sales
+from shelfcast.operators.day_sets import by_series
 from shelfcast.operators.forecasts import during_forecasts, join_actuals
 from shelfcast.operators.upserts import add_totals
 from shelfcast.schemas import SERIES
@@ -30,7 +31,8 @@ class ForecastAccuracy(StreamJob):
         self.sums = SnapshotTable(spark, f"{folder}/error_sums")
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        new = first_deliveries(self.actuals, during_forecasts(clean_sales(batch), self.forecasts), version)
+        scored = during_forecasts(reported_sales(batch), self.forecasts)
+        new = self.actuals.append(first_deliveries(self.actuals, scored), version)
         added = join_actuals(self.forecasts, new).groupBy(*self._GROUP).agg(*error_sums())
         self.sums.merge(added, partial(add_totals, key=self._GROUP), version)
 
@@ -66,8 +68,7 @@ class MovingAverage(StreamJob):
         return self.averages.read().drop("days")
 
     def _averages(self, feed: DataFrame) -> DataFrame:
-        dated = gather_days(feed).withColumn("as_of_date", F.array_max("days.date"))
-        rows = dated.select(*SERIES, "as_of_date", F.inline("days"))
+        rows = by_series(reported_sales(feed)).withColumn("as_of_date", F.max("date").over(Window.partitionBy(*SERIES)))
         return (
             rows.where(in_days_ending(F.col("as_of_date"), self.days))
             .groupBy(*SERIES, "as_of_date")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfcast.operators.daily import date_range
-from shelfcast.operators.upserts import unseen_days
+from shelfcast.operators.day_sets import by_series, unseen_days
 from shelfcast.sources.versioned import AppendTable
 
 
@@ -44,8 +44,6 @@ class StreamJob(ABC):
         return self.result()
 
 
-def first_deliveries(log: AppendTable, rows: DataFrame, version: int) -> DataFrame:
-    """Add to ``log`` the rows whose series and date no earlier batch had, and return just those."""
-    if log.versions():
-        rows = unseen_days(rows, log.read(), *date_range(rows))
-    return log.append(rows, version)
+def first_deliveries(log: AppendTable, rows: DataFrame) -> DataFrame:
+    """The rows, once each, whose series and date ``log`` does not hold yet."""
+    return unseen_days(rows, log.read(), *date_range(rows)) if log.versions() else by_series(rows)

@@ -9,7 +9,7 @@ from shelfcast import schemas
 from shelfcast.functions.dates import week_start
 from shelfcast.functions.stock import revenue_estimate
 from shelfcast.operators.calendar import join_date_to_week
-from shelfcast.operators.daily import clean_sales
+from shelfcast.operators.daily import reported_sales
 from shelfcast.operators.upserts import CORRECTION_ORDER, add_totals, unstamped
 from shelfcast.plans.updates import daily_table, merge_corrections
 from shelfcast.sources.tables import empty_table
@@ -28,9 +28,9 @@ class DailyFact(StreamJob):
         self.fact = AppendTable(spark, f"{folder}/daily_fact")
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        dated = join_date_to_week(clean_sales(batch, [*schemas.HIERARCHY, "units_sold", "sell_price"]), self.calendar)
-        fact = dated.withColumn("revenue_estimate", revenue_estimate()).select(*schemas.FACT_COLUMNS)
-        first_deliveries(self.fact, fact, version)
+        new = first_deliveries(self.fact, reported_sales(batch, [*schemas.HIERARCHY, "units_sold", "sell_price"]))
+        fact = join_date_to_week(new, self.calendar).withColumn("revenue_estimate", revenue_estimate())
+        self.fact.append(fact.select(*schemas.FACT_COLUMNS), version)
 
     def result(self) -> DataFrame:
         return self.fact.read()
@@ -49,8 +49,10 @@ class WeeklyStoreTotals(StreamJob):
         self.totals = SnapshotTable(spark, f"{folder}/totals")
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        is_late = F.datediff(F.col("reported_at").cast("date"), "date") > self.late_after_days
-        new = first_deliveries(self.reports, clean_sales(batch, ["units_sold", "sell_price", "reported_at"]), version)
+        timed = batch.withColumn("delay_days", F.datediff(F.col("reported_at").cast("date"), "date"))
+        reports = reported_sales(timed, ["units_sold", "sell_price", "delay_days"])
+        new = self.reports.append(first_deliveries(self.reports, reports), version)
+        is_late = F.col("delay_days") > self.late_after_days
         self.late_reports.append(new.where(is_late), version)
 
         def total(value: Column, counted: Column) -> Column:

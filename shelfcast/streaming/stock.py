@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast import schemas
 from shelfcast.functions.numeric import round_half_even
 from shelfcast.functions.replay import BALANCE_TYPE, closing_balance, demand_days, opening_balance
-from shelfcast.operators.daily import clean_sales
+from shelfcast.operators.daily import reported_sales
 from shelfcast.operators.joins import broadcast_if_small
 from shelfcast.operators.stock_reports import stock_alerts
 from shelfcast.operators.upserts import upsert
@@ -45,7 +45,7 @@ class StockBalance(StreamJob):
     def apply(self, batch: DataFrame, version: int) -> None:
         if self.balances.has(version):
             return
-        arrived = first_deliveries(self.sales, clean_sales(batch), version)
+        arrived = self.sales.append(first_deliveries(self.sales, reported_sales(batch)), version)
         series = self._days_to_trade(arrived).join(self.policies, SERIES)
         days = F.col("days")
         balances = series.select(
@@ -92,7 +92,7 @@ class StockAlerts(StreamJob):
         self.alerts = AppendTable(spark, f"{folder}/alerts")
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        first_deliveries(self.alerts, stock_alerts(batch, self.policies).distinct(), version)
+        self.alerts.append(first_deliveries(self.alerts, stock_alerts(batch, self.policies)), version)
 
     def result(self) -> DataFrame:
         return self.alerts.read()

@@ -2,19 +2,25 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from shelfcast.operators import accuracy, baselines, forecasts
+from shelfcast.operators.daily import TimeSplit
 from shelfcast.settings import ForecastSettings
 from tests.builders import column, day, forecast, sales, tuples
 
 RISING = list(range(1, 85))
 
 
+def validation_forecasts(history, settings=ForecastSettings()):
+    split = TimeSplit.of(history, settings)
+    return baselines.validation_forecasts(split.train(history), split, settings)
+
+
 def predictions(rows, model):
     return column(forecasts.of_model(rows, model), "predicted_units", "forecast_date")
 
 
 def test_baselines_by_hand(spark):
     history = sales(spark, A=RISING)
-    rows = baselines.validation_forecasts(history)
+    rows = validation_forecasts(history)
     assert predictions(rows, "moving_average") == [14.5] * 28
     assert predictions(rows, "seasonal_naive") == [11.5 + weekday for weekday in range(7)] * 4
     assert tuples(rows.agg(F.min("forecast_date"), F.max("train_cutoff"))) == [(day(29), day(28))]
@@ -22,19 +28,19 @@ def test_baselines_by_hand(spark):
 
 
 def test_a_missing_weekday_falls_back_on_the_training_mean(spark):
-    rows = baselines.validation_forecasts(sales(spark, A={n: n for n in RISING if n % 7 != 1}))
+    rows = validation_forecasts(sales(spark, A={n: n for n in RISING if n % 7 != 1}))
     assert predictions(rows, "seasonal_naive")[:2] == [15, 12.5]
 
 
 def test_lengths_come_from_the_settings(spark):
     settings = ForecastSettings(horizon_days=4, validation_days=2, average_days=3, profile_weeks=1)
-    rows = baselines.validation_forecasts(sales(spark, A=RISING), settings)
+    rows = validation_forecasts(sales(spark, A=RISING), settings)
     assert predictions(rows, "moving_average") == [77, 77]
     assert predictions(rows, "seasonal_naive") == [72, 73]
 
 
 def test_recent_days_end_on_the_last_training_date(spark):
-    rows = baselines.validation_forecasts(sales(spark, A={-30: 9, -20: 2, -1: 4, 84: 0}))
+    rows = validation_forecasts(sales(spark, A={-30: 9, -20: 2, -1: 4, 84: 0}))
     assert tuples(forecasts.of_model(rows, "moving_average"))[0][2:] == (day(29), 3, "moving_average", day(-1))
 
 

@@ -31,10 +31,10 @@ def plan_of(spark, awkward, capsys):
     "name",
     ["demand_window_features", "price_features", "fill_missing_days", "cutoff_window_stats", "weekday_demand_profile"],
 )
-def test_work_on_whole_series_takes_one_shuffle_with_copies_merged_before_it(plan_of, name):
-    _, below = plan_of(name).split("Exchange")
-    assert re.match(r" hashpartitioning\(item_id#\d+, store_id#\d+, \d+\)", below)
-    assert "partial_" in below
+def test_whole_series_are_shuffled_only_in_compact_form_with_copies_merged(plan_of, name):
+    long_rows, compact_rows = plan_of(name).rsplit("Generate", 1)
+    assert "Exchange" not in long_rows
+    assert re.search(r"partial_(bit_or|first)", compact_rows.rsplit("Exchange", 1)[1])
 
 
 def test_the_feature_table_shuffles_nothing_above_its_windows(plan_of):

@@ -3,7 +3,8 @@ from pyspark.sql import functions as F
 from shelfcast import schemas
 from shelfcast.operators import wide
 from shelfcast.operators.calendar import calendar_dimension, join_calendar_features
-from shelfcast.operators.daily import clean_sales, clean_sales_by_series, fill_missing_days, scope_filter
+from shelfcast.operators.daily import clean_sales, fill_missing_days, scope_filter
+from shelfcast.operators.day_sets import by_series, unseen_days
 from shelfcast.operators.ranking import number_in_order
 from tests.builders import CALENDAR, PRICES, column, day, on, sales, table, tuples
 
@@ -34,10 +35,18 @@ def test_days_are_chosen_by_position_or_by_number(spark):
     assert wide.days_after(history, 1913) == ["d_1914"]
 
 
-def test_both_ways_of_cleaning_agree(spark):
+def test_copies_count_once_and_null_units_are_zero(spark):
     feed = sales(spark, A=[1, None, -2], a=[5])
-    feed = feed.union(feed)
-    assert tuples(clean_sales(feed)) == tuples(clean_sales_by_series(feed)) == tuples(sales(spark, A=[1, 0, -2], a=[5]))
+    assert tuples(clean_sales(feed.union(feed))) == tuples(sales(spark, A=[1, 0, -2], a=[5]))
+
+
+def test_day_sets_keep_every_day_of_a_block_also_before_1970(spark):
+    numbers = [*range(-19_800, -19_650), *range(1, 200, 3)]
+    rows = sales(spark, A={n: n % 2 or None for n in numbers}, B=dict.fromkeys(numbers, 4))
+    assert tuples(by_series(rows.union(rows))) == tuples(rows)
+    stored = sales(spark, A=dict.fromkeys(numbers[::3], 99))
+    unseen = unseen_days(rows.union(rows), stored, on(numbers[0]), on(numbers[-1]))
+    assert tuples(unseen) == tuples(rows.join(stored, schemas.SERIES_DAY, "left_anti"))
 
 
 def test_scope_matches_exactly(spark):
