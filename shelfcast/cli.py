@@ -5,14 +5,16 @@ import datetime
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from shelfcast.errors import SettingsError, ShelfcastError
 from shelfcast.operators.daily import clean_sales
 from shelfcast.operators.profiling import fact_control_totals
+from shelfcast.plans import dashboard
 from shelfcast.plans import warehouse as tables
-from shelfcast.plans.nightly import NightlyReplan
+from shelfcast.plans.nightly import Feeds, NightlyReplan
 from shelfcast.plans.runner import STAGES, run_stages
 from shelfcast.plans.updates import append_new_days
 from shelfcast.plans.warehouse import Warehouse
@@ -70,6 +72,12 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--stages", nargs="+", choices=STAGES, help="the stages to run (default: all)")
     run.add_argument("--skip-boosting", action="store_true", help="leave out the tree model and its stored forecast")
 
+    show = add("show", _show)
+    show.add_argument("view", choices=("executive", "models", "planner"))
+    show.add_argument("--store", help="the store of the planner view")
+    show.add_argument("--item", help="the item of the planner view")
+    show.add_argument("--rows", type=int, default=200, help="the most rows to print of each table")
+
     add("append", _append)
 
     nightly = add("nightly", _nightly)
@@ -105,6 +113,18 @@ def _run(arguments: argparse.Namespace) -> None:
     run_stages(_warehouse(arguments), arguments.stages)
 
 
+def _show(arguments: argparse.Namespace) -> None:
+    """Print the executive, model or planner view of what the stages have stored."""
+    views = {
+        "executive": dashboard.executive_view,
+        "models": dashboard.model_view,
+        "planner": partial(dashboard.planner_view, store=arguments.store, item=arguments.item),
+    }
+    for title, rows in views[arguments.view](_warehouse(arguments)).items():
+        print(title)
+        rows.show(arguments.rows, truncate=False)
+
+
 def _append(arguments: argparse.Namespace) -> None:
     """Add the later export's new days to the stored daily fact, and report its control totals."""
     warehouse = _warehouse(arguments)
@@ -121,13 +141,13 @@ def _nightly(arguments: argparse.Namespace) -> None:
             raise SettingsError(f"the nightly replan needs inputs.{name}")
         return read_table(spark, getattr(settings.inputs, name))
 
-    feeds = outside("daily_sales"), outside("corrections")
-    job = NightlyReplan(spark, f"{settings.paths.processed}/nightly", *feeds, warehouse.calendar_dimension(), settings)
+    feeds = Feeds(*map(outside, ("daily_sales", "corrections", "stock_book")), warehouse.calendar_dimension())
+    job = NightlyReplan(spark, f"{settings.paths.processed}/nightly", feeds, settings)
     if job.last_night():
         job.run_night(arguments.night)
         warehouse.report(nightly_plan=job.plan())
     else:
-        job.set_up(arguments.night, outside("policies"), outside("stock_book"))
+        job.set_up(arguments.night, outside("policies"))
 
 
 def _stream(arguments: argparse.Namespace) -> None:

@@ -45,33 +45,38 @@ def _bin(values: np.ndarray, is_train: np.ndarray, bins: int) -> np.ndarray:
 
 def _grow_tree(columns: np.ndarray, rows: np.ndarray, residual: np.ndarray, depth: int, min_rows: int) -> np.ndarray:
     """Grow a tree on ``rows`` level by level and return the leaf of every row. An unsplit node sends all left."""
-    sampled = columns[:, rows]
-    everyone = np.arange(columns.shape[1])
-    node = np.zeros(len(everyone), dtype=np.intp)
+    sampled, everyone = columns.take(rows, axis=1), np.arange(columns.shape[1])
+    widths = columns.max(axis=1).astype(np.intp) + 1
+    split_column = np.repeat(np.arange(len(columns)), widths)
+    split_bin = np.concatenate([np.arange(width) for width in widths])
+    node = np.zeros_like(everyone)
     for level in range(depth):
-        nodes, sampled_node = np.arange(2**level), node[rows]
-        splits = [_best_splits(column, sampled_node, len(nodes), residual, min_rows) for column in sampled]
-        gains, thresholds = (np.stack(part) for part in zip(*splits, strict=True))
-        chosen = gains.argmax(axis=0)
-        threshold = np.where(gains[chosen, nodes] > 0, thresholds[chosen, nodes], np.iinfo(np.intp).max)
-        node = 2 * node + (columns[chosen[node], everyone] > threshold[node])
+        gains = _split_gains(sampled, widths, node[rows], 2**level, residual, min_rows)
+        best, helps = gains.argmax(axis=1), gains.max(axis=1) > 0
+        if not helps.any():
+            break
+        goes_right = columns[split_column[best][node], everyone] > split_bin[best][node]
+        node = 2 * node + (helps[node] & goes_right)
     return node
 
 
-def _best_splits(
-    column: np.ndarray, node: np.ndarray, nodes: int, residual: np.ndarray, min_rows: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """For each node, the most squared error that a split on ``column`` removes, and the last bin that goes left."""
-    width = int(column.max(initial=0)) + 1
-    cell = node * width + column
-    left_rows = np.bincount(cell, minlength=nodes * width).reshape(nodes, width).cumsum(axis=1, dtype=float)
-    left_sum = np.bincount(cell, residual, nodes * width).reshape(nodes, width).cumsum(axis=1)
+def _split_gains(
+    columns: np.ndarray, widths: np.ndarray, node: np.ndarray, nodes: int, residual: np.ndarray, min_rows: int
+) -> np.ndarray:
+    """The squared error that each node would shed by splitting after each bin of each column."""
+    stride = widths.max()
+    first_cell, counts, sums = node * stride, [], []
+    for column, width in zip(columns, widths, strict=True):
+        cell = first_cell + column
+        for totals, weights in ((counts, None), (sums, residual)):
+            histogram = np.bincount(cell, weights, nodes * stride).reshape(nodes, stride)
+            totals.append(histogram[:, :width].cumsum(axis=1, dtype=float))
+    left_rows, left_sum = np.hstack(counts), np.hstack(sums)
     all_rows, all_sum = left_rows[:, -1:], left_sum[:, -1:]
     right_rows = all_rows - left_rows
-    gain = np.divide(
+    return np.divide(
         (left_sum * all_rows - all_sum * left_rows) ** 2,
         left_rows * right_rows * all_rows,
-        out=np.zeros((nodes, width)),
+        out=np.zeros_like(left_sum),
         where=np.minimum(left_rows, right_rows) >= min_rows,
     )
-    return gain.max(axis=1), gain.argmax(axis=1)

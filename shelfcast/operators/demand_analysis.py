@@ -8,10 +8,9 @@ from shelfcast.functions.dates import DAYS_PER_WEEK, in_days_ending
 from shelfcast.functions.hierarchy import LEVEL_COLUMNS, level_members, or_unknown
 from shelfcast.functions.numeric import ratio, round_half_even, zero_if_null
 from shelfcast.operators.calendar import EVENT_FEATURES, EVENT_TYPES, join_calendar_features, snap_columns
-from shelfcast.operators.daily import in_date_order
-from shelfcast.operators.features import usual_price
+from shelfcast.operators.features import add_demand_features, drop_warmup_rows, usual_price
 from shelfcast.schemas import SERIES
-from shelfcast.settings import PRICE_ROWS
+from shelfcast.settings import PRICE_ROWS, FeatureSettings
 
 # A year of whole weeks, so that the same weekdays are compared.
 _DAYS_PER_RETAIL_YEAR = 364
@@ -97,21 +96,15 @@ def calendar_demand_uplift(sales: DataFrame, dimension: DataFrame) -> DataFrame:
 
 def discount_demand_uplift(sales: DataFrame) -> DataFrame:
     """Units sold on discounted, regular and dearer days against each series' recent level, per department."""
-    order = in_date_order()
-    compared = sales.withColumns(
-        {
-            "row_number": F.row_number().over(order),
-            "usual_price": usual_price(),
-            "usual_units": F.avg("units_sold").over(order.rowsBetween(-PRICE_ROWS, -1)),
-        }
-    )
+    four_weeks = FeatureSettings(lags=(PRICE_ROWS,), windows=(PRICE_ROWS,))
+    compared = add_demand_features(sales, four_weeks).withColumn("usual_price", usual_price())
     share = round_half_even(ratio(F.col("sell_price"), F.col("usual_price")), 9)
     band = F.when(share < DISCOUNT_BELOW, "discount").when(share > RAISED_ABOVE, "raised").otherwise("regular")
-    used = compared.where((F.col("row_number") > PRICE_ROWS) & F.col("dept_id").isNotNull() & share.isNotNull())
+    used = drop_warmup_rows(compared, four_weeks).where(F.col("dept_id").isNotNull() & share.isNotNull())
     bands = used.groupBy("dept_id", band.alias("price_band")).agg(
         F.count("*").alias("series_days"),
         F.sum("units_sold").alias("units_sold"),
-        F.sum("usual_units").alias("expected_units"),
+        F.sum(f"rolling_mean_{PRICE_ROWS}d").alias("expected_units"),
     )
     return bands.withColumn("uplift", ratio(F.col("units_sold"), F.col("expected_units"), above=_NEGLIGIBLE_UNITS))
 

@@ -58,7 +58,12 @@ def upsert_settled(
 
 def upsert_newer(stored: DataFrame, changes: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Upsert the changes that are newer by ``order`` than the stored row, so they can come in any order or twice."""
-    return upsert_settled(stored, changes, key, lambda rivals: latest_per_key(rivals, key, order))
+
+    def newest(rivals: DataFrame) -> DataFrame:
+        # An unstamped row never wins, and saying so lets the scan for rivals skip most files.
+        return latest_per_key(rivals.where(F.col(order[0]).isNotNull()), key, order)
+
+    return upsert_settled(stored, changes, key, newest)
 
 
 def add_totals(stored: DataFrame, added: DataFrame, key: Sequence[str]) -> DataFrame:

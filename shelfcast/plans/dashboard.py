@@ -1,4 +1,4 @@
-"""The folder of tables that a dashboard reads."""
+"""What a dashboard shows: the views of a finished run, and a folder of tables published for outside tools."""
 
 from collections.abc import Mapping
 
@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast import schemas
 from shelfcast.concurrency import map_concurrently
+from shelfcast.operators import accuracy, planner, stock_reports
+from shelfcast.operators.daily import clean_sales, scope_filter
 from shelfcast.operators.profiling import panel_summary, union_by_table
-from shelfcast.sources.tables import read_optional_table, write_table
+from shelfcast.plans.warehouse import DAILY_FACT, FORECAST_SUMMARY, LEDGER, POLICIES, Table, Warehouse
+from shelfcast.sources.tables import empty_table, read_optional_table, write_table
 
 # Each table, and the columns that it has while it is missing.
 DASHBOARD_TABLES = {
@@ -31,3 +34,44 @@ def summarise(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table: its rows, its date range, and its numbers of items and stores."""
     dates = {name: "date" if "date" in rows.columns else "forecast_date" for name, rows in tables.items()}
     return union_by_table({name: panel_summary(rows, dates[name]) for name, rows in tables.items()})
+
+
+def executive_view(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """The stock figures, the best model by each metric, and the ten series most at risk."""
+    flagged = warehouse.flagged_stock_days()
+    comparison = accuracy.accuracy_by_model(_read_or_empty(warehouse, FORECAST_SUMMARY, schemas.FORECAST_SUMMARY))
+    return {
+        "Stock figures": stock_reports.operational_kpis(flagged),
+        "Best model": accuracy.best_model_per_metric(comparison).orderBy("metric", "metric_value"),
+        "Stockout risk": stock_reports.stockout_risk_ranking(flagged, 10),
+    }
+
+
+def model_view(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Each model's accuracy, overall and by category."""
+    summary = warehouse.read(FORECAST_SUMMARY)
+    return {
+        "All series": accuracy.accuracy_by_model(summary).orderBy("rmse"),
+        "By category": accuracy.accuracy_by_category(summary).orderBy("category", "rmse"),
+    }
+
+
+def planner_view(warehouse: Warehouse, store: str | None, item: str | None) -> dict[str, DataFrame]:
+    """One series' demand, stock and events; or, until both ids are given, the series to choose from."""
+
+    def chosen(table: Table, schema: str) -> DataFrame:
+        return scope_filter(_read_or_empty(warehouse, table, schema), store=store, item=item)
+
+    sales = clean_sales(chosen(DAILY_FACT, schemas.DAILY_SALES))
+    if store is None or item is None:
+        return {"Series": planner.store_item_catalog(sales).orderBy("store_position", "item_position")}
+    ledger, forecasts = chosen(LEDGER, schemas.STOCK_DAY), chosen(FORECAST_SUMMARY, schemas.FORECAST_SUMMARY)
+    return {
+        "Demand": planner.demand_timeline(sales, forecasts).groupBy("date").pivot("line").sum("units").orderBy("date"),
+        "Stock": stock_reports.inventory_position(ledger, chosen(POLICIES, schemas.REORDER_PARAMETERS)).orderBy("date"),
+        "Orders and stockouts": stock_reports.inventory_events(ledger).orderBy("date"),
+    }
+
+
+def _read_or_empty(warehouse: Warehouse, table: Table, schema: str) -> DataFrame:
+    return warehouse.read(table) if warehouse.has(table) else empty_table(warehouse.spark, schema)

@@ -24,7 +24,7 @@ def price_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily units beside their day's date parts, event flags and benefit-day flags."""
     data = Dataset(spark, data_dir)
-    return calendar.join_calendar_features(data.sales(), data.calendar_dimension())
+    return calendar.join_calendar_features(data.sales_by_series(), data.calendar_dimension())
 
 
 def feature_matrix(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
@@ -49,7 +49,7 @@ def fill_missing_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def time_split(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Every sales row, marked as training, validation or test by its date."""
     sales = Dataset(spark, data_dir).sales()
-    return sales.withColumn("split", TimeSplit.of(sales, settings.forecast).label())
+    return by_series(sales).withColumn("split", TimeSplit.of(sales, settings.forecast).label())
 
 
 def horizon_lag_lookup(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:

@@ -49,7 +49,7 @@ def unpivot_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_date_to_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily units under their day label and retail week."""
     data = Dataset(spark, data_dir)
-    return calendar.join_date_to_week(data.sales(), data.read("retail_calendar"))
+    return calendar.join_date_to_week(data.sales_by_series(), data.read("retail_calendar"))
 
 
 def restated_history_cells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,8 @@ SESSION_DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_DEFAULT_SHUFFLE_PARTITIONS = 200
+
 
 def build_session(master: str | None = None, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or join the running one. Without ``master``, ``spark-submit`` decides where it runs."""
@@ -25,10 +27,11 @@ def build_session(master: str | None = None, overrides: Mapping[str, str] | None
 
 
 def shuffle_tasks(spark: SparkSession) -> int:
-    """The configured number of shuffle partitions, or else one per core.
+    """The configured number of shuffle partitions, or one per core while that is left at Spark's default.
 
     Compact rows that are about to be expanded ask for this number outright. Adaptive execution would go by their
     present size, and leave the work that follows to a few tasks.
     """
-    configured = spark.conf.get("spark.sql.shuffle.partitions", None) or ""
-    return int(configured) if configured.isdecimal() else spark.sparkContext.defaultParallelism
+    configured = spark.conf.get("spark.sql.shuffle.partitions")
+    is_chosen = configured.isdecimal() and int(configured) != _DEFAULT_SHUFFLE_PARTITIONS
+    return int(configured) if is_chosen else spark.sparkContext.defaultParallelism

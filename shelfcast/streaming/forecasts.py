@@ -9,7 +9,7 @@ from shelfcast import schemas
 from shelfcast.functions.dates import in_days_ending
 from shelfcast.functions.metrics import days_ahead, error_metrics, error_sums
 from shelfcast.functions.numeric import floor_at_zero, zero_if_null
-from shelfcast.operators.daily import reported_sales
+from shelfcast.operators.daily import date_range, reported_sales
 from shelfcast.operators.day_sets import by_series
 from shelfcast.operators.forecasts import during_forecasts, join_actuals
 from shelfcast.operators.upserts import add_totals
@@ -33,7 +33,8 @@ class ForecastAccuracy(StreamJob):
     def apply(self, batch: DataFrame, version: int) -> None:
         scored = during_forecasts(reported_sales(batch), self.forecasts)
         new = self.actuals.append(first_deliveries(self.actuals, scored), version)
-        added = join_actuals(self.forecasts, new).groupBy(*self._GROUP).agg(*error_sums())
+        due = self.forecasts.where(F.col("forecast_date").between(*date_range(new)))
+        added = join_actuals(due, new).groupBy(*self._GROUP).agg(*error_sums())
         self.sums.merge(added, partial(add_totals, key=self._GROUP), version)
 
     def result(self) -> DataFrame:

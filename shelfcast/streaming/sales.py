@@ -4,13 +4,14 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from shelfcast import schemas
 from shelfcast.functions.dates import week_start
 from shelfcast.functions.stock import revenue_estimate
 from shelfcast.operators.calendar import join_date_to_week
 from shelfcast.operators.daily import reported_sales
-from shelfcast.operators.upserts import CORRECTION_ORDER, add_totals, unstamped
+from shelfcast.operators.upserts import CORRECTION_ORDER, add_totals, latest_corrections, unstamped, upsert_newer
 from shelfcast.plans.updates import daily_table, merge_corrections
 from shelfcast.sources.tables import empty_table
 from shelfcast.sources.versioned import AppendTable, SnapshotTable
@@ -72,17 +73,35 @@ class WeeklyStoreTotals(StreamJob):
 
 
 class ActualsMerge(StreamJob):
-    """Daily units under a stream of corrections. The table starts as ``sales``; an older message never wins."""
+    """Daily units under a stream of corrections. The table starts as ``sales``; an older message never wins.
+
+    Corrections scatter over the whole history, so that rewriting their months would rewrite nearly everything in
+    every batch. The table therefore has two layers. Each batch is merged into ``recent``, which holds the winning
+    message per day and is read on top of ``units``. Every ``fold_every`` batches, it is folded into ``units``.
+    """
 
     input_schema = schemas.CORRECTION
 
-    def __init__(self, spark: SparkSession, folder: str, sales: DataFrame) -> None:
+    def __init__(self, spark: SparkSession, folder: str, sales: DataFrame, fold_every: int = 100) -> None:
         super().__init__(spark, folder)
+        self.sales = sales
+        self.fold_every = fold_every
         self.units = daily_table(spark, f"{folder}/units")
-        self.units.create(unstamped(sales, empty_table(spark, self.input_schema), CORRECTION_ORDER))
+        self.recent = SnapshotTable(spark, f"{folder}/recent")
+
+    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
+        self.units.create(unstamped(self.sales, stream, CORRECTION_ORDER))
+        if not self.recent.versions():
+            self.recent.replace(empty_table(self.spark, self.input_schema))
+        return super().start(stream, interval)
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        merge_corrections(self.units, batch, version)
+        messages = self.recent.read().unionByName(batch)
+        if version % self.fold_every == 0:
+            merge_corrections(self.units, messages, version)
+            messages = empty_table(self.spark, self.input_schema)
+        self.recent.replace(latest_corrections(messages), version)
 
     def result(self) -> DataFrame:
-        return self.units.read().select(*schemas.SERIES_DAY, "units_sold", "actual_id")
+        merged = upsert_newer(self.units.read(), self.recent.read(), schemas.SERIES_DAY, CORRECTION_ORDER)
+        return merged.select(*schemas.SERIES_DAY, "units_sold", "actual_id")

@@ -136,6 +136,13 @@ class TestVersionedTables:
         stored.merge(sales(spark, A={1: 10}), upsert, version=1)
         assert column(stored.read(), "units_sold") == [10, 2, 3]
 
+    def test_many_tasks_do_not_leave_many_small_files(self, spark, tmp_path):
+        large_cluster = spark.newSession()
+        large_cluster.conf.set("spark.sql.shuffle.partitions", "100")
+        stored = MergeTable(large_cluster, str(tmp_path / "t"), by_month())
+        stored.create(sales(large_cluster, A=[1] * 60).repartition(10).checkpoint())
+        assert len(stored.read().inputFiles()) == 2
+
     def test_an_empty_table_keeps_its_columns(self, spark, tmp_path):
         stored = MergeTable(spark, str(tmp_path / "t"), by_month())
         with pytest.raises(MissingInputError):

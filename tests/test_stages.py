@@ -145,6 +145,21 @@ def test_a_pilot_scopes_sales_by_store_and_category_and_prices_by_store(spark, c
     assert reshaped.figures == dict(row_count=20, first_date=day(141), last_date=day(150), item_count=2, store_count=1)
 
 
+@pytest.mark.parametrize(
+    ("view", "expected"),
+    [
+        (["executive"], ["service_level_pct", "is_best", "risk_rank"]),
+        (["models"], ["seasonal_naive", "GARDEN"]),
+        (["planner", "--store", "S1"], ["I1", "I3", "I5"]),
+        (["planner", "--store", "S1", "--item", "I3"], ["forecast:gbt", "order_up_to", "|reorder "]),
+    ],
+)
+def test_views_of_a_finished_run(finished, capsys, view, expected):
+    assert main(["show", *view, "--settings", str(finished / "settings.toml")]) == 0
+    printed = capsys.readouterr().out
+    assert [text for text in expected if text not in printed] == []
+
+
 def test_the_stored_fact_is_ordered(finished):
     fact = pd.concat(map(pd.read_parquet, sorted((finished / "processed" / "daily_fact").glob("part-*"))))
     assert fact.set_index(["store_id", "item_id", "date"]).index.is_monotonic_increasing

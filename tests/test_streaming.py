@@ -12,7 +12,7 @@ from shelfcast.queries.dataset import Dataset
 from shelfcast.settings import Settings
 from shelfcast.sources.versioned import MergeTable, SnapshotTable
 from shelfcast.streaming.feeds import replay_table, watch_folder
-from shelfcast.streaming.sales import WeeklyStoreTotals
+from shelfcast.streaming.sales import ActualsMerge, WeeklyStoreTotals
 from shelfcast.streaming.stock import StockBalance
 from tests.builders import policy, sales, tuples
 from tests.comparison import assert_same_table, run_sql
@@ -48,6 +48,8 @@ def test_shuffled_overlapping_batches_with_crashes(spark, awkward, tmp_path, mon
 
     def catch_up():
         job = STREAM_JOBS[name](warehouse, str(tmp_path / "job"))
+        if isinstance(job, ActualsMerge):
+            job.fold_every = 2
         return job, job.catch_up(watch_folder(spark, str(landing), job.input_schema))
 
     pq.write_table(rows[: len(rows) * 2 // 3], landing / "first.parquet")
@@ -62,6 +64,14 @@ def test_shuffled_overlapping_batches_with_crashes(spark, awkward, tmp_path, mon
     assert_same_table(catch_up()[1].toArrow(), run_sql(awkward, getattr(streams_sql, f"STREAM_{name.upper()}")))
 
 
+def test_folding_corrections_into_the_table_changes_no_row(spark, awkward, tmp_path):
+    data = Dataset(spark, awkward)
+    job = ActualsMerge(spark, str(tmp_path), data.sales(), fold_every=2)
+    merged = job.catch_up(replay_table(spark, data.path("late_actuals"), job.input_schema))
+    assert (job.units.versions(), job.recent.versions()) == ([0, 2], [0, 1, 2, 3])
+    assert_same_table(merged.toArrow(), run_sql(awkward, streams_sql.STREAM_ACTUALS_MERGE))
+
+
 def test_days_in_order_carry_on_from_the_stored_balance(spark, tmp_path):
     days = dict(enumerate([3, 3, 5, 2, 4, 0, 1, 1, 2, 6], 1))
     at_once, by_steps = (StockBalance(spark, str(tmp_path / name), policy(spark, 4, 10)) for name in ("once", "steps"))
