@@ -7,7 +7,7 @@ import logging
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.errors import SettingsError, ShelfcastError
 from shelfcast.operators.daily import clean_sales
@@ -59,6 +59,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shelfcast", description=__doc__)
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="override a Spark setting")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(name: str, command: Callable[[argparse.Namespace], None], needs_settings: bool = True):
@@ -81,7 +82,7 @@ def _parser() -> argparse.ArgumentParser:
     add("append", _append)
 
     nightly = add("nightly", _nightly)
-    nightly.add_argument("night", type=datetime.date.fromisoformat, help="take in what arrived through this date")
+    nightly.add_argument("night", type=datetime.date.fromisoformat, help="the last date of arrivals to take in")
 
     stream = add("stream", _stream)
     stream.add_argument("job", choices=STREAM_JOBS)
@@ -101,11 +102,15 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _session(arguments: argparse.Namespace) -> SparkSession:
+    return build_session(overrides=dict(pair.partition("=")[::2] for pair in arguments.conf))
+
+
 def _warehouse(arguments: argparse.Namespace) -> Warehouse:
     settings = load_settings(arguments.settings)
     if getattr(arguments, "skip_boosting", False):
         settings = settings.without_boosting()
-    return Warehouse(build_session(), settings)
+    return Warehouse(_session(arguments), settings)
 
 
 def _run(arguments: argparse.Namespace) -> None:
@@ -172,7 +177,7 @@ def _query(arguments: argparse.Namespace) -> None:
         raise SettingsError(f"{arguments.name} does not take --{unwanted[0]}")
     if arguments.settings:
         options["settings"] = load_settings(arguments.settings)
-    spark = build_session()
+    spark = _session(arguments)
     if arguments.output and files.exists(spark, arguments.output):
         raise SettingsError(f"{arguments.output} exists already; name a new folder for the result")
     result = query(spark, arguments.data, **options)

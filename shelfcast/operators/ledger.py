@@ -13,6 +13,12 @@ from shelfcast.schemas import SERIES, SERIES_DAY
 from shelfcast.settings import PolicySettings
 
 
+def with_initial_inventory(policies: DataFrame, settings: PolicySettings) -> DataFrame:
+    """Give the ``initial_inventory`` of the settings to every policy that has none of its own."""
+    own = ["initial_inventory"] if "initial_inventory" in policies.columns else []
+    return policies.withColumn("initial_inventory", F.coalesce(*own, F.lit(settings.initial_inventory).cast("double")))
+
+
 def resolve_demand(policies: DataFrame, forecast: DataFrame, sales: DataFrame) -> DataFrame:
     """Add to each policy the array ``days``, with an entry for every date that any series has a forecast for.
 
@@ -36,14 +42,9 @@ def inventory_ledger(
 ) -> DataFrame:
     """One row per policy and forecast date, with stock, orders and the stockout and overstock flags.
 
-    A policy's own ``initial_inventory`` goes before the one in ``settings``. Stock and orders are shown to two
-    decimals, but carried and flagged unrounded.
+    Stock and orders are shown to two decimals, but carried and flagged unrounded.
     """
-    own_stock = [F.col("initial_inventory")] if "initial_inventory" in policies.columns else []
-    stocked = policies.withColumn(
-        "initial_inventory", F.coalesce(*own_stock, F.lit(settings.initial_inventory).cast("double"))
-    )
-    series = resolve_demand(stocked, forecast, sales).withColumn(
+    series = resolve_demand(with_initial_inventory(policies, settings), forecast, sales).withColumn(
         "positions", daily_positions(F.col("days"), F.lit(settings.lead_time_days))
     )
     levels = [*SERIES, "reorder_point", "order_up_to"]

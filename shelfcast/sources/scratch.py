@@ -3,6 +3,9 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +14,8 @@ from shelfcast.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, made ready for checkpoints.
@@ -34,14 +39,30 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def temporary_folder(spark: SparkSession, label: str) -> str:
-    """Make a folder in the shared one, to be removed when the application ends."""
+    """Make a folder in the shared one, to be removed when the application or a ``working_scope`` ends."""
     folder = new_folder(spark, label)
     file_system, location = files.resolve(spark, folder)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+    _made_in_scope.get([]).append(folder)
     return folder
 
 
+@contextmanager
+def working_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, on leaving, the temporary folders made inside, so that a stream does not pile them up for months."""
+    made: list[str] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            file_system, location = files.resolve(spark, folder)
+            file_system.delete(location, True)
+            file_system.cancelDeleteOnExit(location)
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into a temporary table. That cuts their lineage and gives joins their true size."""
     spark = rows.sparkSession

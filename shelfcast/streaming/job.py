@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfcast.operators.daily import date_range
 from shelfcast.operators.day_sets import by_series, unseen_days
+from shelfcast.sources.scratch import working_scope
 from shelfcast.sources.versioned import AppendTable
 
 
@@ -35,7 +36,7 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Look for new rows every ``interval``, such as ``"5 minutes"``; without one, stop when caught up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = stream.writeStream.foreachBatch(lambda batch, batch_id: self.apply(batch, batch_id + 1))
+        writer = stream.writeStream.foreachBatch(self._on_batch)
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
@@ -43,6 +44,11 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
         return self.result()
 
+    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Batches count from version 1, which leaves version 0 for what a table starts with."""
+        with working_scope(self.spark):
+            self.apply(batch, batch_id + 1)
+
 
 def first_deliveries(log: AppendTable, rows: DataFrame) -> DataFrame:
     """The rows, once each, whose series and date ``log`` does not hold yet."""

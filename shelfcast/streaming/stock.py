@@ -10,6 +10,7 @@ from shelfcast.functions.numeric import round_half_even
 from shelfcast.functions.replay import BALANCE_TYPE, closing_balance, demand_days, opening_balance
 from shelfcast.operators.daily import reported_sales
 from shelfcast.operators.joins import broadcast_if_small
+from shelfcast.operators.ledger import with_initial_inventory
 from shelfcast.operators.stock_reports import stock_alerts
 from shelfcast.operators.upserts import upsert
 from shelfcast.schemas import SERIES
@@ -37,7 +38,7 @@ class StockBalance(StreamJob):
         store_buckets: int = 4,
     ) -> None:
         super().__init__(spark, folder)
-        self.policies = policies
+        self.policies = with_initial_inventory(policies, settings)
         self.lead_time = F.lit(settings.lead_time_days)
         self.sales = AppendTable(spark, f"{folder}/sales")
         self.balances = MergeTable(spark, f"{folder}/balances", by_store_bucket(store_buckets))

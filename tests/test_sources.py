@@ -12,7 +12,7 @@ from shelfcast.errors import MissingInputError, SettingsError
 from shelfcast.operators.upserts import upsert
 from shelfcast.operators.wide import later_actuals
 from shelfcast.settings import RawFiles
-from shelfcast.sources import raw, scratch
+from shelfcast.sources import files, raw, scratch
 from shelfcast.sources.csv_files import read_report, write_csv
 from shelfcast.sources.tables import append_table, read_optional_table, read_table, write_table
 from shelfcast.sources.versioned import AppendTable, MergeTable, SnapshotTable, by_month
@@ -98,6 +98,12 @@ class TestScratch:
         stored = scratch.materialize(sales(spark, A=[1]), "test")
         assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
 
+    def test_a_scope_removes_only_what_was_made_inside_it(self, spark):
+        outside = scratch.temporary_folder(spark, "outside")
+        with scratch.working_scope(spark):
+            inside = scratch.temporary_folder(spark, "inside")
+        assert (files.exists(spark, outside), files.exists(spark, inside)) == (True, False)
+
     def test_a_cluster_must_name_the_folder(self):
         with pytest.raises(SettingsError, match="spark.checkpoint.dir"):
             scratch.shared_folder(self.session("yarn")[0])
