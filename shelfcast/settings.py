@@ -172,7 +172,7 @@ class Settings:
 
 
 # A smaller model for jobs that train their own on the way: fewer trees, each taking a longer step.
-QUICK_FIT = Settings(model=ModelSettings(trees=20, learning_rate=0.2))
+QUICK_FIT = Settings(model=ModelSettings(trees=10, learning_rate=0.25))
 
 
 def load_settings(path: str) -> Settings:
