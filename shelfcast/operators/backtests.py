@@ -35,26 +35,39 @@ def rolling_origin_backtest(sales: DataFrame, first: Column, last: Column, step_
     The history is cut into blocks of that length. Each block is scored against the profile of the block before
     it, so all cutoffs together take one pass over the sales. A cutoff needs a whole block since ``first``.
     """
-    blocks_back = F.floor(F.datediff(last, "date") / step_days).cast("int") + 1
-    blocks = sales.groupBy(*SERIES, F.date_sub(last, blocks_back * step_days).alias("train_cutoff")).agg(
-        F.collect_list(F.struct("date", "units_sold")).alias("days"),
-        F.sum("units_sold").alias("units"),
-        weekday_means(F.lit(True)).alias("own_weekday_means"),
-    )
     order = Window.partitionBy(*SERIES).orderBy("train_cutoff")
     earlier = order.rowsBetween(Window.unboundedPreceding, -1)
     follows_directly = F.datediff("train_cutoff", F.lag("train_cutoff").over(order)) == step_days
-    profiled = blocks.select(
+    profiled = _blocks(sales, last, step_days).select(
         "train_cutoff",
-        "days",
-        F.when(follows_directly, F.lag(F.col("units") / F.size("days")).over(order)).alias("recent_mean"),
+        "daily_units",
+        F.when(follows_directly, F.lag(F.col("units") / F.col("days")).over(order)).alias("recent_mean"),
         F.when(follows_directly, F.lag("own_weekday_means").over(order)).alias("weekday_means"),
-        ratio(F.sum("units").over(earlier), F.sum(F.size("days")).over(earlier)).alias("series_mean"),
+        ratio(F.sum("units").over(earlier), F.sum("days").over(earlier)).alias("series_mean"),
+    )
+    scored = (
+        profiled.where(F.col("train_cutoff") >= F.date_add(first, step_days - 1))
+        .select("*", F.posexplode("daily_units").alias("index", "units_sold"))
+        .withColumn("date", F.date_add("train_cutoff", F.col("index") + 1))
     )
-    scored = profiled.where(F.col("train_cutoff") >= F.date_add(first, step_days - 1)).select("*", F.inline("days"))
     return pooled_accuracy(predict_from_profiles(scored, "date"), ["train_cutoff", "model_name"]).drop("bias")
 
 
+def _blocks(sales: DataFrame, last: Column, length: int) -> DataFrame:
+    """One row per series and block of days after a ``train_cutoff``. A missing day is null in ``daily_units``.
+
+    A fixed slot per day, unlike a collected list, keeps the aggregation in generated code.
+    """
+    days = sales.withColumn("days_after", length - F.pmod(F.datediff(last, "date"), F.lit(length)))
+    slots = [F.max(F.when(F.col("days_after") == day, F.col("units_sold"))) for day in range(1, length + 1)]
+    return days.groupBy(*SERIES, F.date_sub("date", "days_after").alias("train_cutoff")).agg(
+        F.array(*slots).alias("daily_units"),
+        F.sum("units_sold").alias("units"),
+        F.count("*").alias("days"),
+        weekday_means(F.lit(True)).alias("own_weekday_means"),
+    )
+
+
 def best_average_window(sales: DataFrame, split: TimeSplit, lengths: Sequence[int] = (7, 28, 56)) -> DataFrame:
     """The moving-average length that forecasts each series' validation period best; the longest among equals.
 

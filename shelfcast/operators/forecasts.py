@@ -10,7 +10,7 @@ from shelfcast.functions.columns import one_row_each
 from shelfcast.functions.hierarchy import WHOLE_CHAIN, or_unknown
 from shelfcast.operators.daily import date_range
 from shelfcast.operators.joins import shuffled
-from shelfcast.schemas import FORECAST_COLUMNS, SERIES, SERIES_FORECAST_DAY
+from shelfcast.schemas import FORECAST_COLUMNS, SERIES, SERIES_DAY, SERIES_FORECAST_DAY
 
 
 def union_forecasts(tables: Sequence[DataFrame]) -> DataFrame:
@@ -37,8 +37,11 @@ def during_forecasts(rows: DataFrame, forecasts: DataFrame) -> DataFrame:
 
 
 def join_actuals(forecasts: DataFrame, sales: DataFrame, how: str = "inner") -> DataFrame:
-    """Put the sales of its series and date beside each forecast."""
-    actuals = during_forecasts(sales, forecasts).withColumnRenamed("date", "forecast_date")
+    """Put the sales of its series and date beside each forecast.
+
+    Merging copies by the join key takes the place of any earlier ``distinct``, and shares the join's shuffle.
+    """
+    actuals = during_forecasts(sales, forecasts).dropDuplicates(SERIES_DAY).withColumnRenamed("date", "forecast_date")
     return forecasts.join(shuffled(actuals), SERIES_FORECAST_DAY, how)
 
 

@@ -67,4 +67,5 @@ def inventory_ledger(
 
 
 def _by_date(rows: DataFrame, date: str, value: str, name: str) -> DataFrame:
-    return rows.groupBy(*SERIES).agg(F.map_from_entries(F.collect_list(F.struct(date, value))).alias(name))
+    """A map per series. Gathering it as a set lets Spark skip the shuffle of an earlier ``distinct``."""
+    return rows.groupBy(*SERIES).agg(F.map_from_entries(F.collect_set(F.struct(date, value))).alias(name))

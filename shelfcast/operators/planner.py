@@ -16,7 +16,7 @@ LOOKUP_ROWS = 90
 def store_item_catalog(rows: DataFrame) -> DataFrame:
     """The pick lists: every store's place among the stores, and every item's place within its store."""
     items = number_in_order(rows.select("store_id", "item_id").distinct(), ["store_id"], "item_id", "item_position")
-    stores = items.where(F.col("item_position") == 1).select("store_id", F.lit(0).alias("chain"))
+    stores = items.select("store_id", F.lit(0).alias("chain")).distinct()
     numbered = broadcast_if_small(number_in_order(stores, ["chain"], "store_id", "store_position"))
     return items.join(numbered, "store_id").select("store_id", "item_id", "store_position", "item_position")
 

@@ -71,7 +71,7 @@ def panel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def input_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each input, how many keys repeat and how many find no match in the table they refer to."""
     data = Dataset(spark, data_dir)
-    days, prices = data.read("retail_calendar"), data.read("sell_prices")
+    days, prices = F.broadcast(data.read("retail_calendar")), data.read("sell_prices")
     feed, forecasts = data.read("daily_units"), data.read("issued_forecasts")
     reported = during_forecasts(feed, forecasts).select(*SERIES, F.col("date").alias("forecast_date"))
     return profiling.union_by_table(

@@ -55,6 +55,15 @@ def test_only_the_needed_dates_and_columns_are_read(plan_of, name):
     assert "ReadSchema: struct<item_id:string,store_id:string,date:date,units_sold:bigint>" in plan
 
 
+@pytest.mark.parametrize(("name", "tables"), [("forecast_errors", 2), ("inventory_ledger", 3)])
+def test_each_table_is_shuffled_once(plan_of, name, tables):
+    assert plan_of(name).count("Exchange") == tables
+
+
+def test_the_audit_brings_the_calendar_to_the_keys(plan_of):
+    assert not re.search(r"SortMergeJoin \[(date|wm_yr_wk)#\d+L?\]", plan_of("input_key_audit"))
+
+
 def test_a_hot_store_sends_only_its_worst_misses(plan_of):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of("largest_forecast_misses"))
 
