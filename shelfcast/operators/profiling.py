@@ -56,14 +56,14 @@ def fact_control_totals(fact: DataFrame) -> DataFrame:
     )
 
 
-def key_audit(rows: DataFrame, key: Sequence[str], referenced: DataFrame) -> DataFrame:
-    """One row: how many keys there are, how many repeat, and how many ``referenced`` lacks.
+def key_audit(rows: DataFrame, key: Sequence[str], lookup: DataFrame) -> DataFrame:
+    """One row: how many keys there are, how many repeat, and how many ``lookup`` lacks.
 
-    ``referenced`` holds just the key columns to match on, and may repeat them.
+    ``lookup`` holds just the key columns to match on, and may repeat them.
     """
     keys = rows.groupBy(*key).agg(F.count("*").alias("copies"))
-    known = referenced.distinct().withColumn("is_known", F.lit(True))
-    return keys.join(known, referenced.columns, "left").agg(
+    known = lookup.distinct().withColumn("is_known", F.lit(True))
+    return keys.join(known, lookup.columns, "left").agg(
         zero_if_null(F.sum("copies")).alias("row_count"),
         F.count("*").alias("key_count"),
         F.count_if(F.col("copies") > 1).alias("repeated_keys"),

@@ -137,7 +137,7 @@ def _weekly_prices(prices: DataFrame, weeks: Sequence[int]) -> DataFrame:
     """One row per series, with the array ``weekly_prices`` lined up with ``weeks`` as far as it is priced.
 
     Each price is preceded by a null for every unpriced week since the last. A map from week to price would be
-    simpler, but Spark searches maps entry by entry.
+    simpler, but Spark searches maps entry by entry. Of two prices for one week, the lower counts.
     """
     slot = F.array_position(constant_array(weeks, "bigint"), F.col("wm_yr_wk")).cast("int")
     wanted = prices.withColumn("slot", slot).where((F.col("slot") > 0) & F.col("sell_price").isNotNull())
@@ -145,6 +145,7 @@ def _weekly_prices(prices: DataFrame, weeks: Sequence[int]) -> DataFrame:
 
     def with_gap(week: Column, index: Column) -> Column:
         unpriced = week["slot"] - zero_if_null(F.get("priced", index - 1)["slot"]) - 1
-        return F.array_append(F.array_repeat(F.lit(None).cast("double"), unpriced), week["sell_price"])
+        entries = F.array_append(F.array_repeat(F.lit(None).cast("double"), unpriced), week["sell_price"])
+        return F.when(unpriced >= 0, entries).otherwise(F.array())
 
     return series.select(*SERIES, F.flatten(F.transform("priced", with_gap)).alias("weekly_prices"))

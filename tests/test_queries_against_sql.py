@@ -1,8 +1,10 @@
 """Every query that has a SQL statement gives the same rows as DuckDB does for it."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from shelfcast.queries.catalog import all_queries
+from shelfcast.queries.dataset import TABLES
 from tests.comparison import assert_same_table, run_sql, sql_of
 
 STATED = [query for query in all_queries().values() if sql_of(query)]
@@ -31,3 +33,14 @@ def test_awkward_chain(spark, awkward, query):
 def test_sample_tables(spark, samples, name):
     query, folder = all_queries()[name], str(samples / "sf0.001")
     assert_same_table(query(spark, folder).toArrow(), run_sql(folder, sql_of(query)))
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["build_feature_table", "plan_replenishment", "operational_kpis", "safety_factor_search", "stream_stock_balance"],
+)
+def test_tables_without_rows(spark, awkward, tmp_path, name):
+    for table in TABLES.values():
+        pq.write_table(pq.read_table(f"{awkward}/{table}.parquet")[:0], tmp_path / f"{table}.parquet")
+    query = all_queries()[name]
+    assert_same_table(query(spark, str(tmp_path)).toArrow(), run_sql(tmp_path, sql_of(query)))

@@ -28,6 +28,14 @@ def test_daily_fact_by_hand(spark):
     ]
 
 
+def test_conflicting_prices_shift_no_later_week(spark):
+    history = export(spark, d_1=1, d_2=1, d_3=1)
+    days = table(spark, [(f"d_{n}", day(n), n, None, None, 0) for n in (1, 2, 3)], CALENDAR)
+    prices = table(spark, [("S", "A", 1, 4.0), ("S", "A", 1, 2.0), ("S", "A", 3, 9.0)], PRICES)
+    fact = wide.daily_fact(history, wide.DayAxis.of(days, wide.day_columns(history)), prices)
+    assert column(fact, "sell_price") == [2, None, 9]
+
+
 def test_days_are_chosen_by_position_or_by_number(spark):
     history = export(spark, d_1914=1, d_200=1, d_x=1, d_1913=1)
     assert wide.last_n_days(history, 2) == ["d_x", "d_1913"]
