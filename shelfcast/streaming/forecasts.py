@@ -1,8 +1,8 @@
 """Streams that keep forecasts, and the scores of forecasts, current."""
 
-from functools import partial
+from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast import schemas
@@ -11,7 +11,7 @@ from shelfcast.functions.metrics import days_ahead, error_metrics, error_sums
 from shelfcast.functions.numeric import floor_at_zero, zero_if_null
 from shelfcast.operators.daily import date_range, reported_sales
 from shelfcast.operators.day_sets import by_series
-from shelfcast.operators.forecasts import during_forecasts, join_actuals
+from shelfcast.operators.forecasts import join_actuals
 from shelfcast.operators.upserts import add_totals
 from shelfcast.schemas import SERIES
 from shelfcast.sources.versioned import AppendTable, MergeTable, SnapshotTable, by_store_bucket
@@ -30,8 +30,12 @@ class ForecastAccuracy(StreamJob):
         self.actuals = AppendTable(spark, f"{folder}/actuals")
         self.sums = SnapshotTable(spark, f"{folder}/error_sums")
 
+    @cached_property
+    def _forecast_period(self) -> tuple[Column, Column]:
+        return date_range(self.forecasts, "forecast_date")
+
     def apply(self, batch: DataFrame, version: int) -> None:
-        scored = during_forecasts(reported_sales(batch), self.forecasts)
+        scored = reported_sales(batch).where(F.col("date").between(*self._forecast_period))
         new = self.actuals.append(first_deliveries(self.actuals, scored), version)
         due = self.forecasts.where(F.col("forecast_date").between(*date_range(new)))
         added = join_actuals(due, new).groupBy(*self._GROUP).agg(*error_sums())

@@ -1,8 +1,11 @@
 """Every query that has a SQL statement gives the same rows as DuckDB does for it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pyarrow.parquet as pq
 import pytest
 
+from shelfcast.queries import streams
 from shelfcast.queries.catalog import all_queries
 from shelfcast.queries.dataset import TABLES
 from tests.comparison import assert_same_table, run_sql, sql_of
@@ -22,9 +25,27 @@ SAMPLE_QUERIES = [
 ]
 
 
+@pytest.fixture(scope="module")
+def result_of(request, spark, awkward):
+    """Results on the awkward chain. A tiny query leaves most cores idle, so the selected ones run ahead, four at once.
+
+    Streams are left to run in turn, because the first one starts PySpark's callback into Python.
+    """
+
+    def run(query):
+        return query(spark, awkward).toArrow()
+
+    tests = [item for item in request.session.items if item.originalname == "test_awkward_chain"]
+    selected = [item.callspec.params["query"] for item in tests]
+    pool = ThreadPoolExecutor(4)
+    started = {query: pool.submit(run, query) for query in selected if query.__module__ != streams.__name__}
+    yield lambda query: started[query].result() if query in started else run(query)
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("query", STATED, ids=lambda query: query.__name__)
-def test_awkward_chain(spark, awkward, query):
-    result = query(spark, awkward).toArrow()
+def test_awkward_chain(awkward, result_of, query):
+    result = result_of(query)
     assert result.num_rows > 0
     assert_same_table(result, run_sql(awkward, sql_of(query)))
 
