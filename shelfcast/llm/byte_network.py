@@ -16,16 +16,16 @@ from shelfcast.llm.arrays import bounds_of, bytes_of, owners_of, places_of
 _PADDING = 256
 
 # So many chunks are convolved at a time, which keeps their responses in the processor's cache.
-_CHUNKS_AT_ONCE = 12
+_CHUNKS_AT_ONCE = 20
 
 
 @dataclass(frozen=True)
 class NetworkSettings:
-    filters: int = 16
-    filter_bytes: int = 5
-    chunk_bytes: int = 512
-    overlap_bytes: int = 32
-    steps: int = 300
+    filters: int = 32
+    filter_bytes: int = 3
+    chunk_bytes: int = 128
+    overlap_bytes: int = 8
+    steps: int = 600
     texts_per_step: int = 32
     learning_rate: float = 0.02
     weight_decay: float = 0.1
