@@ -3,9 +3,22 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm import decontamination, mixing, near_duplicates, quality
+from shelfcast.llm import (
+    chat,
+    decontamination,
+    embedding_duplicates,
+    language_model,
+    licenses,
+    mixing,
+    near_duplicates,
+    quality,
+    token_counts,
+    warc,
+)
 from shelfcast.llm.byte_network import ByteNetwork
+from shelfcast.llm.content_archive import ContentArchive
 from shelfcast.llm.positional_index import PositionalIndex
+from shelfcast.llm.vocabulary import read_vocabulary
 from shelfcast.sources.scratch import temporary_folder
 from shelfcast.sources.tables import read_table
 
@@ -49,6 +62,55 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every page as a WARC record, and describe the records that the archive gives back."""
+    records = warc.page_records(_table(spark, data_dir, "pages"))
+    archive = ContentArchive.create(records, temporary_folder(spark, "archive"))
+    return warc.describe_records(archive.records()).select(
+        warc.page_id_of("record_id").alias("page_id"),
+        "payload_bytes",
+        F.col("payload_sha1").alias("payload_digest"),
+        "record_type",
+        warc.page_id_of("refers_to").alias("refers_to"),
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Each document's log10 probability under a subword and a whole-word model. A seventh are held out."""
+    docs, held_out = _table(spark, data_dir, "documents"), _in_fold(2, 7)
+    scores = language_model.score_documents(docs, read_vocabulary(tokenizer), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.drop("doc_id").columns)
+
+
+def rendered_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logged conversations that no longer one continues, as training text with the spans to learn from."""
+    return chat.format_conversations(_table(spark, data_dir, "conversations"))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's group of near copies, by a cosine of 0.95."""
+    return embedding_duplicates.embedding_groups(_table(spark, data_dir, "embeddings"))
+
+
+def document_token_counts(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """The number of subword tokens in each document."""
+    return token_counts.count_tokens(_table(spark, data_dir, "documents"), read_vocabulary(tokenizer))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document names. The base columns describe exact phrases; ``labels`` adds templates."""
+    return licenses.scan_licenses(_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.size("places").cast("long").alias("n_base"),
+        F.array_min("places.first_word").alias("first_word"),
+        F.array_max("places.first_word").alias("last_word"),
+        F.array_join(F.sort_array(F.array_distinct("places.label")), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
+
+
 def quality_network(docs: DataFrame, data_dir: str) -> ByteNetwork:
     """A classifier fitted to the folder's labels of ``docs``, without the held-out fifth."""
     labels = _table(docs.sparkSession, data_dir, "labels")
