@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.operators.joins import shuffled
+from shelfcast.sources.scratch import materialize
 
 
 def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
@@ -28,6 +29,15 @@ def document_texts(docs: DataFrame) -> DataFrame:
     return one_row_per_id(docs.select(F.col("doc_id").cast("long"), text.alias("text")))
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows with a ``summary`` that has one row per ``key``, where one key may hold a large share of the rows.
+
+    Adaptive execution splits a hot key over many tasks, but only in a join of two plain shuffles. The summary is
+    therefore stored first, rather than aggregated in the stage of the join.
+    """
+    return rows.join(shuffled(materialize(summary, "summary")), key, how)
+
+
 def with_total_before(
     rows: DataFrame, group: str, block: str, order: Sequence[Column | str], value: Column, name: str
 ) -> DataFrame:

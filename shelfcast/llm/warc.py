@@ -10,8 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm.rows import one_row_per_id
-from shelfcast.operators.joins import broadcast_if_small, shuffled
+from shelfcast.llm.rows import join_summary, one_row_per_id
+from shelfcast.operators.joins import broadcast_if_small
 from shelfcast.sources.scratch import materialize
 
 # An empty line ends a record's header and its HTTP header, and the same four bytes end the record.
@@ -118,7 +118,7 @@ def describe_records(records: DataFrame) -> DataFrame:
     facts, is_revisit = materialize(facts, "records"), F.col("record_type").eqNullSafe("revisit")
     originals = facts.where(~is_revisit)
     targets = originals.groupBy(F.col("record_id").alias("refers_to")).agg(F.max("content").alias("content"))
-    revisits = facts.where(is_revisit).drop("content").join(shuffled(targets), "refers_to", "left")
+    revisits = join_summary(facts.where(is_revisit).drop("content"), targets, "refers_to", "left")
     return originals.unionByName(revisits).select("*", "content.*").drop("content")
 
 
