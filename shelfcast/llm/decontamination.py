@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.positional_index import PositionalIndex
-from shelfcast.llm.rows import one_row_per_id
+from shelfcast.llm.rows import without_documents
 from shelfcast.llm.words import ALPHANUMERIC
 from shelfcast.operators.joins import broadcast_if_small, shuffled
 from shelfcast.sources.scratch import materialize
@@ -71,5 +71,4 @@ def contamination_report(index: PositionalIndex, matches: DataFrame, min_percent
 
 def drop_contaminated(docs: DataFrame, report: DataFrame) -> DataFrame:
     """The documents that ``report`` does not call contaminated, with all their columns."""
-    dropped = materialize(report.where("contaminated").select("doc_id"), "contaminated")
-    return one_row_per_id(docs).join(broadcast_if_small(dropped), "doc_id", "left_anti").to(docs.schema)
+    return without_documents(docs, materialize(report.where("contaminated").select("doc_id"), "contaminated"))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.components import connected_components, union_find, with_component
-from shelfcast.llm.rows import one_row_per_id
+from shelfcast.llm.rows import hash_sample, one_row_per_id
 from shelfcast.llm.spherical_kmeans import as_matrix, fit_centroids, nearest_cells
 from shelfcast.operators.joins import broadcast_if_small, shuffled
 from shelfcast.sources.scratch import materialize
@@ -78,7 +78,7 @@ def _fit_cells(vectors: DataFrame, index: CellIndex) -> np.ndarray:
         return np.ones((1, 1))
     wanted = math.ceil(index.cells_per_root * math.sqrt(count)) * index.sample_per_cell
     size = max(1, min(count, wanted, index.sample_values // width))
-    drawn = vectors.select("node", F.xxhash64("node", F.lit(index.seed)).alias("draw")).orderBy("draw").limit(size)
+    drawn = hash_sample(vectors.select("node"), "node", size, index.seed)
     sample = vectors.join(F.broadcast(drawn), "node").select("draw", F.slice("embedding", 1, width).alias("embedding"))
     matrix = as_matrix(sample.toArrow().sort_by("draw")["embedding"], width)
     return fit_centroids(matrix, max(1, size // index.sample_per_cell), index.iterations)

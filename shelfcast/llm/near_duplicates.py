@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import text_slices
 from shelfcast.llm.components import FOREST, connected_components, union_find, with_component
-from shelfcast.llm.rows import document_texts, one_row_per_id
+from shelfcast.llm.rows import document_texts, without_documents
 from shelfcast.llm.shingles import ShingleSets
 from shelfcast.operators.joins import broadcast_if_small, shuffled
 from shelfcast.sources.scratch import materialize
@@ -58,8 +58,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The document with the smallest id of each group of ``near_duplicate_groups``, with all its columns."""
     _, forest = _link(document_texts(docs), similarity)
-    dropped = broadcast_if_small(forest.select(F.col("node").alias("doc_id")))
-    return one_row_per_id(docs).join(dropped, "doc_id", "left_anti").to(docs.schema)
+    return without_documents(docs, forest.select("node"))
 
 
 def _link(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:

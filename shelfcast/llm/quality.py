@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import text_slices
 from shelfcast.llm.byte_network import ByteNetwork, NetworkSettings
-from shelfcast.llm.rows import document_texts, one_row_per_id
+from shelfcast.llm.rows import document_texts, hash_sample, one_row_per_id
 from shelfcast.operators.joins import shuffled
 
 MIN_SCORE = 0.3
@@ -30,14 +30,13 @@ def train_classifier(
     """
     texts = document_texts(docs)
     known = labels.where(F.col("quality").isNotNull()).groupBy("doc_id").agg(F.min("quality").alias("label"))
-    draw = [F.xxhash64("doc_id", F.lit(settings.seed)), F.col("doc_id")]
-    sample = known.join(shuffled(texts), "doc_id", "left_semi").orderBy(*draw).limit(max_examples)
+    sample = hash_sample(known.join(shuffled(texts), "doc_id", "left_semi"), "doc_id", max_examples, settings.seed)
 
     size = F.octet_length("text")
     examples = (
         texts.join(F.broadcast(sample), "doc_id")
         .where(size <= max_bytes)
-        .withColumn("bytes_so_far", F.sum(size).over(Window.orderBy(*draw)))
+        .withColumn("bytes_so_far", F.sum(size).over(Window.orderBy("draw")))
         .where(F.col("bytes_so_far") <= max_bytes)
         .toArrow()
         .sort_by("doc_id")

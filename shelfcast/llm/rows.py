@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.operators.joins import shuffled
+from shelfcast.operators.joins import broadcast_if_small, shuffled
 from shelfcast.sources.scratch import materialize
 
 
@@ -29,6 +29,19 @@ def document_texts(docs: DataFrame) -> DataFrame:
     return one_row_per_id(docs.select(F.col("doc_id").cast("long"), text.alias("text")))
 
 
+def without_documents(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose id is not in a stored table of one column, with their columns as they were."""
+    named, dropped = one_row_per_id(docs), ids.toDF("dropped_id")
+    return named.join(broadcast_if_small(dropped), named.doc_id == dropped.dropped_id, "left_anti")
+
+
+def hash_sample(rows: DataFrame, key: str, size: int, seed: int) -> DataFrame:
+    """The ``size`` rows with the lowest ``draw``, a hash of their key. Only about twice as many reach the sort."""
+    share = (2 * size + 100) / max(rows.count(), 1)
+    drawn = rows.withColumn("draw", F.xxhash64(key, F.lit(seed)))
+    return drawn.where(F.col("draw") / 2.0**64 + 0.5 <= share).orderBy("draw").limit(size)
+
+
 def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join rows with a ``summary`` that has one row per ``key``, where one key may hold a large share of the rows.
 
