@@ -1,3 +1,3 @@
-"""Retail demand forecasting and stock replenishment on Spark."""
+"""Retail demand planning and stock replenishment on Spark."""
 
 __version__ = "0.1.0"

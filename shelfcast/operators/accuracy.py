@@ -26,7 +26,7 @@ def pooled_accuracy(matched: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def forecast_accuracy(matched: DataFrame) -> DataFrame:
-    """The unrounded figures that a forecasting stage records for each of its models."""
+    """The unrounded figures that a stage records for each model whose forecast it stores."""
     return pooled_accuracy(matched, ["model_name"]).drop("bias")
 
 

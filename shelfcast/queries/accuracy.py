@@ -49,7 +49,7 @@ def accuracy_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def accuracy_by_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's accuracy for every series, to find those that it keeps forecasting too high or too low."""
+    """Each model's accuracy for every series, to find those that it keeps putting too high or too low."""
     return accuracy.accuracy_by_series(_matched(spark, data_dir))
 
 
