@@ -12,6 +12,7 @@ from shelfcast.operators.accuracy import lowest_error_per_series, pooled_accurac
 from shelfcast.operators.baselines import demand_profiles, predict_from_profiles, weekday_means
 from shelfcast.operators.daily import TimeSplit, trailing_days, up_to
 from shelfcast.operators.day_sets import by_series
+from shelfcast.operators.joins import shuffled
 from shelfcast.schemas import SERIES
 from shelfcast.settings import ForecastSettings
 
@@ -20,7 +21,8 @@ def predict_actuals(
     train: DataFrame, cutoff: Column, actuals: DataFrame, settings: ForecastSettings = ForecastSettings()
 ) -> DataFrame:
     """Each actual beside what each baseline would have predicted for it from the sales up to ``cutoff``."""
-    return predict_from_profiles(actuals.join(demand_profiles(train, cutoff, settings), SERIES), "date")
+    profiles = shuffled(demand_profiles(train, cutoff, settings))
+    return predict_from_profiles(actuals.join(profiles, SERIES), "date")
 
 
 def predict_validation(sales: DataFrame, settings: ForecastSettings = ForecastSettings()) -> DataFrame:

@@ -21,7 +21,7 @@ def by_series(rows: DataFrame) -> DataFrame:
 
     Filter by date first, as later date filters do not reach the scan.
     """
-    sets = _collapse(rows).repartition(shuffle_tasks(rows.sparkSession), *SERIES)
+    sets = _collapse(rows).repartition(shuffle_tasks(rows), *SERIES)
     return _expand(sets.sortWithinPartitions(*_BLOCK), rows.columns)
 
 
@@ -29,7 +29,7 @@ def unseen_days(rows: DataFrame, stored: DataFrame, first: Column, last: Column)
     """The distinct rows whose series and date are not stored yet. They lie between ``first`` and ``last``."""
     overlapping = stored.where(F.col("date").between(first, last)).select(*SERIES_DAY)
     seen = _collapse(overlapping).withColumnRenamed("day_bits", "seen_bits")
-    sets = _collapse(rows).repartition(shuffle_tasks(rows.sparkSession), *_BLOCK).join(shuffled(seen), _BLOCK, "left")
+    sets = _collapse(rows).repartition(shuffle_tasks(rows), *_BLOCK).join(shuffled(seen), _BLOCK, "left")
     unseen_bits = F.col("day_bits").bitwiseAND(F.bitwise_not(F.coalesce("seen_bits", F.lit(0))))
     return _expand(sets.withColumn("day_bits", unseen_bits), rows.columns)
 

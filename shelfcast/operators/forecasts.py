@@ -62,7 +62,7 @@ def volume_rollup(forecasts: DataFrame, feed: DataFrame) -> DataFrame:
         "total": F.lit(WHOLE_CHAIN),
     }
     return (
-        volumes.join(category, SERIES, "left")
+        volumes.join(shuffled(category), SERIES, "left")
         .select("model_name", "units", one_row_each(members, "level", "member"))
         .groupBy("model_name", "level", "member")
         .agg(F.sum("units").alias("predicted_units"), F.count("*").alias("series_count"))

@@ -12,6 +12,7 @@ BROADCAST_LIMIT_BYTES = 64 * 2**20
 # What a row takes in a broadcast hash table besides its text: a fixed part, and a slot per column.
 _ROW_BYTES = 32
 _COLUMN_BYTES = 16
+_TEXT = ("string", "binary")
 
 
 def shuffled(side: DataFrame) -> DataFrame:
@@ -21,7 +22,7 @@ def shuffled(side: DataFrame) -> DataFrame:
 
 def broadcast_if_small(side: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Measure a join side, and broadcast it only within the limit. It is read once more, so pass a stored table."""
-    text = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in side.dtypes if kind == "string"]
+    text = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in side.dtypes if kind in _TEXT]
     row_bytes = sum(text, F.lit(_ROW_BYTES + _COLUMN_BYTES * len(side.columns)))
     size = side.agg(F.sum(row_bytes)).first()[0] or 0
     return F.broadcast(side) if size <= limit_bytes else shuffled(side)

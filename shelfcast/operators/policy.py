@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.numeric import round_half_even
 from shelfcast.operators.daily import date_range, trailing_days, up_to
 from shelfcast.operators.day_sets import by_series
+from shelfcast.operators.joins import shuffled
 from shelfcast.schemas import SERIES, SERIES_DAY
 from shelfcast.settings import PolicySettings
 
@@ -44,7 +45,7 @@ def demand_statistics(forecast: DataFrame, history: DataFrame | None = None) ->
     deviations = [F.lit(0.0), F.col("forecast_std")]
     if history is not None:
         observed = history.groupBy(*SERIES).agg(F.stddev_samp("units_sold").alias("history_std"))
-        statistics = statistics.join(observed, SERIES, "left")
+        statistics = statistics.join(shuffled(observed), SERIES, "left")
         deviations.append(F.col("history_std"))
     return statistics.select(*SERIES, "avg_daily_demand", F.greatest(*deviations).alias("demand_std"))
 

@@ -11,7 +11,7 @@ from shelfcast.functions.numeric import floor_at_zero, percent
 from shelfcast.functions.replay import closing_balance, demand_days, opening_balance
 from shelfcast.operators.daily import fill_missing_days, in_date_order, latest_date, trailing_days
 from shelfcast.operators.day_sets import by_series
-from shelfcast.operators.joins import broadcast_if_small
+from shelfcast.operators.joins import broadcast_if_small, shuffled
 from shelfcast.operators.policy import reorder_levels
 from shelfcast.operators.profiling import approx_quantiles
 from shelfcast.schemas import SERIES
@@ -136,7 +136,8 @@ def reorder_point_coverage(sales: DataFrame, policies: DataFrame, lead_time_days
         F.row_number().over(order).alias("day_number"),
         F.sum("units_sold").over(order.rowsBetween(1 - lead_time_days, 0)).alias("span_demand"),
     )
-    spans = days.where(F.col("day_number") >= lead_time_days).join(policies.select(*SERIES, "reorder_point"), SERIES)
+    levels = shuffled(policies.select(*SERIES, "reorder_point"))
+    spans = days.where(F.col("day_number") >= lead_time_days).join(levels, SERIES)
     exceeded = F.count_if(F.col("span_demand") > F.col("reorder_point"))
     return spans.groupBy(*SERIES, "reorder_point").agg(
         F.count("*").alias("span_count"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import one_row_each, quoted
 from shelfcast.functions.numeric import zero_if_null
+from shelfcast.operators.joins import shuffled
 from shelfcast.schemas import DAY_PREFIX, SERIES
 
 # Approximate quantiles are off by at most one part in this many of a group's ranks.
@@ -56,14 +57,14 @@ def fact_control_totals(fact: DataFrame) -> DataFrame:
     )
 
 
-def key_audit(rows: DataFrame, key: Sequence[str], lookup: DataFrame) -> DataFrame:
+def key_audit(rows: DataFrame, key: Sequence[str], lookup: DataFrame, is_calendar: bool = False) -> DataFrame:
     """One row: how many keys there are, how many repeat, and how many ``lookup`` lacks.
 
-    ``lookup`` holds just the key columns to match on, and may repeat them.
+    ``lookup`` holds just the key columns to match on, and may repeat them. Only the calendar is broadcast.
     """
     keys = rows.groupBy(*key).agg(F.count("*").alias("copies"))
     known = lookup.distinct().withColumn("is_known", F.lit(True))
-    return keys.join(known, lookup.columns, "left").agg(
+    return keys.join(F.broadcast(known) if is_calendar else shuffled(known), lookup.columns, "left").agg(
         zero_if_null(F.sum("copies")).alias("row_count"),
         F.count("*").alias("key_count"),
         F.count_if(F.col("copies") > 1).alias("repeated_keys"),

@@ -5,26 +5,50 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.operators.joins import broadcast_if_small
 from shelfcast.sources.scratch import materialize
 
 
+def _placed(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Range-sort the rows over many tasks, and store each one's ``block`` and ``place`` so that no retry shifts it."""
+    places = {"block": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
+    return materialize(rows.orderBy(*order).withColumns(places), "sorted")
+
+
 def number_in_order(rows: DataFrame, groups: Sequence[str], order: str, name: str) -> DataFrame:
     """Number each group's rows from 1 by ``order``, which must be unique within the group.
 
-    A range sort spreads a group of any size over many tasks. Its result is stored with each row's place, so
-    that a retried task cannot shift it, and only one count per task and group goes through a window.
+    A group of any size is spread over many tasks, and only one count per task and group goes through a window.
     """
-    placed = materialize(
-        rows.orderBy(*groups, order).withColumns(
-            {"block": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
-        ),
-        "sorted",
-    )
+    placed = _placed(rows, [*groups, order])
     blocks = placed.groupBy(*groups, "block").agg(F.count("*").alias("size"), F.max("place").alias("last_place"))
     rows_so_far = F.sum("size").over(Window.partitionBy(*groups).orderBy("block"))
     shifts = blocks.select(*groups, "block", (rows_so_far - F.col("last_place")).alias("shift"))
     number = (F.col("place") + F.col("shift")).cast("int")
-    return placed.join(shifts, [*groups, "block"]).select(*rows.columns, number.alias(name))
+    return placed.join(broadcast_if_small(shifts), [*groups, "block"]).select(*rows.columns, number.alias(name))
+
+
+def cumulate_in_order(rows: DataFrame, order: Sequence[Column | str], value: str) -> DataFrame:
+    """Add each row's ``rank`` from 1 by a unique ``order``, the ``total_before`` it and the ``total`` of ``value``.
+
+    Only one row per task goes through the window over the whole table, and only those rows are broadcast.
+    """
+    placed = _placed(rows, order)
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    blocks = placed.groupBy("block").agg(F.count("*").alias("size"), F.sum(value).alias("sum"))
+    offsets = blocks.select(
+        "block",
+        F.zeroifnull(F.sum("size").over(earlier.orderBy("block"))).alias("rows_before"),
+        F.zeroifnull(F.sum("sum").over(earlier.orderBy("block"))).alias("sum_before"),
+        F.sum("sum").over(Window.partitionBy()).alias("total"),
+    )
+    within = earlier.partitionBy("block").orderBy("place")
+    return placed.join(F.broadcast(offsets), "block").select(
+        *rows.columns,
+        (F.col("rows_before") + F.count("*").over(within) + 1).alias("rank"),
+        (F.col("sum_before") + F.zeroifnull(F.sum(value).over(within))).alias("total_before"),
+        "total",
+    )
 
 
 def top_rows(rows: DataFrame, order: Sequence[Column | str], count: int, name: str) -> DataFrame:

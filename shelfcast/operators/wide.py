@@ -95,7 +95,7 @@ def daily_fact(wide: DataFrame, axis: DayAxis, prices: DataFrame, ordered: bool
     series = _pack(wide, axis.labels, ID_COLUMNS).join(shuffled(_weekly_prices(prices, list(slots))), SERIES, "left")
     if ordered:
         order = ["store_id", "item_id"]
-        series = series.repartitionByRange(shuffle_tasks(wide.sparkSession), *order).sortWithinPartitions(*order)
+        series = series.repartitionByRange(shuffle_tasks(wide), *order).sortWithinPartitions(*order)
     price = F.get("weekly_prices", _at_position([slots[week] for week in axis.weeks], "int"))
     long = _unpack(series).withColumns({**axis.columns(), "sell_price": price})
     return long.withColumn("revenue_estimate", revenue_estimate()).select(*FACT_COLUMNS)

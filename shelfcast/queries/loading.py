@@ -71,14 +71,14 @@ def panel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def input_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each input, how many keys repeat and how many find no match in the table they refer to."""
     data = Dataset(spark, data_dir)
-    days, prices = F.broadcast(data.read("retail_calendar")), data.read("sell_prices")
+    days, prices = data.read("retail_calendar"), data.read("sell_prices")
     feed, forecasts = data.read("daily_units"), data.read("issued_forecasts")
     reported = during_forecasts(feed, forecasts).select(*SERIES, F.col("date").alias("forecast_date"))
     return profiling.union_by_table(
         {
             "unit_history": profiling.key_audit(data.read("unit_history"), SERIES, prices.select(*SERIES)),
-            "sell_prices": profiling.key_audit(prices, PRICE_KEY, days.select("wm_yr_wk")),
-            "daily_units": profiling.key_audit(feed, SERIES_DAY, days.select("date")),
+            "sell_prices": profiling.key_audit(prices, PRICE_KEY, days.select("wm_yr_wk"), is_calendar=True),
+            "daily_units": profiling.key_audit(feed, SERIES_DAY, days.select("date"), is_calendar=True),
             "issued_forecasts": profiling.key_audit(forecasts, [*SERIES_FORECAST_DAY, "model_name"], reported),
             "stock_policies": profiling.key_audit(data.read("stock_policies"), SERIES, feed.select(*SERIES)),
         }

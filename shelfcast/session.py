@@ -1,8 +1,11 @@
 """The Spark session that the command line runs on."""
 
 from collections.abc import Mapping
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from shelfcast.sources import files
 
 # Adaptive execution broadcasts a join side only once it has measured it, and otherwise splits the
 # partitions of a hot store, item or file, even where that costs the next step a shuffle.
@@ -17,7 +20,9 @@ SESSION_DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
-_DEFAULT_SHUFFLE_PARTITIONS = 200
+# This much Parquet holds a few million daily rows. A table's size is estimated from so many of its files.
+_FILE_BYTES_PER_TASK = 32 * 2**20
+_MEASURED_FILES = 50
 
 
 def build_session(master: str | None = None, overrides: Mapping[str, str] | None = None) -> SparkSession:
@@ -26,12 +31,17 @@ def build_session(master: str | None = None, overrides: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def shuffle_tasks(spark: SparkSession) -> int:
-    """The configured number of shuffle partitions, or one per core while that is left at Spark's default.
+def shuffle_tasks(rows: DataFrame) -> int:
+    """The configured number of shuffle partitions. If none is, the files behind ``rows`` decide, or else the cores.
 
     Compact rows that are about to be expanded ask for this number outright. Adaptive execution would go by their
     present size, and leave the work that follows to a few tasks.
     """
-    configured = spark.conf.get("spark.sql.shuffle.partitions")
-    is_chosen = configured.isdecimal() and int(configured) != _DEFAULT_SHUFFLE_PARTITIONS
-    return int(configured) if is_chosen else spark.sparkContext.defaultParallelism
+    spark = rows.sparkSession
+    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
+    if configured and configured.isdecimal():
+        return int(configured)
+    paths = sorted(rows.inputFiles())
+    step = len(paths) // _MEASURED_FILES + 1
+    input_bytes = step * sum(files.size(spark, unquote(path)) for path in paths[::step])
+    return max(spark.sparkContext.defaultParallelism, input_bytes // _FILE_BYTES_PER_TASK)

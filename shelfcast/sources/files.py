@@ -1,4 +1,6 @@
-"""Questions about paths, put to whichever file system Spark would use for them."""
+"""Paths and small files, on whichever file system Spark would use for them."""
+
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -29,3 +31,33 @@ def child_names(spark: SparkSession, folder: str, prefix: str) -> list[str]:
         return []
     names = (status.getPath().getName() for status in file_system.listStatus(location))
     return sorted(name for name in names if name.startswith(prefix))
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files under a folder."""
+    file_system, location = resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """A small file's content, or None if it is absent."""
+    file_system, location = resolve(spark, path)
+    if not file_system.exists(location):
+        return None
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file. A crash may leave it cut short."""
+    file_system, location = resolve(spark, path)
+    with closing(file_system.create(location, True)) as stream:
+        stream.write(text.encode())
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file, which appears whole or not at all."""
+    write_text(spark, f"{path}.pending", text)
+    file_system, location = resolve(spark, path)
+    if not file_system.rename(resolve(spark, f"{path}.pending")[1], location):
+        raise OSError(f"cannot publish {path}")

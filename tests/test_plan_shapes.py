@@ -7,13 +7,18 @@ import pytest
 from shelfcast.operators.joins import broadcast_if_small
 from shelfcast.operators.upserts import upsert
 from shelfcast.operators.wide import daily_fact
+from shelfcast.queries import accuracy, baselines, demand, replenishment, stock
 from shelfcast.queries.catalog import all_queries
 from shelfcast.queries.dataset import Dataset
 from shelfcast.schemas import SERIES_DAY
+from shelfcast.session import shuffle_tasks
 from tests.builders import sales
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
 
+JOINING_TOPICS = {topic.__name__ for topic in (accuracy, baselines, demand, replenishment, stock)}
+JOINING_QUERIES = [name for name, query in all_queries().items() if query.__module__ in JOINING_TOPICS]
+
 
 @pytest.fixture
 def plan_of(spark, awkward, capsys):
@@ -87,3 +92,23 @@ def test_small_changes_shuffle_no_stored_row(spark, plan_of):
 def test_a_side_over_the_limit_is_not_broadcast(spark, plan_of):
     side = broadcast_if_small(sales(spark, A=[3] * 10), limit_bytes=500)
     assert "SortMergeJoin" in plan_of(sales(spark, A=[1, 2]).join(side, SERIES_DAY, "left_anti"))
+
+
+@pytest.mark.parametrize("name", [*JOINING_QUERIES, "input_key_audit"])
+def test_nothing_is_broadcast_on_the_strength_of_its_file_size(spark, awkward, plan_of, name):
+    """At Spark's default threshold, these tiny tables get no broadcast beyond those that the code asks for."""
+    rows = all_queries()[name](spark, awkward)
+    asked_for = plan_of(rows.alias("without_threshold")).count("BroadcastExchange")
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan_of(rows.alias("with_threshold")).count("BroadcastExchange") == asked_for
+
+
+def test_a_configured_number_of_tasks_is_kept_and_otherwise_follows_the_input(spark, awkward, monkeypatch):
+    session = spark.newSession()
+    rows = Dataset(session, awkward).read("daily_units")
+    session.conf.set("spark.sql.shuffle.partitions", "200")
+    assert shuffle_tasks(rows) == 200
+    session.conf.unset("spark.sql.shuffle.partitions")
+    assert shuffle_tasks(rows) == spark.sparkContext.defaultParallelism
+    monkeypatch.setattr("shelfcast.sources.files.size", lambda *_: 2**40)
+    assert shuffle_tasks(rows) == 2**15
