@@ -59,7 +59,7 @@ def score_documents(
     words, distinct = counts.agg(F.zeroifnull(F.sum("subset_count")), F.count_if(F.col("subset_count") > 0)).first()
     smoothed_total = words + ends + distinct + (ends > 0) + 1
 
-    counts = counts.repartition(shuffle_tasks(docs.sparkSession), "word")
+    counts = counts.repartition(shuffle_tasks(counts), "word")
     model = prior = UnigramModel(vocabulary)
     for _ in range(passes):
         model = adapt(model, prior, prior_tokens, counts.select("word", F.col("subset_count").alias("count")), ends)

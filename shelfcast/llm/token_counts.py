@@ -81,7 +81,7 @@ def pre_token_counts(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     distinct = materialize(count_words(texts, PRE_TOKENS).select("word", "count"), "pre-tokens")
     # Sorting brings the pre-tokens with a common prefix to the same task, one after the other.
-    in_order = distinct.repartitionByRange(shuffle_tasks(texts.sparkSession), "word").sortWithinPartitions("word")
+    in_order = distinct.repartitionByRange(shuffle_tasks(distinct), "word").sortWithinPartitions("word")
     return in_order.mapInArrow(segment, "word binary, count long, n_tokens long")
 
 
