@@ -4,7 +4,7 @@
 ``flagged`` also has ``stockout_flag`` and ``overstock_flag``: it is a ledger, or comes from ``flag_stock_days``.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import one_row_each, record
@@ -12,6 +12,7 @@ from shelfcast.functions.dates import week_start
 from shelfcast.functions.numeric import flag, percent, ratio, round_half_even, zero_if_null
 from shelfcast.functions.stock import days_of_supply, is_overstock, is_stockout, lost_units
 from shelfcast.operators.daily import date_range, in_date_order
+from shelfcast.operators.joins import broadcast_if_small, shuffled
 from shelfcast.operators.policy import STOCK_LEVELS
 from shelfcast.operators.prices import join_asof_price
 from shelfcast.operators.ranking import top_rows
@@ -22,7 +23,7 @@ BOOK_TOLERANCE = 0.015
 
 
 def _with_levels(book: DataFrame, policies: DataFrame, levels: list[str]) -> DataFrame:
-    return book.drop(*levels).join(policies.select(*SERIES, *levels), SERIES, "left")
+    return book.drop(*levels).join(broadcast_if_small(policies.select(*SERIES, *levels)), SERIES, "left")
 
 
 def flag_stockouts(book: DataFrame) -> DataFrame:
@@ -114,7 +115,8 @@ def lost_sales_by_store_week(book: DataFrame, feed: DataFrame) -> DataFrame:
     losses = days.where(F.col("lost") > 0).select(*SERIES_DAY, "week_start", "lost")
     priced = join_asof_price(losses, feed, *date_range(book))
     revenue = priced.groupBy(*store_week).agg(F.sum(F.col("lost") * F.col("sell_price")).alias("lost_revenue"))
-    return weeks.join(revenue, store_week, "left").withColumn("lost_revenue", zero_if_null("lost_revenue"))
+    valued = weeks.join(shuffled(revenue), store_week, "left")
+    return valued.withColumn("lost_revenue", zero_if_null("lost_revenue"))
 
 
 def stock_book_audit(book: DataFrame) -> DataFrame:
@@ -133,6 +135,44 @@ def stock_book_audit(book: DataFrame) -> DataFrame:
     return checked.where(shortfall > BOOK_TOLERANCE).withColumn("difference", difference)
 
 
+def measure_lead_times(book: DataFrame, lead_time_days: int = 7) -> DataFrame:
+    """Match each order to its delivery, which shows as stock that has risen overnight.
+
+    An order waits from the next booked day until a delivery, another order or the end of the book. It is then
+    ``on_time``, ``late``, ``superseded`` or ``open``. ``overdue_lost_units`` is the demand that went unmet on the
+    days of the wait by which the goods should have come.
+    """
+    earlier = in_date_order().rowsBetween(Window.unboundedPreceding, -1)
+    rise = F.col("opening_inventory") - F.lag("closing_inventory").over(in_date_order())
+    order = F.when(F.col("reorder_qty") > 0, record(order_date=F.col("date"), order_qty=F.col("reorder_qty")))
+    days = book.withColumns({"placed": order, "delivered_qty": F.when(rise > BOOK_TOLERANCE, rise)})
+
+    delivery_date = F.when(F.col("delivered_qty").isNotNull(), F.col("date"))
+    last_order = F.last("placed", ignorenulls=True).over(earlier)
+    is_served = F.max(delivery_date).over(earlier) > last_order.order_date
+    # A day counts towards the order that it waits for, and opens the record of the one that it places.
+    roles = F.array(F.when(~is_served.eqNullSafe(True), last_order), F.col("placed"))
+    waits = days.withColumn("orders", F.array_compact(roles)).select("*", F.inline("orders"))
+
+    waited = F.datediff("date", "order_date")
+    is_overdue = (waited >= lead_time_days) & delivery_date.isNull()
+    orders = waits.groupBy(*SERIES, "order_date", "order_qty").agg(
+        F.max(F.when(waited > 0, delivery_date)).alias("delivery_date"),
+        F.max(F.when(waited > 0, F.col("delivered_qty"))).alias("delivered_qty"),
+        F.bool_or((waited > 0) & F.col("placed").isNotNull()).alias("is_superseded"),
+        F.sum(F.when(is_overdue, lost_units()).otherwise(0.0)).alias("overdue_lost_units"),
+    )
+    lead_days = F.datediff("delivery_date", "order_date")
+    status = (
+        F.when(lead_days <= lead_time_days, "on_time")
+        .when(lead_days > lead_time_days, "late")
+        .when(F.col("is_superseded"), "superseded")
+        .otherwise("open")
+    )
+    delivery = ["delivery_date", "delivered_qty", lead_days.alias("lead_days")]
+    return orders.select(*SERIES, "order_date", "order_qty", status.alias("status"), *delivery, "overdue_lost_units")
+
+
 def inventory_events(book: DataFrame) -> DataFrame:
     """One row per order placed and one per stockout."""
     events = {"reorder": F.col("reorder_qty") > 0, "stockout": is_stockout()}

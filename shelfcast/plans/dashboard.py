@@ -2,14 +2,21 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from shelfcast import schemas
 from shelfcast.concurrency import map_concurrently
+from shelfcast.errors import MissingInputError
+from shelfcast.functions.columns import one_row_each
+from shelfcast.functions.hierarchy import WHOLE_CHAIN
+from shelfcast.functions.numeric import flag
 from shelfcast.operators import accuracy, planner, stock_reports
 from shelfcast.operators.daily import clean_sales, scope_filter
 from shelfcast.operators.profiling import panel_summary, union_by_table
 from shelfcast.plans.warehouse import DAILY_FACT, FORECAST_SUMMARY, LEDGER, POLICIES, Table, Warehouse
+from shelfcast.sources import files
+from shelfcast.sources.csv_files import read_report
 from shelfcast.sources.tables import empty_table, read_optional_table, write_table
 
 # Each table, and the columns that it has while it is missing.
@@ -20,6 +27,15 @@ DASHBOARD_TABLES = {
     "forecast_summary": schemas.FORECAST_SUMMARY,
 }
 
+# The reports behind the executive and model views, and how many series at risk they show.
+VIEW_REPORTS = {
+    "model_comparison": schemas.MODEL_COMPARISON,
+    "accuracy_by_category": schemas.CATEGORY_ACCURACY,
+    "operational_kpis": schemas.OPERATIONAL_KPIS,
+    "stockout_risk": f"risk_rank int, {schemas.STOCKOUT_RISK}",
+}
+RISKS_SHOWN = 10
+
 
 def publish(spark: SparkSession, folder: str, tables: Mapping[str, DataFrame]) -> None:
     map_concurrently(spark, lambda name: write_table(tables[name], f"{folder}/{name}"), tables)
@@ -36,26 +52,61 @@ def summarise(tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_by_table({name: panel_summary(rows, dates[name]) for name, rows in tables.items()})
 
 
+def read_reports(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """The evaluation's CSV reports. A missing one reads as empty, while one that is unfinished or unreadable fails."""
+    spark, folder = warehouse.spark, warehouse.settings.paths.reports
+    stored = [name for name in VIEW_REPORTS if files.exists(spark, warehouse.report_path(name))]
+    if not stored:
+        raise MissingInputError(f"no report is stored in {folder}; run the evaluation stage first")
+    reports = {name: empty_table(spark, schema) for name, schema in VIEW_REPORTS.items()}
+    for name in stored:
+        if not files.is_finished(spark, warehouse.report_path(name)):
+            raise MissingInputError(f"{warehouse.report_path(name)} is only half written; run the evaluation stage")
+        reports[name] = read_report(spark, warehouse.report_path(name), VIEW_REPORTS[name])
+    return reports
+
+
 def executive_view(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """The stock figures, the best model by each metric, and the ten series most at risk."""
-    flagged = warehouse.flagged_stock_days()
-    comparison = accuracy.accuracy_by_model(_read_or_empty(warehouse, FORECAST_SUMMARY, schemas.FORECAST_SUMMARY))
+    """The stock figures, the best model by each metric, and the series most at risk, from the reports alone."""
+    reports = read_reports(warehouse)
     return {
-        "Stock figures": stock_reports.operational_kpis(flagged),
-        "Best model": accuracy.best_model_per_metric(comparison).orderBy("metric", "metric_value"),
-        "Stockout risk": stock_reports.stockout_risk_ranking(flagged, 10),
+        "Stock figures": reports["operational_kpis"],
+        "Best model": accuracy.best_model_per_metric(reports["model_comparison"]).orderBy("metric", "metric_value"),
+        "Stockout risk": _most_at_risk(reports).orderBy("risk_rank"),
     }
 
 
 def model_view(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """Each model's accuracy, overall and by category."""
-    summary = warehouse.read(FORECAST_SUMMARY)
+    """Each model's accuracy, overall and by category, from the reports alone."""
+    reports = read_reports(warehouse)
     return {
-        "All series": accuracy.accuracy_by_model(summary).orderBy("rmse"),
-        "By category": accuracy.accuracy_by_category(summary).orderBy("category", "rmse"),
+        "All series": reports["model_comparison"].orderBy("rmse"),
+        "By category": reports["accuracy_by_category"].orderBy("category", "rmse"),
     }
 
 
+def view_figures(warehouse: Warehouse) -> DataFrame:
+    """The headline figures of both views in one long table, for a front end that draws them itself."""
+    reports, everything = read_reports(warehouse), F.lit(WHOLE_CHAIN)
+    errors = ["rmse", "mae", "mape"]
+    kpis = ["service_level_pct", "stockout_days", "overstock_days", "avg_days_of_supply"]
+    risks = ["risk_rank", "stockout_days", "stockout_rate_pct", "avg_closing_inv"]
+
+    def section(name: str, report: DataFrame, subject: Column, detail: Column, metrics: list[str]) -> DataFrame:
+        figures = one_row_each({metric: F.col(metric).cast("double") for metric in metrics}, "metric", "metric_value")
+        return report.select(F.lit(name).alias("section"), subject.alias("subject"), detail.alias("detail"), figures)
+
+    models = section("models", reports["model_comparison"], F.col("model"), everything, [*errors, "bias", "n_obs"])
+    others = (
+        section("categories", reports["accuracy_by_category"], F.col("model"), F.col("category"), errors)
+        .union(section("kpis", reports["operational_kpis"], everything, everything, kpis))
+        .union(section("risk", _most_at_risk(reports), F.col("item_id"), F.col("store_id"), risks))
+    )
+    is_lowest = F.col("metric_value") == F.min("metric_value").over(Window.partitionBy("metric"))
+    marked = models.withColumn("is_best", flag(F.col("metric").isin(errors) & is_lowest))
+    return marked.union(others.withColumn("is_best", F.lit(0)))
+
+
 def planner_view(warehouse: Warehouse, store: str | None, item: str | None) -> dict[str, DataFrame]:
     """One series' demand, stock and events; or, until both ids are given, the series to choose from."""
 
@@ -73,5 +124,9 @@ def planner_view(warehouse: Warehouse, store: str | None, item: str | None) -> d
     }
 
 
+def _most_at_risk(reports: Mapping[str, DataFrame]) -> DataFrame:
+    return reports["stockout_risk"].where(F.col("risk_rank") <= RISKS_SHOWN)
+
+
 def _read_or_empty(warehouse: Warehouse, table: Table, schema: str) -> DataFrame:
     return warehouse.read(table) if warehouse.has(table) else empty_table(warehouse.spark, schema)

@@ -19,7 +19,7 @@ from shelfcast.operators.ledger import inventory_ledger
 from shelfcast.operators.policy import reorder_parameters
 from shelfcast.operators.profiling import panel_summary, profile_table, union_by_table
 from shelfcast.operators.upserts import upsert_actuals
-from shelfcast.operators.wide import DayAxis, daily_fact, last_n_days, later_actuals
+from shelfcast.operators.wide import DayAxis, daily_fact, days_after, last_n_days, later_actuals
 from shelfcast.plans import warehouse as tables
 from shelfcast.plans.warehouse import Warehouse
 from shelfcast.sources import raw
@@ -99,8 +99,9 @@ def replenishment(warehouse: Warehouse) -> Figures:
 def evaluation(warehouse: Warehouse) -> Figures:
     """Compare all models on the sales, with a later export's days laid over them, and report on the stock."""
     forecasts, last_training_day = warehouse.forecasts(), warehouse.settings.raw.last_training_day
-    later = later_actuals(warehouse.holdout(), warehouse.calendar_dimension(), last_training_day)
-    actuals = upsert_actuals(warehouse.sales(["cat_id", "dept_id", "units_sold"]), later)
+    actuals, export = warehouse.sales(["cat_id", "dept_id", "units_sold"]), warehouse.holdout()
+    if days_after(export, last_training_day):
+        actuals = upsert_actuals(actuals, later_actuals(export, warehouse.calendar_dimension(), last_training_day))
     summary = warehouse.write(tables.FORECAST_SUMMARY, forecast_summary(forecasts, actuals))
     reports = {
         "model_comparison": accuracy.accuracy_by_model(summary).orderBy("rmse", "model"),

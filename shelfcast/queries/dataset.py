@@ -2,9 +2,11 @@
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.concurrency import map_concurrently
+from shelfcast.functions.columns import quoted
 from shelfcast.operators.calendar import calendar_dimension
 from shelfcast.operators.daily import clean_sales
 from shelfcast.operators.day_sets import by_series
@@ -14,7 +16,7 @@ from shelfcast.settings import Inputs, Paths, RawFiles, Settings
 from shelfcast.sources import files
 from shelfcast.sources.csv_files import write_csv
 from shelfcast.sources.scratch import new_folder, temporary_folder
-from shelfcast.sources.tables import read_table
+from shelfcast.sources.tables import read_optional_table, read_table
 
 # The table that plays each role in the settings.
 TABLES = {
@@ -42,6 +44,9 @@ class Dataset:
     def read(self, table: str) -> DataFrame:
         return read_table(self.spark, self.path(table))
 
+    def read_optional(self, table: str, schema: str) -> DataFrame:
+        return read_optional_table(self.spark, self.path(table), schema)
+
     def sales(self, *more_columns: str) -> DataFrame:
         """The clean daily units, for work on a range of dates."""
         return clean_sales(self.read("daily_units"), ["units_sold", *more_columns])
@@ -63,18 +68,30 @@ class Dataset:
         return _raw_files(self.folder, "parquet")
 
     def export_csv(self, *tables: str) -> RawFiles:
-        """Write out those of the tables that exist, unchanged, as the headed CSV files that a run ingests."""
+        """Write out those of the tables that exist, unchanged, as the headed CSV files that a run ingests.
+
+        They are marked as ``multiline``, which keeps a file from being split, only if some text has a line break.
+        """
         folder = temporary_folder(self.spark, "raw")
+
+        def export(table: str) -> int:
+            rows, seen = self.read(table), Observation()
+            text = F.concat_ws("", *[quoted(name) for name, kind in rows.dtypes if kind == "string"])
+            breaks = F.count_if(text.contains("\n") | text.contains("\r")).alias("breaks")
+            write_csv(rows.observe(seen, breaks), f"{folder}/{table}.csv")
+            return seen.get["breaks"]
+
         present = [table for table in tables if files.exists(self.spark, self.path(table))]
-        map_concurrently(self.spark, lambda table: write_csv(self.read(table), f"{folder}/{table}.csv"), present)
-        return _raw_files(folder, "csv")
+        return replace(_raw_files(folder, "csv"), multiline=any(map_concurrently(self.spark, export, present)))
 
     def warehouse(self, settings: Settings, *inputs: str, raw: RawFiles | None = None) -> Warehouse:
         """A new warehouse in the shared folder, in which this dataset's tables are the named ``inputs``."""
+        raw = raw or self.raw_tables()
+        multiline = raw.multiline or settings.raw.multiline
         located = replace(
             settings,
             paths=Paths.under(new_folder(self.spark, "warehouse")),
-            raw=replace(raw or self.raw_tables(), last_training_day=settings.raw.last_training_day),
+            raw=replace(raw, last_training_day=settings.raw.last_training_day, multiline=multiline),
             inputs=Inputs(**{role: self.path(TABLES[role]) for role in inputs}),
         )
         return Warehouse(self.spark, located)
@@ -82,4 +99,4 @@ class Dataset:
 
 def _raw_files(folder: str, suffix: str) -> RawFiles:
     names = (f"{TABLES[role]}.{suffix}" for role in ("calendar", "wide_sales", "prices", "holdout"))
-    return RawFiles(folder, *names, multiline=True)
+    return RawFiles(folder, *names)

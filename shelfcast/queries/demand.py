@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.operators import demand_analysis, prices, wide
+from shelfcast.operators import assortment, demand_analysis, prices, wide
 from shelfcast.operators.daily import latest_date
 from shelfcast.operators.day_sets import by_series
 from shelfcast.queries.dataset import Dataset
@@ -53,6 +53,13 @@ def price_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.price_change_events(data.read("sell_prices"), data.read("retail_calendar"))
 
 
+def segment_assortment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every series classed by its share of the chain's revenue and by how regularly it sells."""
+    data = Dataset(spark, data_dir)
+    history, axis = data.history()
+    return assortment.segment_assortment(wide.daily_fact(history, axis, data.read("sell_prices")), axis.dates)
+
+
 def approx_active_assortment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate monthly counts of the items, stores and series that sold, by category."""
     return demand_analysis.approx_active_assortment(Dataset(spark, data_dir).read("daily_units"))

@@ -1,6 +1,6 @@
 """The results of the demand queries, in DuckDB SQL."""
 
-from shelfcast.queries.shared_sql import LAST_DATE, PANEL, PAST_WARMUP, SALES, before, priced
+from shelfcast.queries.shared_sql import LAST_DATE, PANEL, PAST_WARMUP, SALES, before, half_even, priced
 
 WEEKDAY_DEMAND_PROFILE = f"""
 WITH {PANEL}
@@ -94,3 +94,22 @@ FROM (
 )
 WHERE sell_price <> previous_price
 """
+
+SEGMENT_ASSORTMENT = f"""
+WITH {PANEL},
+fact AS (SELECT *, dense_rank() OVER (ORDER BY date) AS panel_day FROM ({priced("panel")})),
+series AS (
+    SELECT item_id, store_id, ({half_even("sum(revenue_estimate)", 2)})::DECIMAL(18, 2) AS amount,
+        count(*) FILTER (units_sold > 0) AS selling_days,
+        max(panel_day) FILTER (units_sold > 0) - min(panel_day) FILTER (units_sold > 0) + 1 AS span,
+        var_pop(units_sold) FILTER (units_sold > 0) / avg(units_sold) FILTER (units_sold > 0) ** 2 AS spread
+    FROM fact GROUP BY item_id, store_id
+)
+SELECT item_id, store_id, amount::DOUBLE AS revenue, row_number() OVER ranking AS revenue_rank,
+    CASE WHEN sum(amount) OVER ranking - amount < 0.8 * sum(amount) OVER () THEN 'A'
+        WHEN sum(amount) OVER ranking - amount < 0.95 * sum(amount) OVER () THEN 'B' ELSE 'C' END AS value_class,
+    selling_days, round(span / selling_days, 9) AS mean_interval, round(spread, 9) AS size_cv2,
+    CASE WHEN selling_days = 0 THEN 'unsold' WHEN mean_interval >= 1.32 AND size_cv2 >= 0.49 THEN 'lumpy'
+        WHEN mean_interval >= 1.32 THEN 'intermittent' WHEN size_cv2 >= 0.49 THEN 'erratic' ELSE 'smooth' END AS pattern
+FROM series WINDOW ranking AS (ORDER BY amount DESC, item_id, store_id)
+"""

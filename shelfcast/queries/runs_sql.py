@@ -1,5 +1,6 @@
 """The results of the planning stages, in DuckDB SQL."""
 
+from shelfcast.queries.accuracy_sql import ACCURACY_BY_CATEGORY, ACCURACY_BY_MODEL
 from shelfcast.queries.features_sql import FEATURE_ROWS
 from shelfcast.queries.loading_sql import column_profile
 from shelfcast.queries.shared_sql import (
@@ -14,6 +15,7 @@ from shelfcast.queries.shared_sql import (
     flagged_days,
     priced,
 )
+from shelfcast.queries.stock_sql import OPERATIONAL_KPIS, STOCKOUT_RISK_RANKING
 from shelfcast.queries.updates_sql import UPSERT_ACTUALS
 
 INGEST_RAW_FILES = " UNION ALL ".join(
@@ -63,3 +65,29 @@ WHERE store_id = 'NR_1' AND cat_id = 'PANTRY' AND d IN (
     SELECT name FROM pragma_table_info('unit_history') WHERE starts_with(name, 'd_') ORDER BY cid DESC LIMIT 730
 )
 """
+
+
+def _view_section(name: str, report: str, subject: str, detail: str, metrics: str) -> str:
+    values = ", ".join(f"{metric}::DOUBLE" for metric in metrics.split())
+    return f"""SELECT '{name}' AS section, {subject} AS subject, {detail} AS detail,
+        unnest({metrics.split()}) AS metric, unnest([{values}]) AS metric_value FROM ({report})"""
+
+
+_TOP_RISKS = f"FROM ({STOCKOUT_RISK_RANKING}) WHERE risk_rank <= 10"
+_KPIS = "service_level_pct stockout_days overstock_days avg_days_of_supply"
+_RISK_FIGURES = "risk_rank stockout_days stockout_rate_pct avg_closing_inv"
+
+SERVE_REPORT_VIEWS = f"""
+WITH figures AS (
+    {_view_section("models", ACCURACY_BY_MODEL, "model", "'all'", "rmse mae mape bias n_obs")}
+    UNION ALL {_view_section("categories", ACCURACY_BY_CATEGORY, "model", "category", "rmse mae mape")}
+    UNION ALL {_view_section("kpis", OPERATIONAL_KPIS, "'all'", "'all'", _KPIS)}
+    UNION ALL {_view_section("risk", _TOP_RISKS, "item_id", "store_id", _RISK_FIGURES)}
+)
+SELECT unnest(if(section IN ('kpis', 'risk'), ['full'], ['full', 'no_stock'])) AS run_name, *,
+    coalesce(
+        section = 'models' AND metric IN ('rmse', 'mae', 'mape')
+        AND metric_value = min(metric_value) OVER (PARTITION BY section, metric), false
+    )::INTEGER AS is_best
+FROM figures
+"""

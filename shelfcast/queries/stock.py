@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import stock_reports
 from shelfcast.queries.dataset import Dataset
+from shelfcast.settings import Settings
 
 
 def _book(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +50,11 @@ def stock_book_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return stock_reports.stock_book_audit(_book(spark, data_dir))
 
 
+def measure_lead_times(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
+    """Every booked order beside its delivery, with the sales lost while it was overdue."""
+    return stock_reports.measure_lead_times(_book(spark, data_dir), settings.policy.lead_time_days)
+
+
 def inventory_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a series placed an order or ran out."""
     return stock_reports.inventory_events(_book(spark, data_dir))

@@ -57,6 +57,31 @@ FROM (
 )
 """
 
+MEASURE_LEAD_TIMES = f"""
+WITH days AS (
+    SELECT *, opening_inventory - lag(closing_inventory) OVER (PARTITION BY item_id, store_id ORDER BY date) AS rise,
+        coalesce(rise > 0.015, false) AS is_delivery, {_LOST} AS lost
+    FROM stock_days
+),
+orders AS (
+    SELECT o.item_id, o.store_id, o.date AS order_date, o.reorder_qty AS order_qty, e.date AS end_date,
+        if(e.is_delivery, e.date, NULL) AS delivery_date, if(e.is_delivery, e.rise, NULL) AS delivered_qty
+    FROM (FROM days WHERE reorder_qty > 0) o
+    ASOF LEFT JOIN (FROM days WHERE is_delivery OR reorder_qty > 0) e
+        ON e.item_id = o.item_id AND e.store_id = o.store_id AND o.date < e.date
+)
+SELECT item_id, store_id, order_date, order_qty,
+    CASE WHEN delivery_date <= order_date + 7 THEN 'on_time' WHEN delivery_date IS NOT NULL THEN 'late'
+        WHEN end_date IS NOT NULL THEN 'superseded' ELSE 'open' END AS status,
+    delivery_date, delivered_qty, (delivery_date - order_date)::INTEGER AS lead_days,
+    (
+        SELECT coalesce(sum(lost), 0) FROM days d
+        WHERE d.item_id = o.item_id AND d.store_id = o.store_id AND NOT d.is_delivery
+            AND d.date BETWEEN o.order_date + 7 AND coalesce(o.end_date, d.date)
+    ) AS overdue_lost_units
+FROM orders o
+"""
+
 INVENTORY_EVENTS = f"""
 SELECT item_id, store_id, date, 'reorder' AS event_type, demand, reorder_qty, closing_inventory
 FROM stock_days WHERE reorder_qty > 0

@@ -35,6 +35,11 @@ FORECAST = (
 )
 FORECAST_SUMMARY = f"{FORECAST}, cat_id string, dept_id string, units_sold bigint"
 MODEL_COMPARISON = "model string, rmse double, mae double, mape double, bias double, n_obs bigint"
+CATEGORY_ACCURACY = "model string, category string, rmse double, mae double, mape double"
+OPERATIONAL_KPIS = (
+    "service_level_pct double, stockout_days bigint, overstock_days bigint, stockout_rate_pct double, "
+    "overstock_rate_pct double, avg_closing_inventory double, avg_days_of_supply double, total_reorder_events bigint"
+)
 STOCKOUT_RISK = (
     "item_id string, store_id string, stockout_days bigint, total_days bigint, "
     "avg_closing_inv double, stockout_rate_pct double"
@@ -47,3 +52,9 @@ STOCK_DAY = (
     "item_id string, store_id string, date date, "
     "opening_inventory double, demand double, reorder_qty double, closing_inventory double"
 )
+STOCK_COUNT = "item_id string, store_id string, date date, closing_inventory double, booked_at timestamp_ntz"
+STORE_ORDER = (
+    "order_id bigint, item_id string, store_id string, date date, quantity double, due_date date, "
+    "booked_at timestamp_ntz"
+)
+PLANNED_ORDER = "item_id string, store_id string, order_date date, order_qty double, due_date date"

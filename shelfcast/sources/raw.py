@@ -26,7 +26,7 @@ def read_prices(spark: SparkSession, raw: RawFiles) -> DataFrame:
 
 def read_holdout(spark: SparkSession, raw: RawFiles) -> DataFrame:
     """The later wide export; a table without rows or days if it has not been delivered."""
-    if not files.exists(spark, f"{raw.folder}/{raw.holdout}"):
+    if not raw.holdout or not files.exists(spark, f"{raw.folder}/{raw.holdout}"):
         return empty_table(spark, ", ".join(f"{name} string" for name in WIDE_ID_COLUMNS))
     return _read(spark, raw, raw.holdout, WIDE_ID_COLUMNS)
 
