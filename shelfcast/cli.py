@@ -32,18 +32,23 @@ from shelfcast.streaming.stock import StockAlerts, StockBalance
 
 logger = logging.getLogger("shelfcast")
 
-# Each stream job, made from the warehouse that it looks things up in and the folder that it keeps.
-STREAM_JOBS: dict[str, Callable[[Warehouse, str], StreamJob]] = {
-    "daily_fact": lambda w, folder: DailyFact(w.spark, folder, w.read(tables.CALENDAR)),
-    "weekly_store_totals": lambda w, folder: WeeklyStoreTotals(w.spark, folder),
-    "actuals_merge": lambda w, folder: ActualsMerge(w.spark, folder, clean_sales(w.read(tables.DAILY_FACT))),
-    "forecast_accuracy": lambda w, folder: ForecastAccuracy(w.spark, folder, w.forecasts()),
-    "moving_average": lambda w, folder: MovingAverage(w.spark, folder, w.settings.forecast.average_days),
-    "stock_balance": lambda w, folder: StockBalance(w.spark, folder, w.read(tables.POLICIES), w.settings.policy),
-    "stock_alerts": lambda w, folder: StockAlerts(w.spark, folder, w.read(tables.POLICIES)),
+# Each stream job, and the arguments of its own that it takes from the warehouse.
+STREAM_JOBS: dict[str, tuple[Callable[..., StreamJob], Callable[[Warehouse], list]]] = {
+    "daily_fact": (DailyFact, lambda w: [w.read(tables.CALENDAR)]),
+    "weekly_store_totals": (WeeklyStoreTotals, lambda w: []),
+    "actuals_merge": (ActualsMerge, lambda w: [clean_sales(w.read(tables.DAILY_FACT))]),
+    "forecast_accuracy": (ForecastAccuracy, lambda w: [w.forecasts()]),
+    "moving_average": (MovingAverage, lambda w: [w.settings.forecast.average_days]),
+    "stock_balance": (StockBalance, lambda w: [w.read(tables.POLICIES), w.settings.policy]),
+    "stock_alerts": (StockAlerts, lambda w: [w.read(tables.POLICIES)]),
 }
 
 
+def stream_job(name: str, warehouse: Warehouse, folder: str) -> StreamJob:
+    job, arguments = STREAM_JOBS[name]
+    return job(warehouse.spark, folder, *arguments(warehouse), tables=warehouse.settings.tables)
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. A problem with the settings or the inputs is logged and gives exit status 1."""
     arguments = _parser().parse_args(argv)
@@ -146,7 +151,9 @@ def _nightly(arguments: argparse.Namespace) -> None:
             raise SettingsError(f"the nightly replan needs inputs.{name}")
         return read_table(spark, getattr(settings.inputs, name))
 
-    feeds = Feeds(*map(outside, ("daily_sales", "corrections", "stock_book")), warehouse.calendar_dimension())
+    required = map(outside, ("daily_sales", "corrections", "stock_book"))
+    optional = {name: outside(name) for name in ("stock_counts", "store_orders") if getattr(settings.inputs, name)}
+    feeds = Feeds(*required, warehouse.calendar_dimension(), **optional)
     job = NightlyReplan(spark, f"{settings.paths.processed}/nightly", feeds, settings)
     if job.last_night():
         job.run_night(arguments.night)
@@ -158,7 +165,7 @@ def _nightly(arguments: argparse.Namespace) -> None:
 def _stream(arguments: argparse.Namespace) -> None:
     """Keep a job's tables current from a landing folder, carrying on from where it last stopped."""
     warehouse = _warehouse(arguments)
-    job = STREAM_JOBS[arguments.job](warehouse, f"{warehouse.settings.paths.processed}/streams/{arguments.job}")
+    job = stream_job(arguments.job, warehouse, f"{warehouse.settings.paths.processed}/streams/{arguments.job}")
     rows = watch_folder(warehouse.spark, arguments.source, job.input_schema, arguments.files_per_batch)
     job.start(rows, arguments.every).awaitTermination()
 

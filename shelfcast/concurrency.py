@@ -7,15 +7,15 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-_CONCURRENT_JOBS = 4
-
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
-def map_concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+def map_concurrently(
+    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], at_once: int = 4
+) -> list[Result]:
     """Apply ``job`` to each item. Its Spark jobs keep the caller's job group, so cancelling that stops them too."""
-    with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         try:
             return [future.result() for future in futures]

@@ -39,3 +39,8 @@ def percent(part: Column, whole: Column) -> Column:
 def flag(condition: Column) -> Column:
     """1 where the condition holds, 0 where it is false or null."""
     return F.when(condition, 1).otherwise(0)
+
+
+def array_total(values: Column) -> Column:
+    """The sum of an array of numbers, as a double."""
+    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)

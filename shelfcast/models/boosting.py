@@ -1,5 +1,6 @@
 """One gradient-boosted tree model of daily units for all series, trained by MLlib."""
 
+import math
 import re
 from collections import Counter
 from collections.abc import Sequence
@@ -21,9 +22,9 @@ from shelfcast.sources.scratch import checkpoint
 _VECTOR = "input_vector"
 _RAW_PREDICTION = "raw_prediction"
 
-# Every task sends a full set of histograms for each level of each tree. Small tables therefore get fewer
-# tasks than there are cores, and large ones only as many more as memory calls for.
-_MIN_ROWS_PER_TASK = 20_000
+# Every task sends a full set of histograms for each level of each tree, which costs about as much as this many
+# rows. The number of tasks therefore grows with the square root of the rows, until memory calls for more.
+_TASK_OVERHEAD_ROWS = 12_000
 _MAX_ROWS_PER_TASK = 2_000_000
 
 
@@ -36,18 +37,34 @@ def training_matrix(train: DataFrame, inputs: Sequence[str]) -> DataFrame:
     """Target and input vectors, checkpointed in an order that depends on the rows alone.
 
     Row sampling goes by position. With the order fixed, the same rows and seed give the same model, however
-    they were stored and whichever executors are lost on the way.
+    they were stored, however many cores there are and whichever executors are lost on the way.
     """
     rows = train.count()
     if rows == 0:
         raise MissingInputError("there are no training rows: the history is too short for the warm-up and the split")
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, min(rows // _MIN_ROWS_PER_TASK, cores), -(-rows // _MAX_ROWS_PER_TASK))
+    tasks = max(math.isqrt(rows // _TASK_OVERHEAD_ROWS), math.ceil(rows / _MAX_ROWS_PER_TASK))
     keyed = train.select(F.xxhash64(*SERIES_DAY).alias("row_hash"), "units_sold", feature_array(inputs).alias("values"))
     ordered = keyed.repartition(tasks, "row_hash").sortWithinPartitions("row_hash", "units_sold", "values")
     return checkpoint(ordered.select("units_sold", array_to_vector(F.col("values")).alias(_VECTOR)))
 
 
+def estimator(settings: ModelSettings = ModelSettings()) -> GBTRegressor:
+    return GBTRegressor(
+        featuresCol=_VECTOR,
+        labelCol="units_sold",
+        predictionCol=_RAW_PREDICTION,
+        lossType="squared",
+        maxIter=settings.trees,
+        stepSize=settings.learning_rate,
+        maxDepth=settings.max_depth,
+        minInstancesPerNode=settings.min_leaf_rows,
+        subsamplingRate=settings.row_sample,
+        featureSubsetStrategy=str(float(settings.column_sample)),
+        maxBins=settings.bins,
+        seed=settings.seed,
+    )
+
+
 @dataclass(frozen=True)
 class DemandModel:
     """Fitted trees, and the ordered feature list that they were fitted on."""
@@ -63,21 +80,7 @@ class DemandModel:
     @classmethod
     def fit_matrix(cls, matrix: DataFrame, inputs: Sequence[str], settings: ModelSettings) -> "DemandModel":
         """Fit on a ``training_matrix``, which several fits can share."""
-        regressor = GBTRegressor(
-            featuresCol=_VECTOR,
-            labelCol="units_sold",
-            predictionCol=_RAW_PREDICTION,
-            lossType="squared",
-            maxIter=settings.trees,
-            stepSize=settings.learning_rate,
-            maxDepth=settings.max_depth,
-            minInstancesPerNode=settings.min_leaf_rows,
-            subsamplingRate=settings.row_sample,
-            featureSubsetStrategy=str(float(settings.column_sample)),
-            maxBins=settings.bins,
-            seed=settings.seed,
-        )
-        return cls(list(inputs), regressor.fit(matrix))
+        return cls(list(inputs), estimator(settings).fit(matrix))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "DemandModel":

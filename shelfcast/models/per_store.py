@@ -1,92 +1,62 @@
 """One tree model for each store, fitted on all of that store's training rows and on no others.
 
-Stores are counted first. Those that fit into a task are trained side by side in one grouped map. Each larger
-one is trained by MLlib across the cluster, so no store is sampled and none has to fit into one task.
+Every store is trained by MLlib across the cluster, exactly as it would be alone, so none is sampled and none has to
+fit into one task. The driver knows the stores only by number and submits a few fits at a time.
 """
 
-from dataclasses import asdict
-
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.concurrency import map_concurrently
 from shelfcast.functions.metrics import rmse
 from shelfcast.functions.numeric import floor_at_zero
-from shelfcast.models import task_boosting
-from shelfcast.models.boosting import DemandModel, feature_array
+from shelfcast.models.boosting import DemandModel
 from shelfcast.operators.daily import TimeSplit, trailing_days, up_to
-from shelfcast.operators.joins import broadcast_if_small
-from shelfcast.schemas import SERIES, SERIES_DAY
-from shelfcast.settings import ModelSettings, Settings
-from shelfcast.sources.scratch import materialize, temporary_folder
-
-cloudpickle.register_pickle_by_value(task_boosting)
-
-# The most rows that one task trains on: about 300 MB of inputs.
-MAX_TASK_ROWS = 1_000_000
+from shelfcast.operators.joins import broadcast_if_small, shuffled
+from shelfcast.operators.ranking import number_in_order
+from shelfcast.schemas import SERIES
+from shelfcast.settings import Settings
+from shelfcast.sources.scratch import temporary_folder
+from shelfcast.sources.tables import empty_table
 
 _SCORED = "item_id string, store_id string, units_sold bigint, predicted_units double"
 
 
-def compare_store_models(
-    features: DataFrame, inputs: list[str], settings: Settings = Settings(), max_task_rows: int = MAX_TASK_ROWS
-) -> DataFrame:
-    """Each store's validation RMSE under its own model, beside that of the moving average.
+def compare_store_models(features: DataFrame, inputs: list[str], settings: Settings = Settings()) -> DataFrame:
+    """Each store's validation RMSE under its own quick model, beside that of the moving average.
 
     Rows are scored one step ahead, and only for series that have a moving average.
     """
     split = TimeSplit.of(features, settings.forecast)
     rows = up_to(features, split.validation_end).withColumn("is_train", F.col("date") <= split.train_end)
     sizes = rows.groupBy("store_id").agg(F.count_if("is_train").alias("train_rows"), F.count("*").alias("all_rows"))
-    stores = materialize(sizes.where(F.col("train_rows").between(1, F.col("all_rows") - 1)), "stores")
-    is_large = F.col("all_rows") > max_task_rows
-
-    small_stores = broadcast_if_small(stores.where(~is_large).select("store_id"))
-    scored = _score_in_tasks(rows.join(small_stores, "store_id", "left_semi"), inputs, settings.model)
-    large_stores = sorted(store.store_id for store in stores.where(is_large).collect())
-    if large_stores:
-        scored = scored.unionByName(_score_with_mllib(rows, large_stores, inputs, settings.model))
+    stores = number_in_order(sizes.where("train_rows > 0 and train_rows < all_rows"), [], "store_id", "number")
+    numbered = rows.join(broadcast_if_small(stores.select("store_id", "number")), "store_id")
+    scored = _score_stores(numbered, stores.count(), inputs, settings)
 
     recent = trailing_days(split.train(features), split.train_end, settings.forecast.average_days)
     baselines = recent.groupBy(*SERIES).agg(floor_at_zero(F.avg("units_sold")).alias("baseline"))
     errors = (
-        scored.join(baselines, SERIES)
+        scored.join(shuffled(baselines), SERIES)
         .groupBy("store_id")
         .agg(F.count("*").alias("n_obs"), rmse().alias("rmse"), rmse("baseline").alias("baseline_rmse"))
     )
-    return stores.select("store_id", "train_rows").join(errors, "store_id")
-
-
-def _score_in_tasks(rows: DataFrame, inputs: list[str], settings: ModelSettings) -> DataFrame:
-    parameters = {name: value for name, value in asdict(settings).items() if name != "enabled"}
-    row_order, width = [(name, "ascending") for name in SERIES_DAY], len(inputs)
-
-    def score_store(store: pa.Table) -> pa.Table:
-        store = store.sort_by(row_order)
-        matrix = store["inputs"].combine_chunks().flatten().to_numpy().reshape(-1, width)
-        is_train = store["is_train"].to_numpy()
-        predicted = task_boosting.fit_and_predict(matrix, store["units_sold"].to_numpy(), is_train, **parameters)
-        held_out = store.select(["item_id", "store_id", "units_sold"]).filter(~is_train)
-        return held_out.append_column("predicted_units", pa.array(predicted[~is_train].clip(min=0)))
-
-    narrow = rows.select(*SERIES_DAY, "units_sold", "is_train", feature_array(inputs).alias("inputs"))
-    return narrow.groupBy("store_id").applyInArrow(score_store, _SCORED)
+    return stores.select("store_id", "train_rows").join(shuffled(errors), "store_id")
 
 
-def _score_with_mllib(rows: DataFrame, stores: list[str], inputs: list[str], settings: ModelSettings) -> DataFrame:
-    """The rows are first filed by store, so that each fit reads only its own."""
+def _score_stores(rows: DataFrame, stores: int, inputs: list[str], settings: Settings) -> DataFrame:
+    """The rows are first filed by their store's ``number``, so that each fit reads only its own."""
     spark = rows.sparkSession
-    folder = temporary_folder(spark, "large-stores")
-    numbers = spark.createDataFrame(list(enumerate(stores)), "number int, store_id string")
-    rows.join(broadcast_if_small(numbers), "store_id").write.partitionBy("number").parquet(f"{folder}/rows")
+    if not stores:
+        return empty_table(spark, _SCORED)
+    folder = temporary_folder(spark, "stores")
+    rows.hint("rebalance", "number").write.partitionBy("number").parquet(f"{folder}/rows")
 
     def score_store(number: int) -> None:
-        store = spark.read.parquet(f"{folder}/rows/number={number}")
-        model = DemandModel.fit(store.where("is_train"), inputs, settings)
+        store = spark.read.schema(rows.drop("number").schema).parquet(f"{folder}/rows/number={number}")
+        model = DemandModel.fit(store.where("is_train"), inputs, settings.quick_fit)
         scored = model.predict(store.where(~F.col("is_train"))).select(*SERIES, "units_sold", "predicted_units")
         scored.write.parquet(f"{folder}/scored/number={number}")
 
-    map_concurrently(spark, score_store, range(len(stores)))
+    map_concurrently(spark, score_store, range(1, stores + 1), settings.quick_model.concurrent_fits)
     return spark.read.parquet(f"{folder}/scored").drop("number")

@@ -47,23 +47,11 @@ def upsert_actuals(sales: DataFrame, later: DataFrame) -> DataFrame:
     return upsert(sales, materialize(later.select(*SERIES_DAY, "units_sold"), "later-actuals"))
 
 
-def upsert_settled(
-    stored: DataFrame, changes: DataFrame, key: Sequence[str], settle: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Like ``upsert``, but ``settle`` gets the old and new rows of the changed keys and makes one of each."""
-    changed = broadcast_if_small(changes.select(*key))
-    rivals = stored.join(changed, list(key), "left_semi").unionByName(changes, allowMissingColumns=True)
-    return stored.join(changed, list(key), "left_anti").unionByName(settle(rivals))
-
-
-def upsert_newer(stored: DataFrame, changes: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Upsert the changes that are newer by ``order`` than the stored row, so they can come in any order or twice."""
-
-    def newest(rivals: DataFrame) -> DataFrame:
-        # An unstamped row never wins, and saying so lets the scan for rivals skip most files.
-        return latest_per_key(rivals.where(F.col(order[0]).isNotNull()), key, order)
-
-    return upsert_settled(stored, changes, key, newest)
+def newer_changes(stored: DataFrame, changes: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """For each changed key, the newer by ``order`` of change and stored row. Changes can come in any order or twice."""
+    # An unstamped row never wins, and saying so lets the scan for rivals skip most files.
+    rivals = stored.where(F.col(order[0]).isNotNull()).unionByName(changes, allowMissingColumns=True)
+    return latest_per_key(rivals, key, order)
 
 
 def add_totals(stored: DataFrame, added: DataFrame, key: Sequence[str]) -> DataFrame:

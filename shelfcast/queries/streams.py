@@ -45,14 +45,14 @@ def stream_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_moving_average(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """A live moving-average forecast for every series."""
-    job = MovingAverage(spark, new_folder(spark, "moving-average"), settings.forecast.average_days)
+    job = MovingAverage(spark, new_folder(spark, "moving-average"), settings.forecast.average_days, settings.tables)
     return _backfill(job, Dataset(spark, data_dir), "daily_units")
 
 
 def stream_stock_balance(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Each series' running stock, open order and stockout count."""
-    data = Dataset(spark, data_dir)
-    job = StockBalance(spark, new_folder(spark, "stock-balance"), data.read("stock_policies"), settings.policy)
+    data, folder = Dataset(spark, data_dir), new_folder(spark, "stock-balance")
+    job = StockBalance(spark, folder, data.read("stock_policies"), settings.policy, settings.tables)
     return _backfill(job, data, "daily_units")
 
 

@@ -37,7 +37,8 @@ class Paths:
 class RawFiles:
     """The raw exports. Each is headed CSV, a file or a folder of parts, unless it ends in ``.parquet``.
 
-    ``multiline`` allows line breaks inside quoted fields, at the price of one task per file.
+    ``multiline`` allows line breaks inside quoted fields, at the price of one task per file. The ``holdout`` may be
+    absent, and an empty name leaves it out.
     """
 
     folder: str = "data/raw"
@@ -60,6 +61,8 @@ class Inputs:
     corrections: str | None = None
     forecasts: str | None = None
     stock_book: str | None = None
+    stock_counts: str | None = None
+    store_orders: str | None = None
     policies: str | None = None
 
 
@@ -133,6 +136,37 @@ class ModelSettings:
                 raise SettingsError(f"{name} must be above 0 and at most 1, not {getattr(self, name)}")
 
 
+@dataclass(frozen=True)
+class QuickModelSettings:
+    """The model of jobs that train their own on the way: fewer trees than ``[model]``, each taking a longer step.
+
+    Where every store gets a model, ``concurrent_fits`` of them are trained side by side.
+    """
+
+    trees: int = 20
+    learning_rate: float = 0.15
+    concurrent_fits: int = 8
+
+    def __post_init__(self) -> None:
+        _require_at_least(self, 1, "concurrent_fits")
+        ModelSettings(trees=self.trees, learning_rate=self.learning_rate)
+
+
+@dataclass(frozen=True)
+class TableSettings:
+    """The tables that streams and nightly jobs update.
+
+    A table is compacted whenever ``max_layers`` updates have piled up. A stream's log is filed by month and into
+    ``series_buckets``, so that a late series is replayed from its own bucket.
+    """
+
+    max_layers: int = 10
+    series_buckets: int = 16
+
+    def __post_init__(self) -> None:
+        _require_at_least(self, 1, "max_layers", "series_buckets")
+
+
 @dataclass(frozen=True)
 class PolicySettings:
     """The reorder policy.
@@ -165,14 +199,17 @@ class Settings:
     features: FeatureSettings = FeatureSettings()
     forecast: ForecastSettings = ForecastSettings()
     model: ModelSettings = ModelSettings()
+    quick_model: QuickModelSettings = QuickModelSettings()
     policy: PolicySettings = PolicySettings()
+    tables: TableSettings = TableSettings()
 
     def without_boosting(self) -> "Settings":
         return replace(self, model=replace(self.model, enabled=False))
 
-
-# A smaller model for jobs that train their own on the way: fewer trees, each taking a longer step.
-QUICK_FIT = Settings(model=ModelSettings(trees=10, learning_rate=0.25))
+    @property
+    def quick_fit(self) -> ModelSettings:
+        """``[model]`` with the size and the step of ``[quick_model]``."""
+        return replace(self.model, trees=self.quick_model.trees, learning_rate=self.quick_model.learning_rate)
 
 
 def load_settings(path: str) -> Settings:

@@ -14,8 +14,9 @@ from shelfcast.operators.day_sets import by_series
 from shelfcast.operators.forecasts import join_actuals
 from shelfcast.operators.upserts import add_totals
 from shelfcast.schemas import SERIES
-from shelfcast.sources.versioned import AppendTable, MergeTable, SnapshotTable, by_store_bucket
-from shelfcast.streaming.job import StreamJob, first_deliveries
+from shelfcast.settings import TableSettings
+from shelfcast.sources.versioned import MergeTable, SnapshotTable
+from shelfcast.streaming.job import DayLog, StreamJob
 
 
 class ForecastAccuracy(StreamJob):
@@ -24,10 +25,12 @@ class ForecastAccuracy(StreamJob):
     input_schema = schemas.DAILY_UNITS
     _GROUP = ["model_name", "days_ahead"]
 
-    def __init__(self, spark: SparkSession, folder: str, forecasts: DataFrame) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, forecasts: DataFrame, tables: TableSettings = TableSettings()
+    ) -> None:
         super().__init__(spark, folder)
         self.forecasts = forecasts.withColumn("days_ahead", days_ahead())
-        self.actuals = AppendTable(spark, f"{folder}/actuals")
+        self.actuals = DayLog(spark, f"{folder}/actuals", tables)
         self.sums = SnapshotTable(spark, f"{folder}/error_sums")
 
     @cached_property
@@ -36,7 +39,7 @@ class ForecastAccuracy(StreamJob):
 
     def apply(self, batch: DataFrame, version: int) -> None:
         scored = reported_sales(batch).where(F.col("date").between(*self._forecast_period))
-        new = self.actuals.append(first_deliveries(self.actuals, scored), version)
+        new = self.actuals.append(self.actuals.first_deliveries(scored), version)
         due = self.forecasts.where(F.col("forecast_date").between(*date_range(new)))
         added = join_actuals(due, new).groupBy(*self._GROUP).agg(*error_sums())
         self.sums.merge(added, partial(add_totals, key=self._GROUP), version)
@@ -49,25 +52,24 @@ class MovingAverage(StreamJob):
     """A live moving-average forecast per series, over the ``days`` that end on its own latest date.
 
     A series' row keeps the days within that span and no others. The span only moves forward, so a day that has
-    left it can never matter again, and a repeat falls together with the day it repeats.
+    left it can never matter again, and a repeat falls together with the day it repeats. A batch reads and writes the
+    rows of its own series alone.
     """
 
     input_schema = schemas.DAILY_UNITS
 
-    def __init__(self, spark: SparkSession, folder: str, days: int = 28, store_buckets: int = 4) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, days: int = 28, tables: TableSettings = TableSettings()
+    ) -> None:
         super().__init__(spark, folder)
         self.days = days
-        self.averages = MergeTable(spark, f"{folder}/averages", by_store_bucket(store_buckets))
+        self.averages = MergeTable(spark, f"{folder}/averages", SERIES, max_layers=tables.max_layers)
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        def with_batch(stored: DataFrame) -> DataFrame:
-            kept = stored.select(*SERIES, F.inline("days"))
-            return self._averages(kept.unionByName(batch.select(*kept.columns)))
-
-        if self.averages.versions():
-            self.averages.update(with_batch, batch, version)
-        else:
-            self.averages.create(self._averages(batch), version)
+        if self.averages.exists():
+            kept = self.averages.lookup(batch.select(*SERIES).distinct()).select(*SERIES, F.inline("days"))
+            batch = kept.unionByName(batch.select(*kept.columns))
+        self.averages.upsert(self._averages(batch), version)
 
     def result(self) -> DataFrame:
         return self.averages.read().drop("days")

@@ -3,12 +3,17 @@
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfcast.operators.daily import date_range
+from shelfcast.functions.dates import date_literal
+from shelfcast.operators.daily import distinct_dates
 from shelfcast.operators.day_sets import by_series, unseen_days
+from shelfcast.operators.joins import broadcast_if_small
+from shelfcast.schemas import SERIES
+from shelfcast.settings import TableSettings
 from shelfcast.sources.scratch import working_scope
-from shelfcast.sources.versioned import AppendTable
+from shelfcast.sources.versioned import AppendTable, by_month
 
 
 class StreamJob(ABC):
@@ -50,6 +55,24 @@ class StreamJob(ABC):
             self.apply(batch, batch_id + 1)
 
 
-def first_deliveries(log: AppendTable, rows: DataFrame) -> DataFrame:
-    """The rows, once each, whose series and date ``log`` does not hold yet."""
-    return unseen_days(rows, log.read(), *date_range(rows)) if log.versions() else by_series(rows)
+class DayLog(AppendTable):
+    """Rows by series and date, each stored the first time that it is delivered."""
+
+    def __init__(self, spark: SparkSession, path: str, settings: TableSettings = TableSettings()) -> None:
+        # With the count in the name, folders filed under another setting are never skipped by mistake.
+        self._bucket_name = f"bucket_of_{settings.series_buckets}"
+        self._bucket = F.pmod(F.xxhash64(*SERIES), F.lit(settings.series_buckets))
+        super().__init__(spark, path, {**by_month(), self._bucket_name: self._bucket}, settings.max_layers)
+
+    def first_deliveries(self, rows: DataFrame) -> DataFrame:
+        """The rows, once each, whose series and date the log does not hold yet. Only their months are read."""
+        dates = distinct_dates(rows) if self.exists() else []
+        if not dates:
+            return by_series(rows)
+        logged = self.read(month_id={date.year * 100 + date.month for date in dates})
+        return unseen_days(rows, logged, date_literal(dates[0]), date_literal(dates[-1]))
+
+    def rows_of(self, series: DataFrame) -> DataFrame:
+        """All logged rows of the series in a stored table. Only their buckets are read."""
+        buckets = {row[0] for row in series.select(self._bucket).distinct().collect()}
+        return self.read(**{self._bucket_name: buckets}).join(broadcast_if_small(series), SERIES, "left_semi")

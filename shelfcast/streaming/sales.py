@@ -11,11 +11,11 @@ from shelfcast.functions.dates import week_start
 from shelfcast.functions.stock import revenue_estimate
 from shelfcast.operators.calendar import join_date_to_week
 from shelfcast.operators.daily import reported_sales
-from shelfcast.operators.upserts import CORRECTION_ORDER, add_totals, latest_corrections, unstamped, upsert_newer
+from shelfcast.operators.upserts import CORRECTION_ORDER, add_totals, unstamped
 from shelfcast.plans.updates import daily_table, merge_corrections
-from shelfcast.sources.tables import empty_table
-from shelfcast.sources.versioned import AppendTable, SnapshotTable
-from shelfcast.streaming.job import StreamJob, first_deliveries
+from shelfcast.settings import TableSettings
+from shelfcast.sources.versioned import SnapshotTable
+from shelfcast.streaming.job import DayLog, StreamJob
 
 
 class DailyFact(StreamJob):
@@ -23,13 +23,15 @@ class DailyFact(StreamJob):
 
     input_schema = schemas.DAILY_SALES
 
-    def __init__(self, spark: SparkSession, folder: str, calendar: DataFrame) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, calendar: DataFrame, tables: TableSettings = TableSettings()
+    ) -> None:
         super().__init__(spark, folder)
         self.calendar = calendar
-        self.fact = AppendTable(spark, f"{folder}/daily_fact")
+        self.fact = DayLog(spark, f"{folder}/daily_fact", tables)
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        new = first_deliveries(self.fact, reported_sales(batch, [*schemas.HIERARCHY, "units_sold", "sell_price"]))
+        new = self.fact.first_deliveries(reported_sales(batch, [*schemas.HIERARCHY, "units_sold", "sell_price"]))
         fact = join_date_to_week(new, self.calendar).withColumn("revenue_estimate", revenue_estimate())
         self.fact.append(fact.select(*schemas.FACT_COLUMNS), version)
 
@@ -42,17 +44,19 @@ class WeeklyStoreTotals(StreamJob):
 
     input_schema = f"{schemas.DAILY_UNITS}, sell_price double, reported_at timestamp_ntz"
 
-    def __init__(self, spark: SparkSession, folder: str, late_after_days: int = 7) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, late_after_days: int = 7, tables: TableSettings = TableSettings()
+    ) -> None:
         super().__init__(spark, folder)
         self.late_after_days = late_after_days
-        self.reports = AppendTable(spark, f"{folder}/reports")
-        self.late_reports = AppendTable(spark, f"{folder}/late_reports")
+        self.reports = DayLog(spark, f"{folder}/reports", tables)
+        self.late_reports = DayLog(spark, f"{folder}/late_reports", tables)
         self.totals = SnapshotTable(spark, f"{folder}/totals")
 
     def apply(self, batch: DataFrame, version: int) -> None:
         timed = batch.withColumn("delay_days", F.datediff(F.col("reported_at").cast("date"), "date"))
         reports = reported_sales(timed, ["units_sold", "sell_price", "delay_days"])
-        new = self.reports.append(first_deliveries(self.reports, reports), version)
+        new = self.reports.append(self.reports.first_deliveries(reports), version)
         is_late = F.col("delay_days") > self.late_after_days
         self.late_reports.append(new.where(is_late), version)
 
@@ -73,35 +77,23 @@ class WeeklyStoreTotals(StreamJob):
 
 
 class ActualsMerge(StreamJob):
-    """Daily units under a stream of corrections. The table starts as ``sales``; an older message never wins.
-
-    Corrections scatter over the whole history, so that rewriting their months would rewrite nearly everything in
-    every batch. The table therefore has two layers. Each batch is merged into ``recent``, which holds the winning
-    message per day and is read on top of ``units``. Every ``fold_every`` batches, it is folded into ``units``.
-    """
+    """Daily units under a stream of corrections. The table starts as ``sales``; an older message never wins."""
 
     input_schema = schemas.CORRECTION
 
-    def __init__(self, spark: SparkSession, folder: str, sales: DataFrame, fold_every: int = 100) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, sales: DataFrame, tables: TableSettings = TableSettings()
+    ) -> None:
         super().__init__(spark, folder)
         self.sales = sales
-        self.fold_every = fold_every
-        self.units = daily_table(spark, f"{folder}/units")
-        self.recent = SnapshotTable(spark, f"{folder}/recent")
+        self.units = daily_table(spark, f"{folder}/units", tables)
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         self.units.create(unstamped(self.sales, stream, CORRECTION_ORDER))
-        if not self.recent.versions():
-            self.recent.replace(empty_table(self.spark, self.input_schema))
         return super().start(stream, interval)
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        messages = self.recent.read().unionByName(batch)
-        if version % self.fold_every == 0:
-            merge_corrections(self.units, messages, version)
-            messages = empty_table(self.spark, self.input_schema)
-        self.recent.replace(latest_corrections(messages), version)
+        merge_corrections(self.units, batch, version)
 
     def result(self) -> DataFrame:
-        merged = upsert_newer(self.units.read(), self.recent.read(), schemas.SERIES_DAY, CORRECTION_ORDER)
-        return merged.select(*schemas.SERIES_DAY, "units_sold", "actual_id")
+        return self.units.read().select(*schemas.SERIES_DAY, "units_sold", "actual_id")

@@ -1,30 +1,28 @@
 """Streams that keep stock balances and alerts current."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast import schemas
-from shelfcast.functions.numeric import round_half_even
+from shelfcast.functions.numeric import round_half_even, zero_if_null
 from shelfcast.functions.replay import BALANCE_TYPE, closing_balance, demand_days, opening_balance
 from shelfcast.operators.daily import reported_sales
-from shelfcast.operators.joins import broadcast_if_small
+from shelfcast.operators.joins import shuffled
 from shelfcast.operators.ledger import with_initial_inventory
 from shelfcast.operators.stock_reports import stock_alerts
-from shelfcast.operators.upserts import upsert
 from shelfcast.schemas import SERIES
-from shelfcast.settings import PolicySettings
+from shelfcast.settings import PolicySettings, TableSettings
 from shelfcast.sources.scratch import materialize
-from shelfcast.sources.versioned import AppendTable, MergeTable, by_store_bucket
-from shelfcast.streaming.job import StreamJob, first_deliveries
+from shelfcast.sources.versioned import MergeTable
+from shelfcast.streaming.job import DayLog, StreamJob
 
 
 class StockBalance(StreamJob):
     """Each series' running stock, open order and stockout count under its policy.
 
     New days carry on from the stored balance. A late day changes every order after it, so its series, and only
-    that one, is replayed from the log of all days delivered.
+    that one, is replayed from the log of all days delivered. A series without a policy is stored without a balance,
+    and is replayed in the same way once it has one.
     """
 
     input_schema = schemas.DAILY_UNITS
@@ -35,49 +33,49 @@ class StockBalance(StreamJob):
         folder: str,
         policies: DataFrame,
         settings: PolicySettings = PolicySettings(),
-        store_buckets: int = 4,
+        tables: TableSettings = TableSettings(),
     ) -> None:
         super().__init__(spark, folder)
         self.policies = with_initial_inventory(policies, settings)
         self.lead_time = F.lit(settings.lead_time_days)
-        self.sales = AppendTable(spark, f"{folder}/sales")
-        self.balances = MergeTable(spark, f"{folder}/balances", by_store_bucket(store_buckets))
+        self.sales = DayLog(spark, f"{folder}/sales", tables)
+        self.balances = MergeTable(spark, f"{folder}/balances", SERIES, max_layers=tables.max_layers)
 
     def apply(self, batch: DataFrame, version: int) -> None:
         if self.balances.has(version):
             return
-        arrived = self.sales.append(first_deliveries(self.sales, reported_sales(batch)), version)
-        series = self._days_to_trade(arrived).join(self.policies, SERIES)
+        arrived = self.sales.append(self.sales.first_deliveries(reported_sales(batch)), version)
+        series = self._days_to_trade(arrived).join(shuffled(self.policies), SERIES, "left")
         days = F.col("days")
+        balance = closing_balance(F.coalesce("balance", opening_balance()), days, self.lead_time)
         balances = series.select(
             *SERIES,
             F.array_max("days.date").alias("as_of_date"),
             (F.col("total_days") + F.size(days)).alias("total_days"),
-            closing_balance(F.coalesce("balance", opening_balance()), days, self.lead_time).alias("balance"),
+            F.when(F.col("reorder_point").isNotNull(), balance).alias("balance"),
         )
-        self.balances.merge(balances, partial(upsert, key=SERIES), version)
+        self.balances.upsert(balances, version)
 
     def result(self) -> DataFrame:
         shown = [round_half_even(F.col("balance")[name], 2).alias(name) for name in ("closing_inventory", "on_order")]
         counts = ["total_days", "balance.stockout_days", "balance.orders_placed"]
-        return self.balances.read().select(*SERIES, "as_of_date", *shown, *counts)
+        return self.balances.read().where("balance is not null").select(*SERIES, "as_of_date", *shown, *counts)
 
     def _days_to_trade(self, arrived: DataFrame) -> DataFrame:
         """Per series in the batch, the ``days`` to go through and the ``balance`` to start from, null for afresh."""
         days = demand_days(F.lit(True)).alias("days")
         afresh = {"total_days": F.lit(0).cast("bigint"), "balance": F.lit(None).cast(BALANCE_TYPE)}
-        if not self.balances.versions():
+        if not self.balances.exists():
             return arrived.groupBy(*SERIES).agg(days).withColumns(afresh)
-        stored = self.balances.read()
-        first_days = arrived.groupBy(*SERIES).agg(F.min("date").alias("first_date"))
-        is_in_order = F.col("first_date") > F.col("as_of_date")
-        new_or_late = first_days.join(stored, SERIES, "left").where(~is_in_order.eqNullSafe(True)).select(*SERIES)
-        to_replay = materialize(new_or_late.join(self.policies, SERIES, "left_semi"), "late-series")
-        replayed = self.sales.read().join(broadcast_if_small(to_replay), SERIES, "left_semi")
-        continued = arrived.groupBy(*SERIES).agg(days, F.min("date").alias("first_date")).join(stored, SERIES)
+        stored = self.balances.lookup(arrived.select(*SERIES).distinct())
+        series = materialize(arrived.groupBy(*SERIES).agg(days).join(shuffled(stored), SERIES, "left"), "series")
+        carries_on = (F.array_min("days.date") > F.col("as_of_date")) & F.col("balance").isNotNull()
+        needs_no_log = F.col("as_of_date").isNull() | carries_on
+        late = series.where(~needs_no_log).select(*SERIES).join(shuffled(self.policies), SERIES, "left_semi")
+        replayed = self.sales.rows_of(materialize(late, "late-series"))
         return (
-            continued.where(is_in_order)
-            .select(*SERIES, "days", *afresh)
+            series.where(needs_no_log)
+            .select(*SERIES, "days", zero_if_null("total_days").alias("total_days"), "balance")
             .unionByName(replayed.groupBy(*SERIES).agg(days).withColumns(afresh))
         )
 
@@ -87,13 +85,15 @@ class StockAlerts(StreamJob):
 
     input_schema = schemas.STOCK_DAY
 
-    def __init__(self, spark: SparkSession, folder: str, policies: DataFrame) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, policies: DataFrame, tables: TableSettings = TableSettings()
+    ) -> None:
         super().__init__(spark, folder)
         self.policies = policies
-        self.alerts = AppendTable(spark, f"{folder}/alerts")
+        self.alerts = DayLog(spark, f"{folder}/alerts", tables)
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        self.alerts.append(first_deliveries(self.alerts, stock_alerts(batch, self.policies)), version)
+        self.alerts.append(self.alerts.first_deliveries(stock_alerts(batch, self.policies)), version)
 
     def result(self) -> DataFrame:
         return self.alerts.read()

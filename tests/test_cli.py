@@ -1,5 +1,6 @@
 from shelfcast.cli import main
 from shelfcast.queries.catalog import all_queries
+from shelfcast.streaming.forecasts import MovingAverage
 from tests.builders import sales, tuples
 
 
@@ -30,5 +31,5 @@ def test_a_stream_carries_on_where_it_stopped(spark, tmp_path):
     for delivery in ({1: 2, 2: 4}, {2: 4, 3: 9}):
         sales(spark, A=delivery).write.mode("append").parquet(landing)
         assert main(["stream", "moving_average", "--settings", settings, "--source", landing]) == 0
-    latest = spark.read.parquet(str(tmp_path / "streams" / "moving_average" / "averages" / "version=2"))
+    latest = MovingAverage(spark, str(tmp_path / "streams" / "moving_average")).result()
     assert tuples(latest, "n_days", "predicted_units") == [(3, 5)]

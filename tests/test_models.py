@@ -4,7 +4,6 @@ import random
 import statistics
 from dataclasses import replace
 
-import numpy as np
 import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
@@ -13,12 +12,13 @@ from pytest import approx
 from shelfcast import schemas
 from shelfcast.errors import MissingInputError
 from shelfcast.functions.metrics import rmse
-from shelfcast.models import horizon, per_store, search, task_boosting
-from shelfcast.models.boosting import DemandModel
+from shelfcast.models import horizon, per_store, search
+from shelfcast.models.boosting import DemandModel, estimator
+from shelfcast.operators import cutoff
 from shelfcast.operators.calendar import calendar_dimension
-from shelfcast.operators.daily import TimeSplit, clean_sales
+from shelfcast.operators.daily import TimeSplit, clean_sales, up_to
 from shelfcast.operators.features import feature_table, model_inputs
-from shelfcast.settings import ModelSettings, Settings
+from shelfcast.settings import ModelSettings, QuickModelSettings, Settings
 from shelfcast.sources.scratch import materialize
 from tests.builders import calendar, column, day, on, table, tuples
 
@@ -68,6 +68,12 @@ def predictions(model, rows):
     return column(model.predict(rows), "predicted_units", schemas.SERIES_DAY)
 
 
+def test_the_default_model_has_its_documented_size(spark):
+    chosen = {parameter.name: value for parameter, value in estimator().extractParamMap().items()}
+    expected = dict(maxIter=300, stepSize=0.05, maxDepth=5, minInstancesPerNode=50, lossType="squared", seed=42)
+    assert (expected | dict(subsamplingRate=0.7, featureSubsetStrategy="0.7")).items() <= chosen.items()
+
+
 def test_the_model_learns_the_planted_signal(model, features, split):
     error, lowest = model.predict(split.validation(features)).agg(rmse(), F.min("predicted_units")).first()
     assert error < 1.5
@@ -110,6 +116,21 @@ def test_nothing_after_the_cutoff_reaches_a_forecast(model, feed, features, dime
     assert forecast(materialize(feature_table(altered, dimension), "altered"), altered) == expected
 
 
+def test_direct_inputs_equal_the_separate_steps_and_join_only_the_calendar_by_day(feed, features, dimension, capsys):
+    history, settings = up_to(features, on(CUTOFF)), SMALL.features
+    expected = (
+        cutoff.horizon_lag_lookup(history, on(CUTOFF), 28, settings.lags)
+        .join(cutoff.cutoff_window_stats(history, settings.windows), schemas.SERIES)
+        .join(cutoff.asof_last_price(up_to(feed, on(CUTOFF))), schemas.SERIES)
+        .withColumnRenamed("forecast_date", "date")
+        .drop("history_rows", "price_date")
+    )
+    inputs = horizon.direct_inputs(features, feed, dimension, on(CUTOFF))
+    assert tuples(inputs, *expected.columns) == [approx(row) for row in tuples(expected)]
+    inputs.explain()
+    assert capsys.readouterr().out.split("Generate")[0].count("Join") == 1
+
+
 def test_recursion_equals_a_plain_loop(model, feed, features, dimension):
     sales = clean_sales(feed, ["units_sold", "sell_price"])
     known = [row for row in sales.where("item_id = 'I4'").orderBy("date").collect() if row.date <= day(CUTOFF)]
@@ -137,30 +158,18 @@ def test_search_picks_by_validation_and_tests_only_the_winner(model, features, s
 
 
 class TestModelPerStore:
-    SETTINGS = replace(SMALL, model=replace(SMALL.model, learning_rate=0.5))
+    SETTINGS = replace(SMALL, quick_model=QuickModelSettings(trees=4, learning_rate=0.5, concurrent_fits=2))
 
-    def compare(self, features, **options):
-        return tuples(per_store.compare_store_models(features, model_inputs(features), self.SETTINGS, **options))
+    @pytest.fixture(scope="class")
+    @classmethod
+    def stores(cls, features):
+        return tuples(per_store.compare_store_models(features, model_inputs(features), cls.SETTINGS))
 
-    @pytest.mark.parametrize("max_task_rows", [per_store.MAX_TASK_ROWS, 100])
-    def test_stores_of_any_size_beat_the_average_on_all_their_rows(self, features, max_task_rows):
-        stores = self.compare(features, max_task_rows=max_task_rows)
+    def test_stores_beat_the_average_on_all_their_rows(self, stores):
         assert [store[:3] for store in stores] == [(name, 6 * (CUTOFF - 28), 6 * 28) for name in ("S0", "S1")]
         assert all(error < baseline / 3 for *_, error, baseline in stores)
 
-    def test_no_store_learns_from_another(self, features):
-        units = F.when(F.col("store_id") == "S1", 77).otherwise(F.col("units_sold"))
-        assert self.compare(features.withColumn("units_sold", units))[0][3] == approx(self.compare(features)[0][3])
-
-    def test_one_stump_is_the_best_split_by_exhaustive_search(self):
-        chance = np.random.default_rng(0)
-        inputs = chance.integers(0, 9, (200, 3)).astype(float)
-        target = inputs[:, 1] ** 2 + chance.normal(size=200)
-        stumps = [
-            np.where(left, target[left].mean(), target[~left].mean())
-            for values in inputs.T
-            for left in (values <= threshold for threshold in range(8))
-        ]
-        whole = dict(trees=1, learning_rate=1, max_depth=1, min_leaf_rows=1, row_sample=1, column_sample=1)
-        found = task_boosting.fit_and_predict(inputs, target, np.ones(200, dtype=bool), **whole, bins=255, seed=0)
-        assert found == approx(min(stumps, key=lambda stump: ((stump - target) ** 2).sum()))
+    def test_a_store_scores_exactly_as_if_it_were_fitted_alone(self, stores, features, split):
+        alone = features.where("store_id = 'S1'")
+        model = DemandModel.fit(split.train(alone), model_inputs(features), self.SETTINGS.quick_fit)
+        assert stores[1][3] == approx(model.predict(split.validation(alone)).agg(rmse()).first()[0], rel=1e-12)

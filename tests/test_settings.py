@@ -1,8 +1,10 @@
+import inspect
 from pathlib import Path
 
 import pytest
 
 from shelfcast.errors import SettingsError
+from shelfcast.queries.catalog import all_queries
 from shelfcast.settings import Settings, load_settings
 
 
@@ -15,6 +17,18 @@ def test_example_file_shows_the_defaults():
     assert load_settings(str(Path(__file__).parents[1] / "config" / "settings.toml")) == Settings()
 
 
+def test_an_empty_file_gives_every_query_the_model_that_it_has_without_one(tmp_path):
+    empty = load(tmp_path, "")
+    for query in all_queries().values():
+        if parameter := inspect.signature(query).parameters.get("settings"):
+            assert (parameter.default.model, parameter.default.quick_fit) == (empty.model, empty.quick_fit)
+
+
+def test_the_quick_model_shares_all_but_size_and_step_with_the_full_one(tmp_path):
+    quick = load(tmp_path, "[model]\nmax_depth = 3\n[quick_model]\ntrees = 7\nlearning_rate = 0.5").quick_fit
+    assert (quick.trees, quick.learning_rate, quick.max_depth) == (7, 0.5, 3)
+
+
 def test_given_keys_replace_only_their_defaults(tmp_path):
     settings = load(tmp_path, "[features]\nlags = [1, 70]\n[policy]\ninitial_inventory = 0")
     assert (settings.features.lags, settings.features.windows) == ((1, 70), (7, 28, 56))

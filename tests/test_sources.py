@@ -11,7 +11,8 @@ from shelfcast import schemas
 from shelfcast.errors import MissingInputError, SettingsError
 from shelfcast.operators.upserts import upsert
 from shelfcast.operators.wide import later_actuals
-from shelfcast.settings import RawFiles
+from shelfcast.queries.dataset import Dataset
+from shelfcast.settings import RawFiles, Settings
 from shelfcast.sources import files, raw, scratch
 from shelfcast.sources.csv_files import read_report, write_csv
 from shelfcast.sources.tables import append_table, read_optional_table, read_table, write_table
@@ -59,6 +60,13 @@ class TestRawFiles:
         assert later.count() == 0
 
 
+def test_files_are_read_as_multiline_only_on_demand_or_for_line_breaks(spark, awkward):
+    data = Dataset(spark, awkward)
+    plain = data.export_csv("sell_prices")
+    assert (plain.multiline, data.export_csv("retail_calendar").multiline) == (False, True)
+    assert data.warehouse(Settings(raw=RawFiles(multiline=True)), raw=plain).settings.raw.multiline
+
+
 def test_reports_keep_text_and_numbers_exactly(spark, tmp_path):
     texts = [" a ", '"', 'a "b", c', "#", "\\", '\\"', "two\nlines", "a\r\nb", "\t", "NULL", "é" * 300, None]
     rows = table(spark, [(text, 0.1 * n + 1e-17, n) for n, text in enumerate(texts)], "text string, x double, n bigint")
@@ -116,14 +124,37 @@ class TestScratch:
 class TestVersionedTables:
     @pytest.fixture
     def stored(self, spark, tmp_path):
-        stored = MergeTable(spark, str(tmp_path / "t"), by_month())
+        stored = MergeTable(spark, str(tmp_path / "t"), schemas.SERIES_DAY, by_month(), max_layers=2)
         stored.create(sales(spark, A={1: 1, 40: 2, 41: 3}))
         return stored
 
-    def test_merge_rewrites_only_the_touched_partitions(self, spark, stored):
+    def test_a_merge_writes_only_the_changed_rows(self, spark, stored):
         stored.merge(sales(spark, A={41: 30, 70: 4}), upsert)
         assert column(stored.read(), "units_sold") == [1, 2, 30, 4]
-        assert stored.superseded_folders() == [f"{stored.path}/version=0/part=202402"]
+        assert spark.read.parquet(f"{stored.path}/version=1/*/").count() == 2
+        assert stored.superseded_folders() == []
+
+    def test_folding_rewrites_only_the_touched_partitions(self, spark, stored):
+        for changes in ({41: 30, 70: 4}, {41: 31}, {70: 5}):
+            stored.upsert(sales(spark, A=changes))
+        assert column(stored.read(), "units_sold") == [1, 2, 31, 5]
+        superseded = ["version=0/parts/part=month_id-202402", "version=1/rows", "version=2/rows"]
+        assert stored.superseded_folders() == [f"{stored.path}/{folder}" for folder in superseded]
+
+    def test_a_few_changes_never_have_a_large_partition_rewritten(self, spark, tmp_path):
+        stored = MergeTable(spark, str(tmp_path / "t"), ["id"], max_layers=2)
+        stored.create(spark.range(20_000).withColumn("value", F.xxhash64("id")))
+        for value in range(4):
+            stored.upsert(spark.range(value, 4, 1, 1).withColumn("value", F.lit(value).cast("bigint")))
+        assert tuples(stored.lookup(spark.range(4))) == [(0, 0), (1, 1), (2, 2), (3, 3)]
+        assert stored.read().count() == 20_000
+        assert not any("version=0" in folder for folder in stored.superseded_folders())
+
+    def test_a_note_of_the_latest_version_that_was_cut_short_does_no_harm(self, spark, stored):
+        stored.upsert(sales(spark, A={1: 10}), 7)
+        # Made up for the test: what a crash in the middle of the write would leave.
+        files.write_text(spark, f"{stored.path}/_latest.json", "[0, ")
+        assert stored.latest_version() == 7
 
     def test_a_version_is_applied_once_and_in_order(self, spark, stored):
         stored.merge(sales(spark, A={1: 10}), upsert, version=5)
@@ -145,12 +176,12 @@ class TestVersionedTables:
     def test_many_tasks_do_not_leave_many_small_files(self, spark, tmp_path):
         large_cluster = spark.newSession()
         large_cluster.conf.set("spark.sql.shuffle.partitions", "100")
-        stored = MergeTable(large_cluster, str(tmp_path / "t"), by_month())
+        stored = MergeTable(large_cluster, str(tmp_path / "t"), schemas.SERIES_DAY, by_month(), max_layers=2)
         stored.create(sales(large_cluster, A=[1] * 60).repartition(10).checkpoint())
         assert len(stored.read().inputFiles()) == 2
 
     def test_an_empty_table_keeps_its_columns(self, spark, tmp_path):
-        stored = MergeTable(spark, str(tmp_path / "t"), by_month())
+        stored = MergeTable(spark, str(tmp_path / "t"), schemas.SERIES_DAY, by_month(), max_layers=2)
         with pytest.raises(MissingInputError):
             stored.read()
         stored.create(sales(spark))
@@ -165,8 +196,7 @@ class TestVersionedTables:
     def test_unfinished_appends_do_not_count(self, spark, tmp_path):
         log = AppendTable(spark, str(tmp_path / "t"))
         log.append(sales(spark, A={1: 1}), 1)
-        unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
-        sales(spark, A={2: 99}).write.options(**unmarked).parquet(str(tmp_path / "t" / "version=2"))
+        sales(spark, A={2: 99}).write.parquet(str(tmp_path / "t" / "version=2" / "rows"))
         assert column(log.read(), "units_sold") == [1]
         log.append(sales(spark, A={2: 2}), 2)
         assert column(log.read(), "units_sold") == [1, 2]

@@ -6,18 +6,21 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from shelfcast.cli import STREAM_JOBS
+from shelfcast.cli import STREAM_JOBS, stream_job
 from shelfcast.queries import streams_sql
 from shelfcast.queries.dataset import Dataset
-from shelfcast.settings import Settings
+from shelfcast.settings import Settings, TableSettings
 from shelfcast.sources.versioned import MergeTable, SnapshotTable
 from shelfcast.streaming.feeds import replay_table, watch_folder
+from shelfcast.streaming.forecasts import MovingAverage
+from shelfcast.streaming.job import DayLog
 from shelfcast.streaming.sales import ActualsMerge, WeeklyStoreTotals
 from shelfcast.streaming.stock import StockBalance
-from tests.builders import policy, sales, tuples
+from tests.builders import column, policy, sales, tuples
 from tests.comparison import assert_same_table, run_sql
 
 SOURCES = {"actuals_merge": "late_actuals", "stock_alerts": "stock_days"}
+ALWAYS_COMPACT = Settings(tables=TableSettings(max_layers=1, series_buckets=2))
 
 
 class PowerCut(Exception):
@@ -40,22 +43,20 @@ def fail_once(monkeypatch, owner, method, after):
 @pytest.mark.parametrize("name", STREAM_JOBS)
 def test_shuffled_overlapping_batches_with_crashes(spark, awkward, tmp_path, monkeypatch, name):
     data = Dataset(spark, awkward)
-    warehouse = data.warehouse(Settings(), "calendar", "daily_sales", "forecasts", "policies")
+    warehouse = data.warehouse(ALWAYS_COMPACT, "calendar", "daily_sales", "forecasts", "policies")
     rows = pq.read_table(data.path(SOURCES.get(name, "daily_units")))
     rows = rows.take(random.Random(4).sample(range(len(rows)), len(rows)))
     landing = tmp_path / "landing"
     landing.mkdir()
 
     def catch_up():
-        job = STREAM_JOBS[name](warehouse, str(tmp_path / "job"))
-        if isinstance(job, ActualsMerge):
-            job.fold_every = 2
+        job = stream_job(name, warehouse, str(tmp_path / "job"))
         return job, job.catch_up(watch_folder(spark, str(landing), job.input_schema))
 
     pq.write_table(rows[: len(rows) * 2 // 3], landing / "first.parquet")
     job, _ = catch_up()
     pq.write_table(rows[len(rows) // 3 :], landing / "second.parquet")
-    last_write = {MergeTable: "update", SnapshotTable: "replace"}
+    last_write = {MergeTable: "upsert", SnapshotTable: "replace"}
     crashes = [(kind, last_write[kind], False) for kind in map(type, vars(job).values()) if kind in last_write]
     for crash in [*crashes, (type(job), "apply", True)]:
         fail_once(monkeypatch, *crash)
@@ -66,9 +67,10 @@ def test_shuffled_overlapping_batches_with_crashes(spark, awkward, tmp_path, mon
 
 def test_folding_corrections_into_the_table_changes_no_row(spark, awkward, tmp_path):
     data = Dataset(spark, awkward)
-    job = ActualsMerge(spark, str(tmp_path), data.sales(), fold_every=2)
+    job = ActualsMerge(spark, str(tmp_path), data.sales(), ALWAYS_COMPACT.tables)
     merged = job.catch_up(replay_table(spark, data.path("late_actuals"), job.input_schema))
-    assert (job.units.versions(), job.recent.versions()) == ([0, 2], [0, 1, 2, 3])
+    assert job.units.versions() == [0, 1, 2, 3]
+    assert f"{job.units.path}/version=1/rows" in job.units.superseded_folders()
     assert_same_table(merged.toArrow(), run_sql(awkward, streams_sql.STREAM_ACTUALS_MERGE))
 
 
@@ -87,3 +89,32 @@ def test_a_replay_takes_several_batches_and_keeps_late_rows_apart(spark, awkward
     totals = job.catch_up(replay_table(spark, f"{awkward}/daily_units.parquet", job.input_schema))
     assert job.totals.versions() == [1, 2, 3]
     assert job.late_reports.read().count() == sum(row.late_rows for row in totals.collect()) > 0
+
+
+def test_the_files_that_a_batch_opens_stay_flat_over_fifty_batches(spark, tmp_path):
+    log, opened = DayLog(spark, str(tmp_path), TableSettings(max_layers=5, series_buckets=2)), []
+    for version in range(1, 51):
+        batch = sales(spark, **dict.fromkeys("ABCD", {3 * version: version})).coalesce(1)
+        opened.append(len(log.first_deliveries(batch).inputFiles()))
+        log.append(batch, version)
+    assert max(opened[25:]) <= max(opened[:25]) < 10
+    replayed = log.rows_of(sales(spark, A=[0]).select("item_id", "store_id"))
+    assert column(replayed, "units_sold") == list(range(1, 51))
+    assert len(replayed.inputFiles()) < len(log.read().inputFiles())
+
+
+def test_a_batch_writes_the_state_of_its_own_series_alone(spark, tmp_path):
+    job = MovingAverage(spark, str(tmp_path))
+    job.apply(sales(spark, A=[1, 3], B=[5]), 1)
+    job.apply(sales(spark, A={3: 8}), 2)
+    assert tuples(job.result(), "item_id", "predicted_units") == [("A", 4), ("B", 5)]
+    assert tuples(spark.read.parquet(f"{job.averages.path}/version=2/rows"), "item_id") == [("A",)]
+
+
+def test_a_series_that_gets_its_policy_later_is_replayed_from_its_first_day(spark, tmp_path):
+    levels = policy(spark, 4, 10)
+    StockBalance(spark, str(tmp_path), levels.limit(0)).apply(sales(spark, A=[3, 1]), 1)
+    job = StockBalance(spark, str(tmp_path), levels)
+    assert job.result().count() == 0
+    job.apply(sales(spark, A={3: 1}), 2)
+    assert tuples(job.result(), "closing_inventory", "total_days") == [(5, 3)]

@@ -53,12 +53,14 @@ def test_refreshing_equals_rebuilding_and_reads_little_of_a_long_series(spark, t
     units = random.Random(2).choices(range(9), k=400)
     sparse = dict.fromkeys(range(1, 400, 5), 3)
     base = sales(spark, recent=units, old=units, untouched=units, sparse=sparse, new=[1] * 28)
-    changes = sales(spark, recent={395: 50, 401: 7}, old={40: 50}, sparse={399: 9}, new={0: 4})
+    changes = sales(spark, recent={395: 50, 401: 7}, old={35: 50}, sparse={399: 9}, new={0: 4})
     corrected = upsert(base, changes)
     stored = updates.daily_table(spark, str(tmp_path / "features"))
     stored.create(build(base))
     expected = tuples(build(corrected))
     for _ in range(2):
-        updates.refresh_features(stored, corrected, changes, build, settings.reach)
+        fresh = updates.affected_features(corrected, changes, build, settings.reach)
+        stored.upsert(fresh)
         assert tuples(stored.read()) == expected
     assert dict(built_from[-1].groupBy("item_id").count().collect()) == dict(recent=113, old=400, sparse=81, new=29)
+    assert dict(fresh.groupBy("item_id").count().collect()) == dict(recent=7, old=1 + settings.reach, sparse=1, new=1)
