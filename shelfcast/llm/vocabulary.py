@@ -1,19 +1,23 @@
 """The pieces of an existing subword tokenizer, with a probability for each."""
 
 import os
-from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
 import sentencepiece
 
+from shelfcast.errors import SettingsError
+
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
 # A word is segmented with a blank before it, which SentencePiece files spell as this character.
 WORD_START = b" "
 _VISIBLE_BLANK = "▁"
 
+# A byte that is no piece is this much rarer than the rarest piece.
+_FALLBACK_ODDS = 1e-4
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -23,12 +27,11 @@ class Vocabulary:
     scores: np.ndarray
 
     @classmethod
-    def of(cls, weights: Mapping[bytes, float]) -> "Vocabulary":
-        """Normalise positive weights. Bytes that are missing get the least weight, so that any text can be cut."""
-        least = min(weights.values(), default=1.0)
-        complete = {bytes([byte]): least for byte in range(256)} | dict(weights)
-        mass = np.fromiter(complete.values(), float)
-        return cls(list(complete), np.log(mass / mass.sum()))
+    def of(cls, probabilities: Mapping[bytes, float]) -> "Vocabulary":
+        """Add the single bytes that are missing, as a last resort by which any text can be cut."""
+        fallback = _FALLBACK_ODDS * min(probabilities.values())
+        complete = {bytes([byte]): fallback for byte in range(256)} | dict(probabilities)
+        return cls(list(complete), np.log(list(complete.values())))
 
 
 def read_vocabulary(path: str | None = None) -> Vocabulary:
@@ -37,14 +40,18 @@ def read_vocabulary(path: str | None = None) -> Vocabulary:
     The scores of a unigram model are log-probabilities and are used as they are. Those of a BPE model are whole
     numbers that only rank its pieces, which are then weighted by Zipf's law.
     """
-    path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
-    model = sentencepiece.SentencePieceProcessor(model_file=path)
+    model = sentencepiece.SentencePieceProcessor(model_file=path or _default_model())
     is_special = (model.is_control, model.is_unknown, model.is_unused, model.is_byte)
     ids = [number for number in range(len(model)) if not any(test(number) for test in is_special)]
     ids.sort(key=model.get_score, reverse=True)
     scores = np.array(model.get_score(ids))
-    masses = 1 / np.arange(1, len(ids) + 1) if (scores == scores.round()).all() else np.exp(scores)
-    weights: Counter[bytes] = Counter()
-    for piece, mass in zip(model.id_to_piece(ids), masses):
-        weights[piece.encode().replace(_VISIBLE_BLANK.encode(), WORD_START)] += mass
-    return Vocabulary.of(weights)
+    zipf = 1 / np.arange(1, len(ids) + 1)
+    masses = zipf / zipf.sum() if (scores == scores.round()).all() else np.exp(scores)
+    pieces = (piece.encode().replace(_VISIBLE_BLANK.encode(), WORD_START) for piece in model.id_to_piece(ids))
+    return Vocabulary.of(dict(zip(pieces, masses)))
+
+
+def _default_model() -> str:
+    if not os.environ.get("TOKENIZER_DIR"):
+        raise SettingsError("give the path of a SentencePiece model, or name its folder in TOKENIZER_DIR")
+    return os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)

@@ -34,9 +34,9 @@ def test_only_conversations_that_begin_no_other_stay(spark, part_turns):
 
 
 def test_spans_cover_the_answers_and_their_closing_marks(spark):
-    turns = [("system", "Be brief."), ("user", "\U0001f95b?"), ("assistant", "Milk é"), ("user", ""), ("assistant", "")]
+    turns = [("system", "Brief."), ("user", "\U0001f95b?"), ("assistant", "Milk é"), ("user", ""), ("assistant", "")]
     row = format_conversations(table(spark, [(1, n, *turn) for n, turn in enumerate(turns)], TURNS)).first()
-    assert row.text.startswith("<|im_start|>system\nBe brief.<|im_end|>\n<|im_start|>user\n")
+    assert row.text.startswith("<|im_start|>system\nBrief.<|im_end|>\n<|im_start|>user\n")
     assert [row.text[start:end] for start, end in row.learned_spans] == ["Milk é<|im_end|>\n", "<|im_end|>\n"]
 
 

@@ -26,7 +26,8 @@ def test_a_crowded_cell_in_many_blocks_equals_brute_force(spark):
     """With every vector in every cell nothing is missed, and each pair must still count once."""
     chance = np.random.default_rng(0)
     scattered = chance.normal(size=(60, 6))
-    vectors = np.vstack([scattered, scattered[0] + chance.normal(0, 0.1, (50, 6)), scattered[[0] * 20], 3 * scattered[:9]])
+    crowd = scattered[0] + chance.normal(0, 0.1, (50, 6))
+    vectors = np.vstack([scattered, crowd, scattered[[0] * 20], 3 * scattered[:9]])
     chance.shuffle(vectors)
     index = CellIndex(probes=3, cells_per_root=0.25, block_vectors=40)
     assert tuples(embedding_groups(embeddings(spark, vectors), index=index)) == brute_force(vectors)

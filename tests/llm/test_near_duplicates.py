@@ -13,9 +13,11 @@ from tests.llm.corpus import ODD_TEXTS, by_id, documents, odd_documents, plain_c
 
 
 def brute_force(texts: dict[int, str], length: int) -> list[tuple]:
-    words = {doc_id: plain_words(text, SPACED) for doc_id, text in texts.items()}
-    sets = {n: {tuple(w[at : at + length]) for at in range(max(len(w) - length + 1, bool(w)))} for n, w in words.items()}
-    links = [(a, b) for a, b in combinations(sets, 2) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) > 0]
+    def shingles(words):
+        return {tuple(words[at : at + length]) for at in range(max(len(words) - length + 1, bool(words)))}
+
+    sets = {doc_id: shingles(plain_words(text, SPACED)) for doc_id, text in texts.items()}
+    links = [(a, b) for a, b in combinations(sets, 2) if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b]) > 0]
     return sorted((n, len(sets[n]), root, n == root) for n, root in plain_components(sets, links).items())
 
 

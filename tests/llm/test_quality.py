@@ -24,7 +24,8 @@ def made_up_texts(seed, count):
 @pytest.fixture(scope="module")
 def network(spark):
     labels = [*[(number, 1 - number % 2) for number in range(60)], (0, None), (1, 1), (None, 0), (999, 0)]
-    return quality.train_classifier(documents(spark, made_up_texts(1, 60)), table(spark, labels, LABELS), settings=SMALL)
+    docs = documents(spark, made_up_texts(1, 60))
+    return quality.train_classifier(docs, table(spark, labels, LABELS), settings=SMALL)
 
 
 def test_unseen_texts_are_told_apart(spark, network):
