@@ -306,7 +306,8 @@ class TestPlannerViews:
 
     def test_the_catalog_sorts_by_code_point(self, run):
         sales = [sold(item, 1, None, store) for item, store in (("a", "S2"), ("B", "S2"), ("B", "S2"), ("a", "S10"))]
-        assert run("store_item_catalog", daily_units=sales) == [("S10", "a", 1, 1), ("S2", "B", 2, 1), ("S2", "a", 2, 2)]
+        catalog = run("store_item_catalog", daily_units=sales)
+        assert catalog == [("S10", "a", 1, 1), ("S2", "B", 2, 1), ("S2", "a", 2, 2)]
 
 
 class TestDemand:

@@ -11,6 +11,7 @@ import pytest
 
 from shelfcast.cli import main
 from shelfcast.models.boosting import DemandModel
+from shelfcast.plans import dashboard
 from shelfcast.plans import warehouse as tables
 from shelfcast.plans.runner import run_stages
 from shelfcast.plans.warehouse import Warehouse
@@ -160,6 +161,18 @@ def test_views_of_a_finished_run(finished, capsys, view, expected):
     assert [text for text in expected if text not in printed] == []
 
 
+def test_the_executive_view_needs_no_table_and_reads_a_missing_report_as_empty(copy_of):
+    _, _, warehouse = copy_of("interim", "processed", "operational_kpis", "stockout_risk")
+    counts = {title: rows.count() for title, rows in dashboard.executive_view(warehouse).items()}
+    assert counts == {"Stock figures": 0, "Best model": 9, "Stockout risk": 0}
+
+
+@pytest.mark.parametrize(("left_out", "message"), [("reports", "no report is stored"), ("*_SUCCESS*", "half written")])
+def test_a_view_without_finished_reports_says_so(copy_of, caplog, left_out, message):
+    assert main(["show", "models", "--settings", copy_of(left_out)[1]]) == 1
+    assert message in caplog.text
+
+
 def test_the_stored_fact_is_ordered(finished):
     fact = pd.concat(map(pd.read_parquet, sorted((finished / "processed" / "daily_fact").glob("part-*"))))
     assert fact.set_index(["store_id", "item_id", "date"]).index.is_monotonic_increasing
