@@ -7,7 +7,7 @@
    reduced to a spanning forest.
 3. First each candidate sits in one tile of its largest bucket, which connects nearly all near copies at a cost
    linear in their number. Then whatever shares a bucket and is neither connected nor compared yet meets in further
-   tiles, so the groups are the same as if every pair of every bucket had been checked.
+   tiles, so no link is lost that checking every pair of every bucket would find.
 """
 
 from collections.abc import Iterator
@@ -69,16 +69,16 @@ def _link(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFram
     originals = worded.join(broadcast_if_small(copies.select(F.col("node").alias("doc_id"))), "doc_id", "left_anti")
     members = materialize(_shared_buckets(originals), "buckets")
 
-    placed = materialize(_deal_into_blocks(members, F.struct("size", "bucket", "anchors"), similarity), "blocks")
+    placed = materialize(_first_tiles(members, similarity), "tiles")
     is_candidate = broadcast_if_small(placed.select("doc_id"))
     candidates = materialize(texts.join(is_candidate, "doc_id", "left_semi"), "candidates")
     # A bucket's first and last document sit in all its tiles, and so tie their findings together.
-    seated = F.explode(F.array_append("home.anchors", F.col("doc_id")))
-    seats = placed.select(seated.alias("doc_id"), F.col("block").alias("tile"))
+    seats = placed.select(F.explode(F.array_append("anchors", F.col("doc_id"))).alias("doc_id"), "tile").distinct()
     forest = connected_components(copies.unionByName(_verify(seats, candidates, similarity)))
 
-    standing = with_component(placed.select("doc_id", F.col("block").alias("first_tile")), "doc_id", forest)
-    seats = _remaining_seats(members.drop("anchors").join(shuffled(standing), "doc_id"), similarity)
+    standing = with_component(placed.drop("anchors"), "doc_id", forest)
+    members = materialize(members.drop("size", "anchors").join(shuffled(standing), "doc_id"), "standing")
+    seats = _second_tiles(materialize(_unsettled_circles(members), "circles"), similarity)
     forest = connected_components(forest.unionByName(_verify(seats, candidates, similarity)))
     return sketches.select("doc_id", "n_shingles"), forest
 
@@ -115,58 +115,52 @@ def _shared_buckets(sketches: DataFrame) -> DataFrame:
     return entries.join(shuffled(buckets.where("size > 1")), "bucket")
 
 
-def _deal_into_blocks(members: DataFrame, home: Column, similarity: Similarity) -> DataFrame:
-    """Give each document one ``block``, shared with others that have the same greatest ``home``."""
-    docs = members.groupBy("doc_id").agg(F.max(home).alias("home"), F.max("n_shingles").alias("n_shingles"))
-    load = F.greatest(F.count("*") / similarity.block_documents, F.sum("n_shingles") / similarity.block_shingles)
-    homes = docs.groupBy("home").agg(F.ceil(load).alias("blocks"))
-    block = F.xxhash64("home", F.pmod(F.xxhash64("doc_id"), "blocks"))
-    return docs.join(shuffled(homes), "home").select("doc_id", "home", block.alias("block"))
+def _load(similarity: Similarity) -> Column:
+    """How many blocks a group of documents fills."""
+    return F.greatest(F.count("*") / similarity.block_documents, F.sum("n_shingles") / similarity.block_shingles)
 
 
-def _remaining_seats(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Seats in tiles for all documents that share a bucket but neither a component nor their first tile.
-
-    A bucket's largest component is dealt into blocks of its own. These meet the blocks of outsiders but never each
-    other, so a huge group of near copies costs its size times the outsiders, not its size squared.
-    """
-    tallies = members.groupBy("bucket", "component_id").count()
-    main = F.max_by("component_id", F.struct("count", "component_id"))
-    divided = tallies.groupBy("bucket").agg(main.alias("main"), F.count("*").alias("parts")).where("parts > 1")
-    marked = members.join(shuffled(divided), "bucket").withColumn("outsider", F.expr("component_id != main"))
-    pending = materialize(marked.drop("main", "parts"), "pending")
-
-    blocks = _deal_into_blocks(pending, F.struct("size", "bucket", "outsider"), similarity)
-    parties = (
-        pending.join(shuffled(blocks.drop("home")), "doc_id")
-        .groupBy("bucket", "block")
-        .agg(
-            F.collect_list(F.struct("doc_id", "component_id", "first_tile")).alias("docs"),
-            F.bool_or("outsider").alias("has_outsider"),
-            _common_value("component_id"),
-            _common_value("first_tile"),
-        )
-    )
-    guests = parties.where("has_outsider").select("bucket", F.struct("*").alias("guests"))
-    meetings = guests.join(shuffled(parties.select("bucket", F.struct("*").alias("hosts"))), "bucket")
-    seated = F.concat(_strangers(F.col("guests"), F.col("hosts")), _strangers(F.col("hosts"), F.col("guests")))
-    tile = F.xxhash64(F.least("guests.block", "hosts.block"), F.greatest("guests.block", "hosts.block"))
-    once = meetings.where("not hosts.has_outsider or guests.block <= hosts.block")
-    return once.select(F.explode(seated).alias("doc_id"), tile.alias("tile"))
+def _first_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Deal the documents that have the same largest bucket into tiles, and give each that bucket's ``anchors``."""
+    largest = F.max(F.struct("size", "bucket", "anchors", "n_shingles"))
+    docs = members.groupBy("doc_id").agg(largest.alias("home")).select("doc_id", "home.*")
+    homes = docs.groupBy("bucket").agg(F.ceil(_load(similarity)).alias("blocks"))
+    tile = F.xxhash64("bucket", F.pmod(F.xxhash64("doc_id"), "blocks"))
+    return docs.join(shuffled(homes), "bucket").select("doc_id", "anchors", tile.alias("tile"))
 
 
-def _common_value(name: str) -> Column:
-    """The value that a whole group shares, else null."""
-    return F.when(F.min(name) == F.max(name), F.min(name)).alias(name)
+def _unsettled_circles(members: DataFrame) -> DataFrame:
+    """The documents of all buckets that span several components and several tiles.
 
+    Near copies share most of their buckets. Buckets with the same first document are therefore merged into one
+    ``circle``, in which each document counts once.
+    """
+    is_unsettled = (F.min("component_id") < F.max("component_id")) & (F.min("tile") < F.max("tile"))
+    buckets = members.groupBy("bucket").agg(F.min("doc_id").alias("circle"), is_unsettled.alias("is_unsettled"))
+    unsettled = members.join(shuffled(buckets.where("is_unsettled")), "bucket")
+    return unsettled.select("circle", "doc_id", "n_shingles", "component_id").distinct()
 
-def _strangers(party: Column, other: Column) -> Column:
-    """The ids in ``party`` that may still have to be compared with somebody in ``other``."""
 
-    def is_stranger(doc: Column) -> Column:
-        return ~(doc.component_id.eqNullSafe(other.component_id) | doc.first_tile.eqNullSafe(other.first_tile))
+def _second_tiles(circles: DataFrame, similarity: Similarity) -> DataFrame:
+    """Seats in tiles such that any two documents of a circle meet, unless both are in its largest component.
 
-    return F.filter(party.docs, is_stranger).doc_id
+    That component's blocks meet the blocks of the outsiders but never each other, so a huge group of near copies
+    is read once for each block of outsiders.
+    """
+    loads = circles.groupBy("circle", "component_id").agg(_load(similarity).alias("load"))
+    layouts = loads.groupBy("circle").agg(
+        F.max_by("component_id", "load").alias("main"),
+        F.ceil(F.max("load")).alias("main_blocks"),
+        F.ceil(F.sum("load") - F.max("load")).alias("outsider_blocks"),
+    )
+    is_main, draw = F.col("component_id") == F.col("main"), F.xxhash64("doc_id")
+    outsiders, main = F.col("outsider_blocks"), F.col("main_blocks")
+    block = F.when(is_main, outsiders + F.pmod(draw, main)).otherwise(F.pmod(draw, outsiders))
+    partners = F.sequence(F.lit(0), F.when(is_main, outsiders).otherwise(outsiders + main) - 1)
+    laid_out = circles.join(shuffled(layouts), "circle")
+    seats = laid_out.select("circle", "doc_id", block.alias("block"), F.explode(partners).alias("partner"))
+    tile = F.xxhash64("circle", F.least("block", "partner"), F.greatest("block", "partner"))
+    return seats.where("block != partner").select("doc_id", tile.alias("tile"))
 
 
 def _verify(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -179,4 +173,4 @@ def _verify(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
         nodes, roots = union_find(ids[left], ids[right])
         return pa.table({"node": nodes, "root": roots})
 
-    return texts.join(shuffled(seats.distinct()), "doc_id").groupBy("tile").applyInArrow(compare, FOREST)
+    return texts.join(shuffled(seats), "doc_id").groupBy("tile").applyInArrow(compare, FOREST)
