@@ -40,7 +40,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         roles = as_child.unionByName(forest.select(F.col("root").alias("id")), allowMissingColumns=True)
         counted = roles.groupBy("id").agg(F.min("parent").alias("parent"), F.count("*").alias("mentions"))
         # A settled node is mentioned once: it has no second parent and is nobody's root.
-        unsettled = counted.where(F.col("parent").isNotNull() & (F.col("mentions") > 1))
+        unsettled = materialize(counted.where("parent is not null and mentions > 1"), "unsettled")
         if unsettled.isEmpty():
             return forest
         jumps = unsettled.select(F.col("id").alias("root"), "parent")

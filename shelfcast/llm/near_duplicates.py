@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import text_slices
 from shelfcast.llm.components import FOREST, connected_components, union_find, with_component
-from shelfcast.llm.rows import document_texts, without_documents
+from shelfcast.llm.rows import document_texts, join_summary, without_documents
 from shelfcast.llm.shingles import ShingleSets
 from shelfcast.operators.joins import broadcast_if_small, shuffled
 from shelfcast.sources.scratch import materialize
@@ -103,7 +103,7 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
 def _equal_sets(sketches: DataFrame) -> DataFrame:
     """Links from each document to the first one with the same set."""
     groups = sketches.groupBy("fingerprint").agg(F.min("doc_id").alias("root"), F.count("*").alias("size"))
-    linked = sketches.join(shuffled(groups.where("size > 1")), "fingerprint")
+    linked = join_summary(sketches, groups.where("size > 1"), "fingerprint")
     return linked.select(F.col("doc_id").alias("node"), "root").where("node != root")
 
 
@@ -112,7 +112,7 @@ def _shared_buckets(sketches: DataFrame) -> DataFrame:
     entries = sketches.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
     anchors = F.array(F.min("doc_id"), F.max("doc_id"))
     buckets = entries.groupBy("bucket").agg(F.count("*").alias("size"), anchors.alias("anchors"))
-    return entries.join(shuffled(buckets.where("size > 1")), "bucket")
+    return join_summary(entries, buckets.where("size > 1"), "bucket")
 
 
 def _load(similarity: Similarity) -> Column:
@@ -126,7 +126,7 @@ def _first_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
     docs = members.groupBy("doc_id").agg(largest.alias("home")).select("doc_id", "home.*")
     homes = docs.groupBy("bucket").agg(F.ceil(_load(similarity)).alias("blocks"))
     tile = F.xxhash64("bucket", F.pmod(F.xxhash64("doc_id"), "blocks"))
-    return docs.join(shuffled(homes), "bucket").select("doc_id", "anchors", tile.alias("tile"))
+    return join_summary(docs, homes, "bucket").select("doc_id", "anchors", tile.alias("tile"))
 
 
 def _unsettled_circles(members: DataFrame) -> DataFrame:
@@ -137,7 +137,7 @@ def _unsettled_circles(members: DataFrame) -> DataFrame:
     """
     is_unsettled = (F.min("component_id") < F.max("component_id")) & (F.min("tile") < F.max("tile"))
     buckets = members.groupBy("bucket").agg(F.min("doc_id").alias("circle"), is_unsettled.alias("is_unsettled"))
-    unsettled = members.join(shuffled(buckets.where("is_unsettled")), "bucket")
+    unsettled = join_summary(members, buckets.where("is_unsettled"), "bucket")
     return unsettled.select("circle", "doc_id", "n_shingles", "component_id").distinct()
 
 
@@ -157,7 +157,7 @@ def _second_tiles(circles: DataFrame, similarity: Similarity) -> DataFrame:
     outsiders, main = F.col("outsider_blocks"), F.col("main_blocks")
     block = F.when(is_main, outsiders + F.pmod(draw, main)).otherwise(F.pmod(draw, outsiders))
     partners = F.sequence(F.lit(0), F.when(is_main, outsiders).otherwise(outsiders + main) - 1)
-    laid_out = circles.join(shuffled(layouts), "circle")
+    laid_out = join_summary(circles, layouts, "circle")
     seats = laid_out.select("circle", "doc_id", block.alias("block"), F.explode(partners).alias("partner"))
     tile = F.xxhash64("circle", F.least("block", "partner"), F.greatest("block", "partner"))
     return seats.where("block != partner").select("doc_id", tile.alias("tile"))
