@@ -14,6 +14,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +25,7 @@ from shelfcast.llm.shingles import ShingleSets
 from shelfcast.operators.joins import broadcast_if_small, shuffled
 from shelfcast.sources.scratch import materialize
 
+_SKETCHES = "doc_id long, n_bytes long, n_shingles long, fingerprint binary, buckets array<long>"
 _SKETCH_SLICE_BYTES = 2**20
 
 
@@ -33,7 +35,7 @@ class Similarity:
 
     Two sets of similarity s share no band with a probability of about ``(1 - s ** band_rows) ** bands``: by default
     1 in 80,000 at 0.8 and 1 in 100 million at 0.85. A lower ``min_percent`` needs fewer ``band_rows``. A block holds
-    about ``block_documents`` or ``block_shingles``, whichever is reached first, and a tile at most two blocks.
+    about ``block_documents`` or ``block_bytes`` of text, whichever comes first, and a tile at most two blocks.
     """
 
     shingle_words: int = 5
@@ -41,7 +43,7 @@ class Similarity:
     bands: int = 48
     band_rows: int = 7
     block_documents: int = 256
-    block_shingles: int = 400_000
+    block_bytes: int = 2 * 2**20
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -91,13 +93,14 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
             yield pa.record_batch(
                 {
                     "doc_id": rows["doc_id"],
+                    "n_bytes": pc.binary_length(rows["text"]).cast(pa.int64()),
                     "n_shingles": sets.sizes,
                     "fingerprint": sets.fingerprints(),
                     "buckets": list(keys),
                 }
             )
 
-    return texts.mapInArrow(sketch, "doc_id long, n_shingles long, fingerprint binary, buckets array<long>")
+    return texts.mapInArrow(sketch, _SKETCHES)
 
 
 def _equal_sets(sketches: DataFrame) -> DataFrame:
@@ -109,7 +112,7 @@ def _equal_sets(sketches: DataFrame) -> DataFrame:
 
 def _shared_buckets(sketches: DataFrame) -> DataFrame:
     """One row for each document and each bucket in which it is not alone."""
-    entries = sketches.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
+    entries = sketches.select("doc_id", "n_bytes", F.explode("buckets").alias("bucket"))
     anchors = F.array(F.min("doc_id"), F.max("doc_id"))
     buckets = entries.groupBy("bucket").agg(F.count("*").alias("size"), anchors.alias("anchors"))
     return join_summary(entries, buckets.where("size > 1"), "bucket")
@@ -117,12 +120,12 @@ def _shared_buckets(sketches: DataFrame) -> DataFrame:
 
 def _load(similarity: Similarity) -> Column:
     """How many blocks a group of documents fills."""
-    return F.greatest(F.count("*") / similarity.block_documents, F.sum("n_shingles") / similarity.block_shingles)
+    return F.greatest(F.count("*") / similarity.block_documents, F.sum("n_bytes") / similarity.block_bytes)
 
 
 def _first_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Deal the documents that have the same largest bucket into tiles, and give each that bucket's ``anchors``."""
-    largest = F.max(F.struct("size", "bucket", "anchors", "n_shingles"))
+    largest = F.max(F.struct("size", "bucket", "anchors", "n_bytes"))
     docs = members.groupBy("doc_id").agg(largest.alias("home")).select("doc_id", "home.*")
     homes = docs.groupBy("bucket").agg(F.ceil(_load(similarity)).alias("blocks"))
     tile = F.xxhash64("bucket", F.pmod(F.xxhash64("doc_id"), "blocks"))
@@ -138,7 +141,7 @@ def _unsettled_circles(members: DataFrame) -> DataFrame:
     is_unsettled = (F.min("component_id") < F.max("component_id")) & (F.min("tile") < F.max("tile"))
     buckets = members.groupBy("bucket").agg(F.min("doc_id").alias("circle"), is_unsettled.alias("is_unsettled"))
     unsettled = join_summary(members, buckets.where("is_unsettled"), "bucket")
-    return unsettled.select("circle", "doc_id", "n_shingles", "component_id").distinct()
+    return unsettled.select("circle", "doc_id", "n_bytes", "component_id").distinct()
 
 
 def _second_tiles(circles: DataFrame, similarity: Similarity) -> DataFrame:
