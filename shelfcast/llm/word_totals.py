@@ -51,8 +51,7 @@ def sum_over_words(
     words, which would be hot keys, are looked up within the tasks. All others are joined, so ``common_words`` moves
     work and changes no result.
     """
-    short = lexicon.where(F.octet_length("word") <= _COMMON_WORD_BYTES)
-    common = short.orderBy(F.desc("count")).limit(common_words).select("word", *values).toArrow().combine_chunks()
+    common = _commonest(lexicon, common_words).select("word", *values).toArrow().combine_chunks()
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = {name: np.append(common[name].to_numpy(), 0) for name in values}
@@ -83,3 +82,13 @@ def sum_over_words(
         .groupBy("doc_id")
         .agg(F.sum("so_far.n_words").alias("n_words"), *totals)
     )
+
+
+def _commonest(lexicon: DataFrame, most: int) -> DataFrame:
+    """The short words from some count upwards, no more than ``most``. A histogram finds that count without a sort."""
+    short, level = lexicon.where(F.octet_length("word") <= _COMMON_WORD_BYTES), F.floor(8 * F.log2("count"))
+    for lowest, words in sorted(short.groupBy(level).count().collect(), reverse=True):
+        most -= words
+        if most < 0:
+            return short.where(level > lowest)
+    return short
