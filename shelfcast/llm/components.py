@@ -35,7 +35,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     members of one large group spread over all tasks. Every pass is stored in the shared folder.
     """
     while True:
-        forest = materialize(links.select("node", "root").repartition("node").mapInArrow(_contract, FOREST), "forest")
+        dealt = links.select("node", "root").repartition("node")
+        forest = materialize(dealt.mapInArrow(_local_forest, FOREST), "forest")
         as_child = forest.select(F.col("node").alias("id"), F.col("root").alias("parent"))
         roles = as_child.unionByName(forest.select(F.col("root").alias("id")), allowMissingColumns=True)
         counted = roles.groupBy("id").agg(F.min("parent").alias("parent"), F.count("*").alias("mentions"))
@@ -53,7 +54,7 @@ def with_component(rows: DataFrame, key: str, forest: DataFrame) -> DataFrame:
     return rows.join(shuffled(roots), key, "left").withColumn("component_id", F.coalesce("component_id", key))
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _local_forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if held := list(batches):
         links = pa.Table.from_batches(held)
         nodes, roots = union_find(links["node"].to_numpy(), links["root"].to_numpy())

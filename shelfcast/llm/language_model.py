@@ -43,7 +43,7 @@ def score_documents(
 ) -> DataFrame:
     """The log10 probability of every whole text, learning only from the rows where ``is_training`` holds.
 
-    ``score`` is the lattice model's. It starts from the vocabulary's own scores, which ``passes`` rounds of
+    ``score`` is the lattice model's. It starts from the vocabulary's own scores, which ``passes`` calls of
     ``adapt`` fit to the training texts; with 0 they are used as they are. ``base_score`` is that of whole words with
     add-one smoothing, as a yardstick. ``n_tokens`` counts a text's words and its end, ``n_known`` those seen in
     training, and ``train_tokens`` all training tokens.
@@ -80,10 +80,10 @@ def score_documents(
 
 
 def adapt(model: UnigramModel, prior: UnigramModel, prior_tokens: float, counts: DataFrame, ends: int) -> UnigramModel:
-    """One round of expectation maximisation over the ``count`` of each ``word``. The pieces stay as they are.
+    """One step of expectation maximisation over the ``count`` of each ``word``. The pieces stay as they are.
 
     ``prior`` counts as so many further tokens, which leaves no piece without probability. Only one number per
-    piece reaches the driver.
+    piece is collected.
     """
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
