@@ -1,7 +1,7 @@
 """One tree model for each store, fitted on all of that store's training rows and on no others.
 
 Every store is trained by MLlib across the cluster, exactly as it would be alone, so none is sampled and none has to
-fit into one task. The driver knows the stores only by number and submits a few fits at a time.
+fit into one task. The stores are numbered rather than collected, and a few fits run at a time.
 """
 
 from pyspark.sql import DataFrame
