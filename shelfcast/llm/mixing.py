@@ -5,6 +5,7 @@ weighted sampling without replacement (Efraimidis and Spirakis, 2006): every doc
 divided by its quality weight, and documents are taken in the order of their keys until the budget is met.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -21,7 +22,7 @@ from shelfcast.sources.scratch import materialize
 # Runs of the marks that prose seldom uses.
 _SYMBOLS = r"[!#$%&*+<=>@^|~]+"
 
-_LEAST_WEIGHT = 1e-9
+_LEAST_WEIGHT, _GREATEST_WEIGHT = 1e-30, 1e30
 
 
 def prose_weight(text: Column) -> Column:
@@ -36,7 +37,8 @@ def measure_documents(docs: DataFrame, weight: Column) -> DataFrame:
     Null and empty texts have size 0. A weight that is null, not a number or not positive puts its document last.
     """
     size = F.zeroifnull(F.regexp_count("text", F.lit(SPACED.pattern))).cast("long")
-    usable = F.greatest(F.nanvl(weight.cast("double"), F.lit(0.0)), F.lit(_LEAST_WEIGHT))
+    positive = F.greatest(F.nanvl(weight.cast("double"), F.lit(0.0)), F.lit(_LEAST_WEIGHT))
+    usable = F.least(positive, F.lit(_GREATEST_WEIGHT))
     measured = one_row_per_id(docs).select("doc_id", "source", size.alias("size"), usable.alias("weight"))
     return materialize(measured, "sizes")
 
@@ -63,7 +65,6 @@ def source_targets(measured: DataFrame, source_weights: DataFrame, share: float,
         .agg(
             F.min("doc_id").alias("source_id"),
             F.count("doc_id").alias("n_docs"),
-            F.avg("weight").alias("mean_weight"),
             F.sum("size").alias("source_size"),
             F.greatest(F.sum("source_weight").cast("double"), F.lit(0.0)).alias("source_weight"),
         )
@@ -96,10 +97,10 @@ def plan_mix(
     docs = measured.join(broadcast_if_small(targets), F.col("source").eqNullSafe(F.col("target_source")))
 
     uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 12) + 0.5) / 2.0**52
-    # Cut by the keys' rough quantiles, a source of n documents makes about sqrt(n) blocks of that many each.
-    quantile = -F.expm1(-F.col("key") * F.col("mean_weight"))
     keyed = docs.withColumn("key", -F.log(uniform) / F.col("weight"))
-    blocked = keyed.withColumn("block", F.floor(F.nanvl(quantile, F.lit(0.0)) * F.ceil(F.sqrt("n_docs"))))
+    # Whatever the weights, the logarithm of a key has a density of at most 1/e. So a source of n documents is cut
+    # into blocks of up to about sqrt(n), and into not many more blocks than that.
+    blocked = keyed.withColumn("block", F.floor(F.log("key") * F.sqrt("n_docs") / math.e))
     queued = with_total_before(blocked, "source_id", "block", ["key", "doc_id"], F.col("size"), "words_before")
 
     epochs = F.floor(F.try_divide("target", "source_size"))
