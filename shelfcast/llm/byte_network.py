@@ -3,6 +3,9 @@
 A text is covered by overlapping chunks. Each filter slides over a chunk and keeps its strongest response. The mean
 and the maximum of those responses over all chunks go into one logistic unit, so both the general tone of a text and
 a single bad stretch of it count.
+
+A narrow filter cannot see that a word is being repeated. Bytes that only echo what came just before are therefore
+read as one symbol of their own, so what the filters learn from one repeated word holds for every other.
 """
 
 from dataclasses import dataclass
@@ -12,8 +15,11 @@ import pyarrow as pa
 
 from shelfcast.llm.arrays import bounds_of, bytes_of, owners_of, places_of
 
-# The symbol that fills a chunk after the end of a short text.
-_PADDING = 256
+# The symbols beside the bytes: one stands for an echo, and one fills a chunk after the end of a short text.
+ECHO, _PADDING = 256, 257
+
+# A byte is an echo if the stretch of this length that it ends also ends at most ``echo_distance`` bytes earlier.
+ECHO_BYTES = 8
 
 # So many chunks are convolved at a time, which keeps their responses in the processor's cache.
 _CHUNKS_AT_ONCE = 20
@@ -25,6 +31,7 @@ class NetworkSettings:
     filter_bytes: int = 3
     chunk_bytes: int = 128
     overlap_bytes: int = 8
+    echo_distance: int = 24
     steps: int = 600
     texts_per_step: int = 32
     learning_rate: float = 0.02
@@ -54,7 +61,8 @@ class Chunks:
         bounds = bounds_of(1 + (last_start + stride - 1) // stride)
         text = owners_of(bounds)
         starts = text_bounds[text] + np.minimum(places_of(bounds) * stride, last_start[text])
-        return cls(np.append(data, np.uint8(0)), starts, text_bounds[text + 1], bounds)
+        symbols = np.where(_echoes(data, text_bounds, settings.echo_distance), np.uint16(ECHO), data)
+        return cls(np.append(symbols, np.uint16(_PADDING)), starts, text_bounds[text + 1], bounds)
 
     def symbols(self, places: np.ndarray, chosen: slice = slice(None)) -> np.ndarray:
         """The symbols at ``places``, whose last axis runs over the chosen chunks."""
@@ -132,6 +140,20 @@ class ByteNetwork:
         return np.exp(-np.logaddexp(0, -logits))
 
 
+def _echoes(data: np.ndarray, bounds: np.ndarray, max_distance: int) -> np.ndarray:
+    """Which bytes end a stretch that their own text had shortly before."""
+    reach = max_distance + ECHO_BYTES
+    place = np.minimum(places_of(bounds), reach).astype(np.min_scalar_type(reach))
+    is_echo = np.zeros(len(data), bool)
+    for distance in range(1, min(max_distance, len(data) - ECHO_BYTES) + 1):
+        repeats = data[distance:] == data[:-distance]
+        for _ in range(ECHO_BYTES - 1):
+            repeats = repeats[1:] & repeats[:-1]
+        first = distance + ECHO_BYTES - 1
+        is_echo[first:] |= repeats & (place[first:] >= first)
+    return is_echo
+
+
 def _summaries(pooled: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """For each text, the mean and the maximum over its chunks of each filter's response."""
     means = np.add.reduceat(pooled, bounds[:-1], dtype=float) / np.diff(bounds)[:, None]

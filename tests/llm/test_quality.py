@@ -2,10 +2,12 @@ import random
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pytest import approx
 
 from shelfcast.llm import quality
-from shelfcast.llm.byte_network import ByteNetwork, Chunks, NetworkSettings
+from shelfcast.llm.byte_network import ECHO, ECHO_BYTES, ByteNetwork, Chunks, NetworkSettings
 from tests.builders import table
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, odd_documents, prose, strings
 
@@ -21,6 +23,16 @@ def made_up_texts(seed, count):
     return [chance.choice(spoil)(text) if number % 2 else text for number, text in enumerate(texts)]
 
 
+def plain_symbols(text):
+    data = text.encode()
+
+    def is_echo(start):
+        end = start + ECHO_BYTES
+        return start > 0 and data[start:end] in data[max(0, start - SMALL.echo_distance) : end - 1]
+
+    return [ECHO if is_echo(start) else byte for start, byte in enumerate(data, 1 - ECHO_BYTES)]
+
+
 @pytest.fixture(scope="module")
 def network(spark):
     labels = [*[(number, 1 - number % 2) for number in range(60)], (0, None), (1, 1), (None, 0), (999, 0)]
@@ -41,12 +53,29 @@ def test_every_stretch_that_a_filter_spans_lies_in_some_chunk(length):
 
 
 def test_a_score_equals_a_plain_loop(network):
-    data = ("é ab!! " * 6).encode()
+    text = "é ab!! " * 6
+    data = plain_symbols(text)
     windows = [[chunk[at : at + 3] for at in range(30)] for chunk in (data[:32], data[-32:])]
     pooled = [np.max([network.filters[[0, 1, 2], list(w)].sum(axis=0) for w in chunk], axis=0) for chunk in windows]
     logit = np.mean(pooled, axis=0) @ network.weights[0] + np.max(pooled, axis=0) @ network.weights[1]
     expected = 1 / (1 + np.exp(-logit - network.intercept[0]))
-    assert network.probabilities(strings(["before", data.decode(), "after"]))[1] == approx(expected, rel=1e-4)
+    assert network.probabilities(strings(["before", text, "after"]))[1] == approx(expected, rel=1e-4)
+
+
+@settings(deadline=None)
+@given(st.lists(st.tuples(st.text("ab é", max_size=26), st.integers(0, 12)), max_size=4))
+def test_echoes_are_found_within_each_text_and_never_across_two(repeats):
+    texts = [text * times for text, times in repeats for _ in range(2)]
+    symbols = Chunks.covering(strings(texts), SMALL).data[:-1]
+    assert symbols.tolist() == [symbol for text in texts for symbol in plain_symbols(text)]
+
+
+def test_repetition_is_recognised_in_words_that_training_never_saw():
+    chance = random.Random(6)
+    texts = [f"{prose(chance, 1)} " * 30 if number % 2 else prose(chance, 30) for number in range(20)]
+    network = ByteNetwork(SMALL).fit(strings(texts), np.arange(20) % 2 == 0)
+    assert network.probabilities(strings([f"{word} " * 30 for word in ("Q", "zyx,", "whizzbang")])).max() < 0.3
+    assert network.probabilities(strings([prose(chance, 30) for _ in range(20)])).min() >= 0.3
 
 
 def test_the_end_of_a_long_text_counts(network):
