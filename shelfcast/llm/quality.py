@@ -11,6 +11,7 @@ from shelfcast.llm.arrays import text_slices
 from shelfcast.llm.byte_network import ByteNetwork, NetworkSettings
 from shelfcast.llm.rows import document_texts, hash_sample, one_row_per_id
 from shelfcast.operators.joins import shuffled
+from shelfcast.sources.scratch import materialize
 
 MIN_SCORE = 0.3
 
@@ -32,15 +33,12 @@ def train_classifier(
     known = labels.where(F.col("quality").isNotNull()).groupBy("doc_id").agg(F.min("quality").alias("label"))
     sample = hash_sample(known.join(shuffled(texts), "doc_id", "left_semi"), "doc_id", max_examples, settings.seed)
 
-    size = F.octet_length("text")
-    examples = (
-        texts.join(F.broadcast(sample), "doc_id")
-        .where(size <= max_bytes)
-        .withColumn("bytes_so_far", F.sum(size).over(Window.orderBy("draw")))
-        .where(F.col("bytes_so_far") <= max_bytes)
-        .toArrow()
-        .sort_by("doc_id")
-    )
+    # The byte budget is settled on the sizes alone, so that no task gathers texts that will not be used.
+    drawn = materialize(texts.join(F.broadcast(sample), "doc_id").withColumn("size", F.octet_length("text")), "sample")
+    bytes_so_far = F.sum("size").over(Window.orderBy("draw")).alias("bytes_so_far")
+    budgeted = drawn.where(F.col("size") <= max_bytes).select("doc_id", bytes_so_far)
+    chosen = F.broadcast(budgeted.where(F.col("bytes_so_far") <= max_bytes))
+    examples = drawn.join(chosen, "doc_id", "left_semi").toArrow().sort_by("doc_id")
     return ByteNetwork(settings).fit(examples["text"].combine_chunks(), examples["label"].to_numpy() > 0)
 
 
