@@ -3,11 +3,12 @@
 Equal vectors are merged first. Spherical k-means then cuts the sphere into cells, and each vector joins its few
 nearest ones, so that close vectors on either side of a border still meet. A cell of any size is dealt into blocks,
 and each task multiplies two blocks. It passes on link counts and a spanning forest, never the pairs.
+
+The vectors of a cell's core are so close to its centroid that they are all linked with each other. They are counted
+rather than multiplied, which keeps the cost of a large group of near copies linear in its size.
 """
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -16,30 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.components import connected_components, union_find, with_component
-from shelfcast.llm.rows import hash_sample, one_row_per_id
-from shelfcast.llm.spherical_kmeans import as_matrix, fit_centroids, nearest_cells
+from shelfcast.llm.rows import join_summary, one_row_per_id
+from shelfcast.llm.spherical_kmeans import as_matrix
+from shelfcast.llm.vector_cells import NO_CORE, CellIndex, assign_cells
 from shelfcast.operators.joins import broadcast_if_small, shuffled
 from shelfcast.sources.scratch import materialize
 
 
-@dataclass(frozen=True)
-class CellIndex:
-    """How vectors are brought together.
-
-    n distinct vectors get ``cells_per_root * sqrt(n)`` cells, which balances assigning against comparing, but at most
-    one for every ``sample_per_cell`` sampled vectors. The centroids are fitted on a sample of at most
-    ``sample_values`` numbers; every vector is then put into its ``probes`` nearest cells.
-    """
-
-    probes: int = 4
-    cells_per_root: float = 2.0
-    sample_per_cell: int = 20
-    sample_values: int = 8_000_000
-    iterations: int = 8
-    block_vectors: int = 1024
-    seed: int = 42
-
-
 def embedding_groups(embeddings: DataFrame, min_cosine: float = 0.95, index: CellIndex = CellIndex()) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` (the smallest id reachable by links) and ``kept`` per ``embedding``.
 
@@ -56,13 +40,14 @@ def embedding_groups(embeddings: DataFrame, min_cosine: float = 0.95, index: Cel
     )
     distinct = materialize(merged, "vectors")
 
-    assigned = materialize(_assign_cells(distinct.drop("key"), index), "cells")
-    found = materialize(_compare_within_cells(assigned, min_cosine, index.block_vectors), "links")
+    assigned = materialize(assign_cells(distinct.drop("key"), min_cosine, index), "cells")
+    compared = _compare_blocks(_deal_into_blocks(assigned, index), min_cosine)
+    found = materialize(compared.unionByName(_link_cores(assigned)), "links")
     partners = found.groupBy("node").agg(F.sum("partners").alias("partners"))
     forest = connected_components(found.where("node != root"))
     grouped = with_component(distinct.drop("embedding").join(shuffled(partners), "node", "left"), "node", forest)
 
-    linked = usable.select("vec_id", "key").join(shuffled(grouped), "key")
+    linked = join_summary(usable.select("vec_id", "key"), grouped, "key")
     component = F.coalesce("component_id", "vec_id")
     return rows.join(shuffled(linked), "vec_id", "left").select(
         "vec_id",
@@ -72,48 +57,56 @@ def embedding_groups(embeddings: DataFrame, min_cosine: float = 0.95, index: Cel
     )
 
 
-def _fit_cells(vectors: DataFrame, index: CellIndex) -> np.ndarray:
-    count, width = vectors.agg(F.count("*"), F.mode(F.size("embedding"), deterministic=True)).first()
-    if not count:
-        return np.ones((1, 1))
-    wanted = math.ceil(index.cells_per_root * math.sqrt(count)) * index.sample_per_cell
-    size = max(1, min(count, wanted, index.sample_values // width))
-    drawn = hash_sample(vectors.select("node"), "node", size, index.seed)
-    sample = vectors.join(F.broadcast(drawn), "node").select("draw", F.slice("embedding", 1, width).alias("embedding"))
-    matrix = as_matrix(sample.toArrow().sort_by("draw")["embedding"], width)
-    return fit_centroids(matrix, max(1, size // index.sample_per_cell), index.iterations)
+def _link_cores(vectors: DataFrame) -> DataFrame:
+    """Each ``node`` that shares a core with others, with the number of those ``partners`` and the core's ``root``."""
+    inside = vectors.where(F.col("core") != NO_CORE).select("core", "node", "copies")
+    cores = inside.groupBy("core").agg(F.min("node").alias("root"), F.sum("copies").alias("total"))
+    partners = (F.col("total") - F.col("copies")).alias("partners")
+    return join_summary(inside, cores, "core").select("node", "root", partners).where("partners > 0")
 
 
-def _assign_cells(vectors: DataFrame, index: CellIndex) -> DataFrame:
-    centroids = _fit_cells(vectors, index)
+def _deal_into_blocks(vectors: DataFrame, index: CellIndex) -> DataFrame:
+    """One row for each vector, each of its cells and each pair of blocks, ``left`` and ``right``, that it is in.
 
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
-            cells = nearest_cells(as_matrix(rows["embedding"], centroids.shape[1]), centroids, index.probes)
-            yield rows.append_column("cells", pa.array(list(cells), pa.list_(pa.int32())))
+    A cell's largest core has blocks of its own if it fills more than one. They meet the others but not each other.
+    """
+    members = vectors.withColumn("width", F.size("embedding")).withColumn("cell", F.explode("cells"))
+    is_large_core = (F.col("core") != NO_CORE) & (F.col("count") > index.block_vectors)
+    main = F.max(F.when(is_large_core, F.struct("count", "core")))
+    main_size = F.zeroifnull(main["count"])
+    sizes = members.groupBy("cell", "width", "core").count()
+    layouts = sizes.groupBy("cell", "width").agg(
+        main["core"].alias("main"),
+        F.ceil(main_size / index.block_vectors).alias("main_blocks"),
+        F.ceil((F.sum("count") - main_size) / index.block_vectors).alias("outsider_blocks"),
+    )
+    is_main, draw = F.col("core") == F.col("main"), F.xxhash64("node")
+    outsiders, insiders = F.col("outsider_blocks"), F.col("main_blocks")
+    block = F.when(is_main, outsiders + F.pmod(draw, insiders)).otherwise(F.pmod(draw, outsiders))
+    others = F.sequence(F.lit(0), F.when(is_main, outsiders).otherwise(outsiders + insiders) - 1)
+    padded_cells = F.concat("cells", F.array_repeat("cell", index.probes - F.size("cells")))
+    return (
+        members.join(broadcast_if_small(materialize(layouts.where(outsiders > 0), "layouts")), ["cell", "width"])
+        .select(*members.columns, block.alias("block"), F.explode(others).alias("other"))
+        .withColumns({"left": F.least("block", "other"), "right": F.greatest("block", "other"), "cells": padded_cells})
+        .drop("other")
+    )
 
-    return vectors.mapInArrow(assign, f"{vectors.schema.toDDL()}, cells array<int>")
 
+def _compare_blocks(seats: DataFrame, min_cosine: float) -> DataFrame:
+    """For each pair of blocks, the linked ``node``s with their number of ``partners`` and their ``root`` there.
 
-def _compare_within_cells(vectors: DataFrame, min_cosine: float, block_vectors: int) -> DataFrame:
-    """For each pair of blocks, the linked ``node``s with their number of ``partners`` and their ``root`` there."""
-    members = vectors.withColumn("width", F.size("embedding")).withColumn("cell", F.explode("cells"))
-    sizes = members.groupBy("cell", "width").agg(F.ceil(F.count("*") / block_vectors).alias("blocks"))
-    seats = (
-        members.join(broadcast_if_small(materialize(sizes, "cell-sizes")), ["cell", "width"])
-        .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumns({"left": F.least("block", "other"), "right": F.greatest("block", "other")})
-        .drop("blocks", "other")
-    )
+    Links within one core are left out.
+    """
 
     def compare(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
         cell, width, left_block, right_block = (part.as_py() for part in key)
-        ids, copies, block = (tile[name].to_numpy() for name in ("node", "copies", "block"))
+        ids, copies, block, core = (tile[name].to_numpy() for name in ("node", "copies", "block", "core"))
         matrix = as_matrix(tile["embedding"], width)
         lengths = np.linalg.norm(matrix, axis=1)
         rows, columns = np.flatnonzero(block == left_block), np.flatnonzero(block == right_block)
         is_close = matrix[rows] @ matrix[columns].T / np.outer(lengths[rows], lengths[columns]) >= min_cosine
+        is_close &= (core[rows, None] != core[columns]) | (core[columns] == NO_CORE)
         row, column = np.nonzero(np.triu(is_close, 1) if left_block == right_block else is_close)
         left, right = rows[row], columns[column]
 

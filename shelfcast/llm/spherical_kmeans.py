@@ -23,29 +23,46 @@ def as_matrix(vectors: pa.Array, width: int) -> np.ndarray:
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
-def nearest_cells(matrix: np.ndarray, centroids: np.ndarray, count: int) -> np.ndarray:
-    """For each row, the numbers of the ``count`` centroids at the smallest angles, in ascending order."""
-    nearest = np.empty((len(matrix), min(count, len(centroids))), np.int32)
+def unit_rows(matrix: np.ndarray) -> np.ndarray:
+    lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
+    return matrix / np.where(lengths > 0, lengths, 1)
+
+
+def nearest_cells(points: np.ndarray, centroids: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each unit row, the numbers of the ``count`` nearest centroids and the cosines to them, nearest first."""
+    shape = (len(points), min(count, len(centroids)))
+    nearest, cosines = np.empty(shape, np.int64), np.empty(shape)
     step = max(1, _SLAB_PRODUCTS // len(centroids))
-    for start in range(0, len(matrix), step):
-        products = matrix[start : start + step] @ centroids.T
-        for choice in nearest[start : start + step].T:
+    for start in range(0, len(points), step):
+        products = points[start : start + step] @ centroids.T
+        rows = np.arange(len(products))
+        for choice, cosine in zip(nearest[start : start + step].T, cosines[start : start + step].T):
             choice[:] = products.argmax(axis=1)
-            products[np.arange(len(choice)), choice] = -np.inf
-    return np.sort(nearest, axis=1)
+            cosine[:] = products[rows, choice]
+            products[rows, choice] = -np.inf
+    return nearest, cosines
 
 
-def fit_centroids(sample: np.ndarray, cells: int, iterations: int) -> np.ndarray:
-    """Lloyd's algorithm by cosine, starting from the first rows of a shuffled sample. An empty cell stays put."""
-    points = _unit_rows(sample).astype(np.float32)
+def fit_centroids(sample: np.ndarray, cells: int, iterations: int, max_cosine: float) -> np.ndarray:
+    """Lloyd's algorithm by cosine, starting from the first rows of a shuffled sample. An empty cell stays put.
+
+    A large group of near copies draws many centroids, whose borders would separate most of its pairs. Of centroids
+    with a cosine of ``max_cosine`` or more only the first is kept, so that such a group gets a single cell.
+    """
+    points = unit_rows(sample).astype(np.float32)
     centroids = points[:cells]
     for _ in range(iterations):
         sums = np.zeros_like(centroids)
-        np.add.at(sums, nearest_cells(points, centroids, 1)[:, 0], points)
-        centroids = np.where(sums.any(axis=1, keepdims=True), _unit_rows(sums), centroids)
-    return centroids.astype(float)
+        nearest, _ = nearest_cells(points, centroids, 1)
+        np.add.at(sums, nearest[:, 0], points)
+        centroids = _kept_apart(np.where(sums.any(axis=1, keepdims=True), unit_rows(sums), centroids), max_cosine)
+    return unit_rows(centroids.astype(float))
 
 
-def _unit_rows(matrix: np.ndarray) -> np.ndarray:
-    lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
-    return matrix / np.where(lengths > 0, lengths, 1)
+def _kept_apart(centroids: np.ndarray, max_cosine: float) -> np.ndarray:
+    kept, count = np.empty_like(centroids), 0
+    for centroid in centroids:
+        if (kept[:count] @ centroid < max_cosine).all():
+            kept[count] = centroid
+            count += 1
+    return kept[:count]

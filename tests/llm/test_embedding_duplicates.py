@@ -1,13 +1,19 @@
 import math
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from shelfcast.llm.embedding_duplicates import CellIndex, embedding_groups
+from shelfcast.llm import embedding_duplicates
+from shelfcast.llm.embedding_duplicates import embedding_groups
+from shelfcast.llm.vector_cells import CellIndex, assign_cells
 from tests.builders import tuples
 from tests.llm.corpus import plain_components, with_clashing_columns
 
+# A fit of 64-dimensional vectors gives only 12 centroids, so a few thousand vectors need three levels of cells.
+SMALL_FITS = CellIndex(cell_vectors=20, sample_values=12 * 20 * 64)
+
 
 def embeddings(spark, vectors, ids=None):
     ids = pa.array(ids or range(len(vectors)), pa.int64())
@@ -33,13 +39,41 @@ def test_a_crowded_cell_in_many_blocks_equals_brute_force(spark):
     assert tuples(embedding_groups(embeddings(spark, vectors), index=index)) == brute_force(vectors)
 
 
-def test_nearly_all_pairs_just_above_the_threshold_are_found_and_none_just_below(spark):
+@pytest.mark.parametrize(("noise", "index"), [(0.02, CellIndex()), (0.23, CellIndex()), (0.21, SMALL_FITS)])
+def test_near_copies_that_fill_a_third_of_the_table_lose_no_link(spark, noise, index):
+    chance = np.random.default_rng(2)
+    vectors = np.vstack([chance.normal(size=(1600, 64)), 1 + chance.normal(0, noise, (800, 64))])
+    chance.shuffle(vectors)
+    assert tuples(embedding_groups(embeddings(spark, vectors), index=index)) == brute_force(vectors)
+
+
+def test_a_tight_group_is_not_multiplied_with_itself(spark, monkeypatch):
+    compare, seats = embedding_duplicates._compare_blocks, []
+    monkeypatch.setattr(embedding_duplicates, "_compare_blocks", lambda *args: seats.append(args[0]) or compare(*args))
+    chance = np.random.default_rng(3)
+    vectors = np.vstack([1 + chance.normal(0, 0.02, (600, 16)), 1 + chance.normal(0, 0.3, (15, 16))])
+    index = CellIndex(block_vectors=20)
+    assert tuples(embedding_groups(embeddings(spark, vectors), index=index)) == brute_force(vectors)
+    assert seats[0].count() <= index.probes * len(vectors)
+
+
+def test_cells_stay_small_when_one_fit_cannot_give_enough_of_them(spark):
+    vectors = embeddings(spark, np.random.default_rng(4).normal(size=(2400, 64))).select("vec_id", "embedding")
+    assigned = assign_cells(vectors.toDF("node", "embedding"), 0.95, SMALL_FITS).collect()
+    assert sorted(row.node for row in assigned) == list(range(2400))
+    assert {len(set(row.cells)) for row in assigned} == {SMALL_FITS.probes}
+    assert max(Counter(row.cells[0] for row in assigned).values()) <= 3 * SMALL_FITS.cell_vectors
+
+
+@pytest.mark.parametrize(("index", "recall"), [(CellIndex(), 0.99), (SMALL_FITS, 0.97)])
+def test_nearly_all_pairs_just_above_the_threshold_are_found_and_none_just_below(spark, index, recall):
     chance = np.random.default_rng(1)
     first, aside = np.linalg.qr(chance.normal(size=(2000, 64, 2))).Q.transpose(2, 0, 1)
     cosines = np.resize([0.9501, 0.9499], (2000, 1))
     vectors = np.vstack([first, cosines * first + np.sqrt(1 - cosines**2) * aside])
-    links = np.array([count for _, count in tuples(embedding_groups(embeddings(spark, vectors)), "vec_id", "n_links")])
-    assert links[::2].mean() > 0.99
+    groups = embedding_groups(embeddings(spark, vectors), index=index)
+    links = np.array([count for _, count in tuples(groups, "vec_id", "n_links")])
+    assert links[::2].mean() > recall
     assert (links.max(), links[1::2].max()) == (1, 0)
 
 
