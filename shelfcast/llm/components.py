@@ -12,6 +12,9 @@ from shelfcast.sources.scratch import materialize
 
 FOREST = "node long, root long"
 
+# A task reduces about so many links at a time, however large its partition is.
+LINKS_AT_ONCE = 2_000_000
+
 
 def union_find(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Reduce links to ``(nodes, roots)``: each linked id but the smallest of its group, beside that smallest."""
@@ -28,15 +31,15 @@ def union_find(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndar
     return ids[is_child], ids[parent[is_child]]
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, links_at_once: int = LINKS_AT_ONCE) -> DataFrame:
     """Reduce links between ``node`` and ``root`` to one row for each id that is not the smallest of its group.
 
-    ``root`` is then that smallest id. Rows are dealt out by ``node``, of which a task emits each once, so the
+    ``root`` is then that smallest id. Rows are dealt out by ``node``, whose links a task reduces to one, so the
     members of one large group spread over all tasks. Every pass is stored in the shared folder.
     """
     while True:
-        dealt = links.select("node", "root").repartition("node")
-        forest = materialize(dealt.mapInArrow(_local_forest, FOREST), "forest")
+        dealt = links.select("node", "root").repartition("node").sortWithinPartitions("node")
+        forest = materialize(dealt.mapInArrow(lambda batches: _forests(batches, links_at_once), FOREST), "forest")
         as_child = forest.select(F.col("node").alias("id"), F.col("root").alias("parent"))
         roles = as_child.unionByName(forest.select(F.col("root").alias("id")), allowMissingColumns=True)
         counted = roles.groupBy("id").agg(F.min("parent").alias("parent"), F.count("*").alias("mentions"))
@@ -54,8 +57,17 @@ def with_component(rows: DataFrame, key: str, forest: DataFrame) -> DataFrame:
     return rows.join(shuffled(roots), key, "left").withColumn("component_id", F.coalesce("component_id", key))
 
 
-def _local_forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if held := list(batches):
-        links = pa.Table.from_batches(held)
-        nodes, roots = union_find(links["node"].to_numpy(), links["root"].to_numpy())
-        yield pa.record_batch({"node": nodes, "root": roots})
+def _forests(batches: Iterator[pa.RecordBatch], links_at_once: int) -> Iterator[pa.RecordBatch]:
+    """Reduce links that are sorted by node, stretch by stretch. The node at a cut takes its link along to the next."""
+    held, count = [], 0
+    for batch in batches:
+        held.append(np.stack([batch["node"].to_numpy(), batch["root"].to_numpy()]))
+        count += len(batch)
+        if count >= links_at_once:
+            links = np.hstack(held)
+            forest = np.stack(union_find(*links))
+            goes_on = forest[0] == links[0, -1]
+            yield pa.record_batch(list(forest[:, ~goes_on]), ["node", "root"])
+            held, count = [forest[:, goes_on]], 0
+    if held:
+        yield pa.record_batch(list(union_find(*np.hstack(held))), ["node", "root"])

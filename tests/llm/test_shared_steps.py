@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import text_slices
-from shelfcast.llm.components import connected_components
+from shelfcast.llm.components import LINKS_AT_ONCE, connected_components
 from shelfcast.llm.rows import document_texts, one_row_per_id, with_total_before
 from shelfcast.llm.word_totals import count_words, sum_over_words
 from shelfcast.llm.words import ALPHANUMERIC, SPACED
@@ -63,12 +63,20 @@ def test_word_sums_do_not_depend_on_which_words_are_looked_up_in_tasks(spark, co
     assert tuples(sum_over_words(texts, SPACED, lexicon, ["value"], common_words)) == expected
 
 
-@pytest.mark.usefixtures("many_tasks")
-def test_components_of_a_long_chain_a_star_and_stray_links(spark):
+@pytest.fixture
+def tiny_batches(spark):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    yield
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+@pytest.mark.usefixtures("many_tasks", "tiny_batches")
+@pytest.mark.parametrize("links_at_once", [5, LINKS_AT_ONCE])
+def test_components_of_a_long_chain_a_star_and_stray_links(spark, links_at_once):
     chance = random.Random(1)
     chain = chance.sample(range(-50, 50), 100)
     links = [*zip(chain, chain[1:]), *[(999, leaf) for leaf in range(500, 600)], (700, 700)]
     links += [(chance.randrange(100, 200), chance.randrange(100, 200)) for _ in range(60)]
     roots = plain_components({node for link in links for node in link}, links)
-    forest = connected_components(table(spark, links * 2, "node bigint, root bigint"))
+    forest = connected_components(table(spark, links * 2, "node bigint, root bigint"), links_at_once)
     assert tuples(forest) == sorted((node, root) for node, root in roots.items() if node != root)
