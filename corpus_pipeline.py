@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.llm import decontamination, mixing, near_duplicates, quality, queries
 from shelfcast.sources.scratch import materialize
-from shelfcast.sources.tables import read_table
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,7 +42,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written to the shared folder and read again by the next."""
-    docs = read_table(spark, f"{sf_dir}/documents.parquet")
+    docs = queries.corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.errors import MissingInputError
 from shelfcast.llm import (
     chat,
     decontamination,
@@ -19,8 +20,8 @@ from shelfcast.llm.byte_network import ByteNetwork
 from shelfcast.llm.content_archive import ContentArchive
 from shelfcast.llm.positional_index import PositionalIndex
 from shelfcast.llm.vocabulary import read_vocabulary
+from shelfcast.sources import files
 from shelfcast.sources.scratch import temporary_folder
-from shelfcast.sources.tables import read_table
 
 # The standard mix: the sources take these weights in turn and share 150% of all words, in two epochs at most.
 MIX_WEIGHTS = (3, 1, 2)
@@ -30,7 +31,7 @@ MIX_MAX_EPOCHS = 2
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being good. A fifth are held out of training, so that accuracy can be judged."""
-    docs = _table(spark, data_dir, "documents")
+    docs = corpus_table(spark, data_dir, "documents")
     scores = quality.score_documents(docs, quality_network(docs, data_dir))
     predicted = (F.col("score") >= quality.MIN_SCORE).cast("int")
     return scores.select("doc_id", _in_fold(0, 5).alias("held_out"), "score", predicted.alias("predicted"))
@@ -38,19 +39,19 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document the standard mix takes, beside the size and the target of its source."""
-    plan = standard_mix(_table(spark, data_dir, "documents"))
+    plan = standard_mix(corpus_table(spark, data_dir, "documents"))
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, by a similarity of 80% in word pairs."""
-    docs = _table(spark, data_dir, "documents")
+    docs = corpus_table(spark, data_dir, "documents")
     return near_duplicates.near_duplicate_groups(docs, near_duplicates.Similarity(shingle_words=2))
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document is taken from the benchmark, with the number and a digest of the items found."""
-    report = benchmark_report(_table(spark, data_dir, "documents"), data_dir)
+    report = benchmark_report(corpus_table(spark, data_dir, "documents"), data_dir)
     items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     return report.select(
         "doc_id",
@@ -64,7 +65,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every page as a WARC record, and describe the records that the archive gives back."""
-    records = warc.page_records(_table(spark, data_dir, "pages"))
+    records = warc.page_records(corpus_table(spark, data_dir, "pages"))
     archive = ContentArchive.create(records, temporary_folder(spark, "archive"))
     return warc.describe_records(archive.records()).select(
         warc.page_id_of("record_id").alias("page_id"),
@@ -77,29 +78,29 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Each document's log10 probability under a subword and a whole-word model. A seventh are held out."""
-    docs, held_out = _table(spark, data_dir, "documents"), _in_fold(2, 7)
+    docs, held_out = corpus_table(spark, data_dir, "documents"), _in_fold(2, 7)
     scores = language_model.score_documents(docs, read_vocabulary(tokenizer), ~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), *scores.drop("doc_id").columns)
 
 
 def rendered_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged conversations that no longer one continues, as training text with the spans to learn from."""
-    return chat.format_conversations(_table(spark, data_dir, "conversations"))
+    return chat.format_conversations(corpus_table(spark, data_dir, "conversations"))
 
 
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each embedding's group of near copies, by a cosine of 0.95."""
-    return embedding_duplicates.embedding_groups(_table(spark, data_dir, "embeddings"))
+    return embedding_duplicates.embedding_groups(corpus_table(spark, data_dir, "embeddings"))
 
 
 def document_token_counts(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """The number of subword tokens in each document."""
-    return token_counts.count_tokens(_table(spark, data_dir, "documents"), read_vocabulary(tokenizer))
+    return token_counts.count_tokens(corpus_table(spark, data_dir, "documents"), read_vocabulary(tokenizer))
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licenses that each document names. The base columns describe exact phrases; ``labels`` adds templates."""
-    return licenses.scan_licenses(_table(spark, data_dir, "documents")).select(
+    return licenses.scan_licenses(corpus_table(spark, data_dir, "documents")).select(
         "doc_id",
         "n_words",
         F.size("places").cast("long").alias("n_base"),
@@ -113,7 +114,7 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_network(docs: DataFrame, data_dir: str) -> ByteNetwork:
     """A classifier fitted to the folder's labels of ``docs``, without the held-out fifth."""
-    labels = _table(docs.sparkSession, data_dir, "labels")
+    labels = corpus_table(docs.sparkSession, data_dir, "labels")
     return quality.train_classifier(docs, labels.where(~_in_fold(0, 5)))
 
 
@@ -127,12 +128,16 @@ def benchmark_report(docs: DataFrame, data_dir: str) -> DataFrame:
     """Index ``docs`` and report on their overlap with the folder's benchmark."""
     spark = docs.sparkSession
     index = PositionalIndex.build(docs, f"{temporary_folder(spark, 'index')}/postings")
-    matches = decontamination.benchmark_matches(index, _table(spark, data_dir, "benchmark"))
+    matches = decontamination.benchmark_matches(index, corpus_table(spark, data_dir, "benchmark"))
     return decontamination.contamination_report(index, matches)
 
 
-def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_table(spark, f"{data_dir}/{name}.parquet")
+def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of the folder, with every column as it is stored."""
+    path = f"{data_dir}/{name}.parquet"
+    if not files.exists(spark, path):
+        raise MissingInputError(f"required table {path} does not exist")
+    return spark.read.parquet(path)
 
 
 def _in_fold(fold: int, folds: int) -> Column:

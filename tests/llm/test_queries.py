@@ -72,8 +72,9 @@ class TestPipeline:
         junk = [prose(chance, 50).upper().replace(" ", "!!! ") for _ in range(20)]
         texts = [*clean, *junk, clean[0], f"{clean[1]} mo", f"{prose(chance, 50)} {item}"]
         labels = [(n, int(n < 40)) for n in range(0, 60, 2)]
+        docs = [(n, text, "ab"[n % 2], "last spring") for n, text in enumerate(texts)]
         tables = {
-            "documents": arrow_table([(n, text, "ab"[n % 2]) for n, text in enumerate(texts)], DOCUMENTS),
+            "documents": arrow_table(docs, f"{DOCUMENTS}, date string"),
             "labels": arrow_table(labels, "doc_id bigint, quality int"),
             "benchmark": arrow_table([(1, item)], "item_id bigint, text string"),
         }
@@ -83,8 +84,8 @@ class TestPipeline:
 
     def test_planted_cases_go_and_clean_documents_are_mixed(self, spark, planted):
         """At 3 to 1, source a stops at two epochs, which leaves one epoch to source b."""
-        mixed = tuples(corpus_pipeline.run(spark, planted), "doc_id", "epoch")
-        assert mixed == [(n, epoch) for n in range(40) for epoch in range(2 - n % 2)]
+        mixed = tuples(corpus_pipeline.run(spark, planted), "doc_id", "epoch", "date")
+        assert mixed == [(n, epoch, "last spring") for n in range(40) for epoch in range(2 - n % 2)]
 
     @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
     def test_a_stage_passes_odd_rows_and_empty_tables_on(self, spark, planted, name, stage):
