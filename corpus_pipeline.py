@@ -6,9 +6,11 @@ share one count once, a null text is an empty one, further columns pass through
 an empty table stays empty.
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.llm import decontamination, mixing, near_duplicates, quality, queries
+from shelfcast.llm import cli, decontamination, mixing, near_duplicates, quality, queries
 from shelfcast.sources.scratch import materialize
 
 
@@ -46,3 +48,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    sys.exit(cli.main(jobs=[run]))
