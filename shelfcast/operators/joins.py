@@ -4,9 +4,12 @@ Left alone, Spark judges a Parquet table by its size on disk. Ids and dates repe
 fit under its broadcast threshold, only to take hundreds of times that in memory.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.errors import SettingsError
+
+BROADCAST_LIMIT_SETTING = "spark.shelfcast.broadcastLimitBytes"
 BROADCAST_LIMIT_BYTES = 64 * 2**20
 
 # What a row takes in a broadcast hash table besides its text: a fixed part, and a slot per column.
@@ -20,8 +23,18 @@ def shuffled(side: DataFrame) -> DataFrame:
     return side.hint("merge")
 
 
-def broadcast_if_small(side: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+def broadcast_limit(spark: SparkSession) -> int:
+    """The bytes that a measured side may take in memory. With 0, small data takes the plans of the largest."""
+    limit = spark.conf.get(BROADCAST_LIMIT_SETTING, str(BROADCAST_LIMIT_BYTES))
+    if not limit.isdecimal():
+        raise SettingsError(f"{BROADCAST_LIMIT_SETTING} must be a number of bytes, not {limit!r}")
+    return int(limit)
+
+
+def broadcast_if_small(side: DataFrame, limit_bytes: int | None = None) -> DataFrame:
     """Measure a join side, and broadcast it only within the limit. It is read once more, so pass a stored table."""
+    if limit_bytes is None:
+        limit_bytes = broadcast_limit(side.sparkSession)
     text = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in side.dtypes if kind in _TEXT]
     row_bytes = sum(text, F.lit(_ROW_BYTES + _COLUMN_BYTES * len(side.columns)))
     size = side.agg(F.sum(row_bytes)).first()[0] or 0

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from shelfcast.operators.joins import BROADCAST_LIMIT_SETTING
 from shelfcast.session import build_session
 from tests import awkward_chain
 
@@ -52,3 +53,10 @@ def many_tasks(spark):
     yield
     for name in settings:
         spark.conf.unset(name)
+
+
+@pytest.fixture
+def limit_broadcasts(spark):
+    """Set, for one test, the bytes up to which a measured join side is broadcast."""
+    yield lambda limit: spark.conf.set(BROADCAST_LIMIT_SETTING, str(limit))
+    spark.conf.unset(BROADCAST_LIMIT_SETTING)

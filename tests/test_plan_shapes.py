@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from shelfcast.errors import SettingsError
 from shelfcast.operators.joins import broadcast_if_small
 from shelfcast.operators.upserts import upsert
 from shelfcast.operators.wide import daily_fact
@@ -112,3 +113,15 @@ def test_a_configured_number_of_tasks_is_kept_and_otherwise_follows_the_input(sp
     assert shuffle_tasks(rows) == spark.sparkContext.defaultParallelism
     monkeypatch.setattr("shelfcast.sources.files.size", lambda *_: 2**40)
     assert shuffle_tasks(rows) == 2**15
+
+
+@pytest.mark.parametrize(("limit", "join"), [(10_000, "BroadcastHashJoin"), (0, "SortMergeJoin")])
+def test_the_session_sets_the_broadcast_limit(spark, plan_of, limit_broadcasts, limit, join):
+    limit_broadcasts(limit)
+    assert join in plan_of(spark.range(100).join(broadcast_if_small(spark.range(10)), "id"))
+
+
+def test_a_broadcast_limit_that_is_no_number_is_refused(spark, limit_broadcasts):
+    limit_broadcasts("64m")
+    with pytest.raises(SettingsError, match="number of bytes"):
+        broadcast_if_small(spark.range(10))
