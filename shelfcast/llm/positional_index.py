@@ -62,13 +62,14 @@ class PositionalIndex:
         then read only for the documents that remain.
         """
         terms = materialize(phrases.select("phrase_id", F.posexplode("terms").alias("offset", "term")), "terms")
-        starts = materialize(self._meet_rarest(self._rarest_terms(terms), slop), "starts")
+        vocabulary = _vocabulary(terms, "term")
+        starts = materialize(self._meet_rarest(self._rarest_terms(terms, vocabulary), slop), "starts")
 
         wanted = starts.join(broadcast_if_small(terms), "phrase_id").withColumn("delay", _delays(slop))
         wanted = wanted.withColumn("position", F.col("start") + F.col("offset") + F.col("delay"))
         remaining = materialize(starts.select("doc_id").distinct(), "remaining")
         postings = self.postings.join(broadcast_if_small(remaining), "doc_id", "left_semi")
-        found = wanted.join(shuffled(_only_terms(postings, terms, "term")), ["doc_id", "position", "term"])
+        found = wanted.join(shuffled(postings.join(vocabulary, "term", "left_semi")), ["doc_id", "position", "term"])
 
         occurrence = ["phrase_id", "doc_id", "start", "length"]
         nearest = found.groupBy(*occurrence, "offset").agg(F.min("delay").alias("delay"), F.min("position").alias("at"))
@@ -84,9 +85,12 @@ class PositionalIndex:
             .select("phrase_id", "doc_id", "start", "first_word", "last_word", "is_exact")
         )
 
-    def _rarest_terms(self, terms: DataFrame) -> DataFrame:
+    def _lists_of(self, vocabulary: DataFrame) -> DataFrame:
+        return self.postings.join(vocabulary, "term", "left_semi")
+
+    def _rarest_terms(self, terms: DataFrame, vocabulary: DataFrame) -> DataFrame:
         """The two terms of each phrase with the shortest lists. A phrase with a term that no text has is left out."""
-        lengths = _only_terms(self.postings, terms, "term").groupBy("term").agg(F.count("*").alias("frequency"))
+        lengths = self._lists_of(vocabulary).groupBy("term").agg(F.count("*").alias("frequency"))
         ranking = F.struct(F.zeroifnull("frequency").alias("frequency"), "term", "offset")
         ranked = (
             terms.join(shuffled(lengths), "term", "left")
@@ -108,17 +112,19 @@ class PositionalIndex:
     def _meet_rarest(self, rarest: DataFrame, slop: int) -> DataFrame:
         """The starts at which a phrase's two rarest terms both fit.
 
-        Overlapping phrases often have the same two at the same distance, and then share one intersection.
+        Overlapping phrases often have the same two at the same distance, and then share one intersection. Even
+        where these probes are too many to broadcast, only the lists of their own terms are shuffled.
         """
         probe = ["first_term", "second_term", "gap"]
         probes = materialize(rarest.select(*probe).distinct(), "probes")
         firsts = (
-            self.postings.join(broadcast_if_small(probes), F.col("term") == F.col("first_term"))
+            self._lists_of(_vocabulary(probes, "first_term"))
+            .join(broadcast_if_small(probes), F.col("term") == F.col("first_term"))
             .withColumn("delay", _delays(slop))
             .select("doc_id", *probe, (F.col("position") - F.col("delay") + F.col("gap")).alias("place"))
         )
         seconds = (
-            _only_terms(self.postings, probes, "second_term")
+            self._lists_of(_vocabulary(probes, "second_term"))
             .withColumn("delay", _delays(slop))
             .select("doc_id", F.col("term").alias("second_term"), (F.col("position") - F.col("delay")).alias("place"))
         )
@@ -127,8 +133,9 @@ class PositionalIndex:
         return met.join(broadcast_if_small(rarest), probe).select("phrase_id", "length", "doc_id", start.alias("start"))
 
 
-def _only_terms(postings: DataFrame, table: DataFrame, column: str) -> DataFrame:
-    return postings.join(broadcast_if_small(table.select(F.col(column).alias("term"))), "term", "left_semi")
+def _vocabulary(table: DataFrame, column: str) -> DataFrame:
+    """The distinct terms of a column, as a join side. They stay small enough to broadcast long after the table."""
+    return broadcast_if_small(table.select(F.col(column).alias("term")).distinct())
 
 
 def _delays(slop: int) -> Column:

@@ -1,13 +1,16 @@
 """All benchmark items here are made up for the tests."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
+from shelfcast.llm import positional_index
 from shelfcast.llm.decontamination import benchmark_matches, contamination_report, drop_contaminated
 from shelfcast.llm.positional_index import PositionalIndex
 from shelfcast.llm.words import ALPHANUMERIC
+from shelfcast.sources.scratch import materialize
 from tests.builders import table, tuples
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, odd_documents, plain_words, with_clashing_columns
 
@@ -46,6 +49,25 @@ def test_search_equals_a_scan_of_every_position(spark, tmp_path, slop):
     ]
 
 
+def test_many_phrases_do_not_shuffle_the_whole_index(spark, tmp_path, capsys, monkeypatch, limit_broadcasts):
+    def explained(rows, label):
+        rows.explain()
+        return materialize(rows, label)
+
+    chance = random.Random(3)
+    phrases = [chance.choices("abcdefgh", k=6) for _ in range(200)]
+    index = PositionalIndex.build(documents(spark, [" ".join([*"abcdefghz", *phrases[7]])]), str(tmp_path / "index"))
+    wanted = table(spark, list(enumerate(map(" ".join, phrases))), "phrase_id bigint, terms string")
+    limit_broadcasts(500)
+    monkeypatch.setattr(positional_index, "materialize", explained)
+    found = explained(index.search(wanted.withColumn("terms", F.split("terms", " "))), "found")
+
+    assert (7, 0, 9) in tuples(found, "phrase_id", "doc_id", "start")
+    *above_scans, _ = re.split(r"FileScan parquet \[doc_id#\d+L,position", capsys.readouterr().out)
+    assert len(above_scans) >= 3
+    assert {re.findall("BroadcastHashJoin|Exchange", plan)[-1] for plan in above_scans} == {"BroadcastHashJoin"}
+
+
 def test_hits_by_hand(spark, tmp_path):
     def quote(first, last):
         return " ".join(f"q{number}" for number in range(first, last + 1))

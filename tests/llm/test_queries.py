@@ -87,6 +87,11 @@ class TestPipeline:
         mixed = tuples(corpus_pipeline.run(spark, planted), "doc_id", "epoch", "date")
         assert mixed == [(n, epoch, "last spring") for n in range(40) for epoch in range(2 - n % 2)]
 
+    def test_the_result_is_the_same_when_no_side_is_small_enough_to_broadcast(self, spark, planted, limit_broadcasts):
+        limit_broadcasts(0)
+        mixed = tuples(corpus_pipeline.run(spark, planted), "doc_id", "epoch")
+        assert mixed == [(n, epoch) for n in range(40) for epoch in range(2 - n % 2)]
+
     @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
     def test_a_stage_passes_odd_rows_and_empty_tables_on(self, spark, planted, name, stage):
         docs, added = odd_documents(spark), ["epoch"] * (name == "mixing")
