@@ -44,11 +44,11 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def append_table(rows: DataFrame, path: str) -> None:
-    """Add rows to a table.
+def append_table(rows: DataFrame, path: str, compression: str | None = None) -> None:
+    """Add rows to a table, by default with the session's compression.
 
     Each append stages its files under an attempt number of its own. Under the default one it would also
     commit whatever the tasks of an interrupted append left behind.
     """
     attempt = 1 + secrets.randbelow(2**31 - 1)
-    rows.write.option("mapreduce.job.application.attempt.id", attempt).mode("append").parquet(path)
+    rows.write.option("mapreduce.job.application.attempt.id", attempt).parquet(path, "append", compression=compression)
