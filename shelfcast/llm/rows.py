@@ -13,14 +13,18 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text")
     """Give every id one row.
 
     Rows without an id are left out, since no result could refer to them. Of rows that share an id, the one whose
-    ``content`` sorts last stands for all, and their other columns break ties. A table whose ids are unique, as is
-    usual, is found to be so from its ids alone and is not shuffled.
+    ``content`` sorts last stands for all, and their other columns break ties. Repeated ids are found from the ids
+    alone. While they are few enough to broadcast, only their own rows are shuffled.
     """
     named = rows.where(F.col(key).isNotNull())
-    if not named.groupBy(key).count().where("count > 1").count():
+    repeated = named.groupBy(F.col(key).alias("repeated_id")).count().where("count > 1").drop("count")
+    if not repeated.count():
         return named
-    precedence = F.struct(content, F.to_json(F.struct("*")))
-    return named.groupBy(key).agg(F.max_by(F.struct("*"), precedence).alias("row")).select("row.*")
+    ids = broadcast_if_small(materialize(repeated, "repeated-ids"))
+    is_repeated = named[key] == ids.repeated_id
+    last = F.max_by(F.struct("*"), F.struct(content, F.to_json(F.struct("*"))))
+    merged = named.join(ids, is_repeated, "left_semi").groupBy(key).agg(last.alias("row")).select("row.*")
+    return named.join(ids, is_repeated, "left_anti").union(merged)
 
 
 def document_texts(docs: DataFrame) -> DataFrame:

@@ -40,13 +40,22 @@ def test_slices_keep_every_text_whole():
     assert slices == [["ab", None, "c"], ["too long"], ["d"]]
 
 
-def test_every_id_gets_one_row_with_all_its_columns(spark):
-    docs = odd_documents(spark)
+@pytest.mark.parametrize("limit", [0, 10_000])
+def test_every_id_gets_one_row_with_all_its_columns(spark, limit_broadcasts, limit):
+    limit_broadcasts(limit)
+    docs = odd_documents(spark).withColumns({"repeated_id": F.lit(3), "with.dot": F.lit(1)})
     unique = one_row_per_id(docs)
     assert unique.columns == docs.columns
     assert [(row.doc_id, row.text or "") for row in unique.orderBy("doc_id").collect()] == sorted(ODD_TEXTS.items())
 
 
+def test_a_few_repeated_ids_do_not_shuffle_the_other_rows(spark, capsys):
+    one_row_per_id(odd_documents(spark)).explain()
+    above_other_rows, _ = capsys.readouterr().out.split("LeftAnti")
+    assert "Exchange" not in above_other_rows
+    assert "BroadcastHashJoin" in above_other_rows
+
+
 def test_totals_run_on_across_blocks(spark):
     rows = spark.range(20).withColumns({"group": F.col("id") % 2, "block": F.floor(F.col("id") / 6)})
     totals = with_total_before(rows, "group", "block", ["id"], F.col("id"), "before")
