@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.warc import join_record, split_records
 from shelfcast.operators.joins import broadcast_if_small, shuffled
+from shelfcast.sources.scratch import materialize
+from shelfcast.sources.tables import append_table
+
+_COMPRESSION = "zstd"
 
 
 @dataclass(frozen=True)
@@ -24,16 +28,24 @@ class ContentArchive:
     def create(cls, records: DataFrame, folder: str) -> "ContentArchive":
         """Store each ``record`` in a new archive. Repeated records stay repeated, and no records are fine too."""
         archive = cls(records.sparkSession, folder)
-        parts = split_records(records).withColumn("digest", _digest())
-        archive._write("headers", parts.select("digest", F.crc32("payload").alias("checksum"), "header"))
-
-        # Only a payload that several records carry is shuffled, and each task sends it once.
-        shared = broadcast_if_small(archive.headers().groupBy("digest").count().where("count > 1").select("digest"))
-        payloads = parts.select("digest", "payload")
-        merged = payloads.join(shared, "digest").groupBy("digest").agg(F.first("payload").alias("payload"))
-        archive._write("payloads", payloads.join(shared, "digest", "left_anti").unionByName(merged))
+        headers, payloads = _addressed(records)
+        headers.write.parquet(f"{folder}/headers", compression=_COMPRESSION)
+        _once_each(payloads, archive.headers()).write.parquet(f"{folder}/payloads", compression=_COMPRESSION)
         return archive
 
+    def add(self, records: DataFrame) -> None:
+        """Store the records of a further crawl, and of their payloads only those that the archive lacks.
+
+        Payloads are written first, so an interrupted call leaves no record without its payload. Only one call may
+        run at a time.
+        """
+        headers, payloads = _addressed(records)
+        headers = materialize(headers, "headers")
+        known = headers.select("digest").distinct().join(shuffled(self.payloads()), "digest", "left_semi")
+        unseen = payloads.join(broadcast_if_small(materialize(known, "known")), "digest", "left_anti")
+        append_table(_once_each(unseen, headers), f"{self.folder}/payloads", _COMPRESSION)
+        append_table(headers, f"{self.folder}/headers", _COMPRESSION)
+
     def headers(self) -> DataFrame:
         return self.spark.read.schema("digest string, checksum long, header binary").parquet(f"{self.folder}/headers")
 
@@ -51,8 +63,18 @@ class ContentArchive:
         record = F.when(is_intact, join_record(F.col("header"), F.col("payload"))).otherwise(F.raise_error(complaint))
         return self.headers().join(shuffled(self.payloads()), "digest", "left").select(record.alias("record"))
 
-    def _write(self, table: str, rows: DataFrame) -> None:
-        rows.write.parquet(f"{self.folder}/{table}", compression="zstd")
+
+def _addressed(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The header and the payload of every record, both under the payload's digest."""
+    parts = split_records(records).withColumn("digest", _digest())
+    return parts.select("digest", F.crc32("payload").alias("checksum"), "header"), parts.select("digest", "payload")
+
+
+def _once_each(payloads: DataFrame, headers: DataFrame) -> DataFrame:
+    """Only a payload that several of the stored ``headers`` name is shuffled, and each task sends it once."""
+    shared = broadcast_if_small(headers.groupBy("digest").count().where("count > 1").select("digest"))
+    merged = payloads.join(shared, "digest").groupBy("digest").agg(F.first("payload").alias("payload"))
+    return payloads.join(shared, "digest", "left_anti").unionByName(merged)
 
 
 def _digest() -> Column:

@@ -81,6 +81,17 @@ def test_the_archive_gives_back_every_byte_and_holds_each_payload_once(archive,
     assert tuples(archive.payloads()) == sorted((hashlib.sha256(payload).hexdigest(), payload) for payload in payloads)
 
 
+@pytest.mark.parametrize("limit", [0, 10_000])
+def test_a_further_crawl_adds_only_new_payloads(spark, archive, records, tmp_path, limit_broadcasts, limit):
+    limit_broadcasts(limit)
+    first, second = [*records[:4], FOREIGN[0]], [*records[2:], *FOREIGN]
+    grown = ContentArchive.create(as_records(spark, first), str(tmp_path))
+    grown.add(as_records(spark, [*second, None]))
+    grown.add(as_records(spark, []))
+    assert contents(grown.records()) == sorted(first + second)
+    assert tuples(grown.payloads()) == tuples(archive.payloads())
+
+
 def test_large_copies_revisit_the_largest_id_and_are_described_by_its_payload(archive):
     ids = {name: warc.page_id_of(name) for name in ("record_id", "refers_to")}
     described = warc.describe_records(archive.records()).withColumns(ids).dropna(subset="record_id")
