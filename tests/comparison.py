@@ -8,8 +8,6 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 
-from shelfcast.queries.dataset import TABLES
-
 
 def sql_of(query: Callable) -> str | None:
     """The statement that stands beside a query under its name, if there is one."""
@@ -19,9 +17,11 @@ def sql_of(query: Callable) -> str | None:
 
 
 def run_sql(folder: Path | str, statement: str) -> pa.Table:
+    """Run a statement over the Parquet tables of a folder, each of which is a file or a folder of parts."""
     with duckdb.connect() as database:
-        for table in TABLES.values():
-            database.execute(f"CREATE VIEW {table} AS FROM read_parquet('{folder}/{table}.parquet')")
+        for table in Path(folder).glob("*.parquet"):
+            parts = table / "*.parquet" if table.is_dir() else table
+            database.execute(f"CREATE VIEW {table.stem} AS FROM read_parquet('{parts}')")
         return database.sql(statement).to_arrow_table()
 
 
