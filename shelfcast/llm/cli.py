@@ -25,6 +25,9 @@ JOBS: tuple[Job, ...] = (
     queries.near_duplicate_vectors,
     queries.rendered_conversations,
     queries.archived_pages,
+    queries.source_divergence,
+    queries.infilled_documents,
+    queries.packed_documents,
 )
 
 

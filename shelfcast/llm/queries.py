@@ -7,18 +7,23 @@ from shelfcast.errors import MissingInputError
 from shelfcast.llm import (
     chat,
     decontamination,
+    divergence,
     embedding_duplicates,
+    infilling,
     language_model,
     licenses,
     mixing,
     near_duplicates,
+    packing,
     quality,
     token_counts,
     warc,
 )
+from shelfcast.llm.bin_packing import Limits
 from shelfcast.llm.byte_network import ByteNetwork
 from shelfcast.llm.content_archive import ContentArchive
 from shelfcast.llm.positional_index import PositionalIndex
+from shelfcast.llm.token_ids import TokenEncoder
 from shelfcast.llm.vocabulary import read_vocabulary
 from shelfcast.sources import files
 from shelfcast.sources.scratch import temporary_folder
@@ -28,6 +33,10 @@ MIX_WEIGHTS = (3, 1, 2)
 MIX_SHARE = 1.5
 MIX_MAX_EPOCHS = 2
 
+# Running text bears loss throughout and may be cut anywhere, though not into a head of just a few tokens.
+DOCUMENT_LIMITS = Limits(tokens=1024, segments=64, loss_tokens=1024, max_gap=3)
+DOCUMENT_END_ID = 0
+
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being good. A fifth are held out of training, so that accuracy can be judged."""
@@ -112,6 +121,33 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's vocabulary lies from every other's in its language, and its ten most telling terms."""
+    return divergence.audit_sources(corpus_table(spark, data_dir, "documents"))
+
+
+def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document is cut for infilling, with digests of the training text and of the text restored from it."""
+    rearranged = infilling.fill_in_the_middle(corpus_table(spark, data_dir, "documents"))
+    return rearranged.select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(infilling.restored_text(F.col("text"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def packed_documents(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in sequences of 1,024 tokens, with a checksum of its token ids."""
+    docs = corpus_table(spark, data_dir, "documents")
+    pieces = packing.pack_examples(docs, TokenEncoder(tokenizer), DOCUMENT_END_ID, DOCUMENT_LIMITS)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+
+
 def quality_network(docs: DataFrame, data_dir: str) -> ByteNetwork:
     """A classifier fitted to the folder's labels of ``docs``, without the held-out fifth."""
     labels = corpus_table(docs.sparkSession, data_dir, "labels")

@@ -27,10 +27,10 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text")
     return named.join(ids, is_repeated, "left_anti").union(merged)
 
 
-def document_texts(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``text`` of each document, with a null text as an empty one."""
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    return one_row_per_id(docs.select(F.col("doc_id").cast("long"), text.alias("text")))
+def document_texts(docs: DataFrame, *more_columns: str) -> DataFrame:
+    """``doc_id``, ``text`` and any more text columns of each document, with a null text as an empty one."""
+    texts = [F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("text", *more_columns)]
+    return one_row_per_id(docs.select(F.col("doc_id").cast("long"), *texts))
 
 
 def without_documents(docs: DataFrame, ids: DataFrame) -> DataFrame:

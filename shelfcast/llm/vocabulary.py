@@ -40,7 +40,7 @@ def read_vocabulary(path: str | None = None) -> Vocabulary:
     The scores of a unigram model are log-probabilities and are used as they are. Those of a BPE model are whole
     numbers that only rank its pieces, which are then weighted by Zipf's law.
     """
-    model = sentencepiece.SentencePieceProcessor(model_file=path or _default_model())
+    model = sentencepiece.SentencePieceProcessor(model_file=path or tokenizer_file(DEFAULT_MODEL))
     is_special = (model.is_control, model.is_unknown, model.is_unused, model.is_byte)
     ids = [number for number in range(len(model)) if not any(test(number) for test in is_special)]
     ids.sort(key=model.get_score, reverse=True)
@@ -51,7 +51,8 @@ def read_vocabulary(path: str | None = None) -> Vocabulary:
     return Vocabulary.of(dict(zip(pieces, masses)))
 
 
-def _default_model() -> str:
+def tokenizer_file(name: str) -> str:
+    """The path of a file in the folder that ``TOKENIZER_DIR`` names."""
     if not os.environ.get("TOKENIZER_DIR"):
-        raise SettingsError("give the path of a SentencePiece model, or name its folder in TOKENIZER_DIR")
-    return os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
+        raise SettingsError(f"give the path of a tokenizer file, or name the folder of {name} in TOKENIZER_DIR")
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)

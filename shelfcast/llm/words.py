@@ -61,6 +61,7 @@ class WordRule:
         return Words(distinct, encoded.indices.to_numpy(), np.searchsorted(starts, text_bounds))
 
 
-# Anything between white space, and runs of letters and digits (where all that is not ASCII is a letter).
+# Anything between white space, runs of letters and digits, and runs of letters. All that is not ASCII is a letter.
 SPACED = WordRule(r"[^\x20\x09-\x0D]+")
 ALPHANUMERIC = WordRule(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+LETTERS = WordRule(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")

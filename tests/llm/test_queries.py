@@ -4,15 +4,15 @@ import random
 import re
 import zlib
 
-import duckdb
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
 from shelfcast.llm import queries
+from shelfcast.llm.cli import JOBS
 from shelfcast.sources.scratch import materialize
 from tests.builders import arrow_table, table, tuples
-from tests.comparison import assert_same_table, sql_of
+from tests.comparison import assert_same_table, run_sql, sql_of
 from tests.llm.corpus import DOCUMENTS, by_id, odd_documents, prose
 
 
@@ -21,14 +21,9 @@ def folder(samples):
     return str(samples / "sf0.01")
 
 
-@pytest.mark.parametrize(
-    "query", [queries.near_duplicate_documents, queries.benchmark_contamination, queries.archived_pages]
-)
+@pytest.mark.parametrize("query", list(filter(sql_of, JOBS)))
 def test_query_matches_its_statement(spark, folder, query):
-    with duckdb.connect() as database:
-        for name in ("documents", "benchmark", "pages"):
-            database.execute(f"CREATE VIEW {name} AS FROM read_parquet('{folder}/{name}.parquet')")
-        assert_same_table(query(spark, folder).toArrow(), database.sql(sql_of(query)).to_arrow_table())
+    assert_same_table(query(spark, folder).toArrow(), run_sql(folder, sql_of(query)))
 
 
 def test_quality_on_held_out_documents(spark, folder):
@@ -56,7 +51,7 @@ def test_every_row_gets_a_result(spark, folder, query, source, columns):
     assert sorted(by_id(result)) == sorted(pq.read_table(f"{folder}/{source}.parquet")[0].to_pylist())
 
 
-@pytest.mark.parametrize("query", [queries.source_mix, queries.rendered_conversations])
+@pytest.mark.parametrize("query", [queries.source_mix, queries.rendered_conversations, queries.infilled_documents])
 def test_plans_have_no_python_no_cross_join_and_no_single_task(spark, folder, capsys, query):
     query(spark, folder).explain()
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop|SinglePartition", capsys.readouterr().out)
