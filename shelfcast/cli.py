@@ -10,7 +10,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.errors import SettingsError, ShelfcastError
-from shelfcast.operators.daily import clean_sales
+from shelfcast.operators import drift
+from shelfcast.operators.daily import TimeSplit, clean_sales
 from shelfcast.operators.profiling import fact_control_totals
 from shelfcast.plans import dashboard
 from shelfcast.plans import warehouse as tables
@@ -87,7 +88,10 @@ def _parser() -> argparse.ArgumentParser:
     add("append", _append)
 
     nightly = add("nightly", _nightly)
-    nightly.add_argument("night", type=datetime.date.fromisoformat, help="the last date of arrivals to take in")
+    nightly.add_argument("night", type=datetime.date.fromisoformat, help="the sales day to plan after")
+
+    monitor = add("drift", _drift)
+    monitor.add_argument("--limit", type=float, default=drift.RETRAIN_PSI, help="the index above which to warn")
 
     stream = add("stream", _stream)
     stream.add_argument("job", choices=STREAM_JOBS)
@@ -151,15 +155,23 @@ def _nightly(arguments: argparse.Namespace) -> None:
             raise SettingsError(f"the nightly replan needs inputs.{name}")
         return read_table(spark, getattr(settings.inputs, name))
 
-    required = map(outside, ("daily_sales", "corrections", "stock_book"))
+    required = map(outside, ("daily_sales", "corrections", "stock_book", "policies"))
     optional = {name: outside(name) for name in ("stock_counts", "store_orders") if getattr(settings.inputs, name)}
     feeds = Feeds(*required, warehouse.calendar_dimension(), **optional)
     job = NightlyReplan(spark, f"{settings.paths.processed}/nightly", feeds, settings)
-    if job.last_night():
-        job.run_night(arguments.night)
-        warehouse.report(nightly_plan=job.plan())
-    else:
-        job.set_up(arguments.night, outside("policies"))
+    job.run_night(arguments.night)
+    warehouse.report(nightly_plan=job.plan(arguments.night))
+
+
+def _drift(arguments: argparse.Namespace) -> None:
+    """Report how far the newest stored features have moved from the training period, and warn if it is too far."""
+    warehouse = _warehouse(arguments)
+    rows, settings = warehouse.read(tables.FEATURES), warehouse.settings
+    split = TimeSplit.of(rows, settings.forecast)
+    indices = drift.feature_drift(rows, drift.monitored_inputs(settings.features), split)
+    warehouse.report(feature_drift=indices.orderBy("psi", ascending=False))
+    for row in indices.where(indices.psi > arguments.limit).collect():
+        logger.warning("%s has drifted (psi %.2f); consider training the model again", row.feature, row.psi)
 
 
 def _stream(arguments: argparse.Namespace) -> None:

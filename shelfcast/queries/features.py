@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.operators import calendar, codes, cutoff, daily, features
+from shelfcast.operators import calendar, codes, cutoff, daily, drift, features
 from shelfcast.operators.daily import TimeSplit
 from shelfcast.operators.day_sets import by_series
 from shelfcast.queries.dataset import Dataset
@@ -70,3 +70,11 @@ def asof_last_price(spark: SparkSession, data_dir: str, settings: Settings = Set
     """Each series' last known price at the training cutoff, as the price inputs of a forecast."""
     feed = Dataset(spark, data_dir).read("daily_units")
     return cutoff.asof_last_price(TimeSplit.of(feed, settings.forecast).train(feed))
+
+
+def monitor_feature_drift(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
+    """How far each demand and price input of the newest days lies from its distribution in training."""
+    sales = Dataset(spark, data_dir).sales_by_series("sell_price")
+    windowed = features.add_price_features(features.add_demand_features(sales, settings.features))
+    rows = features.drop_warmup_rows(windowed, settings.features)
+    return drift.feature_drift(rows, drift.monitored_inputs(settings.features), TimeSplit.of(rows, settings.forecast))

@@ -1,7 +1,15 @@
 """The results of the feature queries, in DuckDB SQL."""
 
 from shelfcast.queries.loading_sql import CALENDAR_DIMENSION
-from shelfcast.queries.shared_sql import DEMAND_FEATURES, IN_DATE_ORDER, LAST_DATE, PAST_WARMUP, SALES, before
+from shelfcast.queries.shared_sql import (
+    DEMAND_FEATURES,
+    IN_DATE_ORDER,
+    LAST_DATE,
+    PAST_WARMUP,
+    SALES,
+    before,
+    half_even,
+)
 
 _IDS = ("item_id", "store_id", "state_id", "cat_id", "dept_id")
 
@@ -113,3 +121,30 @@ FROM (
     FROM history GROUP BY item_id, store_id
 )
 """
+
+MONITOR_FEATURE_DRIFT = f"""
+WITH aged AS (SELECT *, max(date) OVER () - date AS age FROM ({FEATURE_ROWS})),
+cells AS MATERIALIZED (
+    SELECT feature, age >= 56 AS is_train, {half_even("cell", 6)} AS value
+    FROM (SELECT age, COLUMNS('^(lag_|rolling_|units_sold_|price_|sell_price)') FROM aged WHERE age >= 56 OR age < 28)
+    UNPIVOT (cell FOR feature IN (COLUMNS(* EXCLUDE (age))))
+),
+deciles AS (
+    SELECT feature, len(sorted) AS train_rows, recent_rows,
+        list_distinct([sorted[(k * len(sorted) + 9) // 10] FOR k IN range(1, 10)]) AS cuts
+    FROM (
+        SELECT feature, list_sort(list(value) FILTER (is_train)) AS sorted,
+            count(*) FILTER (NOT is_train) AS recent_rows
+        FROM cells GROUP BY feature
+    )
+),
+bins AS (
+    SELECT feature, train_rows, recent_rows, len(cuts) + 1 AS n_bins, len([c FOR c IN cuts IF c < value]) AS bin,
+        greatest(count(*) FILTER (is_train) / train_rows, 0.0001) AS t,
+        greatest(count(*) FILTER (NOT is_train) / recent_rows, 0.0001) AS r
+    FROM cells JOIN deciles USING (feature) WHERE train_rows > 0 AND recent_rows > 0
+    GROUP BY feature, train_rows, recent_rows, n_bins, bin
+)
+SELECT feature, train_rows, recent_rows, n_bins::INTEGER AS n_bins, sum((r - t) * ln(r / t)) AS psi
+FROM bins GROUP BY ALL
+"""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.operators import forecasts, ledger, orders, policy, policy_trials, stock_reports
+from shelfcast.operators import forecasts, ledger, orders, policy, policy_trials, stock_reports, transfers
 from shelfcast.queries.baselines import moving_average_forecast
 from shelfcast.queries.dataset import Dataset
 from shelfcast.schemas import BOOSTED, REORDER_PARAMETERS, SERIES
@@ -77,6 +77,13 @@ def purchase_order_plan(spark: SparkSession, data_dir: str, settings: Settings =
     return orders.purchase_order_plan(book, policies, feed, settings.policy.lead_time_days)
 
 
+def plan_store_transfers(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
+    """Where each order is to come from: other stores' excess of the item first, and a purchase for the rest."""
+    book, policies = map(Dataset(spark, data_dir).read, ("stock_days", "stock_policies"))
+    positions = orders.booked_positions(book, settings.policy.lead_time_days)
+    return transfers.allocate_transfers(transfers.needs_and_offers(positions, policies))
+
+
 def merge_policy_refresh(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """A stored copy of the policies in force, after levels from the tree forecast are merged into it."""
     data, table = Dataset(spark, data_dir), SnapshotTable(spark, new_folder(spark, "policies"))

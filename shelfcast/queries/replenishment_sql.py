@@ -114,6 +114,29 @@ ASOF LEFT JOIN (FROM sales WHERE sell_price IS NOT NULL) s
     ON s.item_id = n.item_id AND s.store_id = n.store_id AND s.date <= n.stock_date
 """
 
+PLAN_STORE_TRANSFERS = f"""
+WITH amounts AS MATERIALIZED (
+    SELECT item_id, store_id, order_qty::DECIMAL(38, 4) AS need,
+        (closing_inventory - greatest(order_up_to, reorder_point))::DECIMAL(38, 4) AS offer
+    FROM ({PURCHASE_ORDER_PLAN}) JOIN stock_policies USING (item_id, store_id)
+),
+needs AS (
+    SELECT item_id, store_id, sum(need) OVER (PARTITION BY item_id ORDER BY need DESC, store_id) AS high,
+        high - need AS low
+    FROM amounts WHERE need > 0
+),
+origins AS (
+    SELECT item_id, store_id, sum(offer) OVER (PARTITION BY item_id ORDER BY offer DESC, store_id) AS high,
+        high - offer AS low
+    FROM amounts WHERE offer > 0
+    UNION ALL SELECT item_id, NULL, sum(need), sum(greatest(offer, 0)) FROM amounts GROUP BY item_id
+)
+SELECT item_id, n.store_id, (row_number() OVER (PARTITION BY item_id, n.store_id ORDER BY o.low))::INTEGER AS leg,
+    if(o.store_id IS NULL, 'purchase', 'transfer') AS source, o.store_id AS from_store_id,
+    (least(n.high, o.high) - greatest(n.low, o.low))::DOUBLE AS quantity
+FROM needs n JOIN origins o USING (item_id) WHERE least(n.high, o.high) > greatest(n.low, o.low)
+"""
+
 MERGE_POLICY_REFRESH = f"""
 WITH {SALES}, {BOOSTED_FORECAST}, {COMPUTED_POLICIES}
 SELECT item_id, store_id,

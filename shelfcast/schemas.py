@@ -22,6 +22,7 @@ SEASONAL_NAIVE = "seasonal_naive"
 FACT_COLUMNS = [*ID_COLUMNS, "date", "d", "wm_yr_wk", "units_sold", "sell_price", "revenue_estimate"]
 FORECAST_COLUMNS = [*SERIES_FORECAST_DAY, "predicted_units", "model_name", "train_cutoff"]
 
+TABLE_PROFILE = "table_name string, column_name string, row_count bigint, column_count int, null_count bigint"
 DAILY_SALES = (
     "item_id string, store_id string, state_id string, cat_id string, dept_id string, "
     "date date, units_sold bigint, sell_price double"
@@ -57,4 +58,3 @@ STORE_ORDER = (
     "order_id bigint, item_id string, store_id string, date date, quantity double, due_date date, "
     "booked_at timestamp_ntz"
 )
-PLANNED_ORDER = "item_id string, store_id string, order_date date, order_qty double, due_date date"

@@ -188,6 +188,16 @@ class PolicySettings:
         _require_at_least(self, 0, "service_level_z", "coverage_days", "initial_inventory", "history_days")
 
 
+@dataclass(frozen=True)
+class NightlySettings:
+    """A replay of the nightly replan over stored tables covers their last ``nights`` sales days."""
+
+    nights: int = 3
+
+    def __post_init__(self) -> None:
+        _require_at_least(self, 1, "nights")
+
+
 @dataclass(frozen=True)
 class Settings:
     """Everything that a settings file can hold."""
@@ -201,6 +211,7 @@ class Settings:
     model: ModelSettings = ModelSettings()
     quick_model: QuickModelSettings = QuickModelSettings()
     policy: PolicySettings = PolicySettings()
+    nightly: NightlySettings = NightlySettings()
     tables: TableSettings = TableSettings()
 
     def without_boosting(self) -> "Settings":

@@ -121,6 +121,34 @@ class TestAccuracy:
             ("rmse", "n", 1.5, 1),
         ]
 
+    def test_the_views_read_back_from_the_reports(self, run):
+        """A runs out on one of two days. B ends both above twice its level, with 15 days of supply and then 30."""
+        book = [booked("A", 1, 5, 1, 0, 4), booked("A", 2, 4, 6, 9, 0)]
+        book += [booked(' "B", é ', 1, 32, 2, 0, 30), booked(' "B", é ', 2, 30, 0, 0, 30)]
+        errors = ["rmse", "mae", "mape", "bias", "n_obs"]
+        kpis = ["service_level_pct", "stockout_days", "overstock_days", "avg_days_of_supply"]
+        risks = ["risk_rank", "stockout_days", "stockout_rate_pct", "avg_closing_inv"]
+        accuracy = [
+            ("models", "m", "all", errors, [1.5, 1.25, 41.67, 0.25, 4]),
+            ("models", "n", "all", errors, [1.5, 1.5, None, 1.5, 1]),
+            ("categories", "m", "X", errors, [1.5811, 1.5, 25]),
+            ("categories", "m", "Y", errors, [0, 0, 0]),
+            ("categories", "n", "X", errors, [1.5, 1.5, None]),
+        ]
+        stock = [
+            ("kpis", "all", "all", kpis, [75, 1, 2, (4 + 0 + 15 + 30) / 4]),
+            ("risk", "A", "S", risks, [1, 1, 50, 2]),
+            ("risk", ' "B", é ', "S", risks, [2, 0, 0, 30]),
+        ]
+        best = {("models", "n", "rmse"), *[("models", "m", metric) for metric in errors[:3]]}
+        served = run("serve_report_views", stock_days=book, stock_policies=[policy(' "B", é ', 4, 10)], **self.TABLES)
+        assert served == sorted(
+            (run_name, section, subject, detail, metric, value, (section, subject, metric) in best)
+            for run_name, reports in (("full", accuracy + stock), ("no_stock", accuracy))
+            for section, subject, detail, metrics, values in reports
+            for metric, value in zip(metrics, values)
+        )
+
     def test_equal_misses_go_by_item(self, run):
         columns, where = "miss_rank item_id error sq_error pct_error", "model_name = 'm' and store_id = 'S'"
         expected = [(1, "A", 2, 4, None), (2, "B", -2, 4, 100), (3, "A", 1, 1, 25)]
@@ -426,3 +454,14 @@ class TestInputChecks:
         sales = [sold("A", 1, None), sold("A", 1, None), sold("A", 2, 0, price=1.0)]
         profile = run("profile_table", where="null_count > 0 or column_name = 'date'", daily_units=sales)
         assert profile == [("date", 3, 8, 0), ("sell_price", 3, 8, 2), ("units_sold", 3, 8, 2)]
+
+
+def test_a_store_offers_what_it_holds_above_both_its_levels_and_an_open_order_is_no_need(run):
+    stores = {"low": (1, 0, 4, 10), "ordered": (0, 5, 4, 10), "full": (14, 0, 4, 10), "odd": (14, 0, 12, 10)}
+    book = [("A", store, day(1), 0, 0, ordered, stock) for store, (stock, ordered, _, _) in stores.items()]
+    levels = [("A", store, 1, 0, point, up_to, None) for store, (_, _, point, up_to) in stores.items()]
+    assert run("plan_store_transfers", stock_days=book, stock_policies=levels) == [
+        ("A", "low", 1, "transfer", "full", 4),
+        ("A", "low", 2, "transfer", "odd", 2),
+        ("A", "low", 3, "purchase", None, 3),
+    ]
