@@ -21,3 +21,8 @@ def map_concurrently(
             return [future.result() for future in futures]
         finally:
             pool.shutdown(cancel_futures=True)
+
+
+def run_concurrently(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """The results of several different jobs, as in ``map_concurrently``."""
+    return map_concurrently(spark, lambda job: job(), jobs)

@@ -1,9 +1,9 @@
 """Summaries that describe a table: its shape, its keys and its distributions."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import one_row_each, quoted
@@ -23,26 +23,51 @@ def union_by_table(summaries: Mapping[str, DataFrame]) -> DataFrame:
 
 def profile_table(table: DataFrame) -> DataFrame:
     """The table's shape beside the nulls of each column. Day columns are counted, but neither listed nor read."""
-    listed = [name for name in table.columns if not name.startswith(DAY_PREFIX)]
-    nulls = F.array(*[F.count_if(F.col(quoted(name)).isNull()) for name in listed])
-    totals = table.agg(F.count("*").alias("row_count"), nulls.alias("nulls"))
+    listed = _listed_columns(table)
     per_column = {name: F.col("nulls")[index] for index, name in enumerate(listed)}
-    return totals.select("row_count", one_row_each(per_column, "column_name", "null_count")).select(
-        "column_name", "row_count", F.lit(len(table.columns)).alias("column_count"), "null_count"
+    return (
+        table.agg(*_profile_totals(listed))
+        .select("row_count", one_row_each(per_column, "column_name", "null_count"))
+        .select("column_name", "row_count", F.lit(len(table.columns)).alias("column_count"), "null_count")
     )
 
 
+def profile_during(table: DataFrame, write: Callable[[DataFrame], object]) -> list[dict[str, object]]:
+    """Have ``write`` store the table, and give the rows of ``profile_table`` as counted on the way."""
+    listed, seen = _listed_columns(table), Observation()
+    write(table.observe(seen, *_profile_totals(listed)))
+    totals = seen.get
+    shape = {"row_count": totals["row_count"], "column_count": len(table.columns)}
+    return [{"column_name": name, **shape, "null_count": nulls} for name, nulls in zip(listed, totals["nulls"])]
+
+
+def _listed_columns(table: DataFrame) -> list[str]:
+    return [name for name in table.columns if not name.startswith(DAY_PREFIX)]
+
+
+def _profile_totals(names: Sequence[str]) -> list[Column]:
+    nulls = F.array(*[F.count_if(F.col(quoted(name)).isNull()) for name in names])
+    return [F.count("*").alias("row_count"), nulls.alias("nulls")]
+
+
+def panel_extent(date: str = "date") -> list[Column]:
+    """Aggregates: the number of rows, and their first and last date."""
+    return [F.count("*").alias("row_count"), F.min(date).alias("first_date"), F.max(date).alias("last_date")]
+
+
+def assortment_size() -> list[Column]:
+    """Aggregates: the numbers of distinct items and stores."""
+    return [F.count_distinct("item_id").alias("item_count"), F.count_distinct("store_id").alias("store_count")]
+
+
 def panel_summary(rows: DataFrame, date: str = "date") -> DataFrame:
     """One row: how many rows, items and stores there are, and the first and last date."""
-    series = rows.groupBy(*SERIES).agg(
-        F.count("*").alias("row_count"), F.min(date).alias("first_date"), F.max(date).alias("last_date")
-    )
+    series = rows.groupBy(*SERIES).agg(*panel_extent(date))
     return series.agg(
         zero_if_null(F.sum("row_count")).alias("row_count"),
         F.min("first_date").alias("first_date"),
         F.max("last_date").alias("last_date"),
-        F.count_distinct("item_id").alias("item_count"),
-        F.count_distinct("store_id").alias("store_count"),
+        *assortment_size(),
     )
 
 

@@ -4,10 +4,12 @@ Each reads what earlier stages stored, overwrites its own outputs and returns th
 any stage can be run alone or run again.
 """
 
+from functools import partial
+
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from shelfcast.concurrency import map_concurrently
+from shelfcast.concurrency import map_concurrently, run_concurrently
 from shelfcast.models.boosting import DemandModel, as_forecast
 from shelfcast.operators import accuracy, stock_reports
 from shelfcast.operators.baselines import validation_forecasts
@@ -17,37 +19,62 @@ from shelfcast.operators.features import drop_warmup_rows, feature_table, is_war
 from shelfcast.operators.forecasts import forecast_summary, join_actuals, of_model, preferred_model
 from shelfcast.operators.ledger import inventory_ledger
 from shelfcast.operators.policy import reorder_parameters
-from shelfcast.operators.profiling import panel_summary, profile_table, union_by_table
+from shelfcast.operators.profiling import assortment_size, panel_extent, profile_during
 from shelfcast.operators.upserts import upsert_actuals
 from shelfcast.operators.wide import DayAxis, daily_fact, days_after, last_n_days, later_actuals
 from shelfcast.plans import warehouse as tables
-from shelfcast.plans.warehouse import Warehouse
+from shelfcast.plans.warehouse import Table, Warehouse
+from shelfcast.schemas import TABLE_PROFILE
 from shelfcast.sources import raw
+from shelfcast.sources.tables import literal_table
 
 Figures = dict[str, object]
 
 
 def ingest(warehouse: Warehouse) -> Figures:
-    """Store the raw files as typed tables, cut to the scope, and profile them. Prices are scoped by store only."""
+    """Store the raw files as typed tables, cut to the scope, and profile them. Prices are scoped by store only.
+
+    All headers are checked before any table is overwritten. Each file is then parsed once, and profiled on its way.
+    """
     spark, raw_files, scope = warehouse.spark, warehouse.settings.raw, warehouse.settings.scope
+    readers = (raw.read_calendar, raw.read_sales, raw.read_prices)
+    calendar, sales, prices = map_concurrently(spark, lambda read: read(spark, raw_files), readers)
     sources = {
-        tables.CALENDAR: raw.read_calendar(spark, raw_files),
-        tables.WIDE_SALES: scope_filter(raw.read_sales(spark, raw_files), scope.store, scope.category),
-        tables.PRICES: scope_filter(raw.read_prices(spark, raw_files), scope.store),
+        tables.CALENDAR: calendar,
+        tables.WIDE_SALES: scope_filter(sales, scope.store, scope.category),
+        tables.PRICES: scope_filter(prices, scope.store),
     }
-    stored = map_concurrently(spark, lambda table: warehouse.write(table, sources[table]), sources)
-    profiles = {table.name: profile_table(rows) for table, rows in zip(sources, stored, strict=True)}
-    profile = warehouse.write(tables.INGEST_PROFILE, union_by_table(profiles))
-    return {f"{row.table_name}_rows": row.row_count for row in profile.collect()}
+
+    def store(table: Table) -> list[Figures]:
+        columns = profile_during(sources[table], partial(warehouse.write, table))
+        return [{"table_name": table.name, **column} for column in columns]
+
+    profile = [column for columns in map_concurrently(spark, store, sources) for column in columns]
+    warehouse.write(tables.INGEST_PROFILE, literal_table(spark, profile, TABLE_PROFILE))
+    return {f"{column['table_name']}_rows": column["row_count"] for column in profile}
 
 
 def reshape(warehouse: Warehouse) -> Figures:
-    """Build the calendar dimension, and turn the wide sales into the daily fact."""
-    wide, calendar, prices = (warehouse.read(table) for table in (tables.WIDE_SALES, tables.CALENDAR, tables.PRICES))
-    warehouse.write(tables.CALENDAR_DIMENSION, calendar_dimension(calendar))
-    axis = DayAxis.of(calendar, last_n_days(wide, warehouse.settings.scope.last_days))
-    fact = warehouse.write(tables.DAILY_FACT, daily_fact(wide, axis, prices, ordered=True))
-    return panel_summary(fact).first().asDict()
+    """Build the calendar dimension, and turn the wide sales into the daily fact.
+
+    The fact is not read back. Its rows are counted as they are written, and its items and stores on the wide table.
+    """
+    spark, inputs = warehouse.spark, (tables.WIDE_SALES, tables.CALENDAR, tables.PRICES)
+    wide, calendar, prices = map_concurrently(spark, warehouse.read, inputs)
+
+    def store_fact() -> Figures:
+        axis, written = DayAxis.of(calendar, last_n_days(wide, warehouse.settings.scope.last_days)), Observation()
+        fact = daily_fact(wide, axis, prices, ordered=True)
+        warehouse.write(tables.DAILY_FACT, fact.observe(written, *panel_extent()))
+        return written.get
+
+    extent, assortment, _ = run_concurrently(
+        spark,
+        store_fact,
+        lambda: wide.agg(*assortment_size()).first().asDict(),
+        lambda: warehouse.write(tables.CALENDAR_DIMENSION, calendar_dimension(calendar)),
+    )
+    return extent | (assortment if extent["row_count"] else dict.fromkeys(assortment, 0))
 
 
 def features(warehouse: Warehouse) -> Figures:

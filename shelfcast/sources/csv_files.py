@@ -1,12 +1,13 @@
 """Headed CSV that keeps text exactly: no trimming, quotes doubled, and only empty text read as null."""
 
+import csv
+from collections import Counter
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from shelfcast.errors import MissingInputError
-from shelfcast.functions.columns import quoted
 from shelfcast.sources import files
 from shelfcast.sources.tables import require_columns
 
@@ -18,24 +19,32 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.mode("overwrite").options(**_DIALECT).csv(path)
 
 
+def read_header(spark: SparkSession, path: str) -> list[str]:
+    """The column names of a file or folder, from one line of text. No name may be empty or come twice."""
+    if not files.exists(spark, path):
+        raise MissingInputError(f"required file {path} does not exist")
+    line = spark.read.text(path).where("trim(value) != ''").first()
+    names = next(csv.reader([line.value])) if line else []
+    if unclear := [name for name, count in Counter(map(str.lower, names)).items() if count > 1 or not name]:
+        raise MissingInputError(f"{path} has empty or repeated column names: {', '.join(map(repr, unclear))}")
+    return names
+
+
 def read_csv(
-    spark: SparkSession, path: str, type_of: Callable[[str], str], required: Iterable[str], multiline: bool = False
+    spark: SparkSession, path: str, type_of: Callable[[str], DataType], required: Iterable[str], multiline: bool = False
 ) -> DataFrame:
-    """Read a file or folder, typing each column by its name in the header.
+    """Read a file or folder, plain or compressed, typing each column by its name in the header.
 
     Nothing is inferred, so the data is read once. A value that does not fit its type fails the read, and so
     does a part whose header differs from that of the other parts.
     """
-    if not files.exists(spark, path):
-        raise MissingInputError(f"required file {path} does not exist")
-    header = spark.read.options(**_DIALECT).csv(path).columns
+    header = read_header(spark, path)
     require_columns(header, required, path)
-    schema = ", ".join(f"{quoted(name)} {type_of(name)}" for name in header)
     reader = spark.read.options(**_DIALECT, multiLine=multiline, mode="FAILFAST", enforceSchema=False)
-    return reader.schema(schema).csv(path)
+    return reader.schema(StructType([StructField(name, type_of(name)) for name in header])).csv(path)
 
 
 def read_report(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read back the columns of ``schema`` from a report written by ``write_csv``."""
-    types = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
-    return read_csv(spark, path, lambda name: types.get(name, "string"), types, multiline=True).select(*types)
+    types = {field.name: field.dataType for field in StructType.fromDDL(schema)}
+    return read_csv(spark, path, lambda name: types.get(name, StringType()), types, multiline=True).select(*types)

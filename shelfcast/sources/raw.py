@@ -1,6 +1,7 @@
 """The raw exports: calendar, wide sales, weekly prices and the optional later sales file."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DataType, DateType, DoubleType, IntegerType, LongType, StringType
 
 from shelfcast.schemas import DAY_PREFIX, PRICE_KEY, SNAP_PREFIX, WIDE_ID_COLUMNS
 from shelfcast.settings import RawFiles
@@ -8,7 +9,7 @@ from shelfcast.sources import files
 from shelfcast.sources.csv_files import read_csv
 from shelfcast.sources.tables import empty_table, read_table, require_columns
 
-_NAMED_TYPES = {"date": "date", "wm_yr_wk": "bigint", "sell_price": "double"}
+_NAMED_TYPES = {"date": DateType(), "wm_yr_wk": LongType(), "sell_price": DoubleType()}
 
 
 def read_calendar(spark: SparkSession, raw: RawFiles) -> DataFrame:
@@ -40,5 +41,5 @@ def _read(spark: SparkSession, raw: RawFiles, name: str, required: list[str]) ->
     return table
 
 
-def _column_type(name: str) -> str:
-    return "int" if name.startswith((DAY_PREFIX, SNAP_PREFIX)) else _NAMED_TYPES.get(name, "string")
+def _column_type(name: str) -> DataType:
+    return IntegerType() if name.startswith((DAY_PREFIX, SNAP_PREFIX)) else _NAMED_TYPES.get(name, StringType())

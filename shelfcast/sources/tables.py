@@ -1,12 +1,13 @@
 """Plain Parquet tables."""
 
 import secrets
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.errors import MissingInputError
+from shelfcast.functions.columns import constant_array
 from shelfcast.sources import files
 
 # Columns that mean a calendar day, though other tools often store them as timestamps or text.
@@ -38,6 +39,11 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema).where(F.lit(False))
 
 
+def literal_table(spark: SparkSession, rows: Sequence[Mapping[str, object]], schema: str) -> DataFrame:
+    """A few rows as part of the plan, so that using them takes one task and no Python worker."""
+    return spark.range(1, numPartitions=1).select(F.inline(constant_array(rows, f"struct<{schema}>")))
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Overwrite a table and return what it then holds."""
     rows.write.mode("overwrite").parquet(path)

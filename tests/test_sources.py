@@ -1,4 +1,5 @@
 import datetime
+import gzip
 import shutil
 from types import SimpleNamespace
 
@@ -39,6 +40,25 @@ class TestRawFiles:
         with pytest.raises(MissingInputError, match="sell_price$"):
             self.prices(spark, tmp_path, "store_id,item_id,wm_yr_wk,price\nS,A,1,2\n")
 
+    def test_a_header_may_be_quoted_and_follow_a_byte_order_mark_and_blank_lines(self, spark, tmp_path):
+        prices = self.prices(spark, tmp_path, '\ufeff\n \n"a ""note"", too",store_id,"item_id",wm_yr_wk,sell_price\n')
+        assert (prices.columns[:3], prices.collect()) == (['a "note", too', "store_id", "item_id"], [])
+
+    @pytest.mark.parametrize("further", ["Sell_Price", ""])
+    def test_a_repeated_or_empty_column_name_is_refused(self, spark, tmp_path, further):
+        with pytest.raises(MissingInputError, match=f"repeated column names: '{further.lower()}'"):
+            self.prices(spark, tmp_path, f"store_id,item_id,wm_yr_wk,sell_price,{further}\n")
+
+    def test_an_empty_file_lacks_all_columns(self, spark, tmp_path):
+        with pytest.raises(MissingInputError, match="item_id, sell_price, store_id, wm_yr_wk"):
+            self.prices(spark, tmp_path, "")
+
+    def test_a_compressed_export_with_shuffled_days(self, spark, tmp_path):
+        text = "d_2,id,item_id,dept_id,d_1,cat_id,store_id,state_id\n-4,x,A,D,,C,S,N\n"
+        (tmp_path / "sales.csv.gz").write_bytes(gzip.compress(text.encode()))
+        wide = raw.read_sales(spark, RawFiles(str(tmp_path), sales="sales.csv.gz"))
+        assert tuples(wide, "item_id", "d_1", "d_2") == [("A", None, -4)]
+
     def test_mistyped_value_fails_the_read(self, spark, tmp_path):
         with pytest.raises(SPARK_ERRORS):
             self.prices(spark, tmp_path, "store_id,item_id,wm_yr_wk,sell_price\nS,A,1,two\n").collect()

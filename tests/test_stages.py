@@ -11,6 +11,7 @@ import pytest
 
 from shelfcast.cli import main
 from shelfcast.models.boosting import DemandModel
+from shelfcast.operators.profiling import profile_table, union_by_table
 from shelfcast.plans import dashboard
 from shelfcast.plans import warehouse as tables
 from shelfcast.plans.runner import run_stages
@@ -146,6 +147,30 @@ def test_a_pilot_scopes_sales_by_store_and_category_and_prices_by_store(spark, c
     assert reshaped.figures == dict(row_count=20, first_date=day(141), last_date=day(150), item_count=2, store_count=1)
 
 
+def test_the_profile_taken_on_the_way_is_that_of_the_stored_tables(copy_of):
+    warehouse = copy_of()[2]
+    stored = {table.name: warehouse.read(table) for table in (tables.CALENDAR, tables.WIDE_SALES, tables.PRICES)}
+    expected = union_by_table({name: profile_table(rows) for name, rows in stored.items()})
+    assert tuples(warehouse.read(tables.INGEST_PROFILE)) == tuples(expected)
+
+
+def test_a_missing_raw_file_stops_the_ingest_before_it_overwrites_any_table(copy_of, caplog):
+    root, settings, _ = copy_of("sell_prices.csv")
+    untouched = file_times(root / "interim")
+    assert main(["run", "--settings", settings, "--stages", "ingest"]) == 1
+    assert "sell_prices.csv does not exist" in caplog.text
+    assert file_times(root / "interim") == untouched
+
+
+def test_the_drift_of_the_stored_features_is_reported_and_warned_of_above_the_limit(copy_of, caplog):
+    root, settings, _ = copy_of()
+    assert main(["drift", "--settings", settings, "--limit", "0"]) == 0
+    psi = report(root, "feature_drift").set_index("feature").psi
+    assert (len(psi), psi.is_monotonic_decreasing, psi["sell_price"]) == (17, True, 0)
+    assert "lag_1 has drifted" in caplog.text
+    assert "sell_price has drifted" not in caplog.text
+
+
 @pytest.mark.parametrize(
     ("view", "expected"),
     [
