@@ -1,5 +1,6 @@
 """What all stream jobs share."""
 
+import datetime
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,10 +70,17 @@ class DayLog(AppendTable):
         dates = distinct_dates(rows) if self.exists() else []
         if not dates:
             return by_series(rows)
-        logged = self.read(month_id={date.year * 100 + date.month for date in dates})
+        logged = self.read(month_id=set(map(_month_id, dates)))
         return unseen_days(rows, logged, date_literal(dates[0]), date_literal(dates[-1]))
 
-    def rows_of(self, series: DataFrame) -> DataFrame:
-        """All logged rows of the series in a stored table. Only their buckets are read."""
+    def rows_of(self, series: DataFrame, since: datetime.date | None = None) -> DataFrame:
+        """The rows of the series in a stored table, from ``since`` on. Only their buckets and months are read."""
+        first = since or datetime.date.min
         buckets = {row[0] for row in series.select(self._bucket).distinct().collect()}
-        return self.read(**{self._bucket_name: buckets}).join(broadcast_if_small(series), SERIES, "left_semi")
+        months = range(_month_id(first), _month_id(datetime.date.max) + 1)
+        rows = self.read(month_id=months, **{self._bucket_name: buckets}).where(F.col("date") >= date_literal(first))
+        return rows.join(broadcast_if_small(series.select(*SERIES)), SERIES, "left_semi")
+
+
+def _month_id(date: datetime.date) -> int:
+    return date.year * 100 + date.month

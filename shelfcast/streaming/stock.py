@@ -1,9 +1,10 @@
 """Streams that keep stock balances and alerts current."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast import schemas
+from shelfcast.functions.columns import record
 from shelfcast.functions.numeric import round_half_even, zero_if_null
 from shelfcast.functions.replay import BALANCE_TYPE, closing_balance, demand_days, opening_balance
 from shelfcast.operators.daily import reported_sales
@@ -13,16 +14,20 @@ from shelfcast.operators.stock_reports import stock_alerts
 from shelfcast.schemas import SERIES
 from shelfcast.settings import PolicySettings, TableSettings
 from shelfcast.sources.scratch import materialize
-from shelfcast.sources.versioned import MergeTable
+from shelfcast.sources.versioned import MergeTable, by_month
 from shelfcast.streaming.job import DayLog, StreamJob
 
+# Where a series stands after some day. All three are null for one that has yet to start.
+_STATE = {"as_of_date": "date", "total_days": "bigint", "balance": BALANCE_TYPE}
+
 
 class StockBalance(StreamJob):
     """Each series' running stock, open order and stockout count under its policy.
 
     New days carry on from the stored balance. A late day changes every order after it, so its series, and only
-    that one, is replayed from the log of all days delivered. A series without a policy is stored without a balance,
-    and is replayed in the same way once it has one.
+    that one, is replayed from the log of all days delivered. The state in which a series enters each month is stored
+    too, so a replay starts with the month of the late day, however long the history is. A series without a policy is
+    stored without a balance, and is replayed from its first day once it has one.
     """
 
     input_schema = schemas.DAILY_UNITS
@@ -40,44 +45,76 @@ class StockBalance(StreamJob):
         self.lead_time = F.lit(settings.lead_time_days)
         self.sales = DayLog(spark, f"{folder}/sales", tables)
         self.balances = MergeTable(spark, f"{folder}/balances", SERIES, max_layers=tables.max_layers)
+        monthly = [*SERIES, "month"]
+        self.openings = MergeTable(spark, f"{folder}/openings", monthly, by_month("month"), tables.max_layers)
 
     def apply(self, batch: DataFrame, version: int) -> None:
         if self.balances.has(version):
             return
         arrived = self.sales.append(self.sales.first_deliveries(reported_sales(batch)), version)
-        series = self._days_to_trade(arrived).join(shuffled(self.policies), SERIES, "left")
-        days = F.col("days")
-        balance = closing_balance(F.coalesce("balance", opening_balance()), days, self.lead_time)
-        balances = series.select(
-            *SERIES,
-            F.array_max("days.date").alias("as_of_date"),
-            (F.col("total_days") + F.size(days)).alias("total_days"),
-            F.when(F.col("reorder_point").isNotNull(), balance).alias("balance"),
-        )
-        self.balances.upsert(balances, version)
+        series = self._months_to_trade(arrived).join(shuffled(self.policies), SERIES, "left")
+        traded = materialize(series.select(*SERIES, "months.month", self._states().alias("states")), "states")
+        months = traded.select(*SERIES, F.inline(F.arrays_zip("month", "states"))).select(*SERIES, "month", "states.*")
+        # A month that the batch only continues was opened by an earlier one.
+        is_opening = F.col("as_of_date").isNull() | (F.col("as_of_date") < F.col("month"))
+        self.openings.upsert(months.where(is_opening).dropna(subset=["month", "balance"]), version)
+        latest = traded.select(*SERIES, F.element_at("states", -1).alias("state"))
+        self.balances.upsert(latest.select(*SERIES, "state.*"), version)
 
     def result(self) -> DataFrame:
         shown = [round_half_even(F.col("balance")[name], 2).alias(name) for name in ("closing_inventory", "on_order")]
         counts = ["total_days", "balance.stockout_days", "balance.orders_placed"]
         return self.balances.read().where("balance is not null").select(*SERIES, "as_of_date", *shown, *counts)
 
-    def _days_to_trade(self, arrived: DataFrame) -> DataFrame:
-        """Per series in the batch, the ``days`` to go through and the ``balance`` to start from, null for afresh."""
-        days = demand_days(F.lit(True)).alias("days")
-        afresh = {"total_days": F.lit(0).cast("bigint"), "balance": F.lit(None).cast(BALANCE_TYPE)}
+    def _states(self) -> Column:
+        """A series' state before each of its ``months``, and after the last."""
+        has_policy = F.col("reorder_point").isNotNull()
+
+        def trade(states: Column, month: Column) -> Column:
+            before = F.element_at(states, -1)
+            after = record(
+                as_of_date=F.element_at(month.days, -1).date,
+                total_days=before.total_days + F.size(month.days),
+                balance=F.when(has_policy, closing_balance(before.balance, month.days, self.lead_time)),
+            )
+            return F.concat(states, F.array(after))
+
+        balance = F.when(has_policy, F.coalesce("balance", opening_balance()))
+        start = record(as_of_date=F.col("as_of_date"), total_days=zero_if_null("total_days"), balance=balance)
+        return F.aggregate("months", F.array(start), trade)
+
+    def _months_to_trade(self, arrived: DataFrame) -> DataFrame:
+        """Per series in the batch, the ``months`` to go through and the state to start from."""
         if not self.balances.exists():
-            return arrived.groupBy(*SERIES).agg(days).withColumns(afresh)
+            return _in_months(arrived).withColumns({name: F.lit(None).cast(kind) for name, kind in _STATE.items()})
         stored = self.balances.lookup(arrived.select(*SERIES).distinct())
-        series = materialize(arrived.groupBy(*SERIES).agg(days).join(shuffled(stored), SERIES, "left"), "series")
-        carries_on = (F.array_min("days.date") > F.col("as_of_date")) & F.col("balance").isNotNull()
+        series = materialize(_in_months(arrived).join(shuffled(stored), SERIES, "left"), "series")
+        first = F.col("months")[0]
+        carries_on = (first.days[0].date > F.col("as_of_date")) & F.col("balance").isNotNull()
         needs_no_log = F.col("as_of_date").isNull() | carries_on
-        late = series.where(~needs_no_log).select(*SERIES).join(shuffled(self.policies), SERIES, "left_semi")
-        replayed = self.sales.rows_of(materialize(late, "late-series"))
-        return (
-            series.where(needs_no_log)
-            .select(*SERIES, "days", zero_if_null("total_days").alias("total_days"), "balance")
-            .unionByName(replayed.groupBy(*SERIES).agg(days).withColumns(afresh))
-        )
+        late = series.where(~needs_no_log).join(shuffled(self.policies), SERIES, "left_semi")
+        since = F.when(F.col("balance").isNotNull(), first.month).alias("since")
+        late = materialize(late.select(*SERIES, since, F.col("as_of_date").alias("until")), "late-series")
+        on_time = series.where(needs_no_log)
+        return on_time if late.isEmpty() else on_time.unionByName(self._replays(late))
+
+    def _replays(self, late: DataFrame) -> DataFrame:
+        """The logged months of each series from its ``since``, or all for null, and its state before them.
+
+        That is the opening of its first stored month from then on, and so the only one that holds no later day.
+        """
+        months = F.explode(F.sequence("since", "until", F.expr("interval 1 month"))).alias("month")
+        openings = self.openings.lookup(late.select(*SERIES, months)).join(shuffled(late), SERIES)
+        starts = openings.where("as_of_date is null or as_of_date < since").select(*SERIES, *_STATE)
+        earliest = late.agg(F.min(F.struct("since"))).first()[0].since
+        days = self.sales.rows_of(late, earliest).join(shuffled(late), SERIES).where("since is null or date >= since")
+        return _in_months(days).join(shuffled(starts), SERIES, "left")
+
+
+def _in_months(sales: DataFrame) -> DataFrame:
+    """One row per series, whose ``months`` each hold their first date and their ``days``, all in order."""
+    months = sales.groupBy(*SERIES, F.trunc("date", "month").alias("month")).agg(demand_days(F.lit(True)).alias("days"))
+    return months.groupBy(*SERIES).agg(F.sort_array(F.collect_list(F.struct("month", "days"))).alias("months"))
 
 
 class StockAlerts(StreamJob):

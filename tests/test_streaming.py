@@ -1,6 +1,7 @@
 """Stream jobs give the batch result in whatever order rows come, and wherever they are stopped."""
 
 import random
+import re
 
 import pyarrow.parquet as pq
 import pytest
@@ -118,3 +119,21 @@ def test_a_series_that_gets_its_policy_later_is_replayed_from_its_first_day(spar
     assert job.result().count() == 0
     job.apply(sales(spark, A={3: 1}), 2)
     assert tuples(job.result(), "closing_inventory", "total_days") == [(5, 3)]
+
+
+def test_a_late_day_is_replayed_from_its_own_month_to_the_result_of_a_full_replay(spark, tmp_path, monkeypatch):
+    """Day 330 comes ten days late. A has sold since January, and B has nothing else in that month, November."""
+    chance, levels = random.Random(8), policy(spark, 20, 60)
+    levels = levels.union(levels.replace("A", "B", "item_id"))
+    days = {"A": range(1, 341), "B": [*range(1, 200), 330, 339]}
+    units = {item: {n: chance.randint(0, 9) for n in numbers} for item, numbers in days.items()}
+    whole, job = (StockBalance(spark, str(tmp_path / name), levels, tables=ALWAYS_COMPACT.tables) for name in "ab")
+    whole.apply(sales(spark, **units), 1)
+    late = {item: {330: sold.pop(330)} for item, sold in units.items()}
+    job.apply(sales(spark, **units), 1)
+
+    read, replayed = job.sales.rows_of, []
+    monkeypatch.setattr(job.sales, "rows_of", lambda *args: replayed.append(read(*args)) or replayed[-1])
+    job.apply(sales(spark, **late), 2)
+    assert set(re.findall(r"month_id-(\d+)", str(replayed[0].inputFiles()))) == {"202411", "202412"}
+    assert tuples(job.balances.read()) == tuples(whole.balances.read())
