@@ -3,7 +3,7 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -38,13 +38,14 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def temporary_folder(spark: SparkSession, label: str) -> str:
-    """Make a folder in the shared one, to be removed when the application or a ``working_scope`` ends."""
+def temporary_folder(spark: SparkSession, label: str, scoped: bool = True) -> str:
+    """Make a folder in the shared one, removed when the application ends or, if ``scoped``, its ``working_scope``."""
     folder = new_folder(spark, label)
     file_system, location = files.resolve(spark, folder)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
-    _made_in_scope.get([]).append(folder)
+    if scoped:
+        _made_in_scope.get([]).append(folder)
     return folder
 
 
@@ -63,12 +64,21 @@ def working_scope(spark: SparkSession) -> Iterator[None]:
             file_system.cancelDeleteOnExit(location)
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, scoped: bool = True) -> DataFrame:
     """Compute ``rows`` once into a temporary table. That cuts their lineage and gives joins their true size."""
-    spark = rows.sparkSession
-    path = f"{temporary_folder(spark, label)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, temporary_folder(rows.sparkSession, label, scoped))
+
+
+def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Store the result of ``build``, and remove all the temporary tables that it made on the way."""
+    folder = temporary_folder(spark, label)
+    with working_scope(spark):
+        return _store(build(), folder)
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
