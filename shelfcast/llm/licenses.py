@@ -1,13 +1,15 @@
-"""Finding license notices: exact phrases, and text blocks that contain most of a notice's words.
+"""Finding license notices: exact phrases, and text blocks that contain most of a notice's word pairs.
 
-Words are runs of letters and digits, with A to Z lower-cased. A text is covered by blocks of twice ``notice_words``
-that overlap by half, so every notice up to that length lies whole in some block, wherever its lines break.
+Words are runs of letters and digits, with A to Z lower-cased. Each two neighbours make a token, so that their order
+counts. A template is sought in blocks that overlap by half and are sized for it, so a notice of any length lies whole
+in some block, wherever its lines break, and the words of a short one cannot be gathered from far apart.
 
 Blocks meet templates in an exact set-similarity join (Xiao and others, 2008). Tokens are ordered by the number of
-blocks that hold them, rarest first. Length, prefix and positional filters then discard only pairs that cannot reach
-the threshold, and the rest are verified.
+documents that hold them, rarest first. Length, prefix and positional filters then discard only pairs that cannot reach
+the threshold, and the rest are verified. Where several templates claim the same words, the most specific one wins.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -15,42 +17,58 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.errors import SettingsError
 from shelfcast.functions.columns import constant_array
 from shelfcast.llm import license_notices
-from shelfcast.llm.arrays import bounds_of, owners_of, places_of, text_slices
+from shelfcast.llm.arrays import bounds_of, owners_of, ranges_of, text_slices
 from shelfcast.llm.rows import document_texts
 from shelfcast.llm.words import ALPHANUMERIC
 from shelfcast.operators.joins import shuffled
 from shelfcast.sources.scratch import materialize
 
 _SCANNED = (
-    "doc_id long, n_words long, places array<struct<first_word long, label string>>, "
-    "blocks array<struct<first_word long, tokens array<int>>>"
+    "doc_id long, n_words long, places array<struct<first_word long, label string>>, tokens array<long>, "
+    "blocks array<struct<stride long, tokens array<long>, starts array<long>>>"
 )
-_PREFIXES = "token int, template int, label string, template_tokens array<int>, needed int, template_rest int"
+_PREFIXES = (
+    "stride long, token int, template int, label string, template_tokens array<int>, needed int, template_rest int"
+)
+
+# Blocks begin at least so many words apart, and far enough for a notice that has grown by this factor.
+_LEAST_STRIDE = 8
+_GROWTH = 1.25
 
 
 @dataclass(frozen=True)
 class Notices:
-    """What to look for, as ``(label, text)``. A block matches a template if it has ``min_percent`` of its words."""
+    """What to look for, as ``(label, text)``. A block matches a template if it has ``min_percent`` of its tokens."""
 
     phrases: Sequence[tuple[str, str]] = license_notices.PHRASES
     templates: Sequence[tuple[str, str]] = license_notices.TEMPLATES
-    min_percent: int = 90
-    notice_words: int = 40
+    min_percent: int = 85
+
+
+@dataclass(frozen=True)
+class _Template:
+    """A block matches if it has the ``needed`` number of the ``tokens``. Blocks begin ``stride`` words apart."""
+
+    label: str
+    tokens: set[int]
+    needed: int
+    stride: int
 
 
 @dataclass(frozen=True)
 class _CodedNotices:
-    """The notices with every word replaced by a token, its place in ``words``."""
+    """The notices with every word as its place in ``words``, and every pair of words as its place in ``pairs``."""
 
     words: pa.Array
+    pairs: pa.Array
     phrases: list[tuple[str, list[int]]]
-    templates: list[tuple[str, list[int]]]
-    stride: int
+    templates: list[_Template]
 
     @classmethod
     def of(cls, notices: Notices) -> "_CodedNotices":
@@ -58,112 +76,164 @@ class _CodedNotices:
         words = ALPHANUMERIC.split(pa.array([text for _, text in entries], pa.string()))
         spans = pairwise(words.bounds)
         coded = [(label, words.codes[start:end].tolist()) for (label, _), (start, end) in zip(entries, spans)]
-        if not all(0 < len(tokens) <= notices.notice_words for _, tokens in coded):
-            raise ValueError(f"every phrase and template must have 1 to {notices.notice_words} words")
-        return cls(words.distinct, coded[: len(notices.phrases)], coded[len(notices.phrases) :], notices.notice_words)
+        if any(len(codes) < 1 + (number >= len(notices.phrases)) for number, (_, codes) in enumerate(coded)):
+            raise SettingsError("every phrase needs a word, and every template two")
+        pairs, templates = {}, []
+        for label, codes in coded[len(notices.phrases) :]:
+            tokens = {pairs.setdefault(_pair_key(*pair), len(pairs)) for pair in pairwise(codes)}
+            needed = max(1, math.ceil(notices.min_percent * len(tokens) / 100))
+            templates.append(_Template(label, tokens, needed, block_stride(len(codes))))
+        return cls(words.distinct, pa.array(list(pairs), pa.int64()), coded[: len(notices.phrases)], templates)
+
+
+def block_stride(template_words: int) -> int:
+    """A power of two, so that templates share their blocks. A block has twice as many tokens."""
+    return max(_LEAST_STRIDE, 2 ** math.ceil(math.log2(_GROWTH * template_words)))
 
 
 def scan_licenses(docs: DataFrame, notices: Notices = Notices()) -> DataFrame:
-    """One row per document, for its whole text.
+    """One row per document, for its whole text, however long.
 
     - ``n_words``: its words, which all positions count from 0.
     - ``places``: every ``(first_word, label)`` at which a phrase stands, in order.
-    - ``matches``: every ``(first_word, label, template, containment)`` of a block that matches a template, in order.
-      A containment of exactly the threshold matches, and a block may match several templates.
-    - ``labels``: the distinct labels of both, sorted.
-    - ``score``: 1 with a phrase, else the best containment of a match, else 0.
+    - ``matches``: every ``(first_word, last_word, label, template, containment, wins)`` of a template in a block, in
+      order. A containment of exactly the threshold matches. A match is as specific as its tokens found less those
+      missing, and ``wins`` if no more specific one claims most of its words. Tied matches all win.
+    - ``labels``: the distinct labels of the phrases and the winning matches, sorted.
+    - ``score``: 1 with a phrase, else the best containment of a winning match, else 0.
 
     Null and empty texts have no words and nothing is found in them. An empty table gives no rows.
     """
     coded = _CodedNotices.of(notices)
     scanned = materialize(_scan(document_texts(docs), coded), "blocks")
-    match = F.struct("first_word", "label", "template", "containment")
-    matches = (
-        _containment_join(scanned.select("doc_id", F.inline("blocks")), coded, notices.min_percent)
-        .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list(match)).alias("matches"))
-    )
-    found = scanned.drop("blocks").join(shuffled(matches), "doc_id", "left")
+    matches = _settle_claims(_containment_join(scanned, coded))
+    found = scanned.select("doc_id", "n_words", "places").join(shuffled(matches), "doc_id", "left")
+    winners = F.filter("matches", lambda match: match.wins)
     return found.withColumn("matches", F.coalesce("matches", F.array())).withColumns(
         {
-            "labels": F.sort_array(F.array_union("places.label", "matches.label")),
-            "score": F.greatest((F.size("places") > 0).cast("double"), F.array_max("matches.containment")),
+            "labels": F.sort_array(F.array_union("places.label", winners.label)),
+            "score": F.greatest((F.size("places") > 0).cast("double"), F.array_max(winners.containment)),
         }
     )
 
 
-def _containment_join(blocks: DataFrame, notices: _CodedNotices, min_percent: int) -> DataFrame:
-    """Every block and template with enough tokens in common. What is collected or broadcast is sized by the notices."""
-    frequency = dict(blocks.select(F.explode("tokens").alias("token")).groupBy("token").count().collect())
-    rank = np.argsort(sorted(range(len(notices.words)), key=lambda token: frequency.get(token, 0))).tolist()
+def _containment_join(scanned: DataFrame, notices: _CodedNotices) -> DataFrame:
+    """Every block and template with enough ``common`` tokens. The notices bound all that is collected or broadcast."""
+    frequency = dict(scanned.select(F.explode("tokens").alias("token")).groupBy("token").count().collect())
+    rank = np.argsort(sorted(range(len(notices.pairs)), key=lambda token: frequency.get(token, 0))).tolist()
 
     prefixes = []
-    for number, (label, tokens) in enumerate(notices.templates):
-        ranked = sorted({rank[token] for token in tokens})
-        needed = max(1, -(-min_percent * len(ranked) // 100))
+    for number, template in enumerate(notices.templates):
+        ranked, needed = sorted(rank[token] for token in template.tokens), template.needed
         for place, token in enumerate(ranked[: len(ranked) - needed + 1]):
-            prefixes.append((token, number, label, ranked, needed, len(ranked) - place))
-    index = F.broadcast(blocks.sparkSession.createDataFrame(prefixes, _PREFIXES))
+            prefixes.append((template.stride, token, number, template.label, ranked, needed, len(ranked) - place))
+    index = F.broadcast(scanned.sparkSession.createDataFrame(prefixes, _PREFIXES))
 
     ranks = constant_array(rank, "int")
-    in_order = blocks.withColumn("tokens", F.sort_array(F.transform("tokens", lambda token: ranks[token])))
-    probes = in_order.select("*", F.posexplode_outer("tokens").alias("place", "token"))
-    is_long_enough = F.size("tokens") >= F.col("needed")
+    probes = (
+        scanned.select("doc_id", F.inline("blocks"))
+        .withColumn("in_text", F.transform("tokens", lambda token: ranks[token.cast("int")]))
+        .withColumn("tokens", F.sort_array(F.array_distinct("in_text")))
+        .select("*", F.posexplode_outer("tokens").alias("place", "token"))
+    )
     # Counted from the first token that the two share, both must have enough tokens left.
     has_room = F.least(F.size("tokens") - F.col("place"), "template_rest") >= F.col("needed")
-    candidates = probes.join(index, "token").where(is_long_enough & has_room)
+    candidates = probes.join(index, ["stride", "token"]).where(has_room)
+    compared = candidates.withColumn("common", F.array_intersect("tokens", "template_tokens"))
+    return compared.where((F.size("common") >= F.col("needed")) & (F.array_min("common") == F.col("token")))
+
+
+def _settle_claims(joined: DataFrame) -> DataFrame:
+    """Each document's ``matches``. One that two overlapping blocks both hold is listed once."""
+    found, wanted = F.size("common"), F.size("template_tokens")
+    claimed = F.filter("starts", lambda _, at: F.array_contains("common", F.col("in_text")[at]))
+    match = ["first_word", "last_word", "label", "template", "containment"]
+    claims = (
+        joined.withColumn("claimed", claimed)
+        .select(
+            "doc_id",
+            F.array_min("claimed").alias("first_word"),
+            (F.array_max("claimed") + 1).alias("last_word"),
+            "label",
+            "template",
+            (found / wanted).alias("containment"),
+            (2 * found - wanted).alias("specificity"),
+            "claimed",
+        )
+        .repartition("doc_id")
+        .withColumn("claimed", F.explode_outer("claimed"))
+    )
+    is_best = F.col("specificity") == F.max("specificity").over(Window.partitionBy("doc_id", "claimed"))
+    return (
+        claims.withColumn("is_best", is_best)
+        .groupBy("doc_id", *match)
+        .agg((2 * F.count_if("is_best") >= F.count("*")).alias("wins"))
+        .groupBy("doc_id")
+        .agg(F.sort_array(F.collect_list(F.struct(*match, "wins"))).alias("matches"))
+    )
+
 
-    common = F.array_intersect("tokens", "template_tokens")
-    verified = candidates.where((F.size(common) >= F.col("needed")) & (F.array_min(common) == F.col("token")))
-    return verified.withColumn("containment", F.size(common) / F.size("template_tokens"))
+def _pair_key(first: int | np.ndarray, second: int | np.ndarray) -> int | np.ndarray:
+    return (first << 32) + second
 
 
 def _scan(texts: DataFrame, notices: _CodedNotices) -> DataFrame:
-    """Read the texts once. A word that no notice has cannot add to a containment, so it needs no token."""
+    """Read the texts once. A pair of words that no template has cannot add to a containment, so it needs no token."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):
             words = ALPHANUMERIC.split(rows["text"])
-            tokens = pc.index_in(words.distinct, notices.words).fill_null(-1).to_numpy()[words.codes]
+            codes = pc.index_in(words.distinct, notices.words).fill_null(-1).to_numpy()[words.codes]
+            text, start, token = _known_pairs(codes, words.bounds, notices)
+            holder, held = np.divmod(np.unique(_pair_key(text, token)), 2**32)
             yield pa.record_batch(
                 {
                     "doc_id": rows["doc_id"],
                     "n_words": np.diff(words.bounds),
-                    "places": _phrase_places(tokens, words.bounds, notices),
-                    "blocks": _token_sets(tokens, words.bounds, notices),
+                    "places": _phrase_places(codes, words.bounds, notices),
+                    "tokens": pa.ListArray.from_arrays(bounds_of(np.bincount(holder, minlength=len(rows))), held),
+                    "blocks": _blocks(text, start, token, len(rows), notices),
                 }
             )
 
     return texts.mapInArrow(scan, _SCANNED)
 
 
-def _phrase_places(tokens: np.ndarray, bounds: np.ndarray, notices: _CodedNotices) -> pa.Array:
-    """For each text, where a phrase's tokens stand one after the other."""
+def _phrase_places(codes: np.ndarray, bounds: np.ndarray, notices: _CodedNotices) -> pa.Array:
+    """For each text, where a phrase's words stand one after the other."""
     text = owners_of(bounds)
     places = [[] for _ in bounds[1:]]
     for label, phrase in notices.phrases:
-        starts = np.flatnonzero(tokens == phrase[0])
+        starts = np.flatnonzero(codes == phrase[0])
         starts = starts[starts + len(phrase) <= bounds[text[starts] + 1]]
-        for offset, token in enumerate(phrase):
-            starts = starts[tokens[starts + offset] == token]
+        for offset, code in enumerate(phrase):
+            starts = starts[codes[starts + offset] == code]
         for start, owner in zip(starts, text[starts]):
             places[owner].append((start - bounds[owner], label))
     return pa.array(map(sorted, places), pa.list_(pa.struct({"first_word": pa.int64(), "label": pa.string()})))
 
 
-def _token_sets(tokens: np.ndarray, bounds: np.ndarray, notices: _CodedNotices) -> pa.Array:
-    """For each text, its blocks with the distinct tokens of each."""
-    stride, width = notices.stride, max(1, len(notices.words))
-    counts = np.maximum(1, (np.diff(bounds) - 1) // stride)
-    block_bounds = bounds_of(counts)
-
-    known = np.flatnonzero(tokens >= 0)
-    text = owners_of(bounds)[known]
-    half = (known - bounds[text]) // stride
-    blocks = block_bounds[text] + np.clip([half - 1, half], 0, counts[text] - 1)
-    entries = np.sort(blocks * width + tokens[known], axis=None)
-    block, token = np.divmod(entries[np.diff(entries, prepend=-1) > 0], width)
-
-    sets = pa.ListArray.from_arrays(bounds_of(np.bincount(block, minlength=block_bounds[-1])), token.astype(np.int32))
-    described = pa.StructArray.from_arrays([places_of(block_bounds) * stride, sets], ["first_word", "tokens"])
-    return pa.ListArray.from_arrays(block_bounds, described)
+def _known_pairs(codes: np.ndarray, bounds: np.ndarray, notices: _CodedNotices) -> tuple[np.ndarray, ...]:
+    """The text, the first word and the token of every pair of words that some template has, in order."""
+    first = np.flatnonzero((codes[:-1] >= 0) & (codes[1:] >= 0))
+    keys = _pair_key(codes[first].astype(np.int64), codes[first + 1])
+    token = pc.index_in(keys, notices.pairs).fill_null(-1).to_numpy().astype(np.int64)
+    text = np.searchsorted(bounds, first, "right") - 1
+    is_known = (token >= 0) & (first + 1 < bounds[text + 1])
+    return text[is_known], (first - bounds[text])[is_known], token[is_known]
+
+
+def _blocks(text: np.ndarray, start: np.ndarray, token: np.ndarray, n_texts: int, notices: _CodedNotices) -> pa.Array:
+    """For each text, the blocks that pass the length filter: they have as many tokens as some template needs."""
+    found = [np.empty((3, 0), np.int64)]
+    for stride in {template.stride for template in notices.templates}:
+        needed = min(template.needed for template in notices.templates if template.stride == stride)
+        half = _pair_key(text, start // stride)
+        first_half = np.union1d(half, half[start >= stride] - 1)
+        first, end = np.searchsorted(half, [first_half, first_half + 2])
+        found.append(np.array([first, end - first, np.full_like(first, stride)])[:, end - first >= needed])
+    blocks = np.hstack(found)
+    first, length, stride = blocks[:, np.argsort(blocks[0])]
+    held = [pa.ListArray.from_arrays(bounds_of(length), values[ranges_of(first, length)]) for values in (token, start)]
+    described = pa.StructArray.from_arrays([pa.array(stride), *held], ["stride", "tokens", "starts"])
+    return pa.ListArray.from_arrays(bounds_of(np.bincount(text[first], minlength=n_texts)), described)
