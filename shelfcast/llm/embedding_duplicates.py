@@ -5,7 +5,8 @@ nearest ones, so that close vectors on either side of a border still meet. A cel
 and each task multiplies two blocks. It passes on link counts and a spanning forest, never the pairs.
 
 The vectors of a cell's core are so close to its centroid that they are all linked with each other. They are counted
-rather than multiplied, which keeps the cost of a large group of near copies linear in its size.
+rather than multiplied, which keeps the cost of a large group of near copies linear in its size. Vectors with the same
+nearest cell are multiplied there alone, however many other cells they share.
 """
 
 import math
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from shelfcast.llm.components import connected_components, union_find, with_component
 from shelfcast.llm.rows import join_summary, one_row_per_id
 from shelfcast.llm.spherical_kmeans import as_matrix
-from shelfcast.llm.vector_cells import NO_CORE, CellIndex, assign_cells
+from shelfcast.llm.vector_cells import CELL, NO_CORE, CellIndex, assign_cells
 from shelfcast.operators.joins import broadcast_if_small, shuffled
 from shelfcast.sources.scratch import materialize
 
@@ -29,7 +30,8 @@ def embedding_groups(embeddings: DataFrame, min_cosine: float = 0.95, index: Cel
 
     Vectors that share a cell are linked if their cosine, in double precision, is ``min_cosine`` or more. Equal ones
     are always linked, and those of different lengths never. A vector that is null, empty or zero, or holds a null
-    or non-finite value, is linked with nothing. An empty table gives no rows.
+    or non-finite value, is linked with nothing. An empty table gives no rows. With ``vector_cells.EXACT`` as the
+    index, all vectors of one length share a cell, and the result is that of comparing every pair.
     """
     rows = one_row_per_id(embeddings.select(F.col("vec_id").cast("long"), "embedding"), "vec_id", "embedding")
     is_finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
@@ -40,7 +42,7 @@ def embedding_groups(embeddings: DataFrame, min_cosine: float = 0.95, index: Cel
     )
     distinct = materialize(merged, "vectors")
 
-    assigned = materialize(assign_cells(distinct.drop("key"), min_cosine, index), "cells")
+    assigned = assign_cells(distinct.drop("key"), min_cosine, index)
     compared = _compare_blocks(_deal_into_blocks(assigned, index), min_cosine)
     found = materialize(compared.unionByName(_link_cores(assigned)), "links")
     partners = found.groupBy("node").agg(F.sum("partners").alias("partners"))
@@ -59,7 +61,7 @@ def embedding_groups(embeddings: DataFrame, min_cosine: float = 0.95, index: Cel
 
 def _link_cores(vectors: DataFrame) -> DataFrame:
     """Each ``node`` that shares a core with others, with the number of those ``partners`` and the core's ``root``."""
-    inside = vectors.where(F.col("core") != NO_CORE).select("core", "node", "copies")
+    inside = vectors.where(F.col("core") != NO_CORE).select(F.struct("width", "core").alias("core"), "node", "copies")
     cores = inside.groupBy("core").agg(F.min("node").alias("root"), F.sum("copies").alias("total"))
     partners = (F.col("total") - F.col("copies")).alias("partners")
     return join_summary(inside, cores, "core").select("node", "root", partners).where("partners > 0")
@@ -68,25 +70,28 @@ def _link_cores(vectors: DataFrame) -> DataFrame:
 def _deal_into_blocks(vectors: DataFrame, index: CellIndex) -> DataFrame:
     """One row for each vector, each of its cells and each pair of blocks, ``left`` and ``right``, that it is in.
 
-    A cell's largest core has blocks of its own if it fills more than one. They meet the others but not each other.
+    The members of a ``party`` need not meet here: they are the cell's core, or have the same nearest cell elsewhere.
+    A cell's largest party has blocks of its own if it fills more than one. They meet the others but not each other.
     """
-    members = vectors.withColumn("width", F.size("embedding")).withColumn("cell", F.explode("cells"))
-    is_large_core = (F.col("core") != NO_CORE) & (F.col("count") > index.block_vectors)
-    main = F.max(F.when(is_large_core, F.struct("count", "core")))
+    home = F.col("cells")[0]
+    party = F.when(F.col("cell") == home, F.col("core")).otherwise(home)
+    members = vectors.withColumn("cell", F.explode("cells")).withColumn("party", party).drop("core")
+    is_large_party = (F.col("party") != NO_CORE) & (F.col("count") > index.block_vectors)
+    main = F.max(F.when(is_large_party, F.struct("count", "party")))
     main_size = F.zeroifnull(main["count"])
-    sizes = members.groupBy("cell", "width", "core").count()
-    layouts = sizes.groupBy("cell", "width").agg(
-        main["core"].alias("main"),
+    sizes = members.groupBy(*CELL, "party").count()
+    layouts = sizes.groupBy(*CELL).agg(
+        main["party"].alias("main"),
         F.ceil(main_size / index.block_vectors).alias("main_blocks"),
         F.ceil((F.sum("count") - main_size) / index.block_vectors).alias("outsider_blocks"),
     )
-    is_main, draw = F.col("core") == F.col("main"), F.xxhash64("node")
+    is_main, draw = F.col("party") == F.col("main"), F.xxhash64("node")
     outsiders, insiders = F.col("outsider_blocks"), F.col("main_blocks")
     block = F.when(is_main, outsiders + F.pmod(draw, insiders)).otherwise(F.pmod(draw, outsiders))
     others = F.sequence(F.lit(0), F.when(is_main, outsiders).otherwise(outsiders + insiders) - 1)
     padded_cells = F.concat("cells", F.array_repeat("cell", index.probes - F.size("cells")))
     return (
-        members.join(broadcast_if_small(materialize(layouts.where(outsiders > 0), "layouts")), ["cell", "width"])
+        members.join(broadcast_if_small(materialize(layouts.where(outsiders > 0), "layouts")), CELL)
         .select(*members.columns, block.alias("block"), F.explode(others).alias("other"))
         .withColumns({"left": F.least("block", "other"), "right": F.greatest("block", "other"), "cells": padded_cells})
         .drop("other")
@@ -96,24 +101,24 @@ def _deal_into_blocks(vectors: DataFrame, index: CellIndex) -> DataFrame:
 def _compare_blocks(seats: DataFrame, min_cosine: float) -> DataFrame:
     """For each pair of blocks, the linked ``node``s with their number of ``partners`` and their ``root`` there.
 
-    Links within one core are left out.
+    Links within one party are left out.
     """
 
     def compare(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
         cell, width, left_block, right_block = (part.as_py() for part in key)
-        ids, copies, block, core = (tile[name].to_numpy() for name in ("node", "copies", "block", "core"))
+        ids, copies, block, party = (tile[name].to_numpy() for name in ("node", "copies", "block", "party"))
         matrix = as_matrix(tile["embedding"], width)
         lengths = np.linalg.norm(matrix, axis=1)
         rows, columns = np.flatnonzero(block == left_block), np.flatnonzero(block == right_block)
         is_close = matrix[rows] @ matrix[columns].T / np.outer(lengths[rows], lengths[columns]) >= min_cosine
-        is_close &= (core[rows, None] != core[columns]) | (core[columns] == NO_CORE)
+        is_close &= (party[rows, None] != party[columns]) | (party[columns] == NO_CORE)
         row, column = np.nonzero(np.triu(is_close, 1) if left_block == right_block else is_close)
         left, right = rows[row], columns[column]
 
-        # A pair that shares several cells counts only in the first of them.
+        # A pair that shares several cells counts in the nearest of both, or else in the first.
         cells = pc.list_flatten(tile["cells"]).to_numpy().reshape(len(tile), -1)
         for earlier in np.where(cells < cell, cells, -1).T:
-            is_new = (earlier[left, None] != cells[right]).all(axis=1)
+            is_new = (cells[left, 0] == cells[right, 0]) | (earlier[left, None] != cells[right]).all(axis=1)
             left, right = left[is_new], right[is_new]
 
         partners = np.zeros(len(tile), np.int64)

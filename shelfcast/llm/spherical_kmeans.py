@@ -4,22 +4,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from shelfcast.llm.arrays import bounds_of, owners_of, places_of
-
 # Vectors meet the centroids in slabs of at most this many products.
 _SLAB_PRODUCTS = 2**22
 
 
 def as_matrix(vectors: pa.Array, width: int) -> np.ndarray:
-    """One row of doubles per vector, cut or padded to ``width``.
+    """One row of doubles for each vector, all of which have ``width`` components.
 
     Each row is scaled by a power of two, which changes no cosine and keeps its square from overflowing.
     """
-    bounds = bounds_of(pc.list_value_length(vectors).to_numpy())
-    places = places_of(bounds)
-    fits = places < width
-    matrix = np.zeros((len(vectors), width))
-    matrix[owners_of(bounds)[fits], places[fits]] = pc.list_flatten(vectors).to_numpy()[fits]
+    matrix = pc.list_flatten(vectors).to_numpy().astype(float).reshape(-1, width)
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 

@@ -1,136 +1,130 @@
 """Putting every vector of a table into its few nearest spherical k-means cells.
 
-The first centroids are fitted to one bounded sample, which limits their number. Where that leaves too many vectors
-to a cell, the cells are divided by further k-means fits, each in a task of its own. Cells thus stay about the same
-size however large the table grows.
+The vectors of each length start in one cell. Level by level, every crowded cell is divided by a k-means fit to a
+bounded sample of its own vectors, on all their components and in a task of its own. A small table takes one level and
+a huge one four or five, all alike, so cells stay about the same size. Vectors of other lengths have no part in it.
 """
 
 import math
-from collections.abc import Iterator
+import sys
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.rows import hash_sample
+from shelfcast.functions.columns import record
 from shelfcast.llm.spherical_kmeans import as_matrix, fit_centroids, nearest_cells, unit_rows
 from shelfcast.operators.joins import broadcast_if_small, shuffled
 from shelfcast.sources.scratch import materialize
 
 NO_CORE = -1
 
+# Cells are numbered within each length of vector.
+CELL = ["width", "cell"]
+
 # Far above the rounding error of a cosine in double precision.
 _CORE_MARGIN = 1e-9
 
-_PLACE = "cosine double, cell long"
+# A task assigns the members of a cell in batches of about so many numbers.
+_BATCH_VALUES = 2**20
 
 
 @dataclass(frozen=True)
 class CellIndex:
     """How vectors are brought together.
 
-    n distinct vectors first get ``cells_per_root * sqrt(n)`` cells, which are divided until there is about one for
-    every ``cell_vectors``. Each fit samples ``sample_per_cell`` vectors per centroid, and about ``sample_values``
-    numbers at most. Every vector is put into its ``probes`` nearest cells, and compared in ``block_vectors`` at a time.
+    Cells are divided, into ``max_parts`` at most, until there is about one for every ``cell_vectors`` distinct vectors.
+    Each fit samples ``sample_per_cell`` vectors per centroid, and about ``sample_values`` numbers at most. Every vector
+    is put into its ``probes`` nearest cells, and compared in ``block_vectors`` at a time.
     """
 
     probes: int = 4
-    cells_per_root: float = 2.0
-    cell_vectors: int = 256
+    cell_vectors: int = 128
+    max_parts: int = 256
     sample_per_cell: int = 20
     sample_values: int = 8_000_000
     iterations: int = 8
     block_vectors: int = 1024
     seed: int = 42
 
-    def cells_per_fit(self, width: int) -> int:
-        return max(2, self.sample_values // (width * self.sample_per_cell))
+
+# No cell is ever divided, so every pair is compared and no link is missed. The work grows with the square of the table.
+EXACT = CellIndex(cell_vectors=sys.maxsize)
 
 
 def assign_cells(vectors: DataFrame, min_cosine: float, index: CellIndex) -> DataFrame:
-    """Add ``cells`` and ``core`` to a stored table with a unique ``node`` and a finite, non-zero ``embedding``.
+    """Add ``width``, ``cells`` and ``core`` to a stored table of unique ``node`` and finite, non-zero ``embedding``.
 
-    A cell's core lies within half the angle of ``min_cosine`` around its centroid, so any two vectors of one core
-    have that cosine or more. ``core`` is the nearest cell if the vector is in its core, and otherwise ``NO_CORE``.
+    ``cells`` come nearest first. A cell's core lies within half the angle of ``min_cosine`` around its centroid, so any
+    two vectors of one core have that cosine or more. ``core`` is the nearest cell if the vector is in its core, and
+    otherwise ``NO_CORE``.
     """
-    count, width = vectors.agg(F.count("*"), F.mode(F.size("embedding"), deterministic=True)).first()
-    width = width or 1
-    cells = math.ceil(index.cells_per_root * math.sqrt(count))
-    cells = max(1, min(cells, count // index.sample_per_cell, index.cells_per_fit(width)))
-
-    drawn = hash_sample(vectors.select("node"), "node", cells * index.sample_per_cell, index.seed)
-    sample = vectors.join(F.broadcast(drawn), "node").select("draw", F.slice("embedding", 1, width).alias("embedding"))
-    centroids = _fit(sample.toArrow(), width, cells, min_cosine, index) if count else np.ones((1, width))
-    placed = _with_nearest(vectors, centroids, index.probes)
-    while cells * index.cell_vectors < count:
-        finer = _divide_cells(materialize(placed, "coarse-cells"), width, min_cosine, index)
-        placed, cells = vectors.join(shuffled(finer), "node"), cells * index.cells_per_fit(width)
+    sized = vectors.withColumn("width", F.size("embedding"))
+    levels = F.ceil(F.log(F.count("*") / index.cell_vectors) / F.log(_most_parts(index)))
+    depths = materialize(sized.groupBy("width").agg(levels.alias("levels")), "depths")
+    placed = sized.withColumn("nearest", F.array(record(cosine=F.lit(-1.0), cell=F.lit(0).cast("long"))))
+    for level in range(depths.agg(F.zeroifnull(F.max("levels"))).first()[0]):
+        to_go = depths.where(F.col("levels") > level).withColumn("levels", F.col("levels") - level)
+        placed = materialize(sized.join(shuffled(_divide_cells(placed, to_go, min_cosine, index)), "node"), "cells")
 
     home = F.col("nearest")[0]
-    in_core = (home.cosine >= math.sqrt((1 + min_cosine) / 2) + _CORE_MARGIN) & (F.size("embedding") == width)
-    core = F.when(in_core, home.cell).otherwise(NO_CORE)
-    return placed.select(*vectors.columns, F.col("nearest.cell").alias("cells"), core.alias("core"))
-
-
-def _fit(sample: pa.Table, width: int, cells: int, min_cosine: float, index: CellIndex) -> np.ndarray:
-    return fit_centroids(as_matrix(sample.sort_by("draw")["embedding"], width), cells, index.iterations, min_cosine)
-
+    core = F.when(home.cosine >= math.sqrt((1 + min_cosine) / 2) + _CORE_MARGIN, home.cell).otherwise(NO_CORE)
+    return placed.select(*sized.columns, F.col("nearest.cell").alias("cells"), core.alias("core"))
 
-def _places(embeddings: pa.Array, centroids: np.ndarray, probes: int, first_cell: int = 0) -> pa.Array:
-    """For each vector, the list of its nearest cells with the cosine to each, nearest first."""
-    cells, cosines = nearest_cells(unit_rows(as_matrix(embeddings, centroids.shape[1])), centroids, probes)
-    places = pa.StructArray.from_arrays([cosines.ravel(), first_cell + cells.ravel()], ["cosine", "cell"])
-    return pa.ListArray.from_arrays(np.arange(len(cells) + 1) * cells.shape[1], places)
 
+def _most_parts(index: CellIndex) -> Column:
+    affordable = F.floor(index.sample_values / index.sample_per_cell / F.col("width"))
+    return F.greatest(F.least(affordable, F.lit(index.max_parts)), F.lit(2))
 
-def _with_nearest(vectors: DataFrame, centroids: np.ndarray, probes: int) -> DataFrame:
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
-            yield rows.append_column("nearest", _places(rows["embedding"], centroids, probes))
 
-    return vectors.mapInArrow(assign, f"{vectors.schema.toDDL()}, nearest array<struct<{_PLACE}>>")
-
-
-def _divide_cells(placed: DataFrame, width: int, min_cosine: float, index: CellIndex) -> DataFrame:
+def _divide_cells(placed: DataFrame, depths: DataFrame, min_cosine: float, index: CellIndex) -> DataFrame:
     """Each ``node`` with its ``nearest`` among the parts of its crowded cells and its other cells as they are."""
-    members = placed.select(
-        "node", F.slice("embedding", 1, width).alias("embedding"), F.posexplode("nearest").alias("rank", "place")
-    ).withColumns({"cell": F.col("place.cell"), "draw": F.xxhash64("node", "place.cell", F.lit(index.seed))})
-    fitted = materialize(_fit_crowded_cells(members, width, min_cosine, index), "centroids")
+    members = placed.select("node", "width", "embedding", F.posexplode("nearest").alias("rank", "place")).withColumns(
+        {"cell": F.col("place.cell"), "draw": F.xxhash64("node", "place.cell", F.lit(index.seed))}
+    )
+    fitted = materialize(_fit_crowded_cells(members, depths, min_cosine, index), "centroids")
 
     def assign(key: tuple[pa.Scalar, ...], rows: pa.Table, model: pa.Table) -> pa.Table:
+        width, cell, _ = (part.as_py() for part in key)
         centroids = np.frombuffer(model["centroids"][0].as_py()).reshape(-1, width)
-        first_part = (key[0].as_py() + 1) * index.cells_per_fit(width)
-        places = _places(rows["embedding"].combine_chunks(), centroids, index.probes, first_part)
-        return pa.table({"node": rows["node"], "places": places})
+        parts, cosines = nearest_cells(unit_rows(as_matrix(rows["embedding"], width)), centroids, index.probes)
+        cells = (cell + 1) * index.max_parts + parts
+        places = pa.StructArray.from_arrays([cosines.ravel(), cells.ravel()], ["cosine", "cell"])
+        bounds = np.arange(len(cells) + 1) * cells.shape[1]
+        return pa.table({"node": rows["node"], "places": pa.ListArray.from_arrays(bounds, places)})
 
-    members = members.join(broadcast_if_small(fitted.select("cell", "batches")), "cell", "left")
+    members = members.join(broadcast_if_small(fitted.select(*CELL, "batches")), CELL, "left")
     batch = F.pmod("draw", "batches").alias("batch")
-    moving = members.where("batches is not null").select("cell", batch, "node", "embedding")
-    models = fitted.select("cell", F.explode(F.sequence(F.lit(0), F.col("batches") - 1)).alias("batch"), "centroids")
-    together = moving.groupBy("cell", "batch").cogroup(models.groupBy("cell", "batch"))
-    moved = together.applyInArrow(assign, f"node long, places array<struct<{_PLACE}>>")
+    moving = members.where("batches is not null").select(*CELL, batch, "node", "embedding")
+    models = fitted.select(*CELL, F.explode(F.sequence(F.lit(0), F.col("batches") - 1)).alias("batch"), "centroids")
+    together = moving.groupBy(*CELL, "batch").cogroup(models.groupBy(*CELL, "batch"))
+    moved = together.applyInArrow(assign, "node long, places array<struct<cosine double, cell long>>")
     offers = members.where("batches is null").select("node", "place").union(moved.select("node", F.explode("places")))
     nearest = F.slice(F.sort_array(F.collect_list("place"), asc=False), 1, index.probes)
     return offers.groupBy("node").agg(nearest.alias("nearest"))
 
 
-def _fit_crowded_cells(members: DataFrame, width: int, min_cosine: float, index: CellIndex) -> DataFrame:
-    """The ``centroids`` of each ``cell`` that is the nearest of too many, and the ``batches`` that its members fill."""
-    sizes = members.groupBy("cell").agg(
+def _fit_crowded_cells(members: DataFrame, depths: DataFrame, min_cosine: float, index: CellIndex) -> DataFrame:
+    """The ``centroids`` of each cell that is the nearest of too many, and the ``batches`` that its members fill.
+
+    A cell gets as many parts as will bring it to the right size if each of the ``levels`` to go does the same.
+    """
+    sizes = members.groupBy(*CELL).agg(
         F.count_if(F.col("rank") == 0).alias("residents"),
-        F.ceil(F.count("*") * width / index.sample_values).alias("batches"),
+        F.ceil(F.count("*") * F.col("width") / _BATCH_VALUES).alias("batches"),
     )
-    parts = F.least(F.ceil(F.col("residents") / index.cell_vectors), F.lit(index.cells_per_fit(width)))
-    crowded = materialize(sizes.withColumn("parts", parts).where("parts > 1"), "crowded-cells")
+    parts = F.least(F.ceil((F.col("residents") / index.cell_vectors) ** (1 / F.col("levels"))), _most_parts(index))
+    crowded = sizes.join(shuffled(depths), "width").withColumn("parts", parts).where("parts > 1")
     is_drawn = F.col("draw") / 2.0**64 + 0.5 <= F.col("parts") * index.sample_per_cell / F.col("residents")
-    sample = members.where("rank = 0").join(broadcast_if_small(crowded), "cell").where(is_drawn)
+    sample = members.where("rank = 0").join(broadcast_if_small(materialize(crowded, "crowded")), CELL).where(is_drawn)
 
     def fit(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        cell, parts, batches = (part.as_py() for part in key)
-        centroids = _fit(rows, width, parts, min_cosine, index)
-        return pa.table({"cell": [cell], "batches": [batches], "centroids": [centroids.tobytes()]})
+        width, _, parts, _ = (part.as_py() for part in key)
+        points = as_matrix(rows.sort_by("draw")["embedding"], width)
+        centroids = fit_centroids(points, parts, index.iterations, min_cosine).tobytes()
+        return rows.select([*CELL, "batches"])[:1].append_column("centroids", [[centroids]])
 
-    return sample.groupBy("cell", "parts", "batches").applyInArrow(fit, "cell long, batches long, centroids binary")
+    schema = "width int, cell long, batches long, centroids binary"
+    return sample.groupBy(*CELL, "parts", "batches").applyInArrow(fit, schema)

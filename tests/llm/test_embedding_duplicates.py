@@ -7,7 +7,7 @@ import pytest
 
 from shelfcast.llm import embedding_duplicates
 from shelfcast.llm.embedding_duplicates import embedding_groups
-from shelfcast.llm.vector_cells import CellIndex, assign_cells
+from shelfcast.llm.vector_cells import EXACT, CellIndex, assign_cells
 from tests.builders import tuples
 from tests.llm.corpus import plain_components, with_clashing_columns
 
@@ -35,7 +35,7 @@ def test_a_crowded_cell_in_many_blocks_equals_brute_force(spark):
     crowd = scattered[0] + chance.normal(0, 0.1, (50, 6))
     vectors = np.vstack([scattered, crowd, scattered[[0] * 20], 3 * scattered[:9]])
     chance.shuffle(vectors)
-    index = CellIndex(probes=3, cells_per_root=0.25, block_vectors=40)
+    index = CellIndex(probes=3, cell_vectors=40, block_vectors=40)
     assert tuples(embedding_groups(embeddings(spark, vectors), index=index)) == brute_force(vectors)
 
 
@@ -47,9 +47,15 @@ def test_near_copies_that_fill_a_third_of_the_table_lose_no_link(spark, noise, i
     assert tuples(embedding_groups(embeddings(spark, vectors), index=index)) == brute_force(vectors)
 
 
-def test_a_tight_group_is_not_multiplied_with_itself(spark, monkeypatch):
-    compare, seats = embedding_duplicates._compare_blocks, []
-    monkeypatch.setattr(embedding_duplicates, "_compare_blocks", lambda *args: seats.append(args[0]) or compare(*args))
+@pytest.fixture
+def seats(monkeypatch):
+    """The rows that were dealt into pairs of blocks."""
+    compare, dealt = embedding_duplicates._compare_blocks, []
+    monkeypatch.setattr(embedding_duplicates, "_compare_blocks", lambda *args: dealt.append(args[0]) or compare(*args))
+    return dealt
+
+
+def test_a_tight_group_is_not_multiplied_with_itself(spark, seats):
     chance = np.random.default_rng(3)
     vectors = np.vstack([1 + chance.normal(0, 0.02, (600, 16)), 1 + chance.normal(0, 0.3, (15, 16))])
     index = CellIndex(block_vectors=20)
@@ -57,6 +63,22 @@ def test_a_tight_group_is_not_multiplied_with_itself(spark, monkeypatch):
     assert seats[0].count() <= index.probes * len(vectors)
 
 
+def test_the_exact_index_compares_every_pair(spark, seats):
+    vectors = np.random.default_rng(5).normal(size=(1100, 6))
+    assert tuples(embedding_groups(embeddings(spark, vectors), index=EXACT)) == brute_force(vectors)
+    assert tuples(seats[0].select("cell", "left", "right").distinct()) == [(0, 0, 0), (0, 0, 1), (0, 1, 1)]
+
+
+def test_vectors_of_another_length_change_no_cell_and_so_no_link(spark):
+    chance = np.random.default_rng(6)
+    wide, narrow = list(chance.normal(size=(200, 64))), list(chance.normal(size=(4000, 4)))
+    alone, beside = (
+        assign_cells(embeddings(spark, vectors).selectExpr("vec_id as node", "embedding"), 0.95, SMALL_FITS)
+        for vectors in (wide, wide + narrow)
+    )
+    assert tuples(beside.where("width = 64"), "node", "cells", "core") == tuples(alone, "node", "cells", "core")
+
+
 def test_cells_stay_small_when_one_fit_cannot_give_enough_of_them(spark):
     vectors = embeddings(spark, np.random.default_rng(4).normal(size=(2400, 64))).select("vec_id", "embedding")
     assigned = assign_cells(vectors.toDF("node", "embedding"), 0.95, SMALL_FITS).collect()
