@@ -2,32 +2,40 @@
 
 1. Every text gets a SuperMinHash signature, cut into band keys. Texts with equal sets are linked at once, and only
    the first of them goes on.
-2. Documents that share a band key form a bucket and are candidates. A bucket's pairs are never listed. Its
-   documents are dealt into tiles of bounded size, where their full sets are compared and the links found are
-   reduced to a spanning forest.
+2. Documents that share a band key form a bucket and are candidates, whose full sets are stored once. A bucket's pairs
+   are never listed. Its documents are dealt into tiles of bounded size, where their sets are compared and the links
+   found are reduced to a spanning forest.
 3. First each candidate sits in one tile of its largest bucket, which connects nearly all near copies at a cost
    linear in their number. Then whatever shares a bucket and is neither connected nor compared yet meets in further
    tiles, so no link is lost that checking every pair of every bucket would find.
+4. Pages with a common template crowd the same buckets without being near copies. Before a crowd is tiled, exact
+   prefix, length and position filters (Xiao and others, 2008) leave only those who can still gain a link.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.llm.arrays import text_slices
+from shelfcast.llm.arrays import bounds_of, text_slices
 from shelfcast.llm.components import FOREST, connected_components, union_find, with_component
 from shelfcast.llm.rows import document_texts, join_summary, without_documents
 from shelfcast.llm.shingles import ShingleSets
 from shelfcast.operators.joins import broadcast_if_small, shuffled
 from shelfcast.sources.scratch import materialize
 
-_SKETCHES = "doc_id long, n_bytes long, n_shingles long, fingerprint binary, buckets array<long>"
+_SKETCHES = "doc_id long, n_shingles long, fingerprint binary, buckets array<long>"
 _SKETCH_SLICE_BYTES = 2**20
 
+# Filtering a document costs about as much as seating it in a dozen tiles, which it would get in buckets this full.
+_CROWDED_BLOCKS = 0.5
+
+# What is known of a candidate after the first comparison.
+_STANDING = ["doc_id", "n_shingles", "component_id", "tile"]
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -35,7 +43,7 @@ class Similarity:
 
     Two sets of similarity s share no band with a probability of about ``(1 - s ** band_rows) ** bands``: by default
     1 in 80,000 at 0.8 and 1 in 100 million at 0.85. A lower ``min_percent`` needs fewer ``band_rows``. A block holds
-    about ``block_documents`` or ``block_bytes`` of text, whichever comes first, and a tile at most two blocks.
+    about ``block_documents`` or ``block_shingles``, whichever comes first, and a tile at most two blocks.
     """
 
     shingle_words: int = 5
@@ -43,7 +51,7 @@ class Similarity:
     bands: int = 48
     band_rows: int = 7
     block_documents: int = 256
-    block_bytes: int = 2 * 2**20
+    block_shingles: int = 2**18
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -72,16 +80,16 @@ def _link(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFram
     members = materialize(_shared_buckets(originals), "buckets")
 
     placed = materialize(_first_tiles(members, similarity), "tiles")
-    is_candidate = broadcast_if_small(placed.select("doc_id"))
-    candidates = materialize(texts.join(is_candidate, "doc_id", "left_semi"), "candidates")
-    # A bucket's first and last document sit in all its tiles, and so tie their findings together.
+    candidates = texts.join(broadcast_if_small(placed.select("doc_id")), "doc_id", "left_semi")
+    sets = materialize(_full_sets(candidates, similarity), "sets")
+    # A bucket's first, last and shortest document sit in all its tiles, and so tie their findings together.
     seats = placed.select(F.explode(F.array_append("anchors", F.col("doc_id"))).alias("doc_id"), "tile").distinct()
-    forest = connected_components(copies.unionByName(_verify(seats, candidates, similarity)))
+    forest = connected_components(copies.unionByName(_verify(seats, sets, similarity)))
 
     standing = with_component(placed.drop("anchors"), "doc_id", forest)
-    members = materialize(members.drop("size", "anchors").join(shuffled(standing), "doc_id"), "standing")
-    seats = _second_tiles(materialize(_unsettled_circles(members), "circles"), similarity)
-    forest = connected_components(forest.unionByName(_verify(seats, candidates, similarity)))
+    circles = _open_circles(members.drop("size", "anchors").join(shuffled(standing), "doc_id"), sets, similarity)
+    if not circles.isEmpty():
+        forest = connected_components(forest.unionByName(_verify(_second_tiles(circles, similarity), sets, similarity)))
     return sketches.select("doc_id", "n_shingles"), forest
 
 
@@ -93,7 +101,6 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
             yield pa.record_batch(
                 {
                     "doc_id": rows["doc_id"],
-                    "n_bytes": pc.binary_length(rows["text"]).cast(pa.int64()),
                     "n_shingles": sets.sizes,
                     "fingerprint": sets.fingerprints(),
                     "buckets": list(keys),
@@ -103,6 +110,16 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return texts.mapInArrow(sketch, _SKETCHES)
 
 
+def _full_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in text_slices(batches):
+            sets = ShingleSets.of(rows["text"], similarity.shingle_words)
+            shingles = pa.ListArray.from_arrays(sets.bounds, sets.hashes.view(np.int64))
+            yield pa.record_batch({"doc_id": rows["doc_id"], "shingles": shingles})
+
+    return texts.mapInArrow(shingle, "doc_id long, shingles array<long>")
+
+
 def _equal_sets(sketches: DataFrame) -> DataFrame:
     """Links from each document to the first one with the same set."""
     groups = sketches.groupBy("fingerprint").agg(F.min("doc_id").alias("root"), F.count("*").alias("size"))
@@ -112,36 +129,76 @@ def _equal_sets(sketches: DataFrame) -> DataFrame:
 
 def _shared_buckets(sketches: DataFrame) -> DataFrame:
     """One row for each document and each bucket in which it is not alone."""
-    entries = sketches.select("doc_id", "n_bytes", F.explode("buckets").alias("bucket"))
-    anchors = F.array(F.min("doc_id"), F.max("doc_id"))
+    entries = sketches.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
+    anchors = F.array(F.min("doc_id"), F.max("doc_id"), F.min_by("doc_id", "n_shingles"))
     buckets = entries.groupBy("bucket").agg(F.count("*").alias("size"), anchors.alias("anchors"))
     return join_summary(entries, buckets.where("size > 1"), "bucket")
 
 
 def _load(similarity: Similarity) -> Column:
     """How many blocks a group of documents fills."""
-    return F.greatest(F.count("*") / similarity.block_documents, F.sum("n_bytes") / similarity.block_bytes)
+    return F.greatest(F.count("*") / similarity.block_documents, F.sum("n_shingles") / similarity.block_shingles)
 
 
 def _first_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Deal the documents that have the same largest bucket into tiles, and give each that bucket's ``anchors``."""
-    largest = F.max(F.struct("size", "bucket", "anchors", "n_bytes"))
+    largest = F.max(F.struct("size", "bucket", "anchors", "n_shingles"))
     docs = members.groupBy("doc_id").agg(largest.alias("home")).select("doc_id", "home.*")
     homes = docs.groupBy("bucket").agg(F.ceil(_load(similarity)).alias("blocks"))
     tile = F.xxhash64("bucket", F.pmod(F.xxhash64("doc_id"), "blocks"))
     return join_summary(docs, homes, "bucket").select("doc_id", "anchors", tile.alias("tile"))
 
 
-def _unsettled_circles(members: DataFrame) -> DataFrame:
+def _open_circles(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Circles such that any two documents of a bucket share one, if their link could still join two components."""
+    circles = _unsettled_circles(members, similarity)
+    crowd = circles.where("is_crowded").select(_STANDING)
+    if crowd.isEmpty():
+        return circles
+    regrouped = _prefix_buckets(sets.join(shuffled(crowd.distinct()), "doc_id"), similarity.min_percent)
+    both = circles.where("not is_crowded").union(_unsettled_circles(regrouped, similarity))
+    return materialize(both.drop("is_crowded").distinct(), "circles")
+
+
+def _unsettled_circles(members: DataFrame, similarity: Similarity) -> DataFrame:
     """The documents of all buckets that span several components and several tiles.
 
     Near copies share most of their buckets. Buckets with the same first document are therefore merged into one
     ``circle``, in which each document counts once.
     """
-    is_unsettled = (F.min("component_id") < F.max("component_id")) & (F.min("tile") < F.max("tile"))
-    buckets = members.groupBy("bucket").agg(F.min("doc_id").alias("circle"), is_unsettled.alias("is_unsettled"))
+    members = materialize(members.select("bucket", *_STANDING), "standing")
+    buckets = members.groupBy("bucket").agg(
+        F.min("doc_id").alias("circle"),
+        (_varies("component_id") & _varies("tile")).alias("is_unsettled"),
+        (_load(similarity) > _CROWDED_BLOCKS).alias("is_crowded"),
+    )
     unsettled = join_summary(members, buckets.where("is_unsettled"), "bucket")
-    return unsettled.select("circle", "doc_id", "n_bytes", "component_id").distinct()
+    return materialize(unsettled.select("circle", "is_crowded", *_STANDING).distinct(), "circles")
+
+
+def _varies(name: str) -> Column:
+    return F.min(name) < F.max(name)
+
+
+def _prefix_buckets(crowd: DataFrame, min_percent: int) -> DataFrame:
+    """Make a ``bucket`` of each shingle, with those documents for which it could be the rarest that a link shares.
+
+    Only a shingle that occurs in several components can add to a new link. From the rarest that two documents share,
+    each has so many ``left``, which bounds their overlap and so the size of the set that it can be linked with.
+    """
+    entries = crowd.select(*_STANDING, F.explode("shingles").alias("bucket"))
+    spread = entries.groupBy("bucket").agg(F.count("*").alias("frequency"), _varies("component_id").alias("is_shared"))
+    left = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("frequency"), "bucket"))
+    size, reach = F.col("n_shingles"), F.col("reach")
+    prefixes = (
+        join_summary(entries, spread.where("is_shared"), "bucket")
+        .withColumn("left", left.cast("long"))
+        .where(100 * F.col("left") >= min_percent * size)
+        .withColumn("reach", F.floor((100 + min_percent) * F.col("left") / min_percent) - size)
+    )
+    prefixes = materialize(prefixes.select("bucket", "reach", *_STANDING), "prefixes")
+    extremes = prefixes.groupBy("bucket").agg(F.min(size).alias("shortest"), F.max(reach).alias("furthest"))
+    return join_summary(prefixes, extremes, "bucket").where((reach >= F.col("shortest")) & (size <= F.col("furthest")))
 
 
 def _second_tiles(circles: DataFrame, similarity: Similarity) -> DataFrame:
@@ -166,14 +223,14 @@ def _second_tiles(circles: DataFrame, similarity: Similarity) -> DataFrame:
     return seats.where("block != partner").select("doc_id", tile.alias("tile"))
 
 
-def _verify(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _verify(seats: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Compare the full sets within each tile, and keep just enough links to connect what is similar."""
 
     def compare(tile: pa.Table) -> pa.Table:
-        ids = tile["doc_id"].to_numpy()
-        sets = ShingleSets.of(tile["text"].combine_chunks(), similarity.shingle_words)
-        left, right = sets.similar_pairs(similarity.min_percent)
+        ids, shingles = tile["doc_id"].to_numpy(), tile["shingles"].combine_chunks()
+        hashes, bounds = shingles.flatten().to_numpy(), bounds_of(shingles.value_lengths().to_numpy())
+        left, right = ShingleSets(hashes.view(np.uint64), bounds).similar_pairs(similarity.min_percent)
         nodes, roots = union_find(ids[left], ids[right])
         return pa.table({"node": nodes, "root": roots})
 
-    return texts.join(shuffled(seats), "doc_id").groupBy("tile").applyInArrow(compare, FOREST)
+    return sets.join(shuffled(seats), "doc_id").groupBy("tile").applyInArrow(compare, FOREST)

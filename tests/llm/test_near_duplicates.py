@@ -4,6 +4,7 @@ from itertools import combinations
 import pytest
 from pytest import approx
 
+from shelfcast.llm import near_duplicates
 from shelfcast.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from shelfcast.llm.shingles import ShingleSets
 from shelfcast.llm.words import SPACED
@@ -71,6 +72,19 @@ def test_groups_equal_brute_force(spark, similarity):
     assert tuples(near_duplicate_groups(documents(spark, texts), similarity)) == expected
 
 
+def test_twice_as_many_pages_of_one_template_take_twice_as_many_seats(spark, monkeypatch):
+    """Pages of 70 shared and 15 own words have a similarity of 0.7. One in fifty comes again with another last word."""
+    verify, seats = near_duplicates._verify, []
+    monkeypatch.setattr(near_duplicates, "_verify", lambda *args: seats.append(args[0].count()) or verify(*args))
+    shared, totals = numbered("shared", range(70)), []
+    for count in (2000, 4000):
+        pages = [f"{shared} {numbered(page, range(15))}" for page in range(count)]
+        groups = near_duplicate_groups(documents(spark, [*pages, *[f"{text}s" for text in pages[::50]]]), Similarity(2))
+        assert tuples(groups.where("not kept"), "component_id") == [(page,) for page in range(0, count, 50)]
+        totals.append(sum(seats) - sum(totals))
+    assert totals[1] <= 2.1 * totals[0] <= 3 * 2000
+
+
 def test_exactly_the_threshold_links_and_the_smallest_id_stays(spark):
     sizes = [("a", 14), ("a", 12), ("b", 104), ("b", 83)]
     docs = documents(spark, [numbered(prefix, range(words)) for prefix, words in sizes]).select("text", "doc_id")
