@@ -11,19 +11,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import record
-from shelfcast.llm.rows import with_total_before
 from shelfcast.operators.joins import broadcast_if_small, shuffled
+from shelfcast.operators.ranking import number_in_order
 from shelfcast.sources.scratch import materialize
 
-# No task gathers more turns of one conversation than this. A longer one is rendered in several parts.
-PART_TURNS = 1000
-
 UNKNOWN_ROLE = "unknown"
 
+# An escaped character is written as its code point in hex, between two of these.
+ESCAPE = "\N{SYMBOL FOR ESCAPE}"
+
 _LAST_TURN = 2**63 - 1
 
-# Turns are numbered within blocks of 2 ** _BLOCK_BITS consecutive turn values.
-_BLOCK_BITS = 12
+# Hashes are chained within stretches of so many turns, which spreads a long conversation over many tasks.
+_STRETCH_TURNS = 256
 
 
 @dataclass(frozen=True)
@@ -37,18 +37,22 @@ class ChatTemplate:
 
 
 def format_conversations(
-    turns: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int = PART_TURNS
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), split_turns: int | None = None
 ) -> DataFrame:
     """Render the conversations in ``turns`` (``conv_id``, ``turn``, ``role``, ``text``) that no other one continues.
 
     Conversations are compared by their sequences of role and text, whatever their turns are numbered. Of equal ones
-    the smallest id stays, with ``n_copies``; branches that differ in any turn all stay. Each gives one row per
-    ``part`` (from 0) of ``part_turns`` turns, with ``n_turns``, ``text`` and ``learned_spans``: the characters
-    ``[start, end)`` of the learned role's texts and their closing marks.
+    the smallest id stays, with ``n_copies``; branches that differ in any turn all stay. Each gives one row, however
+    long it is, with ``n_turns``, ``text`` and ``learned_spans``: the characters ``[start, end)`` of the learned role's
+    texts and their closing marks. For logs in which a conversation may be too large for one row, ``split_turns``
+    gives a row for every so many turns instead, numbered in ``part``, which is otherwise 0.
+
+    No role or text can open or close a turn. Where it holds a mark of the template, the mark's first character is
+    escaped, as ``ESCAPE`` itself is, so the turns can be read back exactly.
 
     Rows without ``conv_id`` are left out, and repeated rows count once. A null role is ``UNKNOWN_ROLE``, a null text
     is empty, and a null turn comes last. Turns with the same number all stay, in the order of their digests. Texts
-    of any length are rendered whole and unescaped. An empty table gives no rows.
+    of any length are rendered whole. An empty table gives no rows.
     """
     role, text = F.coalesce("role", F.lit(UNKNOWN_ROLE)), F.coalesce("text", F.lit(""))
     logged = turns.where(F.col("conv_id").isNotNull()).select(
@@ -58,7 +62,7 @@ def format_conversations(
         role.alias("role"),
         text.alias("text"),
     )
-    outline = materialize(_cut_into_parts(logged.drop("role", "text").distinct(), part_turns), "outline")
+    outline = materialize(_cut_into_parts(logged.drop("role", "text").distinct(), split_turns or _LAST_TURN), "outline")
 
     later_parts = broadcast_if_small(outline.where("part > 0"))
     parts = (
@@ -66,13 +70,14 @@ def format_conversations(
         .groupBy("conv_id", F.zeroifnull("part").alias("part"))
         .agg(F.sort_array(F.collect_set(F.struct("turn", F.hex("digest"), "role", "text"))).alias("turns"))
     )
-    return parts.join(shuffled(_maximal_parts(outline)), ["conv_id", "part"]).select(
+    kept = parts.join(shuffled(_maximal_parts(outline)), ["conv_id", "part"])
+    return kept.withColumn("turns", F.transform("turns", lambda turn: _rendered(turn, template))).select(
         "conv_id",
         "part",
         "n_copies",
         F.size("turns").alias("n_turns"),
-        F.array_join(F.transform("turns", lambda turn: _rendered(turn, template)), "").alias("text"),
-        _learned_spans(F.col("turns"), template).alias("learned_spans"),
+        F.array_join(F.transform("turns", lambda turn: F.concat(turn.opening, turn.body)), "").alias("text"),
+        _learned_spans(F.col("turns")).alias("learned_spans"),
     )
 
 
@@ -81,26 +86,26 @@ def _digest(*parts: Column) -> Column:
 
 
 def _cut_into_parts(turns: DataFrame, part_turns: int) -> DataFrame:
-    blocked = turns.withColumn("block", F.shiftright("turn", _BLOCK_BITS))
-    numbered = with_total_before(blocked, "conv_id", "block", ["turn", "digest"], F.lit(1), "place")
-    return numbered.select(*turns.columns, F.floor(F.col("place") / part_turns).alias("part"))
+    numbered = number_in_order(turns.withColumn("order", F.struct("turn", "digest")), ["conv_id"], "order", "number")
+    part, stretch = (F.floor((F.col("number") - 1) / size) for size in (part_turns, _STRETCH_TURNS))
+    return numbered.select(*turns.columns, part.alias("part"), stretch.alias("stretch"))
 
 
 def _prefix_hashes(outline: DataFrame) -> DataFrame:
     """One row for each turn, with a ``prefix`` hash of the conversation up to it.
 
-    Within a part each hash is made of the previous one and the turn. The chain starts from a hash of all earlier
-    parts and their numbers, which a window over one row per part gives.
+    Within a stretch each hash is made of the previous one and the turn. The chain starts from a hash of all earlier
+    stretches and their numbers, which a window over one row per stretch gives.
     """
     digests = F.sort_array(F.collect_list(F.struct("turn", "digest"))).digest
-    parts = outline.groupBy("conv_id", "part").agg(digests.alias("digests"))
+    stretches = outline.groupBy("conv_id", "stretch").agg(digests.alias("digests"), F.max("part").alias("part"))
 
-    in_order = Window.partitionBy("conv_id").orderBy("part")
-    earlier = F.bit_xor(F.xxhash64("part", "digests")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    led = parts.withColumns(
+    in_order = Window.partitionBy("conv_id").orderBy("stretch")
+    earlier = F.bit_xor(F.xxhash64("stretch", "digests")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    led = stretches.withColumns(
         {
             "lead_in": F.zeroifnull(earlier).cast("string").cast("binary"),
-            "is_last_part": F.lead("part").over(in_order).isNull(),
+            "is_last": F.lead("stretch").over(in_order).isNull(),
         }
     )
     chain = F.aggregate(
@@ -109,7 +114,7 @@ def _prefix_hashes(outline: DataFrame) -> DataFrame:
         lambda so_far, digest: F.array_append(so_far, _digest(F.element_at(so_far, -1), digest)),
     )
     prefixes = led.select("*", F.posexplode(chain).alias("length", "prefix")).where("length > 0")
-    is_whole = F.col("is_last_part") & (F.col("length") == F.size("digests"))
+    is_whole = F.col("is_last") & (F.col("length") == F.size("digests"))
     return prefixes.select("conv_id", "part", "prefix", is_whole.alias("is_whole"))
 
 
@@ -126,20 +131,46 @@ def _maximal_parts(outline: DataFrame) -> DataFrame:
     return whole.join(shuffled(continued), "prefix", "left_anti").select("conv_id", "n_copies", part.alias("part"))
 
 
-def _opening(turn: Column, template: ChatTemplate) -> Column:
-    return F.concat(F.lit(template.before_role), turn.role, F.lit(template.before_text))
+def _rendered(turn: Column, template: ChatTemplate) -> Column:
+    """A turn's ``opening`` up to its text, its ``body`` from there on, and whether that ``is_learned``."""
+    marks = [template.before_role, template.after_text]
+    role = _closed(turn.role, template.before_text, [*marks, template.before_text])
+    return record(
+        opening=F.concat(F.lit(template.before_role), role),
+        body=_closed(turn.text, template.after_text, marks),
+        is_learned=turn.role == template.learned_role,
+    )
 
 
-def _rendered(turn: Column, template: ChatTemplate) -> Column:
-    return F.concat(_opening(turn, template), turn.text, F.lit(template.after_text))
+def _closed(field: Column, closing: str, marks: list[str]) -> Column:
+    """A field and its closing mark, with no mark left that begins inside the field, even without its white space."""
+
+    def escaped(character: str) -> str:
+        return f"{ESCAPE}{ord(character):x}{ESCAPE}"
+
+    text = F.concat(F.replace(field, F.lit(ESCAPE), F.lit(escaped(ESCAPE))), F.lit(closing))
+    for mark in filter(None, (mark.strip() or mark for mark in marks)):
+        first, *rest = (rf"\x{{{ord(character):x}}}" for character in mark)
+        text = F.regexp_replace(text, f"(?s){first}(?={''.join(rest)})(?=.{{{len(closing)}}})", escaped(mark[0]))
+    return text
+
+
+def _learned_spans(turns: Column) -> Column:
+    """Appending copies an array, so spans are gathered stretch by stretch, and each stretch's are added at once."""
+    no_spans = F.array().cast("array<struct<start int, end int>>")
+
+    def add_turn(state: Column, turn: Column) -> Column:
+        start = state.length + F.length(turn.opening)
+        end = start + F.length(turn.body)
+        spans = F.when(turn.is_learned, F.array_append(state.spans, record(start=start, end=end)))
+        return record(length=end, spans=spans.otherwise(state.spans))
 
+    def add_stretch(state: Column, first: Column) -> Column:
+        def joined(added: Column) -> Column:
+            return record(length=added.length, spans=F.concat(state.spans, added.spans))
 
-def _learned_spans(turns: Column, template: ChatTemplate) -> Column:
-    def advance(state: Column, turn: Column) -> Column:
-        end = state.length + F.length(_rendered(turn, template))
-        span = record(start=state.length + F.length(_opening(turn, template)), end=end)
-        spans = F.when(turn.role == template.learned_role, F.array_append(state.spans, span)).otherwise(state.spans)
-        return record(length=end, spans=spans)
+        start = record(length=state.length, spans=no_spans)
+        return F.aggregate(F.slice(turns, first, _STRETCH_TURNS), start, add_turn, joined)
 
-    start = record(length=F.lit(0), spans=F.array().cast("array<struct<start int, end int>>"))
-    return F.aggregate(turns, start, advance, lambda state: state.spans)
+    firsts = F.sequence(F.lit(1), F.size(turns), F.lit(_STRETCH_TURNS))
+    return F.aggregate(firsts, record(length=F.lit(0), spans=no_spans), add_stretch, lambda state: state.spans)

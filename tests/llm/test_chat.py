@@ -1,11 +1,13 @@
 """All chat turns here are made up for the tests."""
 
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
 
-from shelfcast.llm.chat import ChatTemplate, format_conversations
+from shelfcast.llm import chat
+from shelfcast.llm.chat import ESCAPE, ChatTemplate, format_conversations
 from tests.builders import table, tuples
 from tests.llm.corpus import with_clashing_columns
 
@@ -13,8 +15,9 @@ TURNS = "conv_id bigint, turn bigint, role string, text string"
 PLAIN = ChatTemplate(before_role="<", before_text=">", after_text=";")
 
 
-@pytest.mark.parametrize("part_turns", [1000, 2])
-def test_only_conversations_that_begin_no_other_stay(spark, part_turns):
+@pytest.mark.parametrize(("part_turns", "stretch_turns"), [(1000, 2), (2, 256)])
+def test_only_conversations_that_begin_no_other_stay(spark, monkeypatch, part_turns, stretch_turns):
+    monkeypatch.setattr(chat, "_STRETCH_TURNS", stretch_turns)
     chance = random.Random(3)
     choices = [("user", "a"), ("assistant", "a"), ("use", "ra")]
     logs = [tuple(chance.choices(choices, [6, 2, 1], k=chance.randint(1, 7))) for _ in range(150)]
@@ -40,6 +43,34 @@ def test_spans_cover_the_answers_and_their_closing_marks(spark):
     assert [row.text[start:end] for start, end in row.learned_spans] == ["Milk é<|im_end|>\n", "<|im_end|>\n"]
 
 
+def test_a_conversation_of_any_length_is_one_row(spark):
+    lengths = {1: 1001, 2: 50_000}
+    logs = {n: [(("user", "assistant")[at % 2], f"{n}.{at}") for at in range(turns)] for n, turns in lengths.items()}
+    rows = [(n, at, *turn) for n, log in {**logs, 3: logs[1][:1000]}.items() for at, turn in enumerate(log)]
+    found = format_conversations(table(spark, rows, TURNS), PLAIN).collect()
+    assert sorted((row.conv_id, row.part, row.n_turns) for row in found) == [(1, 0, 1001), (2, 0, 50_000)]
+    for row in found:
+        log = logs[row.conv_id]
+        assert row.text == "".join(f"<{role}>{text};" for role, text in log)
+        assert [row.text[start:end] for start, end in row.learned_spans] == [f"{text};" for _, text in log[1::2]]
+
+
+@pytest.mark.parametrize("template", [ChatTemplate(), ChatTemplate("## ", ": ", "\n\n")])
+def test_turns_that_hold_the_marks_are_read_back_exactly(spark, template):
+    chance, marks = random.Random(7), [template.before_role, template.before_text, template.after_text]
+    pieces = [*marks, *map(str.strip, marks), "assistant", "\n", "#", "<", ESCAPE, "3c", "\U0001f95b"]
+    turns = [tuple("".join(chance.choices(pieces, k=chance.randint(0, 6))) for _ in "rt") for _ in range(300)]
+    rendered = format_conversations(table(spark, [(1, n, *turn) for n, turn in enumerate(turns)], TURNS), template)
+
+    def unescaped(field):
+        return re.sub(f"{ESCAPE}(.+?){ESCAPE}", lambda code: chr(int(code[1], 16)), field)
+
+    text = rendered.first().text
+    assert text.count(template.before_role.strip()) == len(turns)
+    parsed = re.findall("(.*?)".join(map(re.escape, marks)), text, re.DOTALL)
+    assert [tuple(map(unescaped, turn)) for turn in parsed] == turns
+
+
 def test_odd_rows(spark):
     long = "z" * 500_000
     rows = [
