@@ -89,7 +89,8 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``doc_id``, ``n_pre_tokens`` and ``n_tokens`` of every whole text.
 
     Null, empty and blank texts have none. A character that the vocabulary lacks takes one token per byte, and a
-    pre-token may be of any length. An empty table gives no rows.
+    pre-token may be of any length. Of equally probable segmentations, the one with the longer last piece counts. An
+    empty table gives no rows.
     """
     texts = document_texts(docs)
     lexicon = materialize(pre_token_counts(texts, vocabulary), "lexicon")
