@@ -4,7 +4,7 @@ Words are runs of letters and digits, with A to Z lower-cased, so neither punctu
 Every ``window_words`` consecutive words of a benchmark item are a window; a shorter item is one window.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.positional_index import PositionalIndex
@@ -42,18 +42,31 @@ def benchmark_matches(
 
 
 def contamination_report(index: PositionalIndex, matches: DataFrame, min_percent: int = MIN_HIT_PERCENT) -> DataFrame:
-    """``doc_id``, ``n_words``, ``n_hit``, ``item_ids`` (sorted) and ``contaminated`` for every indexed document.
+    """``doc_id``, ``n_words``, ``n_hit``, ``item_ids``, ``contaminated``, ``n_near`` and ``near_item_ids``.
 
-    A word inside any of the ``matches`` is hit, however many overlap there. A document is contaminated if some and
-    at least ``min_percent`` of its words are hit. Null and empty texts are clean, and so is everything when the
-    benchmark is empty. An empty corpus gives no rows.
+    There is one row for every indexed document, however long. A word inside any exact match is hit, however many
+    overlap there. A document is contaminated if some of its words are hit, and exactly ``min_percent`` or more. The
+    last two columns take in the proximity matches as well, and item ids are sorted. Null and empty texts are clean,
+    and so is everything when the benchmark is empty. An empty corpus gives no rows.
     """
     earlier = Window.partitionBy("doc_id").orderBy("first_word").rowsBetween(Window.unboundedPreceding, -1)
-    first_new = F.greatest("first_word", F.max("last_word").over(earlier) + 1)
+
+    def new_words(last_word: Column) -> Column:
+        first_new = F.greatest("first_word", F.max(last_word).over(earlier) + 1)
+        return F.greatest(last_word - first_new + 1, F.lit(0))
+
+    def if_exact(name: str) -> Column:
+        return F.when(F.col("is_exact"), F.col(name))
+
     hits = (
-        matches.withColumn("new_words", F.greatest(F.col("last_word") - first_new + 1, F.lit(0)))
+        matches.withColumns({"hit": new_words(if_exact("last_word")), "near": new_words(F.col("last_word"))})
         .groupBy("doc_id")
-        .agg(F.sum("new_words").alias("n_hit"), F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+        .agg(
+            F.sum("hit").alias("n_hit"),
+            F.sort_array(F.collect_set(if_exact("item_id"))).alias("item_ids"),
+            F.sum("near").alias("n_near"),
+            F.sort_array(F.collect_set("item_id")).alias("near_item_ids"),
+        )
     )
     n_hit = F.zeroifnull("n_hit")
     return (
@@ -65,6 +78,8 @@ def contamination_report(index: PositionalIndex, matches: DataFrame, min_percent
             n_hit.alias("n_hit"),
             F.coalesce("item_ids", F.array()).alias("item_ids"),
             ((n_hit > 0) & (100 * n_hit >= min_percent * F.col("n_words"))).alias("contaminated"),
+            F.zeroifnull("n_near").alias("n_near"),
+            F.coalesce("near_item_ids", F.array()).alias("near_item_ids"),
         )
     )
 

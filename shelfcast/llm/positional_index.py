@@ -10,12 +10,10 @@ from shelfcast.llm.words import ALPHANUMERIC
 from shelfcast.operators.joins import broadcast_if_small, shuffled
 from shelfcast.sources.scratch import materialize
 
-# No word is empty, so this term can mark the place after each document's last word.
+# No word is empty, so this one can mark the place after each document's last word.
 _END = ""
 
-_POSTINGS = "doc_id long, position int, term string"
-
-# With room for a file's whole vocabulary and with delta-coded integers, a posting takes about three bytes.
+# With room for a file's whole vocabulary and with delta-coded positions, a posting takes about three bytes.
 _COMPACT_PARQUET = {
     "compression": "zstd",
     "parquet.writer.version": "v2",
@@ -23,33 +21,43 @@ _COMPACT_PARQUET = {
     "parquet.dictionary.page.size": str(16 * 2**20),
 }
 
+# The neighbourhood of a candidate is made of stretches of 2 ** _STRETCH_BITS words.
+_STRETCH_BITS = 5
+
 
 @dataclass(frozen=True)
 class PositionalIndex:
-    """One posting ``(doc_id, position, term)`` for every word of a corpus.
+    """The folder ``path``, with one posting ``(term, doc_id, position)`` for every word of a corpus.
 
-    The postings are sharded by document, as the corpus is. Building them takes no shuffle, and the list of a
-    frequent term is spread over all shards.
+    A term is the 64-bit hash of a word. The postings are sharded by document, as the corpus is, so building them takes
+    no shuffle and the list of a frequent term is spread over all shards. Each shard is sorted by term: Parquet then
+    stores a list as one run, and a reader that asks for a term opens only its pages.
     """
 
-    postings: DataFrame
+    spark: SparkSession
+    path: str
 
     @classmethod
     def build(cls, docs: DataFrame, path: str) -> "PositionalIndex":
-        """Index all words of all documents in the new folder ``path``. Null and empty texts have no words."""
-        terms = F.concat(ALPHANUMERIC.column(F.col("text")), F.array(F.lit(_END)))
-        postings = document_texts(docs).select("doc_id", F.posexplode(terms).alias("position", "term"))
-        postings.write.format("parquet").options(**_COMPACT_PARQUET).save(path)
-        return cls.open(docs.sparkSession, path)
-
-    @classmethod
-    def open(cls, spark: SparkSession, path: str) -> "PositionalIndex":
-        return cls(spark.read.schema(_POSTINGS).parquet(path))
+        """Index all words of all documents, however long, in a new folder. Null and empty texts have no words."""
+        index = cls(docs.sparkSession, path)
+        words = F.concat(ALPHANUMERIC.column(F.col("text")), F.array(F.lit(_END)))
+        placed = document_texts(docs).select("doc_id", F.posexplode(words).alias("position", "word"))
+        postings = placed.select(_term(F.col("word")), "doc_id", "position").sortWithinPartitions("term")
+        postings.write.format("parquet").options(**_COMPACT_PARQUET).save(f"{path}/postings")
+        ends = index.postings().where(F.col("term") == _term(F.lit(_END)))
+        ends.select("doc_id", F.col("position").cast("long").alias("n_words")).write.parquet(f"{path}/lengths")
+        index.postings().groupBy("term").agg(F.count("*").alias("frequency")).write.parquet(f"{path}/frequencies")
+        return index
+
+    def postings(self) -> DataFrame:
+        return self._read("postings", "term long, doc_id long, position int")
+
+    def term_frequencies(self) -> DataFrame:
+        return self._read("frequencies", "term long, frequency long")
 
     def document_lengths(self) -> DataFrame:
-        """``doc_id`` and ``n_words`` of every document."""
-        ends = self.postings.where(F.col("term") == _END)
-        return ends.select("doc_id", F.col("position").cast("long").alias("n_words"))
+        return self._read("lengths", "doc_id long, n_words long")
 
     def search(self, phrases: DataFrame, slop: int = 0) -> DataFrame:
         """Every occurrence of ``phrases`` (unique ``phrase_id``, ``terms``), with its ``first_word`` and ``last_word``.
@@ -58,18 +66,18 @@ class PositionalIndex:
         up to that many places later, as long as one term is in its place; this finds inserted, dropped and swapped
         words. A term that the phrase repeats within that distance may then be met by a single word.
 
-        The lists of each phrase's two rarest terms are intersected first. The longer lists of its other terms are
-        then read only for the documents that remain.
+        The postings are read once, to cut out the lists of the phrases' terms. The lists of each phrase's two rarest
+        terms are intersected first. The longer ones are then joined only around the places that remain.
         """
-        terms = materialize(phrases.select("phrase_id", F.posexplode("terms").alias("offset", "term")), "terms")
-        vocabulary = _vocabulary(terms, "term")
-        starts = materialize(self._meet_rarest(self._rarest_terms(terms, vocabulary), slop), "starts")
+        words = phrases.select("phrase_id", F.posexplode("terms").alias("offset", "word"))
+        terms = materialize(words.select("phrase_id", "offset", _term(F.col("word"))), "terms")
+        rarest = self._rarest_terms(terms)
+        lists = self._cut_out_lists(terms, rarest)
+        starts = materialize(_meet_rarest(materialize(lists.where("is_rarest"), "short-lists"), rarest, slop), "starts")
 
         wanted = starts.join(broadcast_if_small(terms), "phrase_id").withColumn("delay", _delays(slop))
         wanted = wanted.withColumn("position", F.col("start") + F.col("offset") + F.col("delay"))
-        remaining = materialize(starts.select("doc_id").distinct(), "remaining")
-        postings = self.postings.join(broadcast_if_small(remaining), "doc_id", "left_semi")
-        found = wanted.join(shuffled(postings.join(vocabulary, "term", "left_semi")), ["doc_id", "position", "term"])
+        found = wanted.join(shuffled(_around(lists, starts, slop)), ["doc_id", "position", "term"])
 
         occurrence = ["phrase_id", "doc_id", "start", "length"]
         nearest = found.groupBy(*occurrence, "offset").agg(F.min("delay").alias("delay"), F.min("position").alias("at"))
@@ -85,15 +93,15 @@ class PositionalIndex:
             .select("phrase_id", "doc_id", "start", "first_word", "last_word", "is_exact")
         )
 
-    def _lists_of(self, vocabulary: DataFrame) -> DataFrame:
-        return self.postings.join(vocabulary, "term", "left_semi")
+    def _read(self, name: str, schema: str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(f"{self.path}/{name}")
 
-    def _rarest_terms(self, terms: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    def _rarest_terms(self, terms: DataFrame) -> DataFrame:
         """The two terms of each phrase with the shortest lists. A phrase with a term that no text has is left out."""
-        lengths = self._lists_of(vocabulary).groupBy("term").agg(F.count("*").alias("frequency"))
+        known = materialize(self.term_frequencies().join(_vocabulary(terms, "term"), "term", "left_semi"), "known")
         ranking = F.struct(F.zeroifnull("frequency").alias("frequency"), "term", "offset")
         ranked = (
-            terms.join(shuffled(lengths), "term", "left")
+            terms.join(broadcast_if_small(known), "term", "left")
             .groupBy("phrase_id")
             .agg(F.sort_array(F.collect_list(ranking)).alias("terms"))
         )
@@ -109,28 +117,39 @@ class PositionalIndex:
         )
         return materialize(rarest, "rarest")
 
-    def _meet_rarest(self, rarest: DataFrame, slop: int) -> DataFrame:
-        """The starts at which a phrase's two rarest terms both fit.
+    def _cut_out_lists(self, terms: DataFrame, rarest: DataFrame) -> DataFrame:
+        """Store the postings of all ``terms``, marking those of a term that ``is_rarest`` in some phrase."""
+        chosen = rarest.select(F.explode(F.array("first_term", "second_term")).alias("term"), F.lit(True).alias("mark"))
+        marked = chosen.union(terms.select("term", F.lit(False))).groupBy("term").agg(F.max("mark").alias("is_rarest"))
+        return materialize(self.postings().join(broadcast_if_small(marked), "term"), "lists")
 
-        Overlapping phrases often have the same two at the same distance, and then share one intersection. Even
-        where these probes are too many to broadcast, only the lists of their own terms are shuffled.
-        """
-        probe = ["first_term", "second_term", "gap"]
-        probes = materialize(rarest.select(*probe).distinct(), "probes")
-        firsts = (
-            self._lists_of(_vocabulary(probes, "first_term"))
-            .join(broadcast_if_small(probes), F.col("term") == F.col("first_term"))
-            .withColumn("delay", _delays(slop))
-            .select("doc_id", *probe, (F.col("position") - F.col("delay") + F.col("gap")).alias("place"))
-        )
-        seconds = (
-            self._lists_of(_vocabulary(probes, "second_term"))
-            .withColumn("delay", _delays(slop))
-            .select("doc_id", F.col("term").alias("second_term"), (F.col("position") - F.col("delay")).alias("place"))
-        )
-        met = firsts.join(shuffled(seconds), ["doc_id", "place", "second_term"], "left_semi").distinct()
-        start = F.col("place") - F.col("gap") - F.col("first_offset")
-        return met.join(broadcast_if_small(rarest), probe).select("phrase_id", "length", "doc_id", start.alias("start"))
+
+def _term(word: Column) -> Column:
+    return F.xxhash64(word).alias("term")
+
+
+def _meet_rarest(lists: DataFrame, rarest: DataFrame, slop: int) -> DataFrame:
+    """The starts at which a phrase's two rarest terms both fit.
+
+    Overlapping phrases often have the same two at the same distance, and then share one intersection.
+    """
+    probe = ["first_term", "second_term", "gap"]
+    shifted = lists.withColumn("delay", _delays(slop)).withColumn("place", F.col("position") - F.col("delay"))
+    firsts = shifted.join(broadcast_if_small(rarest.select(*probe).distinct()), F.col("term") == F.col("first_term"))
+    expected = firsts.select("doc_id", *probe, (F.col("place") + F.col("gap")).alias("place"))
+    seconds = shifted.select("doc_id", "place", F.col("term").alias("second_term"))
+    met = expected.join(shuffled(seconds), ["doc_id", "place", "second_term"], "left_semi").distinct()
+    start = F.col("place") - F.col("gap") - F.col("first_offset")
+    return met.join(broadcast_if_small(rarest), probe).select("phrase_id", "length", "doc_id", start.alias("start"))
+
+
+def _around(lists: DataFrame, starts: DataFrame, slop: int) -> DataFrame:
+    """The postings in the stretches of text that the phrases at ``starts`` would cover."""
+    first, last = (F.shiftright(F.col("start") + words, _STRETCH_BITS) for words in (0, F.col("length") + slop - 1))
+    covered = starts.select("doc_id", F.explode(F.sequence(first, last)).alias("number"))
+    stretches = materialize(covered.select(F.xxhash64("doc_id", "number").alias("stretch")).distinct(), "stretches")
+    stretch = F.xxhash64("doc_id", F.shiftright("position", _STRETCH_BITS))
+    return lists.join(broadcast_if_small(stretches), stretch == F.col("stretch"), "left_semi")
 
 
 def _vocabulary(table: DataFrame, column: str) -> DataFrame:

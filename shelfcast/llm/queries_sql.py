@@ -51,11 +51,36 @@ hits AS (
     SELECT doc_id, count(DISTINCT position) AS hit, list_sort(list_distinct(list(item_id::VARCHAR))) AS items
     FROM (SELECT doc_id, item_id, unnest(range(start, start + length)) AS position FROM phrases NATURAL JOIN windows)
     GROUP BY doc_id
+),
+terms AS MATERIALIZED (
+    SELECT phrase, length, unnest(split(phrase, ' ')) AS word, unnest(range(length)) AS place
+    FROM (SELECT DISTINCT phrase, length FROM windows)
+),
+tried AS (
+    SELECT DISTINCT doc_id, phrase, start - place - unnest([0, 1]) AS origin
+    FROM (FROM terms QUALIFY row_number() OVER (PARTITION BY phrase ORDER BY strlen(word) DESC) = 1)
+    JOIN tokens USING (word)
+),
+nearest AS (
+    SELECT doc_id, phrase, length, origin, place, min(start) AS position
+    FROM (SELECT *, origin + place + unnest([0, 1]) AS start FROM tried JOIN terms USING (phrase))
+    JOIN tokens USING (doc_id, start, word)
+    GROUP BY ALL
+),
+near_spans AS (
+    SELECT doc_id, phrase, range(min(position), max(position) + 1) AS span FROM nearest
+    GROUP BY doc_id, phrase, length, origin HAVING count(*) = length AND min(position - place) = origin
+),
+near AS (
+    SELECT doc_id, count(DISTINCT position) AS near_words, count(DISTINCT item_id) AS near_items
+    FROM (SELECT doc_id, item_id, unnest(span) AS position FROM near_spans JOIN windows USING (phrase))
+    GROUP BY doc_id
 )
 SELECT doc_id, len(words) AS n_words, coalesce(hit, 0) AS n_hit, coalesce(len(items), 0) AS n_items,
     sha256(coalesce(array_to_string(items, ','), '')) AS items_sha256,
-    n_hit > 0 AND 20 * n_hit >= n_words AS contaminated
-FROM docs LEFT JOIN hits USING (doc_id)
+    n_hit > 0 AND 20 * n_hit >= n_words AS contaminated,
+    coalesce(near_words, 0) AS n_near, coalesce(near_items, 0) AS n_near_items
+FROM docs LEFT JOIN hits USING (doc_id) LEFT JOIN near USING (doc_id)
 """
 
 ARCHIVED_PAGES = """

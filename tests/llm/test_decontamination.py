@@ -2,7 +2,9 @@
 
 import random
 import re
+from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,10 +19,11 @@ from tests.llm.corpus import ODD_TEXTS, by_id, documents, odd_documents, plain_w
 ITEMS = "item_id bigint, text string"
 
 
-def report(docs, items, folder):
+def report(docs, items, folder, slop=0):
     index = PositionalIndex.build(docs, str(folder / "index"))
     benchmark = with_clashing_columns(table(docs.sparkSession, items, ITEMS))
-    return contamination_report(index, benchmark_matches(index, benchmark))
+    found = contamination_report(index, benchmark_matches(index, benchmark, slop=slop))
+    return found if slop else found.drop("n_near", "near_item_ids")
 
 
 def plain_search(words, terms, slop):
@@ -40,7 +43,7 @@ def test_search_equals_a_scan_of_every_position(spark, tmp_path, slop):
     phrases = [*[chance.choices("abcde", k=chance.randint(1, 5)) for _ in range(25)], ["a", "unseen"], ["a"] * 3]
     PositionalIndex.build(documents(spark, map(" ".join, texts)), str(tmp_path / "index"))
     wanted = table(spark, list(enumerate(map(" ".join, phrases))), "phrase_id bigint, terms string")
-    index = PositionalIndex.open(spark, str(tmp_path / "index"))
+    index = PositionalIndex(spark, str(tmp_path / "index"))
     assert tuples(index.search(wanted.withColumn("terms", F.split("terms", " ")), slop)) == [
         (phrase_id, doc_id, *match)
         for phrase_id, terms in enumerate(phrases)
@@ -49,7 +52,15 @@ def test_search_equals_a_scan_of_every_position(spark, tmp_path, slop):
     ]
 
 
-def test_many_phrases_do_not_shuffle_the_whole_index(spark, tmp_path, capsys, monkeypatch, limit_broadcasts):
+@pytest.fixture
+def whole_paths(spark):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    yield
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+
+
+@pytest.mark.usefixtures("whole_paths")
+def test_the_postings_are_read_once_and_not_shuffled(spark, tmp_path, capsys, monkeypatch, limit_broadcasts):
     def explained(rows, label):
         rows.explain()
         return materialize(rows, label)
@@ -58,14 +69,30 @@ def test_many_phrases_do_not_shuffle_the_whole_index(spark, tmp_path, capsys, mo
     phrases = [chance.choices("abcdefgh", k=6) for _ in range(200)]
     index = PositionalIndex.build(documents(spark, [" ".join([*"abcdefghz", *phrases[7]])]), str(tmp_path / "index"))
     wanted = table(spark, list(enumerate(map(" ".join, phrases))), "phrase_id bigint, terms string")
-    limit_broadcasts(500)
+    limit_broadcasts(600)
     monkeypatch.setattr(positional_index, "materialize", explained)
     found = explained(index.search(wanted.withColumn("terms", F.split("terms", " "))), "found")
 
     assert (7, 0, 9) in tuples(found, "phrase_id", "doc_id", "start")
-    *above_scans, _ = re.split(r"FileScan parquet \[doc_id#\d+L,position", capsys.readouterr().out)
-    assert len(above_scans) >= 3
-    assert {re.findall("BroadcastHashJoin|Exchange", plan)[-1] for plan in above_scans} == {"BroadcastHashJoin"}
+    above_scan, _ = re.split("FileScan parquet .*/postings", capsys.readouterr().out)
+    assert re.findall("BroadcastHashJoin|Exchange", above_scan)[-1] == "BroadcastHashJoin"
+
+
+def test_each_shard_holds_a_term_as_one_run_and_the_counts_are_stored(spark, tmp_path):
+    index = PositionalIndex.build(documents(spark, ["b a b c", "c b", "a"]).coalesce(1), str(tmp_path))
+    terms = pq.read_table(tmp_path / "postings")["term"].to_pylist()
+    assert terms == sorted(terms)
+    assert dict(index.term_frequencies().collect()) == Counter(terms)
+
+
+def test_a_passage_with_a_word_put_in_is_near_but_not_contaminated(spark, tmp_path):
+    item = [f"q{number}" for number in range(15)]
+    texts = [" ".join(words) for words in (item, [*item[:7], "oh", *item[7:]], [*item[:7], "oh", "no", *item[7:]])]
+    assert tuples(report(documents(spark, texts), [(4, texts[0])], tmp_path, slop=1)) == [
+        (0, 15, 15, [4], True, 15, [4]),
+        (1, 16, 0, [], False, 16, [4]),
+        (2, 17, 0, [], False, 0, []),
+    ]
 
 
 def test_hits_by_hand(spark, tmp_path):
