@@ -8,39 +8,34 @@ divided by its quality weight, and documents are taken in the order of their key
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.errors import SettingsError
 from shelfcast.functions.columns import constant_array
 from shelfcast.llm.rows import one_row_per_id, with_total_before
 from shelfcast.llm.words import SPACED
-from shelfcast.operators.joins import broadcast_if_small
+from shelfcast.operators.joins import broadcast_if_small, shuffled
 from shelfcast.operators.ranking import number_in_order
 from shelfcast.sources.scratch import materialize
 
-# Runs of the marks that prose seldom uses.
-_SYMBOLS = r"[!#$%&*+<=>@^|~]+"
-
 _LEAST_WEIGHT, _GREATEST_WEIGHT = 1e-30, 1e30
 
 
-def prose_weight(text: Column) -> Column:
-    """A quality weight that needs no model: 1 for plain prose, halved by one run of symbols in every 100 bytes."""
-    size = F.zeroifnull(F.octet_length(text)) + F.lit(1.0)
-    return size / (size + 100.0 * F.zeroifnull(F.regexp_count(text, F.lit(_SYMBOLS))))
-
-
-def measure_documents(docs: DataFrame, weight: Column) -> DataFrame:
+def measure_documents(docs: DataFrame, scores: DataFrame | None = None) -> DataFrame:
     """Read the texts once and store ``doc_id``, ``source``, ``size`` in words and ``weight`` of each document.
 
-    Null and empty texts have size 0. A weight that is null, not a number or not positive puts its document last.
+    Null and empty texts have size 0, and a text of any length counts whole. The weight is the document's lowest
+    ``score`` in ``scores``. One that is missing, not a number or not positive puts its document last, so without
+    scores all weigh the same.
     """
     size = F.zeroifnull(F.regexp_count("text", F.lit(SPACED.pattern))).cast("long")
-    positive = F.greatest(F.nanvl(weight.cast("double"), F.lit(0.0)), F.lit(_LEAST_WEIGHT))
-    usable = F.least(positive, F.lit(_GREATEST_WEIGHT))
-    measured = one_row_per_id(docs).select("doc_id", "source", size.alias("size"), usable.alias("weight"))
-    return materialize(measured, "sizes")
+    sized = one_row_per_id(docs).select("doc_id", "source", size.alias("size"))
+    if scores is None:
+        return materialize(sized.withColumn("weight", F.lit(1.0)), "sizes")
+    lowest = scores.groupBy("doc_id").agg(F.min(F.nanvl(F.col("score").cast("double"), F.lit(0.0))).alias("weight"))
+    usable = F.least(F.greatest("weight", F.lit(_LEAST_WEIGHT)), F.lit(_GREATEST_WEIGHT))
+    return materialize(sized.join(shuffled(lowest), "doc_id", "left").withColumn("weight", usable), "sizes")
 
 
 def cycled_weights(docs: DataFrame, weights: Sequence[float]) -> DataFrame:
@@ -89,9 +84,9 @@ def plan_mix(
     """How often the mix takes each measured document.
 
     Returns ``doc_id``, ``source``, ``size``, ``source_size``, ``target``, ``copies`` and ``taken`` (copies times
-    size). A source misses its target by at most half a document. Keys are hashed from the id and the seed and ties
-    go by id, so reruns and retried tasks agree. Documents without words are never taken, and an empty table gives
-    no rows.
+    size). A document is taken whole, however long, if more than half of it is within the budget, so a source misses its
+    target by at most half a document. Keys are hashed from the id and the seed and ties go by id, so reruns and
+    retried tasks agree. Documents without words are never taken, and an empty table gives no rows.
     """
     targets = source_targets(measured, source_weights, share, max_epochs).withColumnRenamed("source", "target_source")
     docs = measured.join(broadcast_if_small(targets), F.col("source").eqNullSafe(F.col("target_source")))
@@ -111,8 +106,14 @@ def plan_mix(
 
 
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """One row for each copy that ``plan`` takes, numbered from 0 in ``epoch``, which replaces a column so named."""
+    """One row for each copy that ``plan`` takes, numbered from 0 in a new last column.
+
+    That is ``epoch``, with as many underscores added as it takes to leave the documents' own columns as they are.
+    """
+    name = "epoch"
+    while name in map(str.lower, docs.columns):
+        name += "_"
     copies = materialize(plan.where("copies > 0").select("doc_id", "copies"), "copies")
-    packed = one_row_per_id(docs).drop("epoch").select("doc_id", F.struct("*").alias("document"))
+    packed = one_row_per_id(docs).select("doc_id", F.struct("*").alias("document"))
     epoch = F.explode(F.sequence(F.lit(0), F.col("copies") - 1))
-    return packed.join(broadcast_if_small(copies), "doc_id").select("document.*", epoch.alias("epoch"))
+    return packed.join(broadcast_if_small(copies), "doc_id").select("document.*", epoch.alias(name))

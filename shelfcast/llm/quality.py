@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import text_slices
 from shelfcast.llm.byte_network import ByteNetwork, NetworkSettings
-from shelfcast.llm.rows import document_texts, hash_sample, one_row_per_id
+from shelfcast.llm.rows import document_texts, hash_sample, without_documents
 from shelfcast.operators.joins import shuffled
 from shelfcast.sources.scratch import materialize
 
@@ -59,6 +59,6 @@ def score_documents(docs: DataFrame, network: ByteNetwork) -> DataFrame:
     return document_texts(docs).select("doc_id", quality_score(network, F.col("text")).alias("score"))
 
 
-def keep_good_documents(docs: DataFrame, network: ByteNetwork, min_score: float = MIN_SCORE) -> DataFrame:
-    """The documents that score ``min_score`` or more, with all their columns."""
-    return one_row_per_id(docs).where(quality_score(network, F.col("text")) >= min_score)
+def keep_good_documents(docs: DataFrame, scores: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
+    """The documents that the stored ``scores`` do not put below ``min_score``, with all their columns."""
+    return without_documents(docs, scores.where(F.col("score") < min_score).select("doc_id"))

@@ -23,6 +23,7 @@ from shelfcast.llm.bin_packing import Limits
 from shelfcast.llm.byte_network import ByteNetwork
 from shelfcast.llm.content_archive import ContentArchive
 from shelfcast.llm.positional_index import PositionalIndex
+from shelfcast.llm.surface_quality import surface_scores
 from shelfcast.llm.token_ids import TokenEncoder
 from shelfcast.llm.vocabulary import read_vocabulary
 from shelfcast.sources import files
@@ -48,7 +49,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document the standard mix takes, beside the size and the target of its source."""
-    plan = standard_mix(corpus_table(spark, data_dir, "documents"))
+    docs = corpus_table(spark, data_dir, "documents")
+    plan = standard_mix(docs, mix_scores(docs, data_dir))
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
@@ -59,8 +61,8 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document is taken from the benchmark, with the number and a digest of the items found."""
-    report = benchmark_report(corpus_table(spark, data_dir, "documents"), data_dir)
+    """How much of each document is taken from the benchmark and from how many items, exactly or with a word put in."""
+    report = benchmark_report(corpus_table(spark, data_dir, "documents"), data_dir, slop=1)
     items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     return report.select(
         "doc_id",
@@ -69,6 +71,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(items, 256).alias("items_sha256"),
         "contaminated",
+        "n_near",
+        F.size("near_item_ids").cast("long").alias("n_near_items"),
     )
 
 
@@ -154,17 +158,27 @@ def quality_network(docs: DataFrame, data_dir: str) -> ByteNetwork:
     return quality.train_classifier(docs, labels.where(~_in_fold(0, 5)))
 
 
-def standard_mix(docs: DataFrame) -> DataFrame:
-    """The plan of the standard mix for ``docs``, which favours plain prose."""
-    measured = mixing.measure_documents(docs, mixing.prose_weight(F.col("text")))
+def mix_scores(docs: DataFrame, data_dir: str) -> DataFrame | None:
+    """The folder's ``quality_scores`` if that job's result is stored there, else a fit to its labels, if it has any."""
+    spark = docs.sparkSession
+    if files.exists(spark, f"{data_dir}/quality_scores.parquet"):
+        return corpus_table(spark, data_dir, "quality_scores")
+    if files.exists(spark, f"{data_dir}/labels.parquet"):
+        return surface_scores(docs, corpus_table(spark, data_dir, "labels"))
+    return None
+
+
+def standard_mix(docs: DataFrame, scores: DataFrame | None = None) -> DataFrame:
+    """The plan of the standard mix for ``docs``, which favours those with high ``scores``."""
+    measured = mixing.measure_documents(docs, scores)
     return mixing.plan_mix(measured, mixing.cycled_weights(measured, MIX_WEIGHTS), MIX_SHARE, MIX_MAX_EPOCHS)
 
 
-def benchmark_report(docs: DataFrame, data_dir: str) -> DataFrame:
+def benchmark_report(docs: DataFrame, data_dir: str, slop: int = 0) -> DataFrame:
     """Index ``docs`` and report on their overlap with the folder's benchmark."""
     spark = docs.sparkSession
-    index = PositionalIndex.build(docs, f"{temporary_folder(spark, 'index')}/postings")
-    matches = decontamination.benchmark_matches(index, corpus_table(spark, data_dir, "benchmark"))
+    index = PositionalIndex.build(docs, temporary_folder(spark, "index"))
+    matches = decontamination.benchmark_matches(index, corpus_table(spark, data_dir, "benchmark"), slop=slop)
     return decontamination.contamination_report(index, matches)
 
 

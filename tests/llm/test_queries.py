@@ -3,6 +3,7 @@
 import random
 import re
 import zlib
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,7 +11,7 @@ import pytest
 import corpus_pipeline
 from shelfcast.llm import queries
 from shelfcast.llm.cli import JOBS
-from shelfcast.sources.scratch import materialize
+from shelfcast.sources.scratch import materialize, shared_folder
 from tests.builders import arrow_table, table, tuples
 from tests.comparison import assert_same_table, run_sql, sql_of
 from tests.llm.corpus import DOCUMENTS, by_id, odd_documents, prose
@@ -77,10 +78,16 @@ class TestPipeline:
             pq.write_table(rows, folder / f"{name}.parquet")
         return str(folder)
 
-    def test_planted_cases_go_and_clean_documents_are_mixed(self, spark, planted):
+    def test_planted_cases_go_and_clean_documents_are_mixed_by_their_scores(self, spark, planted, monkeypatch):
         """At 3 to 1, source a stops at two epochs, which leaves one epoch to source b."""
+        mix, used, shared = queries.standard_mix, [], Path(shared_folder(spark))
+        monkeypatch.setattr(queries, "standard_mix", lambda docs, scores: used.append(scores) or mix(docs, scores))
+        before = set(shared.iterdir())
         mixed = tuples(corpus_pipeline.run(spark, planted), "doc_id", "epoch", "date")
         assert mixed == [(n, epoch, "last spring") for n in range(40) for epoch in range(2 - n % 2)]
+        assert sorted(left.name.split("-")[0] for left in set(shared.iterdir()) - before) == ["mixing", "scores"]
+        classified = dict(tuples(queries.quality_scores(spark, planted), "doc_id", "score"))
+        assert dict(used[0].collect()) == pytest.approx(classified)
 
     def test_the_result_is_the_same_when_no_side_is_small_enough_to_broadcast(self, spark, planted, limit_broadcasts):
         limit_broadcasts(0)
