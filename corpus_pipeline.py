@@ -2,21 +2,27 @@
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder that holds ``documents``, ``labels``
 and ``benchmark`` as Parquet. All stages treat odd input alike: rows without a ``doc_id`` are left out, rows that
-share one count once, a null text is an empty one, further columns pass through untouched whatever their names, and
-an empty table stays empty.
+share one count once, a null text is an empty one, a text of any length counts whole, further columns pass through
+untouched whatever their names, and an empty table stays empty. A figure exactly at a threshold reaches it.
 """
 
 import sys
+import zlib
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.llm import cli, decontamination, mixing, near_duplicates, quality, queries
-from shelfcast.sources.scratch import materialize
+from shelfcast.sources.scratch import materialize, materialize_alone
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Train the classifier on the labelled documents, and drop all that it rejects."""
-    return quality.keep_good_documents(docs, queries.quality_network(docs, sf_dir))
+    """Train the classifier on the labelled documents, and drop all that it rejects. The scores are kept for the mix."""
+    scores = materialize(quality.score_documents(docs, queries.quality_network(docs, sf_dir)), "scores", scoped=False)
+    scores.createOrReplaceTempView(scores_view(sf_dir))
+    return quality.keep_good_documents(docs, scores)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,8 +36,18 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row for each time that the standard mix takes a document, numbered in ``epoch``. Empty texts go."""
-    return mixing.apply_mix(docs, queries.standard_mix(docs))
+    """One row for each time that the standard mix takes a document, numbered in a new last column. Empty texts go.
+
+    Documents weigh their classifier's score, or what ``queries.mix_scores`` gives if this session has not scored them.
+    """
+    view = scores_view(sf_dir)
+    scores = spark.table(view) if spark.catalog.tableExists(view) else queries.mix_scores(docs, sf_dir)
+    return mixing.apply_mix(docs, queries.standard_mix(docs, scores))
+
+
+def scores_view(sf_dir: str) -> str:
+    """The name under which a session holds the ``doc_id`` and ``score`` of a folder's documents."""
+    return f"quality_scores_{zlib.crc32(sf_dir.encode()):08x}"
 
 
 STAGES = [
@@ -44,10 +60,15 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written to the shared folder and read again by the next."""
-    docs = queries.corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    return _apply(spark, STAGES, sf_dir)
+
+
+def _apply(spark: SparkSession, stages: Sequence[tuple[str, Stage]], sf_dir: str) -> DataFrame:
+    """Once a stage's result is stored, its working tables and its predecessor's result are removed."""
+    if not stages:
+        return queries.corpus_table(spark, sf_dir, "documents")
+    *earlier, (name, stage) = stages
+    return materialize_alone(spark, lambda: stage(spark, _apply(spark, earlier, sf_dir), sf_dir), name)
 
 
 if __name__ == "__main__":
