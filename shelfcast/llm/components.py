@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.operators.joins import shuffled
+from shelfcast.operators.joins import broadcast_if_small
 from shelfcast.sources.scratch import materialize
 
 FOREST = "node long, root long"
@@ -47,14 +47,14 @@ def connected_components(links: DataFrame, links_at_once: int = LINKS_AT_ONCE) -
         unsettled = materialize(counted.where("parent is not null and mentions > 1"), "unsettled")
         if unsettled.isEmpty():
             return forest
-        jumps = unsettled.select(F.col("id").alias("root"), "parent")
-        links = forest.join(shuffled(jumps), "root", "left").select("node", F.coalesce("parent", "root").alias("root"))
+        jumps = broadcast_if_small(unsettled.select(F.col("id").alias("root"), "parent"))
+        links = forest.join(jumps, "root", "left").select("node", F.coalesce("parent", "root").alias("root"))
 
 
 def with_component(rows: DataFrame, key: str, forest: DataFrame) -> DataFrame:
     """Add ``component_id``, the smallest id that ``key`` is connected with, itself included."""
-    roots = forest.select(F.col("node").alias(key), F.col("root").alias("component_id"))
-    return rows.join(shuffled(roots), key, "left").withColumn("component_id", F.coalesce("component_id", key))
+    roots = broadcast_if_small(forest.select(F.col("node").alias(key), F.col("root").alias("component_id")))
+    return rows.join(roots, key, "left").withColumn("component_id", F.coalesce("component_id", key))
 
 
 def _forests(batches: Iterator[pa.RecordBatch], links_at_once: int) -> Iterator[pa.RecordBatch]:

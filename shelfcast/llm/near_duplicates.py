@@ -24,7 +24,7 @@ from shelfcast.llm.arrays import bounds_of, text_slices
 from shelfcast.llm.components import FOREST, connected_components, union_find, with_component
 from shelfcast.llm.rows import document_texts, join_summary, without_documents
 from shelfcast.llm.shingles import ShingleSets
-from shelfcast.operators.joins import broadcast_if_small, shuffled
+from shelfcast.operators.joins import broadcast_if_small
 from shelfcast.sources.scratch import materialize
 
 _SKETCHES = "doc_id long, n_shingles long, fingerprint binary, buckets array<long>"
@@ -86,8 +86,8 @@ def _link(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFram
     seats = placed.select(F.explode(F.array_append("anchors", F.col("doc_id"))).alias("doc_id"), "tile").distinct()
     forest = connected_components(copies.unionByName(_verify(seats, sets, similarity)))
 
-    standing = with_component(placed.drop("anchors"), "doc_id", forest)
-    circles = _open_circles(members.drop("size", "anchors").join(shuffled(standing), "doc_id"), sets, similarity)
+    tiled = members.join(broadcast_if_small(placed.drop("anchors")), "doc_id")
+    circles = _open_circles(with_component(tiled, "doc_id", forest), sets, similarity)
     if not circles.isEmpty():
         forest = connected_components(forest.unionByName(_verify(_second_tiles(circles, similarity), sets, similarity)))
     return sketches.select("doc_id", "n_shingles"), forest
@@ -155,7 +155,7 @@ def _open_circles(members: DataFrame, sets: DataFrame, similarity: Similarity) -
     crowd = circles.where("is_crowded").select(_STANDING)
     if crowd.isEmpty():
         return circles
-    regrouped = _prefix_buckets(sets.join(shuffled(crowd.distinct()), "doc_id"), similarity.min_percent)
+    regrouped = _prefix_buckets(join_summary(sets, crowd.distinct(), "doc_id"), similarity.min_percent)
     both = circles.where("not is_crowded").union(_unsettled_circles(regrouped, similarity))
     return materialize(both.drop("is_crowded").distinct(), "circles")
 
@@ -233,4 +233,5 @@ def _verify(seats: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFr
         nodes, roots = union_find(ids[left], ids[right])
         return pa.table({"node": nodes, "root": roots})
 
-    return sets.join(shuffled(seats), "doc_id").groupBy("tile").applyInArrow(compare, FOREST)
+    seated = sets.join(broadcast_if_small(materialize(seats, "seats")), "doc_id")
+    return seated.groupBy("tile").applyInArrow(compare, FOREST)

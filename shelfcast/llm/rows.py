@@ -49,10 +49,10 @@ def hash_sample(rows: DataFrame, key: str, size: int, seed: int) -> DataFrame:
 def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join rows with a ``summary`` that has one row per ``key``, where one key may hold a large share of the rows.
 
-    Adaptive execution splits a hot key over many tasks, but only in a join of two plain shuffles. The summary is
-    therefore stored first, rather than aggregated in the stage of the join.
+    The summary is stored first, and broadcast if it is small. Otherwise adaptive execution splits a hot key over many
+    tasks, which it could not do with the aggregate in the stage of the join.
     """
-    return rows.join(shuffled(materialize(summary, "summary")), key, how)
+    return rows.join(broadcast_if_small(materialize(summary, "summary")), key, how)
 
 
 def with_total_before(
