@@ -75,10 +75,10 @@ class DayLog(AppendTable):
 
     def rows_of(self, series: DataFrame, since: datetime.date | None = None) -> DataFrame:
         """The rows of the series in a stored table, from ``since`` on. Only their buckets and months are read."""
-        first = since or datetime.date.min
         buckets = {row[0] for row in series.select(self._bucket).distinct().collect()}
-        months = range(_month_id(first), _month_id(datetime.date.max) + 1)
-        rows = self.read(month_id=months, **{self._bucket_name: buckets}).where(F.col("date") >= date_literal(first))
+        months = range(_month_id(since or datetime.date.min), _month_id(datetime.date.max) + 1)
+        filed = self.read(month_id=months, **{self._bucket_name: buckets})
+        rows = filed.where(F.col("date") >= date_literal(since)) if since else filed
         return rows.join(broadcast_if_small(series.select(*SERIES)), SERIES, "left_semi")
 
 
