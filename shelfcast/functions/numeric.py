@@ -41,6 +41,11 @@ def flag(condition: Column) -> Column:
     return F.when(condition, 1).otherwise(0)
 
 
+def count_where(condition: Column) -> Column:
+    """Aggregate: ``count_if`` for observations, where Spark would copy every column of every row twice for that one."""
+    return F.count(F.when(condition, 1))
+
+
 def array_total(values: Column) -> Column:
     """The sum of an array of numbers, as a double."""
     return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import one_row_each, quoted
-from shelfcast.functions.numeric import zero_if_null
+from shelfcast.functions.numeric import count_where, zero_if_null
 from shelfcast.operators.joins import shuffled
 from shelfcast.schemas import DAY_PREFIX, SERIES
 
@@ -46,7 +46,7 @@ def _listed_columns(table: DataFrame) -> list[str]:
 
 
 def _profile_totals(names: Sequence[str]) -> list[Column]:
-    nulls = F.array(*[F.count_if(F.col(quoted(name)).isNull()) for name in names])
+    nulls = F.array(*[count_where(F.col(quoted(name)).isNull()) for name in names])
     return [F.count("*").alias("row_count"), nulls.alias("nulls")]
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.concurrency import map_concurrently
 from shelfcast.functions.columns import quoted
+from shelfcast.functions.numeric import count_where
 from shelfcast.operators.calendar import calendar_dimension
 from shelfcast.operators.daily import clean_sales
 from shelfcast.operators.day_sets import by_series
@@ -77,7 +78,7 @@ class Dataset:
         def export(table: str) -> int:
             rows, seen = self.read(table), Observation()
             text = F.concat_ws("", *[quoted(name) for name, kind in rows.dtypes if kind == "string"])
-            breaks = F.count_if(text.contains("\n") | text.contains("\r")).alias("breaks")
+            breaks = count_where(text.contains("\n") | text.contains("\r")).alias("breaks")
             write_csv(rows.observe(seen, breaks), f"{folder}/{table}.csv")
             return seen.get["breaks"]
 

@@ -6,6 +6,7 @@ import pytest
 
 from shelfcast.errors import SettingsError
 from shelfcast.operators.joins import broadcast_if_small
+from shelfcast.operators.profiling import profile_during, profile_table
 from shelfcast.operators.upserts import upsert
 from shelfcast.operators.wide import daily_fact
 from shelfcast.queries import accuracy, baselines, demand, replenishment, stock
@@ -66,6 +67,15 @@ def test_each_table_is_shuffled_once(plan_of, name, tables):
     assert plan_of(name).count("Exchange") == tables
 
 
+def test_profiling_a_wide_table_on_its_way_copies_none_of_its_columns(spark, awkward, plan_of):
+    def write(rows):
+        assert "Project" not in plan_of(rows)
+        rows.write.format("noop").mode("overwrite").save()
+
+    wide = Dataset(spark, awkward).read("unit_history")
+    assert profile_during(wide, write) == [row.asDict() for row in profile_table(wide).collect()]
+
+
 def test_the_audit_brings_the_calendar_to_the_keys(plan_of):
     assert not re.search(r"SortMergeJoin \[(date|wm_yr_wk)#\d+L?\]", plan_of("input_key_audit"))
 
