@@ -1,7 +1,7 @@
 """A cheap quality score in DataFrame functions only, for corpora that the network has not scored.
 
-A text is described by five rates per word: bytes, distinct words, and runs of symbols, capitals and digits. Each rate
-falls into a bin, and naive Bayes turns the five bins into a probability. It is fitted to all labelled texts.
+A text is described by its rates per word: bytes, distinct words, words said twice running, and runs of symbols,
+capitals and digits. Each falls into a bin, and naive Bayes, fitted to all labelled texts, turns the bins into a score.
 """
 
 import math
@@ -34,7 +34,8 @@ def surface_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """
     split = document_texts(docs).withColumn("words", F.regexp_extract_all("text", F.lit(SPACED.pattern), 0))
     runs = [F.regexp_count("text", F.lit(pattern)) for pattern in _RUNS]
-    amounts = [F.octet_length("text"), F.size(F.array_distinct("words")), *runs]
+    echoes = F.filter("words", lambda word, place: word == F.get("words", place - 1))
+    amounts = [F.octet_length("text"), F.size(F.array_distinct("words")), F.size(echoes), *runs]
     steps = [_BINS_PER_DOUBLING * F.log2(1 + 100.0 * amount / (F.size("words") + 1)) for amount in amounts]
     bins = [rate * _BINS + F.least(step.cast("int"), F.lit(_BINS - 1)) for rate, step in enumerate(steps)]
     binned = materialize(split.select("doc_id", F.array(*bins).alias("bins")), "rates")
