@@ -38,13 +38,17 @@ class PositionalIndex:
     path: str
 
     @classmethod
-    def build(cls, docs: DataFrame, path: str) -> "PositionalIndex":
-        """Index all words of all documents, however long, in a new folder. Null and empty texts have no words."""
+    def build(cls, docs: DataFrame, path: str, sort_shards: bool = True) -> "PositionalIndex":
+        """Index all words of all documents, however long, in a new folder. Null and empty texts have no words.
+
+        An index that is searched just once can save the memory and the spill of ``sort_shards``. It finds the same.
+        """
         index = cls(docs.sparkSession, path)
         words = F.concat(ALPHANUMERIC.column(F.col("text")), F.array(F.lit(_END)))
         placed = document_texts(docs).select("doc_id", F.posexplode(words).alias("position", "word"))
-        postings = placed.select(_term(F.col("word")), "doc_id", "position").sortWithinPartitions("term")
-        postings.write.format("parquet").options(**_COMPACT_PARQUET).save(f"{path}/postings")
+        postings = placed.select(_term(F.col("word")), "doc_id", "position")
+        shards = postings.sortWithinPartitions("term") if sort_shards else postings
+        shards.write.format("parquet").options(**_COMPACT_PARQUET).save(f"{path}/postings")
         ends = index.postings().where(F.col("term") == _term(F.lit(_END)))
         ends.select("doc_id", F.col("position").cast("long").alias("n_words")).write.parquet(f"{path}/lengths")
         index.postings().groupBy("term").agg(F.count("*").alias("frequency")).write.parquet(f"{path}/frequencies")

@@ -174,10 +174,10 @@ def standard_mix(docs: DataFrame, scores: DataFrame | None = None) -> DataFrame:
     return mixing.plan_mix(measured, mixing.cycled_weights(measured, MIX_WEIGHTS), MIX_SHARE, MIX_MAX_EPOCHS)
 
 
-def benchmark_report(docs: DataFrame, data_dir: str, slop: int = 0) -> DataFrame:
+def benchmark_report(docs: DataFrame, data_dir: str, slop: int = 0, sort_shards: bool = True) -> DataFrame:
     """Index ``docs`` and report on their overlap with the folder's benchmark."""
     spark = docs.sparkSession
-    index = PositionalIndex.build(docs, temporary_folder(spark, "index"))
+    index = PositionalIndex.build(docs, temporary_folder(spark, "index"), sort_shards)
     matches = decontamination.benchmark_matches(index, corpus_table(spark, data_dir, "benchmark"), slop=slop)
     return decontamination.contamination_report(index, matches)
 
