@@ -32,7 +32,7 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that take a twentieth or more of their words from the benchmark."""
-    return decontamination.drop_contaminated(docs, queries.benchmark_report(docs, sf_dir))
+    return decontamination.drop_contaminated(docs, queries.benchmark_report(docs, sf_dir, sort_shards=False))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
