@@ -41,7 +41,8 @@ def network(spark):
 
 
 def test_unseen_texts_are_told_apart(spark, network):
-    kept = quality.keep_good_documents(documents(spark, made_up_texts(2, 100)), network)
+    docs = documents(spark, made_up_texts(2, 100))
+    kept = quality.keep_good_documents(docs, quality.score_documents(docs, network))
     assert sorted(by_id(kept)) == list(range(0, 100, 2))
 
 
