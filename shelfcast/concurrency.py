@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,9 +15,9 @@ Result = TypeVar("Result")
 def map_concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], at_once: int = 4
 ) -> list[Result]:
-    """Apply ``job`` to each item. Its Spark jobs keep the caller's job group, so cancelling that stops them too."""
+    """Apply ``job`` to each item, in the caller's working scope and job group, so cancelling that stops it too."""
     with ThreadPoolExecutor(at_once) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item) for item in items]
         try:
             return [future.result() for future in futures]
         finally:

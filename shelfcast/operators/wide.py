@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.concurrency import run_concurrently
 from shelfcast.functions.columns import constant_array, quoted
 from shelfcast.functions.dates import date_literal
 from shelfcast.functions.numeric import zero_if_null
@@ -18,7 +19,8 @@ from shelfcast.functions.stock import revenue_estimate
 from shelfcast.operators.calendar import join_day_to_date
 from shelfcast.operators.joins import shuffled
 from shelfcast.schemas import DAY_PREFIX, FACT_COLUMNS, ID_COLUMNS, SERIES, WIDE_ID_COLUMNS
-from shelfcast.session import shuffle_tasks
+from shelfcast.session import codegen_suited_to, shuffle_tasks
+from shelfcast.sources.scratch import materialize
 
 
 def day_columns(wide: DataFrame) -> list[str]:
@@ -89,10 +91,19 @@ def later_actuals(holdout: DataFrame, calendar: DataFrame, last_training_day: in
 def daily_fact(wide: DataFrame, axis: DayAxis, prices: DataFrame, ordered: bool = False) -> DataFrame:
     """The daily sales fact, with each day's week, price and revenue. No price is carried into an unpriced week.
 
-    With ``ordered``, rows come sorted by store, item and date, so that readers can skip files by store.
+    With ``ordered``, rows come sorted by store, item and date, so that readers can skip files by store. A sort reads
+    its input twice, so each series' units and prices are then stored first, as one array each.
     """
     slots = {week: slot for slot, week in enumerate(dict.fromkeys(axis.weeks))}
-    series = _pack(wide, axis.labels, ID_COLUMNS).join(shuffled(_weekly_prices(prices, list(slots))), SERIES, "left")
+    if ordered:
+        units, weekly = run_concurrently(
+            wide.sparkSession,
+            lambda: _stored_arrays(wide, axis.labels, ID_COLUMNS),
+            lambda: materialize(_weekly_prices(prices, list(slots)), "weekly-prices"),
+        )
+    else:
+        units, weekly = _arrays(wide, axis.labels, ID_COLUMNS), _weekly_prices(prices, list(slots))
+    series = units.dropDuplicates(SERIES).join(shuffled(weekly), SERIES, "left")
     if ordered:
         order = ["store_id", "item_id"]
         series = series.repartitionByRange(shuffle_tasks(wide), *order).sortWithinPartitions(*order)
@@ -120,8 +131,18 @@ def restated_cells(earlier: DataFrame, later: DataFrame, calendar: DataFrame) ->
 
 def _pack(wide: DataFrame, days: Sequence[str], ids: Sequence[str]) -> DataFrame:
     """One row per series, with its cells in the array ``units``."""
+    return _arrays(wide, days, ids).dropDuplicates(SERIES)
+
+
+def _arrays(wide: DataFrame, days: Sequence[str], ids: Sequence[str]) -> DataFrame:
     cells = f"array({', '.join(map(quoted, days))})" if days else "cast(array() as array<int>)"
-    return wide.selectExpr(*ids, f"{cells} as units").dropDuplicates(SERIES)
+    return wide.selectExpr(*ids, f"{cells} as units")
+
+
+def _stored_arrays(wide: DataFrame, days: Sequence[str], ids: Sequence[str]) -> DataFrame:
+    """In a job without a shuffle, since planning one takes time that grows with the square of the scanned columns."""
+    with codegen_suited_to(wide):
+        return materialize(_arrays(wide, days, ids), "units")
 
 
 def _unpack(series: DataFrame) -> DataFrame:

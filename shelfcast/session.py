@@ -1,6 +1,7 @@
-"""The Spark session that the command line runs on."""
+"""The Spark session that the command line runs on, and the settings that follow from a job's input."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,12 @@ SESSION_DEFAULTS = {
 _FILE_BYTES_PER_TASK = 32 * 2**20
 _MEASURED_FILES = 50
 
+CODEGEN_MODE = "spark.sql.codegen.factoryMode"
+
+# From so many columns on, generated code repays its compilation only if each core gets this much input.
+WIDE_COLUMNS = 500
+_CODEGEN_BYTES_PER_CORE = 8 * 2**20
+
 
 def build_session(master: str | None = None, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or join the running one. Without ``master``, ``spark-submit`` decides where it runs."""
@@ -41,7 +48,28 @@ def shuffle_tasks(rows: DataFrame) -> int:
     configured = spark.conf.get("spark.sql.shuffle.partitions", None)
     if configured and configured.isdecimal():
         return int(configured)
+    return max(spark.sparkContext.defaultParallelism, _input_bytes(rows) // _FILE_BYTES_PER_TASK)
+
+
+@contextmanager
+def codegen_suited_to(source: DataFrame) -> Iterator[None]:
+    """Have this thread's jobs copy the rows of a short, very wide ``source`` in a plain loop.
+
+    Spark generates code for every column, and with thousands of them the JVM spends seconds making that code fast.
+    Only tasks see the setting, so narrow stages are still compiled whole. No result depends on it.
+    """
+    context = source.sparkSession.sparkContext
+    before = context.getLocalProperty(CODEGEN_MODE)
+    is_wide = len(source.columns) >= WIDE_COLUMNS
+    if is_wide and _input_bytes(source) < _CODEGEN_BYTES_PER_CORE * context.defaultParallelism:
+        context.setLocalProperty(CODEGEN_MODE, "NO_CODEGEN")
+    try:
+        yield
+    finally:
+        context.setLocalProperty(CODEGEN_MODE, before)
+
+
+def _input_bytes(rows: DataFrame) -> int:
     paths = sorted(rows.inputFiles())
     step = len(paths) // _MEASURED_FILES + 1
-    input_bytes = step * sum(files.size(spark, unquote(path)) for path in paths[::step])
-    return max(spark.sparkContext.defaultParallelism, input_bytes // _FILE_BYTES_PER_TASK)
+    return step * sum(files.size(rows.sparkSession, unquote(path)) for path in paths[::step])

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from shelfcast.errors import MissingInputError
+from shelfcast.session import codegen_suited_to
 from shelfcast.sources import files
 from shelfcast.sources.tables import require_columns
 
@@ -16,7 +17,8 @@ _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ig
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Overwrite ``path`` with a folder of headed parts. Sorted rows stay sorted across the parts."""
-    rows.write.mode("overwrite").options(**_DIALECT).csv(path)
+    with codegen_suited_to(rows):
+        rows.write.mode("overwrite").options(**_DIALECT).csv(path)
 
 
 def read_header(spark: SparkSession, path: str) -> list[str]:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.errors import MissingInputError
 from shelfcast.functions.columns import constant_array
+from shelfcast.session import codegen_suited_to
 from shelfcast.sources import files
 
 # Columns that mean a calendar day, though other tools often store them as timestamps or text.
@@ -46,7 +47,8 @@ def literal_table(spark: SparkSession, rows: Sequence[Mapping[str, object]], sch
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Overwrite a table and return what it then holds."""
-    rows.write.mode("overwrite").parquet(path)
+    with codegen_suited_to(rows):
+        rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
