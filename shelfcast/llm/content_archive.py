@@ -12,6 +12,10 @@ from shelfcast.sources.tables import append_table
 
 _COMPRESSION = "zstd"
 
+# One copy of a payload serves so many records, or more if over so many payloads could otherwise need several.
+RECORDS_PER_COPY = 1000
+_MAX_COMMON_PAYLOADS = 100_000
+
 
 @dataclass(frozen=True)
 class ContentArchive:
@@ -61,7 +65,20 @@ class ContentArchive:
         is_intact = (_digest() == F.col("digest")) & (F.crc32("payload") == F.col("checksum"))
         complaint = F.concat(F.lit(f"missing or damaged payload in {self.folder}: "), "digest")
         record = F.when(is_intact, join_record(F.col("header"), F.col("payload"))).otherwise(F.raise_error(complaint))
-        return self.headers().join(shuffled(self.payloads()), "digest", "left").select(record.alias("record"))
+        return _with_payloads(self.headers(), self.payloads()).select(record.alias("record"))
+
+
+def _with_payloads(headers: DataFrame, payloads: DataFrame) -> DataFrame:
+    """A payload that very many records name, as all revisits do the empty one, is dealt out in several copies."""
+    per_copy = max(RECORDS_PER_COPY, headers.count() // _MAX_COMMON_PAYLOADS)
+    needed = headers.groupBy("digest").agg(F.ceil(F.count("*") / per_copy).alias("copies"))
+    common, copies = F.broadcast(needed.where("copies > 1")), F.coalesce("copies", F.lit(1))
+
+    def numbered(rows: DataFrame, copy: Column) -> DataFrame:
+        return rows.join(common, "digest", "left").select(*rows.columns, copy.alias("copy"))
+
+    copied = numbered(payloads, F.explode(F.sequence(F.lit(0), copies - 1)))
+    return numbered(headers, F.pmod(F.xxhash64("header"), copies)).join(shuffled(copied), ["digest", "copy"], "left")
 
 
 def _addressed(records: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -4,12 +4,15 @@ import gzip
 import io
 import re
 from collections.abc import Iterator
-from itertools import batched
+from itertools import batched, chain, groupby, pairwise
+from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.llm.arrays import bytes_of
 from shelfcast.llm.rows import join_summary, one_row_per_id
 from shelfcast.operators.joins import broadcast_if_small
 from shelfcast.sources.scratch import materialize
@@ -23,6 +26,7 @@ UNKNOWN_DATE = "1970-01-01T00:00:00Z"
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _GZIP_MAGIC = b"\x1f\x8b"
+_CHUNK_BYTES = 2**20
 
 
 def page_records(pages: DataFrame, date: str = UNKNOWN_DATE, min_revisit_bytes: int = MIN_REVISIT_BYTES) -> DataFrame:
@@ -130,30 +134,66 @@ def write_warc_files(records: DataFrame, folder: str, records_per_file: int = 10
 
 
 def read_warc_files(spark: SparkSession, path: str) -> DataFrame:
-    """Every ``record`` of some plain or gzipped WARC files. A task holds one file, and a malformed file fails it."""
+    """Every ``record`` of some plain or gzipped WARC files. A malformed file fails its task, and an empty one is fine.
+
+    Files named ``*.gz`` are streamed line by line, so they may have any size. Spark would split any other between
+    lines, in the middle of a record, so a task holds such a file whole, and it must be under 2 GB.
+    """
+    is_streamed, file = F.col("_metadata.file_name").endswith(".gz"), F.xxhash64("_metadata.file_path").alias("file")
+    line = F.concat(F.col("value").cast("binary"), F.lit(b"\n")).alias("content")
+    lines = spark.read.text(path, lineSep="\n").where(is_streamed).select(file, line)
+    whole = spark.read.format("binaryFile").load(path).where(~is_streamed).select(file, "content")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for files in batches:
-            for content in files["content"]:
-                for records in batched(_records_in(content.as_py()), 100):
-                    yield pa.record_batch({"record": pa.array(records, pa.binary())})
-
-    return spark.read.format("binaryFile").load(path).select("content").mapInArrow(read, "record binary")
-
-
-def _records_in(content: bytes) -> Iterator[bytes]:
-    stream = gzip.open(io.BytesIO(content)) if content.startswith(_GZIP_MAGIC) else io.BytesIO(content)
-    end = SECTION_END.encode()
-    while header := stream.readline():
-        while not header.endswith(end) and (line := stream.readline()):
-            header += line
-        length = re.match(rb"(?is)WARC/.*?\r\nContent-Length:[ \t]*(\d+)", header)
-        if not length:
-            raise ValueError(f"not a WARC header: {header[:80]!r}")
-        block = stream.read(int(length[1]))
-        if stream.read(len(end)) != end:
-            raise ValueError(f"a WARC record does not end where its header says: {header[:200]!r}")
-        yield header + block + end
+        for _, chunks in groupby(_file_chunks(batches), itemgetter(0)):
+            for records in batched(_records_in(chunk for _, chunk in chunks), 100):
+                yield pa.record_batch({"record": pa.array(records, pa.binary())})
+
+    return lines.union(whole).mapInArrow(read, "record binary")
+
+
+def _file_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bytes]]:
+    """The ``content`` of neighbouring rows of the same ``file``, end to end."""
+    for rows in batches:
+        data, bounds = bytes_of(rows["content"])
+        runs = pc.run_end_encode(rows["file"])
+        for file, (start, end) in zip(runs.values.to_pylist(), pairwise([0, *runs.run_ends.to_pylist()])):
+            yield file, data[bounds[start] : bounds[end]].tobytes()
+
+
+def _records_in(chunks: Iterator[bytes]) -> Iterator[bytes]:
+    """The records of one file, whose chunks may end anywhere. One that is still gzipped comes as a single chunk."""
+    first, pending, end = next(chunks), bytearray(), SECTION_END.encode()
+    for chunk in _unzipped(first) if first.startswith(_GZIP_MAGIC) else chain([first], chunks):
+        pending += chunk
+        while (size := _record_size(pending)) and size <= len(pending):
+            if not pending.endswith(end, 0, size):
+                raise _misplaced_end(pending)
+            yield bytes(pending[:size])
+            del pending[:size]
+    if pending:
+        raise _misplaced_end(pending)
+
+
+def _unzipped(content: bytes) -> Iterator[bytes]:
+    with gzip.open(io.BytesIO(content)) as stream:
+        while chunk := stream.read(_CHUNK_BYTES):
+            yield chunk
+
+
+def _record_size(pending: bytearray) -> int | None:
+    """The bytes of the record that ``pending`` begins with, or None while its header is incomplete."""
+    header_size = pending.find(SECTION_END.encode())
+    if header_size < 0 and b"WARC/".startswith(pending[:5]):
+        return None
+    length = re.match(rb"(?is)WARC/.*?\r\nContent-Length:[ \t]*(\d+)", pending[: max(header_size, 0)])
+    if not length:
+        raise ValueError(f"not a WARC header: {bytes(pending[:80])!r}")
+    return header_size + int(length[1]) + 2 * len(SECTION_END)
+
+
+def _misplaced_end(pending: bytearray) -> ValueError:
+    return ValueError(f"a WARC record does not end where its header says: {bytes(pending[:200])!r}")
 
 
 def _header(first_line: str, fields: dict[str, Column | str]) -> Column:

@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from shelfcast.llm import warc
-from shelfcast.llm.content_archive import ContentArchive
+from shelfcast.llm.content_archive import RECORDS_PER_COPY, ContentArchive
 from tests.builders import table, tuples
 from tests.llm.corpus import with_clashing_columns
 
@@ -117,6 +117,51 @@ def test_files_are_the_records_end_to_end(spark, records, tmp_path):
     assert contents(warc.read_warc_files(spark, str(tmp_path / "files"))) == sorted(records + FOREIGN)
 
 
+def test_the_records_of_one_common_payload_are_rebuilt_in_many_tasks(spark, tmp_path, many_tasks):
+    blocks = [b"HTTP/1.0 404 No. %d\r\n\r\ngone" % n for n in range(20 * RECORDS_PER_COPY)]
+    stored = [*(foreign_record(b"application/http", block) for block in blocks), *FOREIGN]
+    rebuilt = ContentArchive.create(as_records(spark, stored), str(tmp_path)).records()
+    assert contents(rebuilt) == sorted(stored)
+    tasks = rebuilt.groupBy(F.spark_partition_id()).agg(F.count("record").alias("records"))
+    assert max(task.records for task in tasks.collect()) < len(stored) / 3
+
+
+def test_gzipped_files_are_streamed_beside_plain_and_misnamed_ones(spark, records, tmp_path):
+    (tmp_path / "members.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    (tmp_path / "foreign.warc.gz").write_bytes(gzip.compress(b"".join(FOREIGN)))
+    (tmp_path / "empty.warc.gz").write_bytes(gzip.compress(b""))
+    (tmp_path / "misnamed.warc").write_bytes(gzip.compress(b"".join(FOREIGN)))
+    (tmp_path / "plain.warc").write_bytes(b"".join(FOREIGN))
+    session, largest_held = spark.newSession(), 1000
+    session.conf.set("spark.sql.sources.binaryFile.maxLength", largest_held)
+    assert (tmp_path / "members.warc.gz").stat().st_size > largest_held
+    for partition_bytes in (100, 2**30):
+        session.conf.set("spark.sql.files.maxPartitionBytes", partition_bytes)
+        session.conf.set("spark.sql.files.minPartitionNum", 1)
+        assert contents(warc.read_warc_files(session, str(tmp_path))) == sorted(records + 3 * FOREIGN)
+
+
+def test_a_record_may_span_any_number_of_batches(spark, tmp_path):
+    (tmp_path / "foreign.warc.gz").write_bytes(gzip.compress(b"".join(FOREIGN)))
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1)
+    assert contents(warc.read_warc_files(session, str(tmp_path))) == sorted(FOREIGN)
+
+
+@pytest.mark.parametrize(
+    ("content", "complaint"),
+    [
+        (FOREIGN[1][:-6], "does not end where"),
+        (FOREIGN[1][:-6] + FOREIGN[2], "does not end where"),
+        (b"<html>\n", "not a WARC header"),
+    ],
+)
+def test_a_damaged_stream_is_refused(spark, tmp_path, content, complaint):
+    (tmp_path / "damaged.warc.gz").write_bytes(gzip.compress(content))
+    with pytest.raises(PySparkException, match=complaint):
+        warc.read_warc_files(spark, str(tmp_path)).collect()
+
+
 def test_a_truncated_file_or_record_is_refused(spark, tmp_path):
     (tmp_path / "cut.warc").write_bytes(FOREIGN[1][:-6])
     with pytest.raises(PySparkException, match="does not end where"):
