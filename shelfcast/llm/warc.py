@@ -1,8 +1,7 @@
 """WARC 1.1 records (ISO 28500) as a binary ``record`` column: making them, reading their fields, and WARC files."""
 
-import gzip
-import io
 import re
+import zlib
 from collections.abc import Iterator
 from itertools import batched, chain, groupby, pairwise
 from operator import itemgetter
@@ -26,7 +25,9 @@ UNKNOWN_DATE = "1970-01-01T00:00:00Z"
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _GZIP_MAGIC = b"\x1f\x8b"
+_GZIP_WINDOW_BITS = 16 + zlib.MAX_WBITS
 _CHUNK_BYTES = 2**20
+_UNSPLIT_BYTES = 2**44
 
 
 def page_records(pages: DataFrame, date: str = UNKNOWN_DATE, min_revisit_bytes: int = MIN_REVISIT_BYTES) -> DataFrame:
@@ -136,20 +137,29 @@ def write_warc_files(records: DataFrame, folder: str, records_per_file: int = 10
 def read_warc_files(spark: SparkSession, path: str) -> DataFrame:
     """Every ``record`` of some plain or gzipped WARC files. A malformed file fails its task, and an empty one is fine.
 
-    Files named ``*.gz`` are streamed line by line, so they may have any size. Spark would split any other between
-    lines, in the middle of a record, so a task holds such a file whole, and it must be under 2 GB.
+    A payload may look like a record, so a file can only be read from its start. Each is streamed line by line through
+    a task, which holds a batch of lines and of records however large the file is.
     """
-    is_streamed, file = F.col("_metadata.file_name").endswith(".gz"), F.xxhash64("_metadata.file_path").alias("file")
+    is_named_gz, file = F.col("_metadata.file_name").endswith(".gz"), F.xxhash64("_metadata.file_path").alias("file")
     line = F.concat(F.col("value").cast("binary"), F.lit(b"\n")).alias("content")
-    lines = spark.read.text(path, lineSep="\n").where(is_streamed).select(file, line)
-    whole = spark.read.format("binaryFile").load(path).where(~is_streamed).select(file, "content")
+    inflated = spark.read.text(path, lineSep="\n").where(is_named_gz).select(file, line)
+    others = _without_splitting(spark).read.text(path, lineSep="\n").where(~is_named_gz).select(file, line)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, chunks in groupby(_file_chunks(batches), itemgetter(0)):
             for records in batched(_records_in(chunk for _, chunk in chunks), 100):
                 yield pa.record_batch({"record": pa.array(records, pa.binary())})
 
-    return lines.union(whole).mapInArrow(read, "record binary")
+    return inflated.union(others).mapInArrow(read, "record binary")
+
+
+def _without_splitting(spark: SparkSession) -> SparkSession:
+    """A copy of the session whose scans give every file a task of its own, in whichever session's plan they run."""
+    session = spark.newSession()
+    unsplit = dict.fromkeys(["spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"], _UNSPLIT_BYTES)
+    for name, value in (dict(spark.conf.getAll.items() - session.conf.getAll.items()) | unsplit).items():
+        session.conf.set(name, value)
+    return session
 
 
 def _file_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bytes]]:
@@ -162,9 +172,10 @@ def _file_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bytes
 
 
 def _records_in(chunks: Iterator[bytes]) -> Iterator[bytes]:
-    """The records of one file, whose chunks may end anywhere. One that is still gzipped comes as a single chunk."""
+    """The records of one file, whose chunks may end after any line. It may still be gzipped."""
     first, pending, end = next(chunks), bytearray(), SECTION_END.encode()
-    for chunk in _unzipped(first) if first.startswith(_GZIP_MAGIC) else chain([first], chunks):
+    content = chain([first], chunks)
+    for chunk in _unzipped(content) if first.startswith(_GZIP_MAGIC) else content:
         pending += chunk
         while (size := _record_size(pending)) and size <= len(pending):
             if not pending.endswith(end, 0, size):
@@ -175,10 +186,17 @@ def _records_in(chunks: Iterator[bytes]) -> Iterator[bytes]:
         raise _misplaced_end(pending)
 
 
-def _unzipped(content: bytes) -> Iterator[bytes]:
-    with gzip.open(io.BytesIO(content)) as stream:
-        while chunk := stream.read(_CHUNK_BYTES):
-            yield chunk
+def _unzipped(chunks: Iterator[bytes]) -> Iterator[bytes]:
+    """Inflate member after member. Zero padding may follow one, or the line feed that reading by lines adds."""
+    member = zlib.decompressobj(_GZIP_WINDOW_BITS)
+    for chunk in chunks:
+        while chunk := (chunk.lstrip(b"\0\n") if member.eof else chunk):
+            if member.eof:
+                member = zlib.decompressobj(_GZIP_WINDOW_BITS)
+            yield member.decompress(chunk, _CHUNK_BYTES)
+            chunk = member.unused_data if member.eof else member.unconsumed_tail
+    if not member.eof:
+        raise ValueError("a gzipped WARC file is cut short")
 
 
 def _record_size(pending: bytearray) -> int | None:

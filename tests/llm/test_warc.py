@@ -2,6 +2,7 @@
 
 import gzip
 import hashlib
+import random
 
 import pyarrow as pa
 import pytest
@@ -141,8 +142,35 @@ def test_gzipped_files_are_streamed_beside_plain_and_misnamed_ones(spark, record
         assert contents(warc.read_warc_files(session, str(tmp_path))) == sorted(records + 3 * FOREIGN)
 
 
-def test_a_record_may_span_any_number_of_batches(spark, tmp_path):
-    (tmp_path / "foreign.warc.gz").write_bytes(gzip.compress(b"".join(FOREIGN)))
+@pytest.mark.parametrize("pack", [bytes, gzip.compress])
+def test_a_file_of_any_name_is_neither_held_whole_nor_split(spark, records, tmp_path, pack):
+    stored = [*records, *FOREIGN, foreign_record(b"image/png", random.Random(1).randbytes(50_000))]
+    (tmp_path / "crawl.warc").write_bytes(b"".join(map(pack, stored)))
+    (tmp_path / "empty.warc").touch()
+    session = spark.newSession()
+    session.conf.set("spark.sql.sources.binaryFile.maxLength", 1000)
+    session.conf.set("spark.sql.files.maxPartitionBytes", 10_000)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
+    assert contents(warc.read_warc_files(session, str(tmp_path))) == sorted(stored)
+    assert session.conf.get("spark.sql.files.maxPartitionBytes") == "10000"
+
+
+def test_plain_files_are_read_side_by_side(spark, tmp_path):
+    for number, record in enumerate(FOREIGN):
+        (tmp_path / f"{number}.warc").write_bytes(record)
+    tasks = warc.read_warc_files(spark, str(tmp_path)).select(F.spark_partition_id())
+    assert tasks.distinct().count() == len(FOREIGN)
+
+
+def test_a_misnamed_gzipped_file_without_its_end_is_refused(spark, tmp_path):
+    (tmp_path / "cut.warc").write_bytes(gzip.compress(b"".join(FOREIGN))[:-8])
+    with pytest.raises(PySparkException, match="file is cut short"):
+        warc.read_warc_files(spark, str(tmp_path)).collect()
+
+
+@pytest.mark.parametrize(("name", "pack"), [("a.warc.gz", gzip.compress), ("a.warc", gzip.compress), ("a.warc", bytes)])
+def test_a_record_may_span_any_number_of_batches(spark, tmp_path, name, pack):
+    (tmp_path / name).write_bytes(pack(b"".join(FOREIGN)))
     session = spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1)
     assert contents(warc.read_warc_files(session, str(tmp_path))) == sorted(FOREIGN)
