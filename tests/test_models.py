@@ -5,6 +5,7 @@ import statistics
 from dataclasses import replace
 
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 from pytest import approx
@@ -12,7 +13,7 @@ from pytest import approx
 from shelfcast import schemas
 from shelfcast.errors import MissingInputError
 from shelfcast.functions.metrics import rmse
-from shelfcast.models import horizon, per_store, search
+from shelfcast.models import boosting, growing, horizon, matrix, per_store, search
 from shelfcast.models.boosting import DemandModel, estimator
 from shelfcast.operators import cutoff
 from shelfcast.operators.calendar import calendar_dimension
@@ -98,6 +99,51 @@ def test_the_first_trees_equal_a_shorter_fit_on_shuffled_rows(model, features, s
     assert predictions(model.first_trees(2), features) == predictions(shorter, features)
 
 
+@pytest.fixture
+def binned(monkeypatch):
+    """Fit as for a large table."""
+    monkeypatch.setattr(boosting, "MLLIB_ROWS", 0)
+
+
+def test_a_binned_fit_learns_the_signal_and_can_be_saved_and_shortened(spark, features, split, binned, tmp_path):
+    train, inputs = split.train(features), model_inputs(features)
+    fitted = DemandModel.fit(train, inputs, SMALL.model)
+    assert fitted.predict(split.validation(features)).agg(rmse()).first()[0] < 1.5
+    assert sum(dict(fitted.split_counts(spark).collect()).values()) == sum(t.numNodes // 2 for t in fitted.trees.trees)
+    fitted.save(str(tmp_path / "model"))
+    assert predictions(DemandModel.load(spark, str(tmp_path / "model")), features) == predictions(fitted, features)
+    shorter = DemandModel.fit(train, inputs, replace(SMALL.model, trees=2))
+    assert predictions(fitted.first_trees(2), features) == predictions(shorter, features)
+
+
+def test_every_training_row_is_kept_in_under_forty_bytes(features, binned):
+    blocks = boosting.training_matrix(features, model_inputs(features), SMALL.model.bins).blocks.collect()
+    assert sorted(value for *_, units in blocks for value in units) == sorted(column(features, "units_sold"))
+    assert sum(part.nbytes for block in blocks for part in block) < 40 * features.count()
+
+
+@pytest.mark.parametrize("bins", [255, 400])
+def test_without_sampling_the_trees_predict_what_those_of_mllib_do(spark, binned, bins):
+    sizes = {"a": 2, "b": 7, "c": 1, "d": bins - 50, "e": 4, "f": 30}
+    inputs = [f"pmod(xxhash64(id, '{name}'), {size}) as {name}" for name, size in sizes.items()]
+    keyed = spark.range(3000).selectExpr("id as item_id", "'S' as store_id", "date'2024-01-01' as date", *inputs)
+    rows = keyed.withColumn("units_sold", F.expr("40 * a * b + d + e * f + pmod(hash(item_id), 90)"))
+    settings = ModelSettings(trees=3, learning_rate=0.2, row_sample=1, column_sample=1, bins=bins)
+    learner = estimator(settings)
+    vectors = rows.withColumn(learner.getFeaturesCol(), array_to_vector(matrix.feature_array(sizes)))
+    expected = predictions(DemandModel(list(sizes), learner.fit(vectors)), rows)
+    assert predictions(DemandModel.fit(rows, list(sizes), settings), rows) == approx(expected, abs=1e-4)
+
+
+def test_a_fit_across_tasks_equals_one_within_a_task(features, split, binned, monkeypatch):
+    train, inputs, settings = split.train(features), model_inputs(features), replace(SMALL.model, trees=7, max_depth=3)
+    expected = predictions(DemandModel.fit(train, inputs, settings), features)
+    monkeypatch.setattr(matrix, "_tasks", lambda *_: 3)
+    monkeypatch.setattr(growing, "_TREES_PER_CACHE", 2)
+    monkeypatch.setattr(growing, "_TREES_PER_LINEAGE", 4)
+    assert predictions(DemandModel.fit(train.repartition(7), inputs, settings), features) == expected
+
+
 def test_fitting_without_rows_fails_clearly(features):
     with pytest.raises(MissingInputError, match="no training rows"):
         DemandModel.fit(features.where(F.lit(False)), model_inputs(features))
