@@ -43,7 +43,8 @@ def encode_ids(sales: DataFrame, series: DataFrame, dictionary: DataFrame) -> Da
     """Add all five codes to daily rows.
 
     Items and stores grow with the data. Their codes are looked up once per series and joined on by series,
-    which is how the feature windows have already partitioned the rows.
+    which is how the feature windows have already partitioned the rows. The codes are stored first: if they came with
+    more partitions of their own, Spark would shuffle and sort all feature rows again to match them.
     """
-    series_codes = join_codes(series.select(*SERIES).distinct(), dictionary, SERIES)
+    series_codes = materialize(join_codes(series.select(*SERIES).distinct(), dictionary, SERIES), "series-codes")
     return join_codes(sales.join(shuffled(series_codes), SERIES, "left"), dictionary, HIERARCHY)

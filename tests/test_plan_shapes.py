@@ -49,6 +49,12 @@ def test_the_feature_table_shuffles_nothing_above_its_windows(plan_of):
     assert "Exchange" not in above_windows
 
 
+def test_the_feature_rows_are_not_shuffled_to_match_the_default_partitions(spark, awkward, plan_of):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.shuffle.partitions")
+    assert "Exchange" not in plan_of(all_queries()["feature_matrix"](session, awkward)).split("Window")[0]
+
+
 def test_unpivoted_rows_are_never_shuffled(spark, awkward, plan_of):
     data = Dataset(spark, awkward)
     plan = plan_of(daily_fact(*data.history(), data.read("sell_prices"), ordered=True))
