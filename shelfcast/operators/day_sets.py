@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators.joins import shuffled
 from shelfcast.schemas import SERIES, SERIES_DAY
-from shelfcast.session import shuffle_tasks
+from shelfcast.session import shuffle_tasks, sort_tasks
 
 _BLOCK_DAYS = 64
 _BLOCK = [*SERIES, "block_start"]
@@ -19,9 +19,10 @@ _BLOCK = [*SERIES, "block_start"]
 def by_series(rows: DataFrame) -> DataFrame:
     """The distinct rows, partitioned by series: windows, groups and joins by series need no further shuffle.
 
-    Filter by date first, as later date filters do not reach the scan.
+    The number of partitions grows with the rows, so a window sorts as many in each task at any size. Filter by date
+    first, as later date filters do not reach the scan.
     """
-    sets = _collapse(rows).repartition(shuffle_tasks(rows), *SERIES)
+    sets = _collapse(rows).repartition(sort_tasks(rows), *SERIES)
     return _expand(sets.sortWithinPartitions(*_BLOCK), rows.columns)
 
 

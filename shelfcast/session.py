@@ -1,6 +1,7 @@
 """The Spark session that the command line runs on, and the settings that follow from a job's input."""
 
-from collections.abc import Iterator, Mapping
+import math
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from urllib.parse import unquote
 
@@ -25,6 +26,9 @@ SESSION_DEFAULTS = {
 _FILE_BYTES_PER_TASK = 32 * 2**20
 _MEASURED_FILES = 50
 
+# Sorting so many daily rows takes 100 to 300 MB, depending on their width.
+_SORTED_ROWS_PER_TASK = 1_000_000
+
 CODEGEN_MODE = "spark.sql.codegen.factoryMode"
 
 # From so many columns on, generated code repays its compilation only if each core gets this much input.
@@ -51,6 +55,20 @@ def shuffle_tasks(rows: DataFrame) -> int:
     return max(spark.sparkContext.defaultParallelism, _input_bytes(rows) // _FILE_BYTES_PER_TASK)
 
 
+def sort_tasks(rows: DataFrame) -> int:
+    """``shuffle_tasks``, or more if a task would otherwise sort over a million rows of the files behind ``rows``.
+
+    Bytes are no guide here, since a stored daily row takes anything from under one to dozens. More tasks come in whole
+    multiples, so that their last wave leaves no cores idle.
+    """
+
+    def stored_rows(spark: SparkSession, path: str) -> int:
+        return files.parquet_rows(spark, path) if path.endswith(".parquet") else 0
+
+    least = shuffle_tasks(rows)
+    return least * max(1, math.ceil(_input_total(rows, stored_rows) / (least * _SORTED_ROWS_PER_TASK)))
+
+
 @contextmanager
 def codegen_suited_to(source: DataFrame) -> Iterator[None]:
     """Have this thread's jobs copy the rows of a short, very wide ``source`` in a plain loop.
@@ -70,6 +88,10 @@ def codegen_suited_to(source: DataFrame) -> Iterator[None]:
 
 
 def _input_bytes(rows: DataFrame) -> int:
+    return _input_total(rows, files.size)
+
+
+def _input_total(rows: DataFrame, measure: Callable[[SparkSession, str], int]) -> int:
     paths = sorted(rows.inputFiles())
     step = len(paths) // _MEASURED_FILES + 1
-    return step * sum(files.size(rows.sparkSession, unquote(path)) for path in paths[::step])
+    return step * sum(measure(rows.sparkSession, unquote(path)) for path in paths[::step])

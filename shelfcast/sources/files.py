@@ -39,6 +39,15 @@ def size(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def parquet_rows(spark: SparkSession, path: str) -> int:
+    """The rows in one Parquet file, by its footer."""
+    file_system, location = resolve(spark, path)
+    parquet = spark._jvm.org.apache.parquet.hadoop
+    source = parquet.util.HadoopInputFile.fromPath(location, file_system.getConf())
+    with closing(parquet.ParquetFileReader.open(source)) as reader:
+        return reader.getRecordCount()
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """A small file's content, or None if it is absent."""
     file_system, location = resolve(spark, path)
