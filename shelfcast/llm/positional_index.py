@@ -1,5 +1,6 @@
 """A positional inverted index with phrase and proximity search, in DataFrame functions only."""
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +22,9 @@ _COMPACT_PARQUET = {
     "parquet.dictionary.page.size": str(16 * 2**20),
 }
 
+# While they are sorted, postings take over ten times the memory of their text. A sorted shard gets this much text.
+_SHARD_TEXT_BYTES = 5 * 2**20
+
 # The neighbourhood of a candidate is made of stretches of 2 ** _STRETCH_BITS words.
 _STRETCH_BITS = 5
 
@@ -29,9 +33,9 @@ _STRETCH_BITS = 5
 class PositionalIndex:
     """The folder ``path``, with one posting ``(term, doc_id, position)`` for every word of a corpus.
 
-    A term is the 64-bit hash of a word. The postings are sharded by document, as the corpus is, so building them takes
-    no shuffle and the list of a frequent term is spread over all shards. Each shard is sorted by term: Parquet then
-    stores a list as one run, and a reader that asks for a term opens only its pages.
+    A term is the 64-bit hash of a word. The postings are sharded by document, so no posting is shuffled and the list
+    of a frequent term is spread over all shards. Each shard is sorted by term: Parquet then stores a list as one run,
+    and a reader that asks for a term opens only its pages.
     """
 
     spark: SparkSession
@@ -41,11 +45,12 @@ class PositionalIndex:
     def build(cls, docs: DataFrame, path: str, sort_shards: bool = True) -> "PositionalIndex":
         """Index all words of all documents, however long, in a new folder. Null and empty texts have no words.
 
-        An index that is searched just once can save the memory and the spill of ``sort_shards``. It finds the same.
+        An index that is searched just once can save the shuffle and the sort of ``sort_shards``. It finds the same.
         """
         index = cls(docs.sparkSession, path)
         words = F.concat(ALPHANUMERIC.column(F.col("text")), F.array(F.lit(_END)))
-        placed = document_texts(docs).select("doc_id", F.posexplode(words).alias("position", "word"))
+        texts = _in_small_shards(document_texts(docs)) if sort_shards else document_texts(docs)
+        placed = texts.select("doc_id", F.posexplode(words).alias("position", "word"))
         postings = placed.select(_term(F.col("word")), "doc_id", "position")
         shards = postings.sortWithinPartitions("term") if sort_shards else postings
         shards.write.format("parquet").options(**_COMPACT_PARQUET).save(f"{path}/postings")
@@ -128,6 +133,13 @@ class PositionalIndex:
         return materialize(self.postings().join(broadcast_if_small(marked), "term"), "lists")
 
 
+def _in_small_shards(texts: DataFrame) -> DataFrame:
+    """Deal out the texts so that a task's sort stays small, however large the files' splits are."""
+    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shards = math.ceil(text_bytes / _SHARD_TEXT_BYTES)
+    return texts.repartition(shards, "doc_id") if shards > 1 else texts
+
+
 def _term(word: Column) -> Column:
     return F.xxhash64(word).alias("term")
 

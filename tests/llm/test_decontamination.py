@@ -85,6 +85,14 @@ def test_each_shard_holds_a_term_as_one_run_and_the_counts_are_stored(spark, tmp
     assert dict(index.term_frequencies().collect()) == Counter(terms)
 
 
+def test_a_large_split_is_sorted_in_several_small_shards(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(positional_index, "_SHARD_TEXT_BYTES", 350)
+    PositionalIndex.build(documents(spark, ["b a b c"] * 200).coalesce(1), str(tmp_path))
+    shards = [pq.read_table(path)["term"].to_pylist() for path in (tmp_path / "postings").glob("*.parquet")]
+    assert sum(map(len, shards)) == 200 * 5
+    assert all(len(terms) < 400 and terms == sorted(terms) for terms in shards)
+
+
 def test_a_passage_with_a_word_put_in_is_near_but_not_contaminated(spark, tmp_path):
     item = [f"q{number}" for number in range(15)]
     texts = [" ".join(words) for words in (item, [*item[:7], "oh", *item[7:]], [*item[:7], "oh", "no", *item[7:]])]
