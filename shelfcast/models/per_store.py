@@ -1,26 +1,35 @@
 """One tree model for each store, fitted on all of that store's training rows and on no others.
 
-Every store is trained by MLlib across the cluster, exactly as it would be alone, so none is sampled and none has to
-fit into one task. The stores are numbered rather than collected, and a few fits run at a time.
+Stores are trained across the cluster, a few at a time, so none is sampled and none has to fit into one task. That takes
+a job for every level of every tree of every store. Once the chain has more than ``MLLIB_ROWS`` training rows, they are
+therefore binned, and the small stores are fitted side by side in one job, each within a task.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.concurrency import map_concurrently
 from shelfcast.functions.metrics import rmse
 from shelfcast.functions.numeric import floor_at_zero
-from shelfcast.models.boosting import DemandModel
+from shelfcast.models.boosting import MLLIB_ROWS, DemandModel, training_matrix
+from shelfcast.models.growing import fit_in_task, leaves, task_settings
+from shelfcast.models.matrix import Bins, binned_matrix, example_columns, sets_edges
 from shelfcast.operators.daily import TimeSplit, trailing_days, up_to
 from shelfcast.operators.joins import broadcast_if_small, shuffled
 from shelfcast.operators.ranking import number_in_order
 from shelfcast.schemas import SERIES
+from shelfcast.session import shuffle_tasks
 from shelfcast.settings import Settings
-from shelfcast.sources.scratch import temporary_folder
+from shelfcast.sources.scratch import materialize, temporary_folder
 from shelfcast.sources.tables import empty_table
 
 _SCORED = "item_id string, store_id string, units_sold bigint, predicted_units double"
 
+# The inputs of so many rows take about 150 MB.
+_SMALL_STORE_ROWS = 500_000
+
 
 def compare_store_models(features: DataFrame, inputs: list[str], settings: Settings = Settings()) -> DataFrame:
     """Each store's validation RMSE under its own quick model, beside that of the moving average.
@@ -30,9 +39,14 @@ def compare_store_models(features: DataFrame, inputs: list[str], settings: Setti
     split = TimeSplit.of(features, settings.forecast)
     rows = up_to(features, split.validation_end).withColumn("is_train", F.col("date") <= split.train_end)
     sizes = rows.groupBy("store_id").agg(F.count_if("is_train").alias("train_rows"), F.count("*").alias("all_rows"))
-    stores = number_in_order(sizes.where("train_rows > 0 and train_rows < all_rows"), [], "store_id", "number")
-    numbered = rows.join(broadcast_if_small(stores.select("store_id", "number")), "store_id")
-    scored = _score_stores(numbered, stores.count(), inputs, settings)
+    stores = materialize(sizes.where("train_rows > 0 and train_rows < all_rows"), "store-sizes")
+    binned = (stores.agg(F.sum("train_rows")).first()[0] or 0) > MLLIB_ROWS
+    is_small = F.lit(binned) & (F.col("all_rows") <= _SMALL_STORE_ROWS)
+    large = number_in_order(stores.where(~is_small), [], "store_id", "number")
+    numbered = rows.join(broadcast_if_small(large.select("store_id", "number")), "store_id")
+    scored = _score_stores(numbered, large.count(), inputs, settings, binned)
+    if binned:
+        scored = scored.unionByName(_score_small_stores(rows, stores.where(is_small), inputs, settings))
 
     recent = trailing_days(split.train(features), split.train_end, settings.forecast.average_days)
     baselines = recent.groupBy(*SERIES).agg(floor_at_zero(F.avg("units_sold")).alias("baseline"))
@@ -44,7 +58,24 @@ def compare_store_models(features: DataFrame, inputs: list[str], settings: Setti
     return stores.select("store_id", "train_rows").join(shuffled(errors), "store_id")
 
 
-def _score_stores(rows: DataFrame, stores: int, inputs: list[str], settings: Settings) -> DataFrame:
+def _score_small_stores(rows: DataFrame, stores: DataFrame, inputs: list[str], settings: Settings) -> DataFrame:
+    size, kept = task_settings(settings.quick_fit), [*SERIES, "units_sold"]
+
+    def score_store(examples: pa.Table) -> pa.Table:
+        is_train = examples["is_train"].to_numpy()
+        train, later = examples.filter(is_train), examples.filter(~is_train)
+        bins = Bins(train.filter(sets_edges(train["draw"].to_numpy(), len(train))), size.bins)
+        trees, (codes, _, _) = fit_in_task([bins.encode(train)], bins, size), bins.encode(later)
+        predicted = sum(tree["value"][leaves(tree, codes)] for tree in trees)
+        return later.select(kept).append_column("predicted_units", pa.array(np.maximum(predicted, 0.0)))
+
+    tasks = max(shuffle_tasks(rows), (stores.agg(F.sum("all_rows")).first()[0] or 0) // _SMALL_STORE_ROWS)
+    small = rows.join(broadcast_if_small(stores.select("store_id")), "store_id", "left_semi")
+    examples = small.select(*SERIES, "is_train", *example_columns(inputs)).repartition(tasks, "store_id")
+    return examples.groupBy("store_id").applyInArrow(score_store, _SCORED)
+
+
+def _score_stores(rows: DataFrame, stores: int, inputs: list[str], settings: Settings, binned: bool) -> DataFrame:
     """The rows are first filed by their store's ``number``, so that each fit reads only its own."""
     spark = rows.sparkSession
     if not stores:
@@ -54,7 +85,8 @@ def _score_stores(rows: DataFrame, stores: int, inputs: list[str], settings: Set
 
     def score_store(number: int) -> None:
         store = spark.read.schema(rows.drop("number").schema).parquet(f"{folder}/rows/number={number}")
-        model = DemandModel.fit(store.where("is_train"), inputs, settings.quick_fit)
+        matrix = (binned_matrix if binned else training_matrix)(store.where("is_train"), inputs, settings.model.bins)
+        model = DemandModel.fit_matrix(matrix, inputs, settings.quick_fit)
         scored = model.predict(store.where(~F.col("is_train"))).select(*SERIES, "units_sold", "predicted_units")
         scored.write.parquet(f"{folder}/scored/number={number}")
 

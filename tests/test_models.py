@@ -219,3 +219,17 @@ class TestModelPerStore:
         alone = features.where("store_id = 'S1'")
         model = DemandModel.fit(split.train(alone), model_inputs(features), self.SETTINGS.quick_fit)
         assert stores[1][3] == approx(model.predict(split.validation(alone)).agg(rmse()).first()[0], rel=1e-12)
+
+    def test_small_stores_of_a_large_chain_share_a_job_and_score_like_large_ones(self, stores, features, monkeypatch):
+        def compare(**patches):
+            with monkeypatch.context() as patched:
+                for name, value in {"MLLIB_ROWS": 0, **patches}.items():
+                    patched.setattr(per_store, name, value)
+                return tuples(per_store.compare_store_models(features, model_inputs(features), self.SETTINGS))
+
+        in_tasks = compare(DemandModel=None)
+        assert [store[:3] for store in in_tasks] == [store[:3] for store in stores]
+        assert all(error < baseline / 3 for *_, error, baseline in in_tasks)
+        assert compare(_SMALL_STORE_ROWS=1) == [
+            (*store[:3], *(approx(error, rel=1e-12) for error in store[3:])) for store in in_tasks
+        ]
