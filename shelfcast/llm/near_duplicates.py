@@ -30,9 +30,13 @@ from shelfcast.sources.scratch import materialize
 _SKETCHES = "doc_id long, n_shingles long, fingerprint binary, buckets array<long>"
 _SKETCH_SLICE_BYTES = 2**20
 
-# Filtering a document costs about as much as seating it in a dozen tiles, which it would get in buckets this full.
+# Filtering a document costs about as much as seating it in a dozen tiles, which it would get in buckets that are
+# this full besides their largest component.
 _CROWDED_BLOCKS = 0.5
 
+# Tasks are told so many of a crowd's most frequent shingles. The others are looked up by a join.
+_COMMON_SHINGLES = 2**16
+
 # What is known of a candidate after the first comparison.
 _STANDING = ["doc_id", "n_shingles", "component_id", "tile"]
 
@@ -164,13 +168,20 @@ def _unsettled_circles(members: DataFrame, similarity: Similarity) -> DataFrame:
     """The documents of all buckets that span several components and several tiles.
 
     Near copies share most of their buckets. Buckets with the same first document are therefore merged into one
-    ``circle``, in which each document counts once.
+    ``circle``, in which each document counts once. A bucket's largest component does not make it crowded: those
+    documents need not meet each other, so one seat each costs less than listing all their shingles would.
     """
     members = materialize(members.select("bucket", *_STANDING), "standing")
-    buckets = members.groupBy("bucket").agg(
-        F.min("doc_id").alias("circle"),
-        (_varies("component_id") & _varies("tile")).alias("is_unsettled"),
-        (_load(similarity) > _CROWDED_BLOCKS).alias("is_crowded"),
+    components = members.groupBy("bucket", "component_id").agg(
+        F.min("doc_id").alias("first_doc"),
+        F.min("tile").alias("first_tile"),
+        F.max("tile").alias("last_tile"),
+        _load(similarity).alias("load"),
+    )
+    buckets = components.groupBy("bucket").agg(
+        F.min("first_doc").alias("circle"),
+        (_varies("component_id") & (F.min("first_tile") < F.max("last_tile"))).alias("is_unsettled"),
+        (F.sum("load") - F.max("load") > _CROWDED_BLOCKS).alias("is_crowded"),
     )
     unsettled = join_summary(members, buckets.where("is_unsettled"), "bucket")
     return materialize(unsettled.select("circle", "is_crowded", *_STANDING).distinct(), "circles")
@@ -188,10 +199,13 @@ def _prefix_buckets(crowd: DataFrame, min_percent: int) -> DataFrame:
     """
     entries = crowd.select(*_STANDING, F.explode("shingles").alias("bucket"))
     spread = entries.groupBy("bucket").agg(F.count("*").alias("frequency"), _varies("component_id").alias("is_shared"))
-    left = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("frequency"), "bucket"))
+    shared, order = materialize(spread.where("is_shared"), "shared"), [F.desc("frequency"), "bucket"]
+    commonest = shared.orderBy(*order).limit(_COMMON_SHINGLES).toArrow()["bucket"].to_numpy()
+    left = F.col("skipped") + F.row_number().over(Window.partitionBy("doc_id").orderBy(*order))
     size, reach = F.col("n_shingles"), F.col("reach")
     prefixes = (
-        join_summary(entries, spread.where("is_shared"), "bucket")
+        _rarer_entries(crowd, commonest, min_percent)
+        .join(broadcast_if_small(shared), "bucket")
         .withColumn("left", left.cast("long"))
         .where(100 * F.col("left") >= min_percent * size)
         .withColumn("reach", F.floor((100 + min_percent) * F.col("left") / min_percent) - size)
@@ -201,6 +215,32 @@ def _prefix_buckets(crowd: DataFrame, min_percent: int) -> DataFrame:
     return join_summary(prefixes, extremes, "bucket").where((reach >= F.col("shortest")) & (size <= F.col("furthest")))
 
 
+def _rarer_entries(crowd: DataFrame, commonest: np.ndarray, min_percent: int) -> DataFrame:
+    """One row per document and shingle, but for the ``skipped`` ones that are too common to be in its prefix.
+
+    ``commonest`` are the most frequent shared shingles, in order. They take in a template, most of which thus never
+    leaves the task.
+    """
+    ranks = np.argsort(commonest)
+
+    def trim(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = commonest[ranks]
+
+        def rarer(shingles: np.ndarray) -> np.ndarray:
+            places = np.searchsorted(known, shingles)
+            common = np.flatnonzero(places < np.searchsorted(known, shingles, "right"))
+            beyond_prefix = max(min_percent * len(shingles) - 1, 0) // 100
+            return np.delete(shingles, common[np.argsort(ranks[places[common]])[:beyond_prefix]])
+
+        for batch in batches:
+            kept = pa.array([rarer(row.values.to_numpy()) for row in batch["shingles"]], pa.list_(pa.int64()))
+            yield batch.select(_STANDING).append_column("shingles", kept)
+
+    sets = crowd.select(*_STANDING, "shingles")
+    trimmed = sets.mapInArrow(trim, sets.schema).withColumn("skipped", F.col("n_shingles") - F.size("shingles"))
+    return trimmed.select(*_STANDING, "skipped", F.explode("shingles").alias("bucket"))
+
+
 def _second_tiles(circles: DataFrame, similarity: Similarity) -> DataFrame:
     """Seats in tiles such that any two documents of a circle meet, unless both are in its largest component.
 

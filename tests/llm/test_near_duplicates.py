@@ -85,6 +85,25 @@ def test_twice_as_many_pages_of_one_template_take_twice_as_many_seats(spark, mon
     assert totals[1] <= 2.1 * totals[0] <= 3 * 2000
 
 
+def test_a_large_group_with_few_outsiders_is_not_broken_into_shingles(spark, monkeypatch):
+    shared = numbered("shared", range(70))
+    texts = [f"{shared} {numbered(page, range(1 if page < 300 else 20))}" for page in range(305)]
+    monkeypatch.setattr(near_duplicates, "_prefix_buckets", None)
+    assert tuples(near_duplicate_groups(documents(spark, texts))) == brute_force(dict(enumerate(texts)), 5)
+
+
+def test_most_of_a_template_stays_in_its_task_and_the_prefixes_are_the_same(spark, monkeypatch):
+    pages = [(page, 20, page, page, [*range(18), 100 + page // 2, 1000 + page]) for page in range(30)]
+    crowd = spark.createDataFrame(pages, ["doc_id", "n_shingles", "component_id", "tile", "shingles"])
+    rarer, listed = near_duplicates._rarer_entries, []
+    monkeypatch.setattr(near_duplicates, "_rarer_entries", lambda *args: listed.append(rarer(*args)) or listed[-1])
+    expected = [(page, shingle) for page in range(30) for shingle in (17, 100 + page // 2)]
+    for told, entries in ((1000, 5), (4, 16)):
+        monkeypatch.setattr(near_duplicates, "_COMMON_SHINGLES", told)
+        assert tuples(near_duplicates._prefix_buckets(crowd, 80), "doc_id", "bucket") == expected
+        assert listed[-1].count() == 30 * entries
+
+
 def test_exactly_the_threshold_links_and_the_smallest_id_stays(spark):
     sizes = [("a", 14), ("a", 12), ("b", 104), ("b", 83)]
     docs = documents(spark, [numbered(prefix, range(words)) for prefix, words in sizes]).select("text", "doc_id")
