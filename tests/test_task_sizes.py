@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from shelfcast import session
 from shelfcast.operators.day_sets import by_series
+from shelfcast.operators.upserts import upsert
+from shelfcast.plans.updates import daily_table
 from shelfcast.queries.catalog import all_queries
 from shelfcast.queries.dataset import Dataset
 from shelfcast.sources.scratch import materialize
@@ -28,6 +30,17 @@ def test_series_are_dealt_to_more_tasks_than_configured_if_their_rows_call_for_i
     assert tuples(by_series(stored)) == tuples(stored)
 
 
+def test_changes_too_many_to_broadcast_meet_the_stored_rows_in_small_tasks(spark, stored, tmp_path, limit_broadcasts):
+    changes, table = sales(spark, I7={2: 9, 4: 9}), daily_table(spark, str(tmp_path))
+    expected = tuples(upsert(stored, changes))
+    table.create(stored)
+    table.upsert(changes)
+    limit_broadcasts(0)
+    for merged in (table.read(), upsert(stored, changes)):
+        assert largest_task(merged) < 200
+        assert tuples(merged) == expected
+
+
 @pytest.mark.parametrize(
     "name",
     [
