@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.sources import files
 
@@ -29,6 +30,11 @@ _MEASURED_FILES = 50
 # Sorting so many daily rows takes 100 to 300 MB, depending on their width.
 _SORTED_ROWS_PER_TASK = 1_000_000
 
+# Grouping so many daily rows takes up to 200 MB. Every table is measured as it is opened, so that must be cheap.
+_SCANNED_ROWS_PER_TASK = 1_000_000
+_FILES_MEASURED_ON_OPENING = 8
+_LEAST_SPLITS = "spark.sql.files.minPartitionNum"
+
 CODEGEN_MODE = "spark.sql.codegen.factoryMode"
 
 # From so many columns on, generated code repays its compilation only if each core gets this much input.
@@ -61,12 +67,25 @@ def sort_tasks(rows: DataFrame) -> int:
     Bytes are no guide here, since a stored daily row takes anything from under one to dozens. More tasks come in whole
     multiples, so that their last wave leaves no cores idle.
     """
+    least = shuffle_tasks(rows)
+    return least * max(1, math.ceil(input_rows(rows) / (least * _SORTED_ROWS_PER_TASK)))
 
-    def stored_rows(spark: SparkSession, path: str) -> int:
-        return files.parquet_rows(spark, path) if path.endswith(".parquet") else 0
 
-    least = shuffle_tasks(rows)
-    return least * max(1, math.ceil(_input_total(rows, stored_rows) / (least * _SORTED_ROWS_PER_TASK)))
+def scan_in_small_tasks(spark: SparkSession, read: Callable[[SparkSession], DataFrame]) -> DataFrame:
+    """The Parquet table that ``read`` opens, in tasks of about a million rows, as far as its row groups allow.
+
+    Spark deals out files by their bytes, which gives one task tens of millions of daily rows to group or to sort for a
+    shuffle. The number of splits can only be set for a session, so a large table is opened in one of its own.
+    """
+    table = read(spark)
+    tasks = math.ceil(input_rows(table, _FILES_MEASURED_ON_OPENING) / _SCANNED_ROWS_PER_TASK)
+    if tasks <= int(spark.conf.get(_LEAST_SPLITS, None) or spark.sparkContext.defaultParallelism):
+        return table
+    own = spark.newSession()
+    for name, value in {**spark.conf.getAll, _LEAST_SPLITS: str(tasks)}.items() - own.conf.getAll.items():
+        own.conf.set(name, value)
+    # A union belongs to the session of its first side, which the optimizer drops as empty.
+    return table.where(F.lit(False)).union(read(own))
 
 
 @contextmanager
@@ -87,11 +106,20 @@ def codegen_suited_to(source: DataFrame) -> Iterator[None]:
         context.setLocalProperty(CODEGEN_MODE, before)
 
 
+def input_rows(rows: DataFrame, measured_files: int = _MEASURED_FILES) -> int:
+    """About how many rows the Parquet files behind ``rows`` hold, by the footers of some of them."""
+
+    def stored_rows(spark: SparkSession, path: str) -> int:
+        return files.parquet_rows(spark, path) if path.endswith(".parquet") else 0
+
+    return _input_total(rows, stored_rows, measured_files)
+
+
 def _input_bytes(rows: DataFrame) -> int:
-    return _input_total(rows, files.size)
+    return _input_total(rows, files.size, _MEASURED_FILES)
 
 
-def _input_total(rows: DataFrame, measure: Callable[[SparkSession, str], int]) -> int:
+def _input_total(rows: DataFrame, measure: Callable[[SparkSession, str], int], measured_files: int) -> int:
     paths = sorted(rows.inputFiles())
-    step = len(paths) // _MEASURED_FILES + 1
+    step = len(paths) // measured_files + 1
     return step * sum(measure(rows.sparkSession, unquote(path)) for path in paths[::step])

@@ -42,9 +42,10 @@ def size(spark: SparkSession, path: str) -> int:
 def parquet_rows(spark: SparkSession, path: str) -> int:
     """The rows in one Parquet file, by its footer."""
     file_system, location = resolve(spark, path)
-    parquet = spark._jvm.org.apache.parquet.hadoop
-    source = parquet.util.HadoopInputFile.fromPath(location, file_system.getConf())
-    with closing(parquet.ParquetFileReader.open(source)) as reader:
+    parquet, settings = spark._jvm.org.apache.parquet, file_system.getConf()
+    source = parquet.hadoop.util.HadoopInputFile.fromPath(location, settings)
+    options = parquet.HadoopReadOptions.builder(settings, location).build()
+    with closing(parquet.hadoop.ParquetFileReader.open(source, options)) as reader:
         return reader.getRecordCount()
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.errors import MissingInputError
 from shelfcast.functions.columns import constant_array
-from shelfcast.session import codegen_suited_to
+from shelfcast.session import codegen_suited_to, scan_in_small_tasks
 from shelfcast.sources import files
 
 # Columns that mean a calendar day, though other tools often store them as timestamps or text.
@@ -25,7 +25,7 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a table that must exist, with its day columns as dates."""
     if not files.exists(spark, path):
         raise MissingInputError(f"required table {path} does not exist")
-    table = spark.read.parquet(path)
+    table = scan_in_small_tasks(spark, lambda session: session.read.parquet(path))
     untyped = [name for name, kind in table.dtypes if name in _DATE_COLUMNS and kind != "date"]
     return table.withColumns({name: F.col(name).cast("date") for name in untyped}) if untyped else table
 

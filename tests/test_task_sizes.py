@@ -1,17 +1,20 @@
 """The rows that one task sorts must not grow with the tables."""
 
 import re
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
 from shelfcast import session
+from shelfcast.operators import day_sets
 from shelfcast.operators.day_sets import by_series
 from shelfcast.operators.upserts import upsert
 from shelfcast.plans.updates import daily_table
 from shelfcast.queries.catalog import all_queries
 from shelfcast.queries.dataset import Dataset
 from shelfcast.sources.scratch import materialize
+from tests import awkward_chain
 from tests.builders import sales, tuples
 
 
@@ -60,3 +63,66 @@ def test_windows_run_in_as_many_tasks_as_the_feed_calls_for(spark, awkward, monk
     all_queries()[name](spark, awkward).explain()
     below_windows = capsys.readouterr().out.split("Window", 1)[1]
     assert re.search(r"Exchange hashpartitioning\(.*, (\d+)\)", below_windows)[1] == "24"
+
+
+@pytest.fixture
+def filed(spark, tmp_path, monkeypatch):
+    """A chain whose feed has four files a core, each with the rows of one scan task."""
+    monkeypatch.setattr(session, "_SCANNED_ROWS_PER_TASK", 100, raising=False)
+    count = 4 * spark.sparkContext.defaultParallelism
+    awkward_chain.write(tmp_path)
+    days = spark.range(100 * count, numPartitions=count).selectExpr(
+        "concat('I', id div 100) as item_id",
+        *[f"'S' as {name}" for name in ("store_id", "state_id", "cat_id", "dept_id")],
+        "date_add(date'2024-01-01', int(id % 100)) as date",
+        "id % 7 as units_sold",
+        "2d as sell_price",
+    )
+    days.write.mode("overwrite").parquet(f"{tmp_path}/daily_units.parquet")
+    return Dataset(spark, str(tmp_path))
+
+
+def test_a_scan_is_split_by_rows_and_leaves_the_session_as_it_was(spark, filed):
+    settings, feed = spark.conf.getAll, filed.read("daily_units")
+    assert largest_task(feed) == 100
+    assert spark.conf.getAll == settings
+    feed.createOrReplaceTempView("filed_feed")
+    assert tuples(spark.table("filed_feed")) == tuples(spark.read.parquet(filed.path("daily_units")))
+    assert spark.catalog.dropTempView("filed_feed")
+
+
+def test_filters_and_columns_still_reach_a_split_scan(filed, capsys):
+    filed.read("daily_units").where("date > date'2024-02-01'").select("date").explain("formatted")
+    plan = capsys.readouterr().out
+    assert re.search(r"PushedFilters: .*GreaterThan\(date,", plan)
+    assert "ReadSchema: struct<date:date>" in plan
+    assert "Union" not in plan
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "upsert_late_actuals",
+    ],
+)
+def test_no_task_groups_more_of_the_feed_than_its_share(spark, filed, monkeypatch, name):
+    collapse, tasks = day_sets._collapse, []
+
+    def counting(rows):
+        tasks.append(scan_tasks(collapse(rows)))
+        return collapse(rows)
+
+    monkeypatch.setattr(day_sets, "_collapse", counting)
+    all_queries()[name](spark, filed.folder)
+    assert tasks == [4 * spark.sparkContext.defaultParallelism]
+
+
+def scan_tasks(rows):
+    """The tasks of the first stage that computing ``rows`` runs."""
+    context, group = rows.sparkSession.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    rows.collect()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    return tracker.getStageInfo(min(tracker.getJobInfo(min(tracker.getJobIdsForGroup(group))).stageIds)).numTasks
