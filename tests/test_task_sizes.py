@@ -104,6 +104,7 @@ def test_filters_and_columns_still_reach_a_split_scan(filed, capsys):
     [
         "upsert_late_actuals",
         "reorder_point_coverage",
+        "monitor_feature_drift",
     ],
 )
 def test_no_task_groups_more_of_the_feed_than_its_share(spark, filed, monkeypatch, name):
