@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.operators.daily import date_range, series_tail
-from shelfcast.operators.day_sets import by_series
+from shelfcast.operators.day_sets import latest_by_series
 from shelfcast.operators.joins import broadcast_if_small
 from shelfcast.operators.ranking import number_in_order
 from shelfcast.schemas import SERIES, SERIES_DAY
@@ -33,7 +33,7 @@ def demand_timeline(sales: DataFrame, forecasts: DataFrame, history_rows: int =
         return rows.select(*SERIES, *values)
 
     is_history = F.col("date") < date_range(forecasts, "forecast_date")[0]
-    recent = series_tail(by_series(sales.where(is_history)), history_rows)
+    recent = series_tail(latest_by_series(sales.where(is_history), history_rows), history_rows)
     history = line(recent, F.lit("history"), "date", "units_sold")
     actual = line(sales.where(~is_history), F.lit("actual"), "date", "units_sold")
     predicted = line(forecasts, F.concat(F.lit("forecast:"), "model_name"), "forecast_date", "predicted_units")

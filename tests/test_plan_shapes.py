@@ -55,6 +55,11 @@ def test_the_feature_rows_are_not_shuffled_to_match_the_default_partitions(spark
     assert "Exchange" not in plan_of(all_queries()["feature_matrix"](session, awkward)).split("Window")[0]
 
 
+def test_the_timeline_drops_old_blocks_before_it_unpacks_them(plan_of):
+    compact_rows = plan_of("demand_timeline").rsplit("Generate", 1)[1]
+    assert compact_rows.index("Filter") < compact_rows.index("Window") < compact_rows.index("Exchange")
+
+
 def test_unpivoted_rows_are_never_shuffled(spark, awkward, plan_of):
     data = Dataset(spark, awkward)
     plan = plan_of(daily_fact(*data.history(), data.read("sell_prices"), ordered=True))

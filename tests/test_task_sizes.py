@@ -111,6 +111,7 @@ def test_filters_and_columns_still_reach_a_split_scan(filed, capsys):
         "fill_missing_days",
         "approx_lead_time_demand",
         "price_features",
+        "demand_timeline",
     ],
 )
 def test_no_task_groups_more_of_the_feed_than_its_share(spark, filed, monkeypatch, name):
