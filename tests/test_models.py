@@ -4,6 +4,7 @@ import random
 import statistics
 from dataclasses import replace
 
+import numpy as np
 import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import Vectors
@@ -144,6 +145,15 @@ def test_a_fit_across_tasks_equals_one_within_a_task(features, split, binned, mo
     assert predictions(DemandModel.fit(train.repartition(7), inputs, settings), features) == expected
 
 
+def test_histograms_count_and_sum_without_separate_passes(monkeypatch):
+    monkeypatch.delattr(np, "bincount")
+    block = np.array([[0, 2, 2], [1, 1, 0]], np.uint8), np.arange(3, dtype=np.uint32), np.array([0.5, -2.0, 8.0])
+    root = np.array([(0, 0, *growing._NO_SPLIT)], growing._NODE)
+    ((counts, sums),) = growing._histograms(root, [0], np.ones(2, np.uint32), 1.0, 3, block, []).tolist()
+    assert counts == [[1, 0, 2], [1, 2, 0]]
+    assert sums == [[0.5, 0, 6], [8, -1.5, 0]]
+
+
 def test_fitting_without_rows_fails_clearly(features):
     with pytest.raises(MissingInputError, match="no training rows"):
         DemandModel.fit(features.where(F.lit(False)), model_inputs(features))
