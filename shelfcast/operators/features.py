@@ -41,35 +41,42 @@ def add_demand_features(sales: DataFrame, settings: FeatureSettings = FeatureSet
     Spark recomputes a sliding frame for every row. Differences of running totals cost the same for any
     length, and they are exact because units are whole numbers.
     """
-    lags = {f"lag_{lag}": F.lag("units_sold", lag).over(in_date_order()).cast("double") for lag in settings.lags}
-    totals = _running_totals()
-    frames = {f"{total}_{rows}": _over_last(total, rows) for rows in (*settings.windows, SUM_ROWS) for total in totals}
-    rows_before = F.row_number().over(in_date_order()) - 1
-    framed = sales.withColumns(totals).withColumns({**lags, **frames, "rows_before": rows_before})
-    rolling = {}
-    for rows in settings.windows:
-        count = F.least("rows_before", F.lit(rows))
-        units, squares, huge_squares = (F.col(f"{total}_{rows}") for total in totals)
-        rolling[f"rolling_mean_{rows}d"] = ratio(units, count)
-        rolling[f"rolling_std_{rows}d"] = _sample_deviation(count, units, squares, huge_squares)
-    rolling[SUM_FEATURE] = F.col(f"total_units_{SUM_ROWS}").cast("double")
-    return framed.select(*sales.columns, *lags, *aliased(rolling))
+    return sales.withColumns(_demand_frames(settings)).select(*sales.columns, *aliased(_demand_features(settings)))
+
+
+def _demand_frames(settings: FeatureSettings) -> dict[str, Column]:
+    """The lags, and the running totals up to either end of each length. None needs another, so one pass gives all."""
+    frames = {f"lag_{lag}": F.lag("units_sold", lag).over(in_date_order()) for lag in settings.lags}
+    for skipped in (0, *settings.windows, SUM_ROWS):
+        earlier = in_date_order().rowsBetween(Window.unboundedPreceding, -1 - skipped)
+        frames |= {f"{total}_{skipped}": F.sum(term).over(earlier) for total, term in _terms().items()}
+    return frames | {"rows_before": F.row_number().over(in_date_order()) - 1}
 
 
-def _running_totals() -> dict[str, Column]:
-    """Totals over all earlier rows. Only freak values, such as a barcode keyed in as units, pay for decimals."""
-    earlier = in_date_order().rowsBetween(Window.unboundedPreceding, -1)
+def _terms() -> dict[str, Column]:
+    """What a row adds to each total. Only freak values, such as a barcode keyed in as units, pay for decimals."""
     units = F.col("units_sold")
     is_ordinary = units.between(-_ORDINARY_UNITS, _ORDINARY_UNITS)
     return {
-        "total_units": F.sum(units).over(earlier),
-        "total_squares": F.sum(F.when(is_ordinary, units * units).otherwise(0)).over(earlier),
-        "total_huge_squares": F.sum(F.when(~is_ordinary, _wide_square(units))).over(earlier),
+        "total_units": units,
+        "total_squares": F.when(is_ordinary, units * units).otherwise(0),
+        "total_huge_squares": F.when(~is_ordinary, _wide_square(units)),
     }
 
 
+def _demand_features(settings: FeatureSettings) -> dict[str, Column]:
+    """The features that follow from ``_demand_frames``."""
+    features = {f"lag_{lag}": F.col(f"lag_{lag}").cast("double") for lag in settings.lags}
+    for rows in settings.windows:
+        count = F.least("rows_before", F.lit(rows))
+        units, squares, huge_squares = (_over_last(total, rows) for total in _terms())
+        features[f"rolling_mean_{rows}d"] = ratio(units, count)
+        features[f"rolling_std_{rows}d"] = _sample_deviation(count, units, squares, huge_squares)
+    return features | {SUM_FEATURE: _over_last("total_units", SUM_ROWS).cast("double")}
+
+
 def _over_last(total: str, rows: int) -> Column:
-    return F.col(total) - zero_if_null(F.lag(total, rows).over(in_date_order()))
+    return F.col(f"{total}_0") - zero_if_null(f"{total}_{rows}")
 
 
 def _wide_square(value: Column) -> Column:
@@ -93,18 +100,21 @@ def add_price_features(sales: DataFrame) -> DataFrame:
 
     Nulls are filled only afterwards, ``sell_price`` too, so a first price does not look like a jump from 0.
     """
+    return sales.withColumns(_price_frames()).withColumns(_price_features()).select(*sales.columns, *PRICE_FEATURES)
+
+
+def _price_frames() -> dict[str, Column]:
+    return {"price_lag1": F.lag("sell_price").over(in_date_order()), "price_rolling_mean_4wk": usual_price()}
+
+
+def _price_features() -> dict[str, Column]:
+    """The features that follow from ``_price_frames``."""
     price = F.col("sell_price")
-    compared = sales.withColumns(
-        {"price_lag1": F.lag(price).over(in_date_order()), "price_rolling_mean_4wk": usual_price()}
-    )
-    filled = compared.withColumns(
-        {
-            **{name: zero_if_null(name) for name in ("sell_price", "price_lag1", "price_rolling_mean_4wk")},
-            "price_change": zero_if_null(price - F.col("price_lag1")),
-            "price_discount_proxy": F.coalesce(F.try_divide(price, "price_rolling_mean_4wk"), F.lit(1.0)),
-        }
-    )
-    return filled.select(*sales.columns, *PRICE_FEATURES)
+    return {
+        **{name: zero_if_null(name) for name in ("sell_price", "price_lag1", "price_rolling_mean_4wk")},
+        "price_change": zero_if_null(price - F.col("price_lag1")),
+        "price_discount_proxy": F.coalesce(F.try_divide(price, "price_rolling_mean_4wk"), F.lit(1.0)),
+    }
 
 
 def is_warmup_row(settings: FeatureSettings) -> Column:
@@ -126,8 +136,10 @@ def add_all_features(
     """Demand, calendar, price and id features for every row of ``sales``, warm-up rows included.
 
     ``dimension`` is the calendar dimension; ``series`` and ``dictionary`` come from the ``codes`` module.
+    Demand and price share one window, as each further one would buffer and copy every row again.
     """
-    windowed = add_price_features(add_demand_features(sales, settings))
+    framed = sales.withColumns(_demand_frames(settings) | _price_frames())
+    windowed = framed.withColumns(_demand_features(settings) | _price_features())
     joined = join_calendar_features(encode_ids(windowed, series, dictionary), dimension)
     calendar = [*DATE_FEATURES, *snap_columns(dimension), *EVENT_FEATURES]
     copied = [*ID_COLUMNS, "date", "units_sold", "sell_price"]

@@ -49,6 +49,10 @@ def test_the_feature_table_shuffles_nothing_above_its_windows(plan_of):
     assert "Exchange" not in above_windows
 
 
+def test_the_feature_rows_pass_through_one_window(plan_of):
+    assert plan_of("feature_matrix").count("Window [") == 1
+
+
 def test_the_feature_rows_are_not_shuffled_to_match_the_default_partitions(spark, awkward, plan_of):
     session = spark.newSession()
     session.conf.unset("spark.sql.shuffle.partitions")
