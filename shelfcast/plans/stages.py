@@ -7,9 +7,9 @@ any stage can be run alone or run again.
 from functools import partial
 
 from pyspark.sql import Observation
-from pyspark.sql import functions as F
 
 from shelfcast.concurrency import map_concurrently, run_concurrently
+from shelfcast.functions.numeric import count_where
 from shelfcast.models.boosting import DemandModel, as_forecast
 from shelfcast.operators import accuracy, stock_reports
 from shelfcast.operators.baselines import validation_forecasts
@@ -84,7 +84,7 @@ def features(warehouse: Warehouse) -> Figures:
     settings = warehouse.settings.features
     rows = feature_table(warehouse.read(tables.DAILY_FACT), warehouse.calendar_dimension(), settings, keep_warmup=True)
     dropped = Observation()
-    counted = rows.observe(dropped, F.count_if(is_warmup_row(settings)).alias("warmup_rows_dropped"))
+    counted = rows.observe(dropped, count_where(is_warmup_row(settings)).alias("warmup_rows_dropped"))
     stored = warehouse.write(tables.FEATURES, drop_warmup_rows(counted, settings))
     return {"row_count": stored.count(), **dropped.get}
 

@@ -9,6 +9,7 @@ from shelfcast.operators.joins import broadcast_if_small
 from shelfcast.operators.profiling import profile_during, profile_table
 from shelfcast.operators.upserts import upsert
 from shelfcast.operators.wide import daily_fact
+from shelfcast.plans.warehouse import Warehouse
 from shelfcast.queries import accuracy, baselines, demand, replenishment, stock
 from shelfcast.queries.catalog import all_queries
 from shelfcast.queries.dataset import Dataset
@@ -150,3 +151,15 @@ def test_a_broadcast_limit_that_is_no_number_is_refused(spark, limit_broadcasts)
     limit_broadcasts("64m")
     with pytest.raises(SettingsError, match="number of bytes"):
         broadcast_if_small(spark.range(10))
+
+
+def test_counting_the_warmup_rows_adds_no_column_to_the_features(spark, awkward, plan_of, monkeypatch):
+    write, plans = Warehouse.write, []
+
+    def explaining(warehouse, table, rows):
+        plans.append(plan_of(rows))
+        return write(warehouse, table, rows)
+
+    monkeypatch.setattr(Warehouse, "write", explaining)
+    all_queries()["build_feature_table"](spark, awkward)
+    assert re.search(r"CollectMetrics .*isnull\(lag_28", plans[0])
