@@ -154,6 +154,14 @@ def test_histograms_count_and_sum_without_separate_passes(monkeypatch):
     assert sums == [[0.5, 0, 6], [8, -1.5, 0]]
 
 
+def test_neighbouring_rows_of_one_bin_are_added_as_one():
+    cells, tallies = np.repeat(np.array([3, 0, 3], np.uint8), [40, 1, 59]), 1 + 1j * np.arange(100)
+    merged = [part.tolist() for part in growing._merge_runs(cells, tallies)]
+    assert merged == [[3, 0, 3], [40 + 780j, 1 + 40j, 59 + 4130j]]
+    assert growing._merge_runs(np.arange(100), tallies)[1] is tallies
+    assert len(growing._merge_runs(cells[:0], tallies[:0])[0]) == 0
+
+
 def test_fitting_without_rows_fails_clearly(features):
     with pytest.raises(MissingInputError, match="no training rows"):
         DemandModel.fit(features.where(F.lit(False)), model_inputs(features))
