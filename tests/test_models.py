@@ -221,6 +221,26 @@ def test_search_picks_by_validation_and_tests_only_the_winner(model, features, s
     assert best.test_rmse == approx(model.predict(split.test(features)).agg(rmse()).first()[0])
 
 
+def test_a_binned_search_shares_its_passes_and_scores_like_separate_fits(features, split, binned, monkeypatch):
+    inputs, settings = model_inputs(features), replace(SMALL, model=replace(SMALL.model, trees=5, max_depth=2))
+    total, passes, rates = growing._CachedBlocks.total, [], (0.05, 0.3)
+
+    def error_alone(rate):
+        alone = DemandModel.fit(split.train(features), inputs, replace(settings.model, learning_rate=rate))
+        return alone.predict(split.validation(features)).agg(rmse()).first()[0]
+
+    def counting(cached, measures):
+        passes.append(measures)
+        return total(cached, measures)
+
+    expected = [error_alone(rate) for rate in rates]
+    monkeypatch.setattr(matrix, "_tasks", lambda *_: 3)
+    monkeypatch.setattr(growing._CachedBlocks, "total", counting)
+    found = search.parameter_search(features, inputs, settings, (5,), rates)
+    assert column(found, "validation_rmse", "learning_rate") == approx(expected, rel=1e-12)
+    assert len(passes) == 5 * 2
+
+
 class TestModelPerStore:
     SETTINGS = replace(SMALL, quick_model=QuickModelSettings(trees=4, learning_rate=0.5, concurrent_fits=2))
 
