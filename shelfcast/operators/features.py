@@ -44,19 +44,24 @@ def add_demand_features(sales: DataFrame, settings: FeatureSettings = FeatureSet
     return sales.withColumns(_demand_frames(settings)).select(*sales.columns, *aliased(_demand_features(settings)))
 
 
-def _demand_frames(settings: FeatureSettings) -> dict[str, Column]:
+def _demand_frames(settings: FeatureSettings, freaks: bool = True) -> dict[str, Column]:
     """The lags, and the running totals up to either end of each length. None needs another, so one pass gives all."""
     frames = {f"lag_{lag}": F.lag("units_sold", lag).over(in_date_order()) for lag in settings.lags}
     for skipped in (0, *settings.windows, SUM_ROWS):
         earlier = in_date_order().rowsBetween(Window.unboundedPreceding, -1 - skipped)
-        frames |= {f"{total}_{skipped}": F.sum(term).over(earlier) for total, term in _terms().items()}
+        frames |= {f"{total}_{skipped}": F.sum(term).over(earlier) for total, term in _terms(freaks).items()}
     return frames | {"rows_before": F.row_number().over(in_date_order()) - 1}
 
 
-def _terms() -> dict[str, Column]:
+def _is_ordinary() -> Column:
+    return F.col("units_sold").between(-_ORDINARY_UNITS, _ORDINARY_UNITS)
+
+
+def _terms(freaks: bool) -> dict[str, Column]:
     """What a row adds to each total. Only freak values, such as a barcode keyed in as units, pay for decimals."""
-    units = F.col("units_sold")
-    is_ordinary = units.between(-_ORDINARY_UNITS, _ORDINARY_UNITS)
+    units, is_ordinary = F.col("units_sold"), _is_ordinary()
+    if not freaks:
+        return {"total_units": units, "total_squares": units * units}
     return {
         "total_units": units,
         "total_squares": F.when(is_ordinary, units * units).otherwise(0),
@@ -64,14 +69,14 @@ def _terms() -> dict[str, Column]:
     }
 
 
-def _demand_features(settings: FeatureSettings) -> dict[str, Column]:
+def _demand_features(settings: FeatureSettings, freaks: bool = True) -> dict[str, Column]:
     """The features that follow from ``_demand_frames``."""
     features = {f"lag_{lag}": F.col(f"lag_{lag}").cast("double") for lag in settings.lags}
     for rows in settings.windows:
         count = F.least("rows_before", F.lit(rows))
-        units, squares, huge_squares = (_over_last(total, rows) for total in _terms())
+        units, *squares = (_over_last(total, rows) for total in _terms(freaks))
         features[f"rolling_mean_{rows}d"] = ratio(units, count)
-        features[f"rolling_std_{rows}d"] = _sample_deviation(count, units, squares, huge_squares)
+        features[f"rolling_std_{rows}d"] = _sample_deviation(count, units, *squares)
     return features | {SUM_FEATURE: _over_last("total_units", SUM_ROWS).cast("double")}
 
 
@@ -83,10 +88,11 @@ def _wide_square(value: Column) -> Column:
     return value.cast(_WIDE_INTEGER) * value.cast(_WIDE_INTEGER)
 
 
-def _sample_deviation(count: Column, units: Column, squares: Column, huge_squares: Column) -> Column:
-    ordinary = count * squares - units * units
-    huge = count * (squares + huge_squares) - _wide_square(units)
-    spread = F.when(huge_squares.isNull(), ordinary.cast("double")).otherwise(huge.cast("double"))
+def _sample_deviation(count: Column, units: Column, squares: Column, huge_squares: Column | None = None) -> Column:
+    spread = (count * squares - units * units).cast("double")
+    if huge_squares is not None:
+        huge = count * (squares + huge_squares) - _wide_square(units)
+        spread = F.when(huge_squares.isNull(), spread).otherwise(huge.cast("double"))
     return F.when(count > 1, F.sqrt(spread / (count * (count - 1.0)))).otherwise(0.0)
 
 
@@ -132,14 +138,16 @@ def add_all_features(
     series: DataFrame,
     dictionary: DataFrame,
     settings: FeatureSettings = FeatureSettings(),
+    freaks: bool = True,
 ) -> DataFrame:
     """Demand, calendar, price and id features for every row of ``sales``, warm-up rows included.
 
     ``dimension`` is the calendar dimension; ``series`` and ``dictionary`` come from the ``codes`` module.
-    Demand and price share one window, as each further one would buffer and copy every row again.
+    Demand and price share one window, as each further one would buffer and copy every row again. Without
+    ``freaks``, all units are known to be of ordinary size, and the window carries no decimal totals.
     """
-    framed = sales.withColumns(_demand_frames(settings) | _price_frames())
-    windowed = framed.withColumns(_demand_features(settings) | _price_features())
+    framed = sales.withColumns(_demand_frames(settings, freaks) | _price_frames())
+    windowed = framed.withColumns(_demand_features(settings, freaks) | _price_features())
     joined = join_calendar_features(encode_ids(windowed, series, dictionary), dimension)
     calendar = [*DATE_FEATURES, *snap_columns(dimension), *EVENT_FEATURES]
     copied = [*ID_COLUMNS, "date", "units_sold", "sell_price"]
@@ -152,5 +160,6 @@ def feature_table(
     """The feature rows of a daily feed, which may hold copies and null units. Ids are coded from the feed itself."""
     series = distinct_series(feed)
     sales = by_series(reported_sales(feed, SOURCE_COLUMNS))
-    features = add_all_features(sales, dimension, series, id_dictionary(series), settings)
+    freaks = feed.where(~_is_ordinary()).count() > 0
+    features = add_all_features(sales, dimension, series, id_dictionary(series), settings, freaks)
     return features if keep_warmup else drop_warmup_rows(features, settings)

@@ -4,10 +4,12 @@ import statistics
 import pytest
 from pytest import approx
 
+from shelfcast import schemas
 from shelfcast.operators import codes, cutoff
-from shelfcast.operators.features import add_demand_features, add_price_features, drop_warmup_rows
+from shelfcast.operators.calendar import calendar_dimension
+from shelfcast.operators.features import add_demand_features, add_price_features, drop_warmup_rows, feature_table
 from shelfcast.settings import FeatureSettings
-from tests.builders import column, day, on, sales, table, tuples
+from tests.builders import calendar, column, day, on, sales, table, tuples
 
 SHORT = FeatureSettings(lags=(1,), windows=(3,))
 IDS = "item_id string, store_id string, state_id string, cat_id string, dept_id string"
@@ -29,6 +31,17 @@ def test_freak_units_spoil_no_later_window(spark, freak):
     assert found == approx(expected, rel=1e-12, abs=0)
 
 
+@pytest.mark.parametrize(("largest", "has_decimals"), [(100_000, False), (-4_006_381_333_931, True)])
+def test_the_feature_table_sums_decimals_only_if_the_feed_has_freak_units(spark, capsys, largest, has_decimals):
+    units = [3, 1, largest, largest, None, 2, 2, 5]
+    rows = [("A", "S", "N", "C", "D", day(n), sold, 1.0) for n, sold in enumerate(units, 1)]
+    features = feature_table(table(spark, rows, schemas.DAILY_SALES), calendar_dimension(calendar(spark, 8)), SHORT)
+    features.explain("formatted")
+    assert ("decimal" in capsys.readouterr().out) == has_decimals
+    expected = [statistics.stdev(sold or 0 for sold in units[max(0, n - 3) : n]) for n in range(2, len(units))]
+    assert column(features, "rolling_std_3d")[1:] == approx(expected, rel=1e-12, abs=0)
+
+
 def test_a_day_changes_no_feature_up_to_itself(spark):
     units = random.Random(1).choices(range(9), k=70)
     before, after = (
