@@ -19,7 +19,7 @@ from shelfcast.models.boosting import DemandModel, estimator
 from shelfcast.operators import cutoff
 from shelfcast.operators.calendar import calendar_dimension
 from shelfcast.operators.daily import TimeSplit, clean_sales, up_to
-from shelfcast.operators.features import feature_table, model_inputs
+from shelfcast.operators.features import feature_table, materialize_inputs, model_inputs
 from shelfcast.settings import ModelSettings, QuickModelSettings, Settings
 from shelfcast.sources.scratch import materialize
 from tests.builders import calendar, column, day, on, table, tuples
@@ -76,6 +76,14 @@ def test_the_default_model_has_its_documented_size(spark):
     assert (expected | dict(subsamplingRate=0.7, featureSubsetStrategy="0.7")).items() <= chosen.items()
 
 
+def test_inputs_are_stored_without_calendar_and_hierarchy_and_read_back_whole(spark, feed, features, dimension):
+    inputs = materialize_inputs(feature_table(feed, dimension), dimension)
+    names = [*schemas.SERIES_DAY, "units_sold", *model_inputs(features)]
+    assert model_inputs(inputs) == model_inputs(features)
+    assert tuples(inputs, *names) == tuples(features, *names)
+    assert not {"weekday", "is_sporting_event", "dept_id"} & set(spark.read.parquet(*inputs.inputFiles()).columns)
+
+
 def test_the_model_learns_the_planted_signal(model, features, split):
     error, lowest = model.predict(split.validation(features)).agg(rmse(), F.min("predicted_units")).first()
     assert error < 1.5
