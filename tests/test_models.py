@@ -153,6 +153,33 @@ def test_a_fit_across_tasks_equals_one_within_a_task(features, split, binned, mo
     assert predictions(DemandModel.fit(train.repartition(7), inputs, settings), features) == expected
 
 
+@pytest.mark.parametrize("pieces", [1, 7])
+def test_a_long_fit_takes_no_job_per_level_and_gives_the_same_trees(spark, features, split, monkeypatch, pieces):
+    """A single piece leaves all tasks but one without rows."""
+    train, settings = split.train(features).repartition(pieces), replace(SMALL.model, trees=30)
+
+    def fit():
+        rows = matrix.binned_matrix(train, model_inputs(features), settings.bins)
+        return [[tree.tolist() for tree in trees] for trees in growing.fit_trees_by_rate(rows, settings, (0.05, 0.3))]
+
+    expected = fit()
+    monkeypatch.setattr(matrix, "_tasks", lambda _, cores: min(cores, 3))
+    monkeypatch.setattr(growing._CachedBlocks, "total", lambda *_: pytest.fail("a level took a job of its own"))
+    assert fit() == expected
+
+
+def test_training_rows_go_to_one_wave_of_tasks_as_long_as_those_can_keep_them():
+    assert [matrix._tasks(millions * 10**6, 10) for millions in (1, 2, 40, 160, 161)] == [1, 4, 10, 10, 50]
+
+
+def test_a_long_fit_that_cannot_have_one_stage_gives_the_same_trees(features, split, binned, monkeypatch):
+    train, inputs, settings = split.train(features), model_inputs(features), replace(SMALL.model, trees=7)
+    expected = predictions(DemandModel.fit(train, inputs, settings), features)
+    monkeypatch.setattr(matrix, "_tasks", lambda *_: 2)
+    monkeypatch.setattr("shelfcast.sources.files.mounted_path", lambda *_: None)
+    assert predictions(DemandModel.fit(train, inputs, settings), features) == expected
+
+
 def test_histograms_count_and_sum_without_separate_passes(monkeypatch):
     monkeypatch.delattr(np, "bincount")
     block = np.array([[0, 2, 2], [1, 1, 0]], np.uint8), np.arange(3, dtype=np.uint32), np.array([0.5, -2.0, 8.0])
